@@ -20,11 +20,15 @@ SMALL_TABLE_BYTES = 8 * 1024 * 1024
 SMALL_TABLE_FILES = 256
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder that every executor can reach and that lasts as long as the application."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="homeledger-")
         spark.sparkContext.setCheckpointDir(shared)
@@ -78,6 +82,6 @@ def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

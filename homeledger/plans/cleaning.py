@@ -10,7 +10,6 @@ from homeledger.plans import inputs
 from homeledger.reports import feeds
 from homeledger.sources.csv_tables import write_csv
 from homeledger.sources.tables import table_path
-from homeledger.warehouse.model import Tables
 
 
 def clean_listing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def infer_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a city and district, with the canonical location it stands for."""
-    return places.unify_spellings(inputs.raw_listings(spark, data_dir), Tables.read(spark, data_dir).locations)
+    return places.unify_spellings(inputs.raw_listings(spark, data_dir), inputs.tables(spark, data_dir).locations)
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the rows of each staged batch are."""
-    return feeds.late_row_profile(inputs.staged_listings(spark, data_dir), Tables.read(spark, data_dir))
+    return feeds.late_row_profile(inputs.staged_listings(spark, data_dir), inputs.tables(spark, data_dir))
 
 
 def batch_to_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:

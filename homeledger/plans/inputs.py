@@ -1,4 +1,4 @@
-"""The feeds of a data folder."""
+"""The feeds and tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,8 @@ from homeledger import schemas
 from homeledger.jobs.extract import read_pages
 from homeledger.sources.deliveries import read_deliveries
 from homeledger.sources.tables import read_parquet, table_path
+from homeledger.warehouse.model import Tables
+from homeledger.warehouse.store import Warehouse
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +28,9 @@ def result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_deliveries(spark, table_path(data_dir, "listing_files"))
+
+
+def tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The four warehouse tables. For plans that read nothing else, ``data_dir`` may be a warehouse folder."""
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.tables() if warehouse.exists() else Tables.read(spark, data_dir)

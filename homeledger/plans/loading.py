@@ -15,10 +15,13 @@ from homeledger.reports.history import price_summary
 from homeledger.reports.trends import WEEKLY_GROUP
 from homeledger.sources.tables import table_path, write_parquet
 from homeledger.warehouse import audit, batches, merge, repair
+from homeledger.warehouse.database import Database, embedded_url
 from homeledger.warehouse.loading import Load
 from homeledger.warehouse.model import LISTINGS, LOCATIONS, PRICES, PROPERTY_TYPES, TABLES, Table, Tables
 from homeledger.warehouse.store import Manifest, Warehouse, highest_ids
 
+JDBC_URL_SETTING = "spark.homeledger.jdbc.url"
+
 LISTING_ATTRIBUTES = (
     "source_listing_id",
     "title",
@@ -47,9 +50,9 @@ def flat_listings(tables: Tables, *totals: str) -> DataFrame:
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse, copy the stored history in, create it again, and describe its tables by SQL."""
-    warehouse = Warehouse(spark, work_folder(spark, "warehouse")).create()
-    warehouse.fill(Tables.read(spark, data_dir))
-    warehouse.create().tables().register_views()
+    path = work_folder(spark, "warehouse")
+    for _ in range(2):
+        load.create_warehouse(spark, path, stored_tables=data_dir)
 
     def described(table: Table) -> DataFrame:
         return spark.sql(
@@ -69,6 +72,14 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_prices(Warehouse(spark, path).tables())
 
 
+def load_database_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`load_warehouse` in the database that :data:`JDBC_URL_SETTING` names, or in an embedded one."""
+    url = spark.conf.get(JDBC_URL_SETTING, None) or embedded_url(spark)
+    database = Database(spark, url)
+    load.load_into_database(database, table_path(data_dir, "staged_listings"), stored_tables=data_dir)
+    return flat_prices(database.tables())
+
+
 def daily_listing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the daily run over every day of the raw feed."""
     run = DailyRun(spark, work_folder(spark, "warehouse"), stored_tables=data_dir)
@@ -142,7 +153,7 @@ def storage_cast_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_inputs(spark: SparkSession, data_dir: str, *id_holders: Table) -> tuple[Tables, DataFrame, dict[str, int]]:
     """The stored tables, the loadable staged rows, and the highest ids that ``id_holders`` hold or refer to."""
-    tables, staged = Tables.read(spark, data_dir), inputs.staged_listings(spark, data_dir)
+    tables, staged = inputs.tables(spark, data_dir), inputs.staged_listings(spark, data_dir)
     verdicts, last_ids = in_parallel(
         spark,
         lambda: batches.judge_batches(staged, batches.STAGED_FEED),
@@ -210,17 +221,17 @@ def refresh_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat monthly export, as read back."""
-    return publish.export_price_history(Tables.read(spark, data_dir), work_folder(spark, "export"))
+    return publish.export_price_history(inputs.tables(spark, data_dir), work_folder(spark, "export"))
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each key and not-null rule."""
-    return audit.integrity(Tables.read(spark, data_dir))
+    return audit.integrity(inputs.tables(spark, data_dir))
 
 
 def listing_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that disagree with their price history."""
-    return audit.listing_history(Tables.read(spark, data_dir))
+    return audit.listing_history(inputs.tables(spark, data_dir))
 
 
 def merge_case_variant_listings(spark: SparkSession, data_dir: str) -> DataFrame:

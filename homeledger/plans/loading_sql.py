@@ -96,6 +96,8 @@ WITH {LOADED}
 SELECT source_url, observed_date, price_egp, price_per_sqm, {ATTRIBUTES}
 FROM prices JOIN listings USING (source_url)"""
 
+LOAD_DATABASE_WAREHOUSE = LOAD_WAREHOUSE
+
 BACKFILL_WAREHOUSE = f"""
 WITH {BACKFILLED}
 SELECT source_url, {ATTRIBUTES}, count(*) AS facts, sum(price_egp)::DECIMAL(24, 2) AS price_sum,

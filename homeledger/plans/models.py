@@ -6,73 +6,73 @@ from homeledger.models import factors, forecast, gaps, indices, segments, valuat
 from homeledger.operators import identity
 from homeledger.operators.comparables import closest_in_size
 from homeledger.operators.near_duplicates import near_duplicates
+from homeledger.plans import inputs
 from homeledger.reports.history import price_summary, sized_and_priced
-from homeledger.warehouse.model import Tables
 
 
 def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that are probably one property offered twice."""
-    return near_duplicates(sized_and_priced(Tables.read(spark, data_dir)))
+    return near_duplicates(sized_and_priced(inputs.tables(spark, data_dir)))
 
 
 def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's five closest in size, with their latest prices."""
-    tables = Tables.read(spark, data_dir)
+    tables = inputs.tables(spark, data_dir)
     return closest_in_size(tables.listings.join(price_summary(tables.prices), "listing_id"))
 
 
 def resolve_property_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property that each listing belongs to."""
-    tables = Tables.read(spark, data_dir)
+    tables = inputs.tables(spark, data_dir)
     return identity.resolve_properties(tables.listings, price_summary(tables.prices))
 
 
 def relisting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing traced back through reposts to its original."""
-    tables = Tables.read(spark, data_dir)
+    tables = inputs.tables(spark, data_dir)
     return identity.relisting_chains(tables.listings, price_summary(tables.prices))
 
 
 def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained monthly price index per city."""
-    return indices.matched_price_index(Tables.read(spark, data_dir))
+    return indices.matched_price_index(inputs.tables(spark, data_dir))
 
 
 def repeat_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fitted weekly price index per city."""
-    return indices.repeat_price_index(Tables.read(spark, data_dir))
+    return indices.repeat_price_index(inputs.tables(spark, data_dir))
 
 
 def location_type_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit prices explained by a location and a type factor."""
-    return factors.location_type_factors(Tables.read(spark, data_dir))
+    return factors.location_type_factors(inputs.tables(spark, data_dir))
 
 
 def asking_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A valuation of every listing."""
-    return valuation.asking_prices(Tables.read(spark, data_dir))
+    return valuation.asking_prices(inputs.tables(spark, data_dir))
 
 
 def price_cut_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a listing's first price is cut within four weeks."""
-    return valuation.price_cut_risk(Tables.read(spark, data_dir))
+    return valuation.price_cut_risk(inputs.tables(spark, data_dir))
 
 
 def infer_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested type for every listing."""
-    return gaps.infer_property_types(Tables.read(spark, data_dir))
+    return gaps.infer_property_types(inputs.tables(spark, data_dir))
 
 
 def estimate_missing_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated area for every listing."""
-    return gaps.estimate_areas(Tables.read(spark, data_dir).listings)
+    return gaps.estimate_areas(inputs.tables(spark, data_dir).listings)
 
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight segments of similar size and price level."""
-    return segments.market_segments(Tables.read(spark, data_dir))
+    return segments.market_segments(inputs.tables(spark, data_dir))
 
 
 def weekly_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's median unit price, forecast for the latest four weeks and the next four."""
-    return forecast.weekly_price_forecast(Tables.read(spark, data_dir))
+    return forecast.weekly_price_forecast(inputs.tables(spark, data_dir))

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from homeledger.operators import cleaning
 from homeledger.plans import inputs
 from homeledger.reports import history, levels, supply, trends
-from homeledger.warehouse.model import Tables
 
 
 def median_price_by_city_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median asking price by city and type, highest first."""
-    return levels.median_price_by_city_type(Tables.read(spark, data_dir))
+    return levels.median_price_by_city_type(inputs.tables(spark, data_dir))
 
 
 def raw_to_median_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,94 +19,94 @@ def raw_to_median_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price quantiles by city and type."""
-    return levels.approx_price_quantiles(Tables.read(spark, data_dir))
+    return levels.approx_price_quantiles(inputs.tables(spark, data_dir))
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history summarized at four levels."""
-    return levels.market_rollup(Tables.read(spark, data_dir))
+    return levels.market_rollup(inputs.tables(spark, data_dir))
 
 
 def district_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's districts by median unit price."""
-    return levels.district_price_ranking(Tables.read(spark, data_dir))
+    return levels.district_price_ranking(inputs.tables(spark, data_dir))
 
 
 def price_by_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median prices by number of bedrooms."""
-    return levels.price_by_bedrooms(Tables.read(spark, data_dir))
+    return levels.price_by_bedrooms(inputs.tables(spark, data_dir))
 
 
 def price_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each city's listings that a budget reaches."""
-    return levels.price_band_distribution(Tables.read(spark, data_dir))
+    return levels.price_band_distribution(inputs.tables(spark, data_dir))
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bargains and reading errors, by their unit prices."""
-    return levels.unit_price_outliers(Tables.read(spark, data_dir))
+    return levels.unit_price_outliers(inputs.tables(spark, data_dir))
 
 
 def weekly_price_per_sqm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly mean unit price by city and type."""
-    return trends.weekly_price_per_sqm(Tables.read(spark, data_dir))
+    return trends.weekly_price_per_sqm(inputs.tables(spark, data_dir))
 
 
 def rolling_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly unit price smoothed over four weeks."""
-    return trends.rolling_price_trend(Tables.read(spark, data_dir))
+    return trends.rolling_price_trend(inputs.tables(spark, data_dir))
 
 
 def weekly_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how deeply sellers cut prices."""
-    return trends.weekly_price_cuts(Tables.read(spark, data_dir))
+    return trends.weekly_price_cuts(inputs.tables(spark, data_dir))
 
 
 def month_end_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market as it stood at each month's end."""
-    return trends.month_end_market(Tables.read(spark, data_dir))
+    return trends.month_end_market(inputs.tables(spark, data_dir))
 
 
 def repriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings offered at more than one price."""
-    return history.repriced_listings(Tables.read(spark, data_dir))
+    return history.repriced_listings(inputs.tables(spark, data_dir))
 
 
 def current_asking_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's latest and first price."""
-    return history.current_asking_prices(Tables.read(spark, data_dir))
+    return history.current_asking_prices(inputs.tables(spark, data_dir))
 
 
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single price change."""
-    return history.price_change_events(Tables.read(spark, data_dir).prices)
+    return history.price_change_events(inputs.tables(spark, data_dir).prices)
 
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's periods of constant price."""
-    return history.price_periods(Tables.read(spark, data_dir).prices)
+    return history.price_periods(inputs.tables(spark, data_dir).prices)
 
 
 def top_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's ten largest falls from the peak price."""
-    return history.top_price_drops(Tables.read(spark, data_dir))
+    return history.top_price_drops(inputs.tables(spark, data_dir))
 
 
 def weekly_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listings appear each week."""
-    return supply.weekly_new_listings(Tables.read(spark, data_dir).listings)
+    return supply.weekly_new_listings(inputs.tables(spark, data_dir).listings)
 
 
 def weekly_active_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly stock of listings per city, with arrivals and departures."""
-    return supply.weekly_active_inventory(Tables.read(spark, data_dir))
+    return supply.weekly_active_inventory(inputs.tables(spark, data_dir))
 
 
 def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long listings stay on offer."""
-    return supply.days_on_market(Tables.read(spark, data_dir))
+    return supply.days_on_market(inputs.tables(spark, data_dir))
 
 
 def listing_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a listing is still on offer after so many days."""
-    return supply.survival_curve(Tables.read(spark, data_dir))
+    return supply.survival_curve(inputs.tables(spark, data_dir))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.execution import work_folder
+from homeledger.plans import inputs
 from homeledger.plans.loading import flat_listings
 from homeledger.sources.tables import table_path
 from homeledger.streaming import adverts, ingest, prices
-from homeledger.warehouse.model import Tables
 
 
 def _following(spark: SparkSession, data_dir: str, table: str) -> tuple[SparkSession, str, str]:
@@ -38,7 +38,7 @@ def stream_latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_listing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many adverts, and how many never seen before, each day brings."""
-    listings = Tables.read(spark, data_dir).listings
+    listings = inputs.tables(spark, data_dir).listings
     return adverts.NewListingVolume(*_following(spark, data_dir, "raw_listings"), listings).catch_up()
 
 
@@ -49,11 +49,11 @@ def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_price_per_sqm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly mean unit price, kept current fact by fact."""
-    tables = Tables.read(spark, data_dir)
+    tables = inputs.tables(spark, data_dir)
     return prices.WeeklyUnitPrices(*_following(spark, data_dir, "fact_price_history"), tables).catch_up()
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every staged row that changes a listing's known price."""
-    tables = Tables.read(spark, data_dir)
+    tables = inputs.tables(spark, data_dir)
     return prices.PriceAlerts(*_following(spark, data_dir, "staged_listings"), tables).catch_up()

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,13 +81,16 @@ class Warehouse:
         self.spark = spark
         self.path = path
 
+    def exists(self) -> bool:
+        return bool(self._manifest_names())
+
     def create(self, adopt: str | None = None) -> "Warehouse":
         """Create the four tables unless they exist, in which case nothing changes.
 
         They start empty, or as the tables of the folder ``adopt``. Adopted files are read where they
         lie, and never altered, until a load writes the warehouse's own.
         """
-        if not self._manifest_names():
+        if not self.exists():
             parts: dict[str, dict[str, str]] = {table.name: {} for table in TABLES}
             if adopt:
                 parts = {name: {_WHOLE: filesystem.qualified(self.spark, table_path(adopt, name))} for name in parts}
@@ -135,7 +138,7 @@ class Warehouse:
         """Copy the given rows, unchanged, into those tables that have never held any."""
         with self.change() as change:
             if empty := [table for table in TABLES if not change.base.parts[table.name]]:
-                in_parallel(self.spark, *(lambda t=table: change.replace(t, tables[t]) for table in empty))
+                in_parallel(self.spark, *(partial(change.replace, table, tables[table]) for table in empty))
                 change.manifest.last_ids = {}
 
     def _manifest_names(self) -> list[str]:
