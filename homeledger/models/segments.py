@@ -9,15 +9,19 @@ from homeledger.execution import materialize
 from homeledger.reports.history import sized_and_priced
 from homeledger.warehouse.model import Tables
 
+# A smaller standard deviation is floating-point noise on a constant.
+_NO_SPREAD = 1e-12
+
 
 def market_segments(tables: Tables, segments: int = 8, seed: int = 1) -> DataFrame:
     """Cluster the sized and priced listings by k-means on standardized log area and log unit price."""
     listings = materialize(sized_and_priced(tables).select("listing_id", "area_sqm", "price_egp"), "segments")
     axes = (F.log("area_sqm"), F.log(F.col("price_egp").cast("double") / F.col("area_sqm")))
     scales = listings.select(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    if scales[0][0] is None:
+    varying = [(axis - mean) / spread for axis, (mean, spread) in zip(axes, scales) if (spread or 0) > _NO_SPREAD]
+    if not varying:
         return listings.withColumn("segment", F.lit(0))
-    point = array_to_vector(F.array(*((axis - mean) / (spread or 1.0) for axis, (mean, spread) in zip(axes, scales))))
+    point = array_to_vector(F.array(*varying))
 
     # Sellers favour the same sizes and prices, so the passes run over far fewer points than listings.
     points = listings.groupBy("area_sqm", "price_egp").count().select(point.alias("features"), "count")

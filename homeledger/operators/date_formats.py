@@ -1,6 +1,6 @@
 """Reading listing dates from feeds that do not write them yyyy-MM-dd."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.execution import broadcast_if_small, materialize
@@ -26,10 +26,15 @@ DATE_FORMATS = (
 )
 
 
+def _date_text(column: str) -> Column:
+    """The trimmed text, or null if it has the year 0000, which Spark would accept."""
+    return F.when(~F.col(column).rlike(r"(?<![0-9])0000"), trimmed(column))
+
+
 def batch_formats(raw: DataFrame) -> DataFrame:
     """Per batch, the ``date_format`` of its first recognizable date; null if it has none."""
     # A batch has few distinct date texts, and only those are tried against every format.
-    texts = raw.groupBy("batch_date", trimmed("listing_date").alias("text")).agg(F.min("ingest_seq").alias("first"))
+    texts = raw.groupBy("batch_date", _date_text("listing_date").alias("text")).agg(F.min("ingest_seq").alias("first"))
     guess = F.coalesce(*(F.when(F.isnotnull(F.try_to_date("text", name)), name) for name in DATE_FORMATS))
     position = F.when(F.isnotnull("date_format"), F.col("first"))
     guesses = texts.withColumn("date_format", guess).groupBy("batch_date")
@@ -41,7 +46,8 @@ def with_inferred_dates(raw: DataFrame) -> DataFrame:
 
     A date written in any other way becomes null, which cleaning replaces by the day of the batch.
     """
-    text, chosen = trimmed("date_text"), F.col("date_format")
-    day = F.coalesce(*(F.when(chosen == name, F.try_to_date(text, name)) for name in DATE_FORMATS))
+    chosen = F.col("date_format")
+    day = F.coalesce(*(F.when(chosen == name, F.try_to_date("listing_date", name)) for name in DATE_FORMATS))
     formats = broadcast_if_small(materialize(batch_formats(raw), "date-formats"))
-    return raw.withColumnRenamed("listing_date", "date_text").join(formats, "batch_date").withColumn("listing_date", day)
+    texts = raw.withColumns({"date_text": F.col("listing_date"), "listing_date": _date_text("listing_date")})
+    return texts.join(formats, "batch_date").withColumn("listing_date", day)

@@ -48,9 +48,9 @@ def field_profile(raw: DataFrame) -> DataFrame:
 def approx_distinct_adverts(raw: DataFrame) -> DataFrame:
     """Estimated distinct adverts per day, over seven days and to date, from one sketch per day."""
     days = (
-        sightings(raw)
+        raw.withColumn("url_key", url_key("source_url"))
         .groupBy("batch_date")
-        .agg(F.count("*").alias("sightings"), F.hll_sketch_agg("url_key", SKETCH_PRECISION).alias("sketch"))
+        .agg(F.count("url_key").alias("sightings"), F.hll_sketch_agg("url_key", SKETCH_PRECISION).alias("sketch"))
     )
     # This window holds one row per calendar day.
     to_date = Window.orderBy(F.unix_date("batch_date"))

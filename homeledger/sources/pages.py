@@ -132,6 +132,8 @@ def scan_page(html: str, known_tags: dict[str, tuple], imply_ends: bool = False)
                 open_cards.append(cards[-1])
             open_names.append(name)
             open_elements.append((span, is_card))
+        elif imply_ends and name in _HEADINGS:
+            name = next((other for other in reversed(open_names) if other in _HEADINGS), name)
         if closes and name in open_names:
             close_down_to(len(open_names) - 1 - open_names[::-1].index(name), True)
         if text and open_cards and (text := unescape(text).strip()):

@@ -50,13 +50,13 @@ def load_batches(
         months = {month for (month,) in days.select(month_label("day")).distinct().collect()}
         if not any(months):
             refused = verdicts.withColumns(dict.fromkeys(("new_listings", "new_facts"), F.lit(0)))
-            log = change.log(refused) if months else warehouse.scan(LOAD_LOG, [])
+            log = change.log(feed.name, refused) if months else warehouse.scan(LOAD_LOG, [])
             return Load(log, warehouse.scan(PRICES.schema, []))
 
         written = _merge_all(change, loadable_rows(clean, verdicts, feed, loaded_at), months, last_ids)
         log, highest = in_parallel(
             warehouse.spark,
-            lambda: change.log(_with_insert_counts(verdicts.withColumn("batch", feed.batch), written)),
+            lambda: change.log(feed.name, _with_insert_counts(verdicts.withColumn("batch", feed.batch), written)),
             lambda: highest_ids(written),
         )
         change.manifest.last_ids = {name: max(last_id, highest[name]) for name, last_id in last_ids.items()}

@@ -179,10 +179,10 @@ class Change:
         self.manifest.parts[table.name] = kept | written
         return self.warehouse.scan(rows.schema, written.values())
 
-    def log(self, entries: DataFrame) -> DataFrame:
-        """Add rows to the load log, and return a scan of them."""
+    def log(self, feed: str, entries: DataFrame) -> DataFrame:
+        """Add the batches of a feed to the load log, and return a scan of them."""
         folder = f"{self._folder}/load_log"
-        stamped = entries.withColumn("version", F.lit(self.manifest.version))
+        stamped = entries.withColumns({"version": F.lit(self.manifest.version), "feed": F.lit(feed)})
         stamped.to(LOAD_LOG).write.parquet(f"{self.warehouse.path}/{folder}")
         self.manifest.logs.append(folder)
         return self.warehouse.scan(LOAD_LOG, [folder])

@@ -15,8 +15,8 @@ from tests.support import may, midnight, write_tables
 PLACES = [("Alpha", "North"), ("Alpha", "Old Town"), ("Béta", "Old Town"), ("مدينة", "حي"), ("Unknown", "Unknown")]
 TYPES = ["Flat", "Villa", "Unknown"]
 TITLES = ["Flat", "None", 'A "Quoted", Title', "Line\nBreak\r\nAnd\rReturn", " Padded ", "Back\\Slash\\", "🔥 شقة", ""]
-RAW_NAMES = ["alpha", "ALPHA ", "béta", "\tel-o'neil\n6TH", "old  town", "مدينة", "", "  ", None]
-RAW_NUMBERS = ["100", "+5.", ".5", "4.2e2", " 7 ", "1.005", "2.9"] * 4 + [
+RAW_NAMES = ["alpha", "ALPHA ", "béta", "\tel-o'neil\n6TH", "old\xa0 town", "مدينة", "", " \u2009", None]
+RAW_NUMBERS = ["100", "+5.", ".5", "4.2e2", " 7\xa0", "1.005", "2.9"] * 4 + [
     *("0", "-1", "4,200", "12d", "NaN", "Infinity", "1e999", "0x10", "١٢", "1e", ".", "", None)
 ]
 RAW_DATES = ["2026-05-01", "2026-05-02", " 2026-04-28\t", "2026-02-30", "2026-5-1", "0000-01-01", "soon", "", None]
@@ -46,13 +46,13 @@ def _raw_fields(random: Random) -> dict:
         **{name: random.choice(RAW_NAMES) for name in ("title", "city", "district", "property_type")},
         **{name: random.choice(RAW_NUMBERS) for name in ("price_egp", "area_sqm", "bedrooms", "bathrooms")},
         "listing_date": random.choice(RAW_DATES),
-        "source_url": random.choice(["{}", "{}", " {}\n", "　{}"]).format(_url(random)),
+        "source_url": random.choice(["{}", "{}", " {}\n", "\u3000{}"]).format(_url(random)),
     }
 
 
 def raw_listings(random: Random) -> list[dict]:
     faults = {
-        2: {"source_url": " ", "price_egp": "0"},
+        2: {"source_url": "\xa0", "price_egp": "0"},
         5: {"source_url": "/dear", "price_egp": "999999999999.995", "area_sqm": None},
         6: {"source_url": "/roomy", "price_egp": "1", "area_sqm": "1", "bedrooms": "3e9"},
         10: {"source_url": "/just-fits", "price_egp": "999999999999.994", "area_sqm": None},
@@ -154,12 +154,12 @@ def _csv_text(random: Random) -> str:
         lines += [",".join(field(record[name]) for name in header), *random.choice([[]] * 6 + [[""], [" \t"]])]
     lines += random.choice([[]] * 14 + [['"open'], ["short"], ['" "'], ["," * 12], ['5" pipe,"a"b']])
     ending = random.choice(["\n", "\r\n"])
-    return random.choice(["", "", "﻿", ending]) + ending.join(lines) + random.choice(["", ending])
+    return random.choice(["", "", "\ufeff", ending]) + ending.join(lines) + random.choice(["", ending])
 
 
 def listing_files(random: Random) -> list[dict]:
     overflowing = "title,city,district,property_type,price_egp,area_sqm,listing_date,source_url\n,,,,1e12,,,/dear"
-    contents = [None, "", "﻿\n \n", overflowing, *(_csv_text(random) for _ in range(60))]
+    contents = [None, "", "\ufeff\n \n", overflowing, *(_csv_text(random) for _ in range(60))]
     return [
         {"file_id": 10**12 - number, "batch_date": may(random.randrange(3)), "file_name": "a.csv", "content": content}
         for number, content in enumerate(contents + contents[-2:])

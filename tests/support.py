@@ -94,3 +94,22 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, ordered
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], columns
     assert_same_rows(actual.to_pylist(), expected.to_pylist(), ordered)
+
+
+def clean_row(batch: int, day: int | None = None, **changes) -> dict:
+    """A clean listing of the batch of ``may(batch)``, dated ``may(day)`` or like its batch."""
+    row = {
+        "batch_date": may(batch),
+        "source_listing_id": "x-1",
+        "title": "Flat",
+        "city": "Alpha",
+        "district": "North",
+        "property_type": "Flat",
+        "price_egp": 1000.0,
+        "area_sqm": 100.0,
+        "bedrooms": 2.0,
+        "bathrooms": 1.0,
+        "listing_date": may(batch if day is None else day),
+        "source_url": "/a",
+    } | changes
+    return row | {"price_per_sqm": row["area_sqm"] and row["price_egp"] / row["area_sqm"]}
