@@ -108,7 +108,10 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("load", "--input", "--format", "--warehouse", "--stored-tables", "--days-per-commit")
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the clean batches that the warehouse has not finished."""
-    _gate(load.load_clean_batches(spark, args.input, args.warehouse, args.format, args.stored_tables, args.days_per_commit))
+    log = load.load_clean_batches(
+        spark, args.input, args.warehouse, args.format, args.stored_tables, args.days_per_commit
+    )
+    _gate(log)
 
 
 @_command("load-database", "--input", "--jdbc-url", "--stored-tables")
@@ -117,7 +120,9 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     _gate(load.load_into_database(Database(spark, args.jdbc_url), args.input, args.stored_tables))
 
 
-@_command("daily", "--files", "--pages", "--start-urls", "--raw", "--dates", "--warehouse", "--stored-tables", "--records")
+@_command(
+    "daily", "--files", "--pages", "--start-urls", "--raw", "--dates", "--warehouse", "--stored-tables", "--records"
+)
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create, extract, clean, load and check."""
     run = DailyRun(spark, args.warehouse, args.dates, args.records, args.stored_tables)

@@ -5,17 +5,16 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from homeledger.functions.text import trimmed
+from homeledger.functions.text import matching
 
 SECONDS_PER_DAY = 86_400
 
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def parse_iso_date(text: Column | str) -> Column:
     """A real date written exactly yyyy-MM-dd, else null. A bare cast would also accept ``2026``."""
-    candidate = trimmed(text)
-    return F.when(candidate.rlike(_ISO_DATE), candidate.try_cast("date"))
+    return matching(text, _ISO_DATE).try_cast("date")
 
 
 def utc_today() -> dt.date:

@@ -1,19 +1,24 @@
 """Reading numbers from text, and arithmetic on money."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from homeledger.functions.text import trimmed
+from homeledger.functions.text import matching
 
-_PLAIN_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 # Arabic-Indic and Persian digits, each from zero to nine.
 _EASTERN_DIGITS = "".join(chr(zero + digit) for zero in (0x0660, 0x06F0) for digit in range(10))
 
 
 def finite(number: Column) -> Column:
-    """The number, or null for NaN and the infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(number) < float("inf"), number)
+    """The number, or null for NaN and the infinities, whose remainder by infinity is NaN.
+
+    A comparison would mention ``number`` twice, and filters compute every mention anew.
+    """
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def parse_number(text: Column | str) -> Column:
@@ -21,14 +26,13 @@ def parse_number(text: Column | str) -> Column:
 
     A bare cast would also accept ``12d``, ``0x1p3`` and ``NaN``.
     """
-    candidate = trimmed(text)
-    return F.when(candidate.rlike(_PLAIN_NUMBER), finite(candidate.try_cast("double")))
+    return finite(matching(text, _PLAIN_NUMBER).try_cast("double"))
 
 
 def displayed_number(text: Column | str) -> Column:
     """The number formed by all digits and dots of a label such as ``EGP 4,200,000``, else null."""
-    digits = F.regexp_replace(text, f"[^0-9.{_EASTERN_DIGITS}]+", "")
-    return finite(F.translate(digits, _EASTERN_DIGITS, "0123456789" * 2).try_cast("double"))
+    western = F.translate(text, _EASTERN_DIGITS, string.digits * 2)
+    return parse_number(F.regexp_replace(western, f"[^.{string.digits}]+", ""))
 
 
 def mean_money(total: str, count: str) -> Column:

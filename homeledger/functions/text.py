@@ -1,5 +1,7 @@
 """Trimming, splitting and title-casing of text in any script."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,10 +11,8 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
-# Both patterns rule out plain ASCII first, so ordinary text never reaches the Unicode tables.
-_ODD_SPACING = rf"[^!-~](?:(?<= )(?![!-~])[{_SPACE}]++|(?<! )(?<=[{_SPACE}])[{_SPACE}]*+)"
-_UNCASED_CHARACTER = rf"(?![a-zA-Z ])[^{_CASED}]"
-
+# Plain letters are tried first and by a table lookup, which is much faster than Unicode properties.
+_UP_TO_NON_LETTERS = rf"\G(?:[ {string.ascii_letters}]++|[{_CASED}])*+[^ {_CASED}]++"
 _WORD_BREAK = "\t "
 
 
@@ -25,9 +25,19 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def has_content(text: Column | str) -> Column:
+    """Whether there is anything but white space; null for null."""
+    return F.rlike(text, F.lit(f"[^{_SPACE}]"))
+
+
 def non_blank(text: Column | str) -> Column:
     """The trimmed text, or null if nothing is left."""
-    return non_empty(trimmed(text))
+    return F.when(has_content(text), trimmed(text))
+
+
+def matching(text: Column | str, pattern: str) -> Column:
+    """The trimmed text if all of it matches ``pattern``, else null."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A[{_SPACE}]*+({pattern})[{_SPACE}]*+\z"), 1), 0)
 
 
 def comma_items(text: Column | str) -> Column:
@@ -35,17 +45,23 @@ def comma_items(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"[^,{_SPACE}](?:[^,]*[^,{_SPACE}])?"), 0)
 
 
-def title_cased(text: Column | str) -> Column:
+def collapsed(text: Column) -> Column:
+    """The text trimmed, with one space for each run of white space."""
+    has_only_single_spaces = text.rlike(r"\A[ -~]*+\z") & ~text.contains("  ")
+    return F.trim(F.when(has_only_single_spaces, text).otherwise(F.regexp_replace(text, f"[{_SPACE}]+", " ")))
+
+
+def title_cased(text: Column) -> Column:
     """Collapse white space and capitalize each run of letters: "6TH  el-o'n" gives "6Th El-O'N".
 
-    ``initcap`` starts a word only after a space, so a break goes in after every other non-letter and
+    ``initcap`` starts a word only after a space, so a break goes in after all other non-letters and
     comes out again afterwards. The break holds a tab, which collapsed text cannot contain.
     """
-    collapsed = F.trim(F.regexp_replace(text, _ODD_SPACING, " "))
-    broken = F.regexp_replace(collapsed, _UNCASED_CHARACTER, "$0" + _WORD_BREAK)
+    broken = F.regexp_replace(collapsed(text), _UP_TO_NON_LETTERS, "$0" + _WORD_BREAK)
     return F.replace(F.initcap(broken), F.lit(_WORD_BREAK))
 
 
-def clean_name(text: Column | str, default: str) -> Column:
-    """Title-cased text, or ``default`` if it is null or blank."""
-    return F.when(trimmed(text) != "", title_cased(text)).otherwise(default)
+def clean_name(text: Column, default: str) -> Column:
+    """Title-cased text, or ``default`` if it is null or blank. Most names are clean and skip the work."""
+    is_clean = text.rlike(r"\A(?:[A-Z][a-z]*+[ -])*+[A-Z][a-z]*+\z")
+    return F.coalesce(non_empty(F.when(is_clean, text).otherwise(title_cased(text))), F.lit(default))

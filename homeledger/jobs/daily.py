@@ -61,7 +61,9 @@ class DailyRun:
             crawls = materialize(fetches.select("crawl_id").distinct(), "due-crawls")
             pages = pages.join(broadcast_if_small(crawls), "crawl_id", "left_semi")
         records = extract.from_pages(pages, f"{self.records_path}/raw")
-        raw = records.withColumns({"batch_date": F.col("listing_date"), "ingest_seq": F.struct("page_id", "card_index")})
+        raw = records.withColumns(
+            {"batch_date": F.col("listing_date"), "ingest_seq": F.struct("page_id", "card_index")}
+        )
         expected = self._days(self.run_dates) if self.run_dates else fetches.select("batch_date").distinct()
         return self._load(cleaning.clean_batches(self._due(raw, PAGE_FEED)), PAGE_FEED, expected)
 

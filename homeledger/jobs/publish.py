@@ -1,7 +1,6 @@
 """Data sets that the warehouse keeps up to date for outside readers."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from homeledger.reports.trends import weekly_price_per_sqm
 from homeledger.schemas import DATE, TEXT, schema_of
 from homeledger.sources.tables import read_parquet
 from homeledger.sources.versions import NumberedFolders
-from homeledger.warehouse.model import MONEY, Tables
+from homeledger.warehouse.model import MONEY, PRICES, Tables
 from homeledger.warehouse.store import Warehouse
 
 EXPORT_COLUMNS = (
@@ -73,7 +72,7 @@ class WeeklyReport:
         day = F.col("observed_date")
         prices = tables.prices.where((day >= min(weeks)) & week_start(day).isin(weeks))
         kept = self.read().where(~F.col("week_start").isin(weeks))
-        return self._versions.write(version, kept.union(weekly_price_per_sqm(replace(tables, prices=prices))))
+        return self._versions.write(version, kept.union(weekly_price_per_sqm(tables.replacing({PRICES: prices}))))
 
     def _stale_weeks(self, shown: int, tables: Tables) -> DataFrame:
         """The weeks that later loads put prices into, and those in which a listing that moved has any."""

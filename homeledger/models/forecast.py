@@ -12,8 +12,28 @@ from homeledger.warehouse.model import Tables
 HALF_LIFE_WEEKS = 12
 MIN_WEIGHT = 1e-6
 
-# The pull of a trend toward flat, in observations times squared weeks. It tames thinly observed cities.
-TREND_PENALTY = 5_000
+# A trend is pulled toward flat as far as its noise exceeds a typical weekly change of the log price.
+TYPICAL_TREND = 0.005
+# The noise is the scatter about the line, plus this variance per observation for cities with few weeks.
+OBSERVATION_VARIANCE = 0.125
+# Listings stay for weeks, so this many weekly medians tell as much as one independent value.
+WEEKS_PER_SAMPLE = 2
+
+
+def _trend_lines(past: DataFrame) -> DataFrame:
+    """Per city, a ``slope`` and the point (``t`` weeks from the origin, log price ``y``) that it runs through."""
+    week, level = F.datediff("week_start", "origin") / 7, F.log("actual")
+    weight = F.col("observations") * F.greatest(F.pow(2, week / HALF_LIFE_WEEKS), F.lit(MIN_WEIGHT))
+    terms = {"t": week, "y": level, "tt": week * week, "ty": week * level, "yy": level * level}
+    means = ((F.sum(weight * term) / F.sum(weight)).alias(name) for name, term in terms.items())
+    noise = f"scatter * {WEEKS_PER_SAMPLE} / weeks + {OBSERVATION_VARIANCE} / weight"
+    return (
+        past.groupBy("city", "origin")
+        .agg(F.count("*").alias("weeks"), F.sum(weight).alias("weight"), *means)
+        .selectExpr("*", "ty - t * y AS covariance", "greatest(tt - t * t, 1e-9) AS spread")
+        .selectExpr("*", "greatest(yy - y * y - covariance * covariance / spread, 0) AS scatter")
+        .selectExpr("*", f"covariance / (spread + ({noise}) / pow({TYPICAL_TREND}, 2)) AS slope")
+    )
 
 
 def weekly_price_forecast(tables: Tables, test_weeks: int = 4, weeks_ahead: int = 4) -> DataFrame:
@@ -26,15 +46,7 @@ def weekly_price_forecast(tables: Tables, test_weeks: int = 4, weeks_ahead: int
     medians = materialize(exact_median(weekly, ["city", "week_start"], "price_per_sqm", "actual"), "weekly-medians")
 
     first_unseen = F.date_sub(medians.select(F.max("week_start")).scalar(), 7 * (test_weeks - 1))
-    past = medians.withColumn("origin", first_unseen).where("week_start < origin")
-    week, level = F.datediff("week_start", "origin") / 7, F.log("actual")
-    weight = F.col("observations") * F.greatest(F.pow(2, week / HALF_LIFE_WEEKS), F.lit(MIN_WEIGHT))
-    moments = {"t": week, "y": level, "tt": week * week, "ty": week * level}
-    lines = (
-        past.groupBy("city", "origin")
-        .agg(F.sum(weight).alias("n"), *((F.sum(weight * term) / F.sum(weight)).alias(name) for name, term in moments.items()))
-        .withColumn("slope", F.expr(f"(ty - t * y) / (tt - t * t + {TREND_PENALTY} / n)"))
-    )
+    lines = _trend_lines(medians.withColumn("origin", first_unseen).where("week_start < origin"))
     forecasts = lines.selectExpr("*", f"explode(sequence(0, {test_weeks + weeks_ahead - 1})) AS ahead").selectExpr(
         "city", "date_add(origin, 7 * ahead) AS week_start", "exp(y + slope * (ahead - t)) AS forecast"
     )

@@ -31,8 +31,12 @@ def estimate_areas(listings: DataFrame) -> DataFrame:
         trait("type-bathrooms", "property_type_id", "bathrooms"),
     )
     role = _role(F.zeroifnull("area_sqm") <= 0, listings, "missing")
-    rows = materialize(listings.select("listing_id", role.alias("role"), "area_sqm", described.alias("traits")), "areas")
-    estimated = learning.estimate_positive(rows.withColumn("is_training", F.col("role") == "train"), "area_sqm", MAX_AREA_FACTOR)
+    rows = materialize(
+        listings.select("listing_id", role.alias("role"), "area_sqm", described.alias("traits")), "areas"
+    )
+    estimated = learning.estimate_positive(
+        rows.withColumn("is_training", F.col("role") == "train"), "area_sqm", MAX_AREA_FACTOR
+    )
     return estimated.selectExpr("listing_id", "role", "area_sqm", "estimate AS estimated_area")
 
 
@@ -44,7 +48,9 @@ def infer_property_types(tables: Tables) -> DataFrame:
         log_step("area", "area_sqm", 4),
     )
     role = _role(F.col("property_type") == UNKNOWN, tables.listings, "unknown")
-    rows = tables.with_type(tables.listings).select("listing_id", role.alias("role"), "property_type", described.alias("traits"))
+    rows = tables.with_type(tables.listings).select(
+        "listing_id", role.alias("role"), "property_type", described.alias("traits")
+    )
     rows = materialize(rows, "types").withColumn("is_training", F.col("role") == "train")
     columns = ("listing_id", "role", "property_type")
 

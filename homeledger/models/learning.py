@@ -65,4 +65,6 @@ def estimate_positive(rows: DataFrame, target: str, max_factor: float) -> DataFr
     bounded = F.least(F.greatest(target, F.lit(typical / max_factor)), F.lit(typical * max_factor))
     # The penalty weighs as much as a fixed number of rows, so it only matters for rare traits.
     ridge = LinearRegression(solver="normal", standardization=False, regParam=1 / count, aggregationDepth=4)
-    return fit_and_apply(ridge, featured.withColumn("label", F.log(bounded))).withColumn("estimate", F.exp("prediction"))
+    return fit_and_apply(ridge, featured.withColumn("label", F.log(bounded))).withColumn(
+        "estimate", F.exp("prediction")
+    )

@@ -49,7 +49,10 @@ def asking_prices(tables: Tables) -> DataFrame:
     )
     valued = learning.estimate_positive(materialize(rows, "valuation"), "unit_price", MAX_UNIT_PRICE_FACTOR)
     return valued.selectExpr(
-        "listing_id", "NOT is_training AS held_out", "price_egp AS actual_price", "estimate * area_sqm AS predicted_price"
+        "listing_id",
+        "NOT is_training AS held_out",
+        "price_egp AS actual_price",
+        "estimate * area_sqm AS predicted_price",
     )
 
 
@@ -107,4 +110,6 @@ def _with_cut_probability(rows: DataFrame) -> DataFrame:
     classifier = LogisticRegression(
         standardization=False, regParam=CUT_PENALTY_ROWS / count, maxIter=25, tol=1e-4, aggregationDepth=4
     )
-    return learning.fit_and_apply(classifier, assembled).withColumn("cut_probability", vector_to_array("probability")[1])
+    return learning.fit_and_apply(classifier, assembled).withColumn(
+        "cut_probability", vector_to_array("probability")[1]
+    )

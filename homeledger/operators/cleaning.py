@@ -10,8 +10,9 @@ from homeledger import schemas
 from homeledger.execution import broadcast_if_small, materialize
 from homeledger.functions.dates import parse_iso_date
 from homeledger.functions.numbers import finite, parse_number
-from homeledger.functions.text import clean_name, non_blank
-from homeledger.operators.dedupe import keep_greatest
+from homeledger.functions.text import clean_name, has_content, non_blank
+from homeledger.operators.dedupe import aggregate_by, keep_greatest
+from homeledger.operators.salting import join_salted, salted, salts
 from homeledger.sources import deliveries
 
 # Among the sightings of one advert in one batch, the greatest in these columns wins.
@@ -85,16 +86,19 @@ def finished(rows: DataFrame, *leading: str) -> DataFrame:
     Tidying the texts is the costliest step, which is why it comes after deduplication.
     """
     tidied = {
-        "title": clean_name("title", schemas.UNTITLED),
-        **{name: clean_name(name, schemas.UNKNOWN) for name in ("city", "district", "property_type")},
+        "title": clean_name(F.col("title"), schemas.UNTITLED),
+        **{name: clean_name(F.col(name), schemas.UNKNOWN) for name in ("city", "district", "property_type")},
         "price_per_sqm": F.try_divide("price_egp", "area_sqm"),
     }
     return rows.withColumns(tidied).select(*leading, *schemas.CLEAN_COLUMNS)
 
 
 def _clean_rows(raw: DataFrame, batch_key: Sequence[str]) -> DataFrame:
-    # Filtering comes first, so that a broken newer sighting cannot hide a sound older one.
-    return finished(keep_greatest(sound_rows(raw), [*batch_key, "url_key"], WINNER_ORDER), *batch_key)
+    # Sound rows rank first, so a broken newer sighting cannot hide a sound older one. A filter in front
+    # would do the same, but Spark would push it below the parsing and parse every value twice.
+    ranked = typed(raw).withColumn("is_sound", F.isnull(defect()))
+    winners = keep_greatest(ranked, [*batch_key, "url_key"], ["is_sound", *WINNER_ORDER])
+    return finished(winners.where("is_sound"), *batch_key)
 
 
 def clean_batches(raw: DataFrame) -> Cleaned:
@@ -105,7 +109,7 @@ def clean_batches(raw: DataFrame) -> Cleaned:
     require_columns(raw)
     verdicts = raw.groupBy("batch_date").agg(
         F.count("*").alias("raw_rows"),
-        F.when(F.bool_or(F.isnull(non_blank("source_url"))), "missing_url").alias("failure"),
+        F.when(F.count_if(has_content("source_url")) < F.count("*"), "missing_url").alias("failure"),
         F.lit(None).cast("string").alias("detail"),
     )
     batches = materialize(verdicts, "raw-batches")
@@ -130,17 +134,16 @@ def clean_files(checked: DataFrame) -> Cleaned:
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that cleaning drops, unchanged, with a ``reason``. Rows are judged singly.
 
-    A duplicate also gets ``kept_seq``, the ``ingest_seq`` of the row that beat it. The duplicates of a
-    promoted advert all join one winner; adaptive execution splits that partition.
+    A duplicate also gets ``kept_seq``, the ``ingest_seq`` of the row that beat it.
     """
     key = ["batch_date", "url_key"]
-    winners = keep_greatest(sound_rows(raw), key, WINNER_ORDER).select(*key, F.col("ingest_seq").alias("kept_seq"))
-    judged = typed(raw.withColumn("raw", F.struct(*raw.columns))).select(*key, "raw", defect().alias("reason"))
-    defective = judged.where("reason IS NOT NULL").select("raw.*", "reason")
-    duplicates = (
-        judged.where("reason IS NULL")
-        .join(materialize(winners, "winners"), key)
-        .where(F.col("raw.ingest_seq") != F.col("kept_seq"))
-        .select("raw.*", F.lit("duplicate").alias("reason"), "kept_seq")
+    judged = salted(typed(raw.withColumn("raw", F.struct(*raw.columns))), "ingest_seq").withColumn("defect", defect())
+    standing = F.when(F.isnull("defect"), F.struct(*WINNER_ORDER))
+    contests = aggregate_by(
+        judged, key, F.max_by("ingest_seq", standing).alias("winner"), F.count(standing).alias("rivals"), salts()
+    )
+    return (
+        join_salted(judged, contests.where("rivals > 1"), key, "left")
+        .where("defect IS NOT NULL OR ingest_seq != winner")
+        .selectExpr("raw.*", "coalesce(defect, 'duplicate') AS reason", "if(defect IS NULL, winner, NULL) AS kept_seq")
     )
-    return duplicates.unionByName(defective, allowMissingColumns=True)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homeledger.operators.salting import SALT, SALTS, join_salted, salted, salts
+
 _MARKET = ["location_id", "property_type_id"]
 _SIZE = [*_MARKET, "area_sqm"]
 
@@ -14,14 +16,15 @@ def closest_in_size(listings: DataFrame, count: int = 5) -> DataFrame:
     and only from the nearest few areas on either side. The answer is worked out once per distinct area,
     and the windows hold distinct areas, however many listings there are.
     """
-    sized = listings.where("area_sqm IS NOT NULL")
+    sized = salted(listings.where("area_sqm IS NOT NULL"), "listing_id")
     # One more than asked for, as a listing may have to pass over itself.
     shortlist = count + 1
+    lowest = F.slice(F.sort_array(F.collect_list(F.struct("area_sqm", "listing_id", "price_egp"))), 1, shortlist)
     sizes = (
-        sized.withColumn("rank", F.row_number().over(Window.partitionBy(_SIZE).orderBy("listing_id")))
+        sized.withColumn("rank", F.row_number().over(Window.partitionBy(SALT, *_SIZE).orderBy("listing_id")))
         .where(F.col("rank") <= shortlist)
         .groupBy(_SIZE)
-        .agg(F.collect_list(F.struct("area_sqm", "listing_id", "price_egp")).alias("lowest"))
+        .agg(lowest.alias("lowest"), salts())
     )
 
     def as_candidate(other: Column) -> Column:
@@ -33,11 +36,11 @@ def closest_in_size(listings: DataFrame, count: int = 5) -> DataFrame:
 
     neighbours = Window.partitionBy(_MARKET).orderBy("area_sqm").rowsBetween(-count, count)
     best = sizes.withColumn("nearby", F.flatten(F.collect_list("lowest").over(neighbours))).select(
-        *_SIZE, F.slice(F.sort_array(F.transform("nearby", as_candidate)), 1, shortlist).alias("best")
+        *_SIZE, SALTS, F.slice(F.sort_array(F.transform("nearby", as_candidate)), 1, shortlist).alias("best")
     )
     others = F.filter("best", lambda candidate: candidate["comparable_id"] != F.col("listing_id"))
     return (
-        sized.join(best, _SIZE)
+        join_salted(sized, best, _SIZE)
         .select("listing_id", F.posexplode(F.slice(others, 1, count)).alias("offset", "other"))
         .selectExpr(
             "listing_id", "offset + 1 AS position", "other.comparable_id", "other.area_gap", "other.comparable_price"

@@ -9,6 +9,7 @@ from homeledger.execution import materialize
 from homeledger.functions.text import comma_items
 from homeledger.functions.urls import page_url, query_pairs
 from homeledger.operators import cards
+from homeledger.operators.salting import join_salted, salted, salts
 from homeledger.sources.pages import scan_pages
 
 DEFAULT_MAX_PAGES = 5
@@ -72,41 +73,41 @@ def pages_to_refetch(crawl_runs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def _with_card_counts(pages: DataFrame) -> DataFrame:
+    return scan_pages(pages).withColumn("valid_cards", cards.valid_card_count())
+
+
 def _latest_fetches(scanned: DataFrame) -> DataFrame:
-    """Per stored page number, its latest fetch and why pagination would stop there, if it would."""
-    latest = scanned.groupBy(*_PAGE).agg(
+    return scanned.groupBy(*_PAGE).agg(
         F.max("page_id").alias("page_id"),
         F.max_by("http_status", "page_id").alias("http_status"),
         F.max_by("valid_cards", "page_id").alias("valid_cards"),
     )
-    return latest.withColumn("stops", is_error() | (F.col("valid_cards") == 0))
 
 
-def _stops(latest: DataFrame) -> DataFrame:
-    """Per search, the first page with an error or without a valid card."""
-    stopping_page = F.when(F.col("stops"), F.col("page_number"))
+def _with_stops(latest: DataFrame) -> DataFrame:
+    """Add the search's first page with an error or without a valid card, and whether this page is ``kept``."""
+    pages = salted(latest, "page_id")
+    stopping_page = F.when(is_error() | (F.col("valid_cards") == 0), F.col("page_number"))
     by_error = F.min_by(is_error(), stopping_page)
-    return latest.groupBy(*_SEARCH).agg(
+    stops = pages.groupBy(*_SEARCH).agg(
         F.min(stopping_page).alias("stop_page"),
         F.when(by_error, "error").when(~by_error, "no_cards").otherwise("end").alias("stop_reason"),
+        salts(),
     )
-
-
-def _before_stop() -> Column:
-    return F.isnull("stop_page") | (F.col("page_number") < F.col("stop_page"))
+    return join_salted(pages, stops, _SEARCH).withColumn("kept", F.expr("(page_number < stop_page) IS NOT false"))
 
 
 def page_cutoff(pages: DataFrame) -> DataFrame:
     """Per search, where and why pagination ends, and how many pages and cards come before that."""
-    scanned = scan_pages(pages.drop("fetched_at")).withColumn("valid_cards", cards.valid_card_count())
-    latest = materialize(_latest_fetches(scanned), "latest-fetches")
+    latest = materialize(_latest_fetches(_with_card_counts(pages)), "latest-fetches")
     return (
-        latest.join(_stops(latest), _SEARCH)
+        _with_stops(latest)
         .groupBy(*_SEARCH, "stop_page", "stop_reason")
         .agg(
             F.count("*").alias("stored_pages"),
-            F.count_if(_before_stop()).alias("kept_pages"),
-            F.sum(F.when(_before_stop(), F.col("valid_cards")).otherwise(0)).alias("kept_cards"),
+            F.count_if("kept").alias("kept_pages"),
+            F.sum(F.expr("if(kept, valid_cards, 0)")).alias("kept_cards"),
         )
     )
 
@@ -116,10 +117,9 @@ def extract_listings(pages: DataFrame) -> Extracted:
 
     The HTML is read once and never shuffled; the pages that count are chosen from a few numbers each.
     """
-    scanned = materialize(scan_pages(pages).withColumn("valid_cards", cards.valid_card_count()), "scanned-pages")
-    latest = _latest_fetches(scanned)
-    stops = materialize(_stops(latest), "stops")
-    aborted = stops.where("stop_reason = 'error'").select(*_SEARCH, "stop_page")
-    kept = latest.join(stops.join(aborted, "crawl_id", "left_anti"), _SEARCH).where(_before_stop())
-    kept_pages = cards.once_per_page(scanned.join(kept.select("page_id"), "page_id", "left_semi"))
-    return Extracted(cards.listing_records(kept_pages), aborted)
+    scanned = materialize(_with_card_counts(pages), "scanned-pages")
+    judged = materialize(_with_stops(_latest_fetches(scanned)), "judged-pages")
+    aborted = judged.where("stop_reason = 'error' AND page_number = stop_page").select(*_SEARCH, "stop_page")
+    crawls = judged.groupBy("crawl_id").agg(F.expr("bool_and(stop_reason != 'error') AS is_sound"), salts())
+    kept = join_salted(judged.where("kept"), crawls.where("is_sound"), ["crawl_id"]).select("page_id")
+    return Extracted(cards.listing_records(cards.once_per_page(scanned.join(kept, "page_id", "left_semi"))), aborted)

@@ -4,10 +4,20 @@ Each pass is written to the shared folder, so the plans stay short and a lost ex
 the pass in progress.
 """
 
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.execution import materialize
+from homeledger.operators.salting import SALT, join_salted, salted, salts
+
+# Executors receive this module with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -16,26 +26,46 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "edges")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _label_bundle(edges: pd.DataFrame) -> pd.DataFrame:
+    """Label both ends of each edge with the lowest-ranking node that the bundle connects them to."""
+    nodes, ranks = edges[["a", "b"]].to_numpy().ravel(), edges[["a_rank", "b_rank"]].to_numpy().ravel()
+    distinct, ends = np.unique(nodes, return_inverse=True)
+    root = np.arange(len(distinct))
+    while ((left := root[ends[::2]]) != (right := root[ends[1::2]])).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while ((further := root[root]) != root).any():
+            root = further
+    best = pd.Series(ranks).groupby(root[ends]).transform("idxmin").to_numpy()
+    return pd.DataFrame(
+        {"node": nodes, "label": nodes[best], "rank": ranks[best], SALT: edges[SALT].to_numpy().repeat(2)}
+    )
+
+
+def connected_components(edges: DataFrame, bundle_edges: int = 500_000) -> DataFrame:
     """For every ``node`` with an edge ``(a, b)`` to another, a ``label`` that only its component has.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node takes the name of
-    whichever of itself and its neighbours hashes lowest, and the renamed graph is smaller by a constant
-    factor. A node with very many neighbours is reduced in each task before any shuffle.
+    This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): nodes are ranked by a hash,
+    each takes the name of the lowest that it is known to be connected to, and the renamed graph is
+    smaller by a constant factor. The edges are dealt evenly into bundles of about ``bundle_edges``,
+    within which connections are followed to their end, so the last passes shrink the graph much faster.
     """
     renamings = []
     edges = _simple(edges)
-    while not edges.isEmpty():
-        salt = F.lit(len(renamings))
-        best_end = F.least(*(F.struct(F.xxhash64(end, salt).alias("hash"), F.col(end).alias("id")) for end in "ab"))
+    while bundles := math.ceil(edges.count() / bundle_edges):
+        seed = F.lit(len(renamings))
+        edges = salted(edges, "a", "b")
         names = (
-            edges.select(F.explode(F.array("a", "b")).alias("node"), best_end.alias("best"))
+            edges.withColumns({f"{end}_rank": F.xxhash64(end, seed) for end in "ab"})
+            .withColumn("bundle", F.pmod(F.xxhash64("a", "b", seed), F.lit(bundles)))
+            .groupBy("bundle")
+            .applyInPandas(_label_bundle, f"node long, label long, rank long, {SALT} short")
             .groupBy("node")
-            .agg(F.min_by("best.id", "best.hash").alias("label"))
+            .agg(F.min_by("label", "rank").alias("label"), salts())
         )
         renamings.append(materialize(names, "labels"))
         for end in "ab":
-            edges = edges.join(renamings[-1].toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
+            named = join_salted(edges, renamings[-1].withColumnRenamed("node", end), [end])
+            edges = named.drop(end).withColumnRenamed("label", end)
         edges = _simple(edges)
 
     labels = edges.toDF("node", "label")

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.execution import materialize
+from homeledger.operators.dedupe import aggregate_by
 from homeledger.operators.graphs import connected_components, follow_to_roots
+from homeledger.operators.salting import SALTS, join_salted, salted, salts
 
 # What two adverts for the same home agree in, apart from the price.
 HOME = ("location_id", "property_type_id", "area_sqm", "bedrooms", "bathrooms")
 
 
-def _links_to_lowest(keyed: DataFrame) -> DataFrame:
-    """An edge from each listing to the lowest one with its ``key``: n - 1 edges for a key, not all pairs."""
-    hubs = keyed.groupBy("key").agg(F.min("listing_id").alias("b"), F.count("*").alias("size")).where("size > 1")
-    return keyed.join(hubs, "key").select(F.col("listing_id").alias("a"), "b")
+def _with_lowest(keyed: DataFrame) -> DataFrame:
+    """For each listing that shares its ``key``: the ``lowest`` listing id with that key, and their ``size``."""
+    members = salted(keyed, "listing_id")
+    groups = aggregate_by(members, ["key"], F.min("listing_id").alias("lowest"), F.count("*").alias("size"), salts())
+    return join_salted(members, groups.where("size > 1"), ["key"]).select("listing_id", "lowest", "size")
 
 
 def resolve_properties(listings: DataFrame, summary: DataFrame) -> DataFrame:
@@ -31,13 +34,11 @@ def resolve_properties(listings: DataFrame, summary: DataFrame) -> DataFrame:
         listings.select("listing_id", F.col("source_listing_id").alias("key")),
         signatures,
     ]
-    labels = materialize(connected_components(reduce(DataFrame.union, map(_links_to_lowest, keys))), "components")
-    properties = labels.groupBy("label").agg(F.min("node").alias("property_id"), F.count("*").alias("property_size"))
-    linked = labels.join(properties, "label").withColumnRenamed("node", "listing_id")
-    return listings.join(linked, "listing_id", "left").select(
-        "listing_id",
-        F.coalesce("property_id", "listing_id").alias("property_id"),
-        F.coalesce("property_size", F.lit(1)).alias("property_size"),
+    # Linking to the lowest holder of a key takes n - 1 edges instead of all pairs.
+    edges = reduce(DataFrame.union, map(_with_lowest, keys)).selectExpr("listing_id AS a", "lowest AS b")
+    components = materialize(connected_components(edges), "components").toDF("listing_id", "key")
+    return listings.join(_with_lowest(components), "listing_id", "left").selectExpr(
+        "listing_id", "coalesce(lowest, listing_id) AS property_id", "coalesce(size, 1) AS property_size"
     )
 
 
@@ -51,22 +52,23 @@ def _predecessors(listings: DataFrame, max_gap_days: int) -> DataFrame:
     def offer(price: str):
         return F.struct(*HOME, F.col(price).alias("price")).alias("offer")
 
-    endings = listings.select(offer("price_egp"), F.col("last_seen_date").alias("day"), "listing_id")
-    beginnings = listings.select(offer("first_price"), F.col("first_seen_date").alias("day"), "listing_id")
-    days = (
-        endings.union(beginnings.withColumn("listing_id", F.lit(None)))
-        .groupBy("offer", "day")
-        .agg(F.min("listing_id").alias("ended"))
+    endings = listings.select(
+        offer("price_egp"), F.col("last_seen_date").alias("day"), F.col("listing_id").alias("ended")
     )
-    earlier = Window.partitionBy("offer").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    beginnings = listings.select(offer("first_price"), F.col("first_seen_date").alias("day"), "listing_id")
+    beginnings = salted(beginnings, "listing_id")
+    events = endings.unionByName(beginnings, allowMissingColumns=True)
+    days = aggregate_by(events, ["offer", "day"], F.min("ended").alias("ended"), salts())
+    earlier = Window.partitionBy(F.xxhash64("offer"), "offer").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     last_ending = F.max(F.when(F.isnotnull("ended"), F.col("day"))).over(earlier)
     openings = days.select(
         "offer",
         "day",
+        SALTS,
         F.last("ended", ignorenulls=True).over(earlier).alias("parent"),
         F.datediff("day", last_ending).alias("gap"),
     ).where(F.col("gap") <= max_gap_days)
-    return beginnings.join(openings, ["offer", "day"]).select(F.col("listing_id").alias("node"), "parent")
+    return join_salted(beginnings, openings, ["offer", "day"]).selectExpr("listing_id AS node", "parent")
 
 
 def relisting_chains(listings: DataFrame, summary: DataFrame, max_gap_days: int = 30) -> DataFrame:

@@ -82,7 +82,7 @@ def unify_spellings(raw: DataFrame, locations: DataFrame) -> DataFrame:
     """
     place = ["city", "district"]
     stored = locations.select(*place, "location_id")
-    seen = raw.groupBy(place).count().withColumns({name: clean_name(name, UNKNOWN) for name in place})
+    seen = raw.groupBy(place).count().withColumns({name: clean_name(F.col(name), UNKNOWN) for name in place})
     spellings = (
         seen.unionByName(stored, allowMissingColumns=True)
         .groupBy(place)

@@ -41,7 +41,9 @@ def exact_quantiles(
         .groupBy(*group, F.col(value).alias("_value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
         # As one struct, a group with nulls in its key joins like any other.
-        .select(F.struct(*group).alias("_group"), "_value", "_rows", F.zeroifnull(_band(F.col("_value"))).alias("_band"))
+        .select(
+            F.struct(*group).alias("_group"), "_value", "_rows", F.zeroifnull(_band(F.col("_value"))).alias("_band")
+        )
         .repartition("_group", "_band")
     )
     total, size, first_rank = F.col("_total"), F.col("_rows"), F.col("_first_rank")

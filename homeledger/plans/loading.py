@@ -1,7 +1,6 @@
 """Building, loading, checking and repairing the warehouse."""
 
 from contextlib import suppress
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,7 +87,7 @@ def daily_listing_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prices_written(run: DailyRun, done: Load) -> DataFrame:
-    return flat_prices(replace(run.warehouse.tables(), prices=done.prices))
+    return flat_prices(run.warehouse.tables().replacing({PRICES: done.prices}))
 
 
 def daily_run_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +125,9 @@ class _FailingWarehouse(Warehouse):
 
 
 def _daily_totals(tables: Tables, stage: str) -> DataFrame:
-    days = tables.prices.groupBy("observed_date").agg(F.count("*").alias("facts"), F.sum("price_egp").alias("price_sum"))
+    days = tables.prices.groupBy("observed_date").agg(
+        F.count("*").alias("facts"), F.sum("price_egp").alias("price_sum")
+    )
     last_seen = tables.listings.groupBy(F.col("last_seen_date").alias("observed_date")).count()
     return days.join(last_seen, "observed_date", "left").select(
         F.lit(stage).alias("stage"), *days.columns, F.zeroifnull("count").alias("listings_last_seen")
@@ -136,10 +137,12 @@ def _daily_totals(tables: Tables, stage: str) -> DataFrame:
 def resume_load_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: daily totals after a load died in its middle batch, and after it was run again."""
     path, staged = work_folder(spark, "warehouse"), inputs.staged_listings(spark, data_dir)
-    days_before_stop = max(staged.select("batch_date").distinct().count() - 1, 0) // 2
-    doomed = _FailingWarehouse(spark, path, failing_version=2 if days_before_stop else 1).create(adopt=data_dir)
+    days = load.batch_days(staged)
+    begun = days[: (len(days) + 1) // 2]
+    # The batches before the middle one share a commit, and the middle one has the next to itself.
+    doomed = _FailingWarehouse(spark, path, failing_version=2 if len(begun) > 1 else 1).create(adopt=data_dir)
     with suppress(InterruptedError):
-        load.load_pending(doomed, staged, days_per_commit=days_before_stop or 1)
+        load.load_pending(doomed, staged.where(F.col("batch_date").isin(begun)), days_per_commit=max(len(begun) - 1, 1))
     stopped = _daily_totals(Warehouse(spark, path).tables(), "stopped")
 
     load.load_clean_batches(spark, table_path(data_dir, "staged_listings"), path)
@@ -173,25 +176,27 @@ def _merged_lookup(table: Table, tables: Tables, rows: DataFrame, last_ids: dict
 
 def upsert_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location table with the places of the staged batches added."""
-    return _merged_lookup(LOCATIONS, *_merge_inputs(spark, data_dir, LOCATIONS, LISTINGS))
+    return _merged_lookup(LOCATIONS, *_merge_inputs(spark, data_dir, LOCATIONS))
 
 
 def upsert_property_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type table with the types of the staged batches added."""
-    return _merged_lookup(PROPERTY_TYPES, *_merge_inputs(spark, data_dir, PROPERTY_TYPES, LISTINGS))
+    return _merged_lookup(PROPERTY_TYPES, *_merge_inputs(spark, data_dir, PROPERTY_TYPES))
 
 
 def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing table with the staged batches merged in."""
-    tables, rows, last_ids = _merge_inputs(spark, data_dir, *TABLES)
-    locations, property_types = in_parallel(
+    tables, rows, last_ids = _merge_inputs(spark, data_dir, LOCATIONS, PROPERTY_TYPES, LISTINGS)
+    locations, types = in_parallel(
         spark,
         lambda: _merged_lookup(LOCATIONS, tables, rows, last_ids),
         lambda: _merged_lookup(PROPERTY_TYPES, tables, rows, last_ids),
     )
-    listings = merge.merge_listings(tables.listings, rows, locations, property_types, last_ids[LISTINGS.name])
-    merged = Tables(locations, property_types, _written(LISTINGS, listings), tables.prices)
-    return merged.named_listings("left").select("source_url", "listing_id", *LISTING_ATTRIBUTES, "created_at", "updated_at")
+    listings = merge.merge_listings(tables.listings, rows, locations, types, last_ids[LISTINGS.name])
+    merged = tables.replacing({LOCATIONS: locations, PROPERTY_TYPES: types, LISTINGS: _written(LISTINGS, listings)})
+    return merged.named_listings("left").select(
+        "source_url", "listing_id", *LISTING_ATTRIBUTES, "created_at", "updated_at"
+    )
 
 
 def upsert_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

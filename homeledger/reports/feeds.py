@@ -7,7 +7,7 @@ from homeledger import schemas
 from homeledger.execution import broadcast_if_small, materialize
 from homeledger.functions.dates import parse_iso_date
 from homeledger.functions.numbers import parse_number
-from homeledger.functions.text import trimmed
+from homeledger.functions.text import has_content
 from homeledger.functions.urls import url_key
 from homeledger.warehouse.model import Tables
 
@@ -19,7 +19,7 @@ SKETCH_PRECISION = 14
 
 def sightings(raw: DataFrame) -> DataFrame:
     """The ``batch_date`` and ``url_key`` of every raw row that has a URL."""
-    return raw.where(trimmed("source_url") != "").select("batch_date", url_key("source_url").alias("url_key"))
+    return raw.where(has_content("source_url")).select("batch_date", url_key("source_url").alias("url_key"))
 
 
 def field_profile(raw: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def field_profile(raw: DataFrame) -> DataFrame:
     values = raw.unpivot("batch_date", list(schemas.RAW_COLUMNS), "field", "value")
     # Counting first means that each distinct value is examined once.
     counts = values.groupBy("batch_date", "field", "value").count()
-    field, blank = F.col("field"), trimmed("value") == ""
+    field, blank = F.col("field"), ~has_content("value")
     unparsed = F.when(field.isin(*schemas.NUMBER_COLUMNS), F.isnull(parse_number("value"))).when(
         field == "listing_date", F.isnull(parse_iso_date("value"))
     )
@@ -79,6 +79,7 @@ def frequent_urls(raw: DataFrame, share: float = 0.0015, merge_lanes: int = 512)
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {round(2 / share)})")
     return (
+        # Unlike a plain total, a constant group gives no row, rather than an error, for empty input.
         lanes.groupBy(F.lit(True))
         .agg(F.sum("rows").alias("total_sightings"), top.alias("top"))
         .select(F.inline("top").alias("url_key", "sightings"), "total_sightings")

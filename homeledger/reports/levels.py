@@ -53,7 +53,9 @@ def approx_price_quantiles(tables: Tables, rank_error: float = 0.001) -> DataFra
     cents = (F.col("price_egp") * 100).cast("long")
     sketch = F.percentile_approx(cents, list(quantiles.values()), round(1 / rank_error))
     groups = tables.named_prices().groupBy(SEGMENT).agg(F.count("*").alias("observations"), sketch.alias("cents"))
-    prices = ((F.get("cents", at).cast("decimal(20)") / 100).cast(MONEY).alias(name) for at, name in enumerate(quantiles))
+    prices = (
+        (F.get("cents", at).cast("decimal(20)") / 100).cast(MONEY).alias(name) for at, name in enumerate(quantiles)
+    )
     return groups.select(*SEGMENT, "observations", *prices)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from homeledger import schemas
 from homeledger.execution import spread_if_small
 from homeledger.functions.dates import utc_today
-from homeledger.functions.text import non_blank
+from homeledger.functions.text import has_content
 from homeledger.sources.csv_tables import unless_missing
 from homeledger.sources.tables import read_parquet
 
@@ -102,7 +102,7 @@ def check_files(files: DataFrame) -> DataFrame:
     """:func:`parse_files`, plus what decides whether a file may be loaded and the ``verdict`` itself."""
     missing_columns = F.array_except(F.lit(list(schemas.REQUIRED_COLUMNS)), "header")
     url_at = F.col("url_position")
-    without_url = F.filter("rows", lambda row: non_blank(unless_missing(F.get(row, url_at))).isNull())
+    with_url = F.filter("rows", lambda row: has_content(unless_missing(F.get(row, url_at))))
     verdict = (
         F.when(F.isnull("header"), "unreadable")
         .when(F.col("missing_columns") != "", "missing_columns")
@@ -117,7 +117,7 @@ def check_files(files: DataFrame) -> DataFrame:
             {
                 "missing_columns": F.array_join(missing_columns, ", "),
                 "records": F.array_size("rows").cast("long"),
-                "missing_urls": F.array_size(without_url).cast("long"),
+                "missing_urls": (F.array_size("rows") - F.array_size(with_url)).cast("long"),
             }
         )
         .withColumn("verdict", verdict)

@@ -45,6 +45,7 @@ _IMPLIED_ENDS = {
 }
 
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+"""
+# A comment, a whole script or style, a tag or a declaration; any of them may break off with the page.
 _MARKUP = re.compile(
     r"(<(?:!--.*?(?:-->|\Z)"
     r"|(?i:script[\s/>].*?(?:</script\s*>|\Z)|style[\s/>].*?(?:</style\s*>|\Z))"
@@ -60,10 +61,10 @@ _LINK_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 
 def _read_tag(markup: str) -> tuple:
     """(name, opens, closes, is a card, fields it holds, href). Comments and the like do nothing."""
-    whole = _WHOLE_TAG.fullmatch(markup)
+    whole = _WHOLE_TAG.match(markup)
     name = whole[2].lower() if whole else None
-    if name in (None, "script", "style") or whole[1]:
-        return name, False, bool(whole and whole[1]), False, (), None
+    if not whole or whole[1]:
+        return name, False, bool(whole), False, (), None
 
     attributes = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(whole[3]))}
     classes = set(unescape(attributes.get("class", "")).split())
@@ -76,7 +77,7 @@ def _read_tag(markup: str) -> tuple:
     return (
         name,
         True,
-        name in _VOID or bool(_SELF_CLOSING.search(whole[3])),
+        name in _VOID or name in ("script", "style") or bool(_SELF_CLOSING.search(whole[3])),
         marked(*CARD_MARKS),
         tuple(field for field, marks in FIELD_MARKS.items() if marked(*marks)),
         href and _LINK_ENTITY.sub(lambda entity: unescape(entity[0]), href),
@@ -135,7 +136,7 @@ def scan_page(html: str, known_tags: dict[str, tuple], imply_ends: bool = False)
         elif imply_ends and name in _HEADINGS:
             name = next((other for other in reversed(open_names) if other in _HEADINGS), name)
         if closes and name in open_names:
-            close_down_to(len(open_names) - 1 - open_names[::-1].index(name), True)
+            close_down_to(len(open_names) - 1 - open_names[::-1].index(name), name == tag[0])
         if text and open_cards and (text := unescape(text).strip()):
             texts.append(text)
 

@@ -1,7 +1,5 @@
 """Following prices as they are observed."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,7 +29,7 @@ class WeeklyUnitPrices(StreamJob):
         self.report = KeyedTable(spark, f"{output_path}/report", WEEKLY_PRICES, WEEKLY_GROUP)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        weeks = weekly_unit_prices(replace(self.tables, prices=stream))
+        weeks = weekly_unit_prices(self.tables.replacing({PRICES: stream}))
         return weeks.writeStream.outputMode("update").foreachBatch(self.process)
 
     def process(self, changed: DataFrame, step: int) -> None:
@@ -75,7 +73,9 @@ class PriceAlerts(StreamJob):
         with cached(timeline):
             alerts = timeline.where("listing_date >= before.listing_date AND price_egp != before.price_egp")
             self.alerts.write(
-                step, alerts.selectExpr("*", "before.listing_date AS previous_date", "before.price_egp AS previous_price")
+                step, alerts.selectExpr(
+                    "*", "before.listing_date AS previous_date", "before.price_egp AS previous_price"
+                )
             )
             latest = timeline.where("is_last").select("source_url", F.greatest("before", price).alias("known"))
             self.known.upsert(latest.select("source_url", "known.*"), step)

@@ -1,6 +1,8 @@
 """The warehouse tables: their columns, their keys, and what a load does to each column."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, StructType
@@ -93,25 +95,42 @@ FOREIGN_KEYS = (
 )
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The rows of the four tables at one moment.
+    """The rows of the four tables at one moment. A table's files are listed only when it is first used.
 
     A listing has at most one price a day, so grouping or joining prices by listing meets no hot key.
     """
 
-    locations: DataFrame
-    property_types: DataFrame
-    listings: DataFrame
-    prices: DataFrame
+    def __init__(self, scan: Callable[[Table], DataFrame]):
+        self._scan = cache(scan)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Tables":
-        """Scan a folder that holds each table as ``<table name>.parquet``."""
-        return cls(*(read_parquet(spark, table.schema, table_path(folder, table.name)) for table in TABLES))
+        """The tables of a folder that holds each as ``<table name>.parquet``."""
+        return cls(lambda table: read_parquet(spark, table.schema, table_path(folder, table.name)))
+
+    def replacing(self, rows: Mapping[Table, DataFrame]) -> "Tables":
+        """These tables, but with other rows for some."""
+        return Tables(lambda table: rows[table] if table in rows else self[table])
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return (self.locations, self.property_types, self.listings, self.prices)[TABLES.index(table)]
+        return self._scan(table)
+
+    @property
+    def locations(self) -> DataFrame:
+        return self[LOCATIONS]
+
+    @property
+    def property_types(self) -> DataFrame:
+        return self[PROPERTY_TYPES]
+
+    @property
+    def listings(self) -> DataFrame:
+        return self[LISTINGS]
+
+    @property
+    def prices(self) -> DataFrame:
+        return self[PRICES]
 
     def with_location(self, listings: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``city`` and ``district``."""

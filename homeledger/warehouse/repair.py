@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from homeledger.execution import broadcast_if_small, in_parallel, materialize
 from homeledger.operators.dedupe import aggregate_by, keep_greatest
+from homeledger.operators.salting import join_salted, salted, salts
 from homeledger.warehouse.model import LISTINGS, PRICES
 from homeledger.warehouse.store import Warehouse
 
@@ -18,15 +19,17 @@ def case_variants(listings: DataFrame) -> DataFrame:
 
     The ``survivor_id`` is that of the member first seen earliest, then the lowest.
     """
-    keyed = listings.withColumn("url_key", F.lower("source_url"))
+    keyed = salted(listings, "listing_id").withColumn("url_key", F.lower("source_url"))
     groups = aggregate_by(
         keyed,
         ["url_key"],
         F.min_by("listing_id", F.struct("first_seen_date", "listing_id")).alias("survivor_id"),
         F.max("last_seen_date").alias("group_last_seen"),
         F.count("*").alias("merged_listings"),
+        salts(),
     )
-    return keyed.select("url_key", "listing_id").join(groups.where("merged_listings > 1"), "url_key").drop("url_key")
+    members = join_salted(keyed, groups.where("merged_listings > 1"), ["url_key"])
+    return members.select("listing_id", "survivor_id", "group_last_seen", "merged_listings")
 
 
 def _surviving_listings(listings: DataFrame, variants: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ class Warehouse:
     def tables(self, version: int | None = None) -> Tables:
         """The four tables, consistent with each other and unaffected by later loads."""
         parts = self.manifest(version).parts
-        return Tables(*(self.scan(table.schema, parts[table.name].values()) for table in TABLES))
+        return Tables(lambda table: self.scan(table.schema, parts[table.name].values()))
 
     def load_log(self) -> DataFrame:
         """A row for every batch that was ever loaded or refused."""

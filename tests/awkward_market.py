@@ -33,6 +33,7 @@ CARD_PARTS = [
     *("<b class=price>-5", "<b class=price-note>9</b>", "<u class=area>160 m&#178;</u>", "<u class=area>16 m2</u>"),
     *("<u class='bedrooms bathrooms'>3 < 4</u>", "<u class=property-type></u>", "<u data-testid=type>villa</u>"),
     *("<img class=area alt='a > b'>", "<a name=top></a>", "<script>'<h2>no</h2>'</script>", "<br/>", "<span>"),
+    *('<script data-testid="listing-price">{"a": "<b>"}</script>', "<STYLE>.price > b {}</STYLE>"),
 ]
 
 
@@ -62,7 +63,10 @@ def raw_listings(random: Random) -> list[dict]:
     rows += [_raw_fields(random) | {"batch_date": may(11), "price_egp": "ask"} for _ in range(3)]
     # The value that would overflow loses to a later sighting, so its batch loads.
     beaten = _raw_fields(random) | {"batch_date": may(13), "source_url": "/fixed", "area_sqm": "1"}
-    rows += [beaten | {"price_egp": "1e13", "listing_date": "2026-05-01"}, beaten | {"price_egp": "1", "listing_date": ""}]
+    rows += [
+        beaten | {"price_egp": "1e13", "listing_date": "2026-05-01"},
+        beaten | {"price_egp": "1", "listing_date": ""},
+    ]
     random.shuffle(rows)
     return [row | {"ingest_seq": number} for number, row in enumerate(rows)]
 
@@ -170,7 +174,11 @@ def _page_html(random: Random) -> str | None:
     def card(depth: int) -> str:
         opening = random.choice(CARD_TAGS)
         href = random.choice([f'="{_url(random)}"'] * 6 + [f"=' {_url(random)}?a=1&amp;b=٢'", "=/plain", "=''", ""])
-        parts = [f"<A HREF{href}>see</a>", *random.sample(CARD_PARTS, 9), *([card(1)] if random.random() > 0.9 + depth else [])]
+        parts = [
+            f"<A HREF{href}>see</a>",
+            *random.sample(CARD_PARTS, 9),
+            *([card(1)] if random.random() > 0.9 + depth else []),
+        ]
         random.shuffle(parts)
         return opening + "".join(parts) + f"</{opening[1:].split()[0]}>"
 
@@ -184,7 +192,9 @@ def crawls(random: Random) -> dict[str, list[dict]]:
     for crawl_id in range(1, 16):
         urls = [f"https://homes.example/s{random.choice(QUERIES)}" for _ in range(3)]
         max_pages = random.choice([None, -1, 0, 1, 3, 3])
-        runs.append({"crawl_id": crawl_id, "run_date": may(1), "start_urls": " ,\n,".join(urls), "max_pages": max_pages})
+        runs.append(
+            {"crawl_id": crawl_id, "run_date": may(1), "start_urls": " ,\n,".join(urls), "max_pages": max_pages}
+        )
         for url, number in itertools.product(urls[:2], [1, 1, 2, 4, 6]):
             page = {
                 "page_id": len(pages),

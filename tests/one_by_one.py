@@ -173,7 +173,9 @@ def file_records(file: dict) -> list[dict]:
     for number, row in enumerate(rows, 1):
         values = dict(reversed(list(zip(header, row))))
         fields = {name: None if values.get(name, "") in MISSING_MARKERS else values[name] for name in RAW_COLUMNS}
-        records.append({"file_id": file["file_id"], "record_number": number, "batch_date": file["batch_date"], **fields})
+        records.append(
+            {"file_id": file["file_id"], "record_number": number, "batch_date": file["batch_date"], **fields}
+        )
     return records
 
 
@@ -208,7 +210,9 @@ def clean_batch(records: Iterable[dict], batch_date: dt.date) -> list[dict]:
             **{name: _number(record[name]) for name in NUMBER_COLUMNS},
         }
         for name in ("title", "city", "district", "property_type"):
-            row[name] = " ".join((record[name] or "").split()).title() or {"title": "Untitled Listing"}.get(name, "Unknown")
+            row[name] = " ".join((record[name] or "").split()).title() or {"title": "Untitled Listing"}.get(
+                name, "Unknown"
+            )
         price, area, key = row["price_egp"] or 0, row["area_sqm"], row["source_url"].lower()
         if not key:
             return []
@@ -246,5 +250,9 @@ def prices_after_loading(data_dir: str, batches: Iterable[list[dict]]) -> list[d
             url, day = row["source_url"], row["listing_date"]
             listing = listings.setdefault(url, dict(zip(kept, (row["source_listing_id"], day, day))))
             listing.update({name: row[name] for name in renewed}, last_seen_date=max(listing["last_seen_date"], day))
-            prices[url, day] = {"observed_date": day, "price_egp": row["price_egp"], "price_per_sqm": row["price_per_sqm"]}
+            prices[url, day] = {
+                "observed_date": day,
+                "price_egp": row["price_egp"],
+                "price_per_sqm": row["price_per_sqm"],
+            }
     return [listings[url] | price for (url, _), price in prices.items()]

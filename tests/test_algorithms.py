@@ -1,20 +1,24 @@
 """The operators that avoid the obvious plan, against the obvious plan, on skewed and degenerate input."""
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from homeledger.operators import graphs
 from homeledger.operators.near_duplicates import near_duplicates
 from homeledger.operators.quantiles import exact_quantiles
-from homeledger.plans import inputs, models, models_sql
+from homeledger.operators.salting import SALT, SALTS, join_salted, salted, salts
+from homeledger.plans import inputs, models, models_sql, reports
+from homeledger.plans.reports_sql import NAMED_PRICES
 from homeledger.reports.history import sized_and_priced
 from homeledger.schemas import BIGINT, DOUBLE, INT, TEXT, schema_of
 from homeledger.warehouse.model import MONEY
-from tests.support import assert_matches_sql, frame, may, write_tables
+from tests.support import assert_matches_sql, frame, may, run_sql, write_tables
 
 QUANTILES = {"lowest": 0, "q1": 0.25, "median": 0.5, "p90": 0.9, "highest": 1}
 
@@ -45,12 +49,36 @@ def test_exact_quantiles(spark, data_type, draw):
         assert [float(row[name]) for name in QUANTILES] == pytest.approx(expected, rel=1e-12, abs=0)
 
 
-def test_components_of_a_long_path_a_star_and_a_ring(spark):
+def test_estimated_quantiles_are_prices_of_about_the_right_rank(spark, data_dir):
+    groups = f"SELECT city, property_type, list(price_egp ORDER BY price_egp) AS held FROM {NAMED_PRICES} GROUP BY ALL"
+    prices = {(row["city"], row["property_type"]): row["held"] for row in run_sql(data_dir, groups).to_pylist()}
+    found = reports.approx_price_quantiles(spark, data_dir).collect()
+    assert {row[:2]: row.observations for row in found} == {group: len(held) for group, held in prices.items()}
+    for city, property_type, count, *estimates in found:
+        held = prices[city, property_type]
+        assert estimates == sorted(estimates) and set(estimates) <= set(held)
+        for q, estimate in zip((0.1, 0.25, 0.5, 0.75, 0.9), estimates):
+            assert bisect_left(held, estimate) <= (q + 0.005) * count + 1
+            assert bisect_right(held, estimate) >= (q - 0.005) * count - 1
+
+
+def test_a_salted_join_spreads_a_hot_group_and_copies_no_lone_one(spark):
+    rows = salted(spark.range(30_000).selectExpr("id", "if(id < 10000, -1, id) AS key"), "id")
+    groups = rows.groupBy("key").agg(F.min("id").alias("lowest"), salts())
+    assert groups.where(f"key >= 0 AND size({SALTS}) != 1").isEmpty()
+    joined = join_salted(rows, groups.hint("merge"), ["key"])
+    assert joined.where("lowest = greatest(key, 0)").count() == joined.count() == 30_000
+    assert joined.groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 50
+
+
+@pytest.mark.parametrize("bundle_edges", [40, 10**6])
+def test_components_of_a_long_path_a_star_and_a_ring(spark, bundle_edges):
     ids = Random(1).sample(range(-(10**15), 10**15), 4000)
     path, star, ring = ids[:2000], ids[2000:3990], ids[3990:]
     edges = [*zip(path, path[1:]), *((star[0], leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1]), (7, 7)]
     components = defaultdict(set)
-    for node, label in graphs.connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
+    graph = spark.createDataFrame(edges, "a long, b long")
+    for node, label in graphs.connected_components(graph, bundle_edges).collect():
         components[label].add(node)
     assert sorted(components.values(), key=len) == [set(ring), set(star), set(path)]
 
@@ -80,7 +108,9 @@ def crowded_dir(tmp_path_factory) -> str:
                 "last_seen_date": may(first_seen + 5 + vary * random.randrange(-8, 20)),
             }
         )
-        prices.append({"listing_id": listing_id, "observed_date": may(1), "price_egp": 950 + vary * 5 * random.randrange(-20, 20)})
+        prices.append(
+            {"listing_id": listing_id, "observed_date": may(1), "price_egp": 950 + vary * 5 * random.randrange(-20, 20)}
+        )
     return write_tables(tmp_path_factory.mktemp("crowded"), dim_listing=listings, fact_price_history=prices)
 
 
@@ -95,4 +125,6 @@ def test_comparables_in_a_crowd(spark, crowded_dir):
 
 
 def test_properties_in_a_crowd(spark, crowded_dir):
-    assert_matches_sql(models.resolve_property_identity(spark, crowded_dir), crowded_dir, models_sql.RESOLVE_PROPERTY_IDENTITY)
+    assert_matches_sql(
+        models.resolve_property_identity(spark, crowded_dir), crowded_dir, models_sql.RESOLVE_PROPERTY_IDENTITY
+    )

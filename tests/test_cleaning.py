@@ -43,7 +43,9 @@ def cleaned(spark, *changes: dict) -> list[dict]:
 
 def test_the_later_sighting_wins_and_gets_a_unit_price(spark):
     (row,) = cleaned(spark, {"title": "Flat Updated", "price_egp": "4300000", "listing_date": "2026-05-02"}, {})
-    assert (row["title"], row["city"], row["price_egp"], row["price_per_sqm"]) == ("Flat Updated", "New Town", 4.3e6, 26875)
+    assert (row["title"], row["city"], row["price_egp"], row["price_per_sqm"]) == (
+        "Flat Updated", "New Town", 4.3e6, 26875
+    )
 
 
 @pytest.mark.parametrize(
@@ -117,7 +119,9 @@ def test_each_batch_is_read_in_the_format_of_its_first_date(spark):
 
 def test_every_raw_row_gets_a_date(spark, data_dir):
     rows = rows_of(plans.infer_date_formats(spark, data_dir))
-    assert sorted(row["ingest_seq"] for row in rows) == sorted(row["ingest_seq"] for row in read_rows(data_dir, "raw_listings"))
+    assert sorted(row["ingest_seq"] for row in rows) == sorted(
+        row["ingest_seq"] for row in read_rows(data_dir, "raw_listings")
+    )
     for row in rows:
         try:
             day = dt.datetime.strptime((row["date_text"] or "").strip(), "%Y-%m-%d").date()
@@ -160,7 +164,9 @@ def test_canonical_spellings_are_their_own_canonical_spelling(spark, data_dir):
 
 
 def sightings_in(data_dir: str) -> list[tuple[dt.date, str]]:
-    keyed = ((row["batch_date"], (row["source_url"] or "").strip().lower()) for row in read_rows(data_dir, "raw_listings"))
+    keyed = (
+        (row["batch_date"], (row["source_url"] or "").strip().lower()) for row in read_rows(data_dir, "raw_listings")
+    )
     return [(day, key) for day, key in keyed if key]
 
 
@@ -187,7 +193,9 @@ def assert_frequent(found: list[dict], counts: Counter) -> None:
 
 
 def test_frequent_urls(spark, data_dir):
-    assert_frequent(rows_of(plans.frequent_listing_urls(spark, data_dir)), Counter(key for _, key in sightings_in(data_dir)))
+    assert_frequent(
+        rows_of(plans.frequent_listing_urls(spark, data_dir)), Counter(key for _, key in sightings_in(data_dir))
+    )
 
 
 def test_frequent_urls_among_more_adverts_than_a_sketch_tracks(spark):

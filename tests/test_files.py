@@ -43,7 +43,9 @@ def test_streamed_file_receipts(spark, data_dir):
             "price_sum": sum(row["price_egp"] for row in rows) or None,
         }
 
-    assert_same_rows(streams.stream_clean_files(spark, data_dir), list(map(receipt, read_rows(data_dir, "listing_files"))))
+    assert_same_rows(
+        streams.stream_clean_files(spark, data_dir), list(map(receipt, read_rows(data_dir, "listing_files")))
+    )
 
 
 def test_daily_run_from_files(spark, data_dir):
@@ -97,7 +99,8 @@ def test_extraction_reads_a_folder_and_reports_unreadable_files(spark, delivery,
     records = extract.extract_listings(spark, extract.Source(files_path=delivery), str(tmp_path / "out"), may(9))
     found = sorted(records.select("file_id", "batch_date", "title", "area_sqm", "bedrooms").collect())
     assert found == [(1, may(9), "flat", "50", None), (5, may(9), "a, b", None, None)]
-    assert sorted(row.file_id for row in spark.read.csv(f"{tmp_path}/out/failures", header=True).collect()) == ["2", "3"]
+    failures = spark.read.csv(f"{tmp_path}/out/failures", header=True)
+    assert sorted(row.file_id for row in failures.collect()) == ["2", "3"]
 
 
 def test_cleaning_a_folder_names_each_failure(spark, delivery, tmp_path, caplog):

@@ -90,7 +90,12 @@ def test_a_mean_is_rounded_once(spark, total, count, mean):
 
 def test_amounts_round_as_they_read(spark):
     random = Random(1)
-    amounts = [1.005, 2.675, 0.004, *(float(f"{random.randrange(10**random.randrange(1, 15))}5e-3") for _ in range(20_000))]
+    amounts = [
+        1.005,
+        2.675,
+        0.004,
+        *(float(f"{random.randrange(10**random.randrange(1, 15))}5e-3") for _ in range(20_000)),
+    ]
     stored = in_storage_types(frame(spark, CLEAN_LISTING, ({"price_egp": amount} for amount in amounts)))
     expected = [Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in amounts]
     assert [row["price_egp"] for row in rows_of(stored)] == expected

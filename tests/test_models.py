@@ -1,7 +1,5 @@
 """Fitted models against dense least squares, against baselines on held-out rows, and for leaks."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from homeledger.models import forecast, gaps, valuation
 from homeledger.plans import inputs, models
 from homeledger.plans.reports_sql import PLACED_PRICES, WEEK, latest_facts, median_money
-from homeledger.warehouse.model import Tables
+from homeledger.warehouse.model import LISTINGS, PRICES, Tables
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 RECENT = "(SELECT max(first_seen_date) FROM dim_listing) - first_seen_date < 28"
@@ -59,7 +57,9 @@ def test_repeat_price_index_is_the_least_squares_fit(spark, data_dir):
         levels = least_squares(design.drop(columns=weeks[0]), np.log(own.ratio))
         for week in weeks:
             index = 100 * np.exp(levels.get(week, 0.0))
-            expected.append({"city": city, "week_start": week, "pairs": int(design[week].abs().sum()), "price_index": index})
+            expected.append(
+                {"city": city, "week_start": week, "pairs": int(design[week].abs().sum()), "price_index": index}
+            )
     assert_same_rows(models.repeat_price_index(spark, data_dir), expected)
 
 
@@ -86,7 +86,8 @@ def test_every_sized_and_priced_listing_is_valued(spark, data_dir):
 
 def test_valuation_beats_the_median_unit_price(spark, large_dir):
     valued = models.asking_price_model(spark, large_dir).join(inputs.tables(spark, large_dir).listings, "listing_id")
-    rows = valued.selectExpr("held_out", "predicted_price", "double(actual_price) price", "double(area_sqm) area").toPandas()
+    columns = ("held_out", "predicted_price", "double(actual_price) AS price", "double(area_sqm) AS area")
+    rows = valued.selectExpr(*columns).toPandas()
     train, test = rows[~rows.held_out], rows[rows.held_out]
     baseline = median_error(test.area * (train.price / train.area).median(), test.price)
     assert median_error(test.predicted_price, test.price) <= 0.6 * baseline
@@ -96,22 +97,27 @@ def test_held_out_prices_do_not_reach_the_valuation(tables):
     valued = valuation.asking_prices(tables)
     held_out = F.col("listing_id").isin([row.listing_id for row in valued.where("held_out").collect()])
     doubled = {name: F.when(held_out, 2).otherwise(1) * F.col(name) for name in ("price_egp", "price_per_sqm")}
-    revalued = valuation.asking_prices(replace(tables, prices=tables.prices.withColumns(doubled)))
+    revalued = valuation.asking_prices(tables.replacing({PRICES: tables.prices.withColumns(doubled)}))
     assert_same_rows(revalued.drop("actual_price"), valued.drop("actual_price"))
 
 
 def test_every_listing_gets_an_area(spark, data_dir):
     estimated = models.estimate_missing_area(spark, data_dir)
-    rows = f"SELECT listing_id, if(area_sqm > 0, if({RECENT}, 'test', 'train'), 'missing') AS role, area_sqm FROM dim_listing"
+    rows = f"""SELECT listing_id, if(area_sqm > 0, if({RECENT}, 'test', 'train'), 'missing') AS role, area_sqm
+               FROM dim_listing"""
     assert_matches_sql(estimated.drop("estimated_area"), data_dir, rows)
     assert_finite_and_positive(estimated, "estimated_area")
 
 
 def test_area_estimates_beat_the_median_of_the_type(spark, large_dir):
     types = inputs.tables(spark, large_dir).listings.select("listing_id", "property_type_id")
-    rows = models.estimate_missing_area(spark, large_dir).join(types, "listing_id").toPandas().astype({"area_sqm": float})
+    rows = models.estimate_missing_area(spark, large_dir).join(types, "listing_id").toPandas().astype(
+        {"area_sqm": float}
+    )
     train, test = rows[rows.role == "train"], rows[rows.role == "test"]
-    typical = test.property_type_id.map(train.groupby("property_type_id").area_sqm.median()).fillna(train.area_sqm.median())
+    typical = test.property_type_id.map(train.groupby("property_type_id").area_sqm.median()).fillna(
+        train.area_sqm.median()
+    )
     assert median_error(test.estimated_area, test.area_sqm) <= 0.8 * median_error(typical, test.area_sqm)
 
 
@@ -127,7 +133,8 @@ def test_every_typed_listing_gets_a_type_seen_in_training(spark, data_dir):
     rows = f"""SELECT listing_id, if(property_type = 'Unknown', 'unknown', if({RECENT}, 'test', 'train')) AS role,
                property_type FROM dim_listing JOIN dim_property_type USING (property_type_id)"""
     assert_matches_sql(inferred.drop("predicted_type"), data_dir, rows)
-    assert inferred.select("predicted_type").subtract(inferred.where("role = 'train'").select("property_type")).isEmpty()
+    learned = inferred.where("role = 'train'").select("property_type")
+    assert inferred.select("predicted_type").subtract(learned).isEmpty()
 
 
 def test_inferred_types_beat_the_commonest_type(spark, large_dir):
@@ -141,7 +148,7 @@ def test_held_out_types_and_title_case_do_not_reach_the_inference(tables):
     held_out = F.col("listing_id").isin([row.listing_id for row in inferred.where("role = 'test'").collect()])
     one_type = F.when(held_out, tables.property_types.first().property_type_id).otherwise(F.col("property_type_id"))
     altered = tables.listings.withColumns({"property_type_id": one_type, "title": F.upper("title")})
-    again = gaps.infer_property_types(replace(tables, listings=altered))
+    again = gaps.infer_property_types(tables.replacing({LISTINGS: altered}))
     assert_same_rows(*(result.select("listing_id", "predicted_type") for result in (again, inferred)))
 
 
@@ -171,14 +178,16 @@ def test_later_prices_of_held_out_listings_do_not_reach_the_risk(tables):
     held_out = F.col("listing_id").isin([row.listing_id for row in risks.where("role != 'train'").collect()])
     later = held_out & F.expr("observed_date > min(observed_date) OVER (PARTITION BY listing_id)")
     slashed = {name: F.when(later, 1).otherwise(F.col(name)) for name in ("price_egp", "price_per_sqm")}
-    again = valuation.price_cut_risk(replace(tables, prices=tables.prices.withColumns(slashed)))
+    again = valuation.price_cut_risk(tables.replacing({PRICES: tables.prices.withColumns(slashed)}))
     before, after = (dict(result.select("listing_id", "cut_probability").collect()) for result in (risks, again))
     assert after == pytest.approx(before, abs=1e-6)
 
 
 def test_segments_are_compact(spark, data_dir):
     segmented = models.market_segments(spark, data_dir)
-    assert_matches_sql(segmented.drop("segment"), data_dir, f"SELECT listing_id, area_sqm, price_egp FROM {SIZED_AND_PRICED}")
+    assert_matches_sql(
+        segmented.drop("segment"), data_dir, f"SELECT listing_id, area_sqm, price_egp FROM {SIZED_AND_PRICED}"
+    )
     rows = segmented.toPandas().astype(float)
     points = np.log(pd.concat([rows.area_sqm, rows.price_egp / rows.area_sqm], axis=1))
     points = (points - points.mean()) / points.std(ddof=0)
@@ -193,7 +202,9 @@ def test_each_city_gets_eight_forecasts(spark, data_dir):
     forecasts = models.weekly_price_forecast(spark, data_dir)
     rows = f"""
         WITH medians AS ({WEEKLY_MEDIANS}),
-        cities AS (SELECT DISTINCT city, (SELECT max(week_start) - 21 FROM medians) AS origin FROM medians WHERE week_start < origin),
+        cities AS (
+            SELECT DISTINCT city, (SELECT max(week_start) - 21 FROM medians) AS origin
+            FROM medians WHERE week_start < origin),
         weeks AS (SELECT city, origin + 7 * unnest(range(8))::INT AS week_start FROM cities)
         SELECT city, week_start, coalesce(observations, 0) AS observations, actual
         FROM weeks LEFT JOIN medians USING (city, week_start)"""
@@ -202,7 +213,8 @@ def test_each_city_gets_eight_forecasts(spark, data_dir):
 
 
 def test_forecasts_beat_the_mean_of_past_weeks(spark, large_dir):
-    rows, medians = models.weekly_price_forecast(spark, large_dir).toPandas(), run_sql(large_dir, WEEKLY_MEDIANS).to_pandas()
+    rows = models.weekly_price_forecast(spark, large_dir).toPandas()
+    medians = run_sql(large_dir, WEEKLY_MEDIANS).to_pandas()
     means = medians[medians.week_start < rows.week_start.min()].groupby("city").actual.mean()
     test = rows[rows.observations >= 30]
     assert (test.forecast / test.actual - 1).abs().mean() <= 0.9 * (test.city.map(means) / test.actual - 1).abs().mean()
@@ -212,5 +224,5 @@ def test_the_latest_weeks_do_not_reach_the_forecast(tables):
     forecasts = forecast.weekly_price_forecast(tables)
     unseen = F.col("observed_date") >= forecasts.select(F.min("week_start")).first()[0]
     flat = tables.prices.withColumn("price_per_sqm", F.when(unseen, 1).otherwise(F.col("price_per_sqm")))
-    again = forecast.weekly_price_forecast(replace(tables, prices=flat))
+    again = forecast.weekly_price_forecast(tables.replacing({PRICES: flat}))
     assert_same_rows(*(result.select("city", "week_start", "forecast") for result in (again, forecasts)))

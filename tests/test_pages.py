@@ -27,7 +27,13 @@ def test_page_urls(spark, data_dir):
         return f"{path}?{pairs}" + (fragment and f"#{fragment}")
 
     expected = [
-        {"crawl_id": run["crawl_id"], "url_index": at, "page_number": page, "start_url": url, "page_url": paged(url, page)}
+        {
+            "crawl_id": run["crawl_id"],
+            "url_index": at,
+            "page_number": page,
+            "start_url": url,
+            "page_url": paged(url, page),
+        }
         for run in read_rows(data_dir, "crawl_runs")
         for at, url in enumerate(filter(None, map(str.strip, (run["start_urls"] or "").split(","))), 1)
         for page in range(1, 1 + (5 if run["max_pages"] is None else run["max_pages"]))
@@ -66,7 +72,12 @@ def test_field_coverage(spark, data_dir):
         share = None
         for day, cards in sorted(item for item in days.items() if item[1]):
             found = sum(bool(card[f"{field}_text"]) for card in cards)
-            counts = {"cards": len(cards), "found": found, "previous_share": share, "share": (share := found / len(cards))}
+            counts = {
+                "cards": len(cards),
+                "found": found,
+                "previous_share": share,
+                "share": (share := found / len(cards)),
+            }
             expected.append({"fetch_date": day, "field": field, **counts})
     assert_same_rows(extraction.card_field_coverage(spark, data_dir), expected)
 
@@ -94,7 +105,10 @@ def test_forgiving_reading_flags_damage_and_leaves_sound_pages_alone(spark, data
     [
         ("<ul><li class=price>5<li class=area>90</ul></div>", {"price_text": "5", "area_text": "90"}),
         ("<p class=price><b>5<p class=area>90</div>", {"price_text": "5", "area_text": "90"}),
-        ("<table><tr><td class=price>5<td>x<tr><td class=area>90</table></div>", {"price_text": "5", "area_text": "90"}),
+        (
+            "<table><tr><td class=price>5<td>x<tr><td class=area>90</table></div>",
+            {"price_text": "5", "area_text": "90"},
+        ),
         ("<li class=price>5<ul><li>0</ul></li></div>", {"price_text": "5 0"}),
         ("<h2>Flat</h3><b class=price>5</b></div>", {"title": "Flat", "price_text": "5"}),
         ("<b class=price><i>5</b>0</i></span></div>", {"price_text": "5"}),
@@ -118,7 +132,12 @@ def stored_page(page_id: int, crawl_id: int, start_url: str, status: int = 200,
 
 
 def test_extraction_selects_searches_reports_aborts_and_replaces_its_output(spark, tmp_path, caplog):
-    pages = [stored_page(1, 1, "/a"), stored_page(2, 1, "/b", 503), stored_page(3, 2, "/a"), stored_page(4, 3, "/c", html="")]
+    pages = [
+        stored_page(1, 1, "/a"),
+        stored_page(2, 1, "/b", 503),
+        stored_page(3, 2, "/a"),
+        stored_page(4, 3, "/c", html=""),
+    ]
     path, output = write_rows(tmp_path / "pages.parquet", schemas.RESULT_PAGES, pages), str(tmp_path / "out")
 
     def run(*start_urls: str):

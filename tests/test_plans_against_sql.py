@@ -65,7 +65,9 @@ def test_upsert_keeps_stored_ids_and_gives_free_ones(spark, data_dir, plan, tabl
     assert len({row[key] for row in rows}) == len(rows)
     for row in rows:
         if row[key] in in_use:
-            assert all(row[name] == stored[row[key]][name] for name in (*table.natural_key, "created_at") if name in row)
+            assert all(
+                row[name] == stored[row[key]][name] for name in (*table.natural_key, "created_at") if name in row
+            )
     if table is not PRICES:
         assert stored.keys() <= {row[key] for row in rows}
     else:

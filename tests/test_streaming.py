@@ -7,7 +7,6 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from homeledger import schemas
 from homeledger.plans import inputs, streams, streams_sql
 from homeledger.plans.loading import flat_listings
 from homeledger.schemas import INT, TEXT, schema_of

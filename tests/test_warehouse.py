@@ -25,7 +25,6 @@ from tests.support import (
     midnight,
     read_rows,
     rows_of,
-    write_rows,
     write_tables,
 )
 
@@ -69,7 +68,10 @@ def test_history_of_one_advert(warehouse, batches_per_load):
     assert log.collect() == [(1, 1, 1), (1, 0, 1), (1, 0, 0), (1, 0, 1)]
 
     assert levels.median_price_by_city_type(tables).collect() == [("Beta", "Flat", 1000, 3)]
-    assert trends.weekly_price_per_sqm(tables).collect() == [(may(4), "Beta", "Flat", 10), (may(11), "Beta", "Flat", 11)]
+    assert trends.weekly_price_per_sqm(tables).collect() == [
+        (may(4), "Beta", "Flat", 10),
+        (may(11), "Beta", "Flat", 11),
+    ]
     assert history.repriced_listings(tables).collect() == [("/a", "Flat", 2, 1000, 1100)]
     assert audit.integrity(tables).where("NOT passed").isEmpty()
 
@@ -78,7 +80,13 @@ def test_loading_day_by_day_equals_loading_at_once_and_leaves_the_input_alone(sp
     before = {file: file.read_bytes() for file in Path(awkward_dir).iterdir()}
     staged, path = f"{awkward_dir}/staged_listings.parquet", str(tmp_path)
     log = load.load_clean_batches(spark, staged, path, stored_tables=awkward_dir, days_per_commit=1)
-    assert [row.status for row in log.orderBy("version").collect()] == ["loaded", "overflow", "loaded", "loaded", "loaded"]
+    assert [row.status for row in log.orderBy("version").collect()] == [
+        "loaded",
+        "overflow",
+        "loaded",
+        "loaded",
+        "loaded",
+    ]
     tables = Warehouse(spark, path).tables()
     assert_matches_sql(flat_prices(tables), awkward_dir, loading_sql.LOAD_WAREHOUSE)
     assert audit.integrity(tables).where("NOT passed AND rule NOT LIKE '%reference'").isEmpty()
@@ -127,7 +135,12 @@ def test_a_load_rewrites_only_the_months_it_touches(warehouse):
     apply(warehouse, clean_row(4, -5, price_egp=7.0), clean_row(40))
     after = warehouse.manifest().parts[PRICES.name]
     assert sorted(month for month in after if after[month] != before.get(month)) == ["2026-04", "2026-06"]
-    assert [row.price_egp for row in warehouse.tables().prices.orderBy("observed_date").collect()] == [1000, 7, 1000, 1000]
+    assert [row.price_egp for row in warehouse.tables().prices.orderBy("observed_date").collect()] == [
+        1000,
+        7,
+        1000,
+        1000,
+    ]
     assert [row.price_egp for row in earlier.prices.collect()] == [1000] * 3
     assert audit.integrity(warehouse.tables()).where("NOT passed").isEmpty()
 
@@ -183,7 +196,10 @@ def test_retrying_the_latest_day_changes_only_the_update_time(spark, awkward_dir
 
     assert DailyRun(spark, str(tmp_path)).from_raw(raw).log.isEmpty()
     retried = DailyRun(spark, str(tmp_path), run_dates=[may(14), may(15)]).from_raw(raw).log
-    assert sorted(retried.select("batch_date", "status", "new_facts").collect()) == [(may(14), "loaded", 0), (may(15), "empty", 0)]
+    assert sorted(retried.select("batch_date", "status", "new_facts").collect()) == [
+        (may(14), "loaded", 0),
+        (may(15), "empty", 0),
+    ]
     assert contents(first.warehouse) != before and contents(first.warehouse, "updated_at") == before_without_times
 
 
@@ -200,7 +216,9 @@ def test_running_some_days_and_then_catching_up_equals_one_run(spark, awkward_di
     assert rest.warehouse.load_log().first().feed == ("pages" if start_urls else "files")
     prices = ("source_url", "observed_date", "price_egp")
     assert_same_rows(*(flat_prices(run.warehouse.tables()).select(*prices) for run in (rest, whole)))
-    assert {folder.name for folder in (tmp_path / "records").iterdir()} == ({"raw", "clean"} if start_urls else {"clean"})
+    assert {folder.name for folder in (tmp_path / "records").iterdir()} == (
+        {"raw", "clean"} if start_urls else {"clean"}
+    )
 
 
 def test_exporting_a_month_again_replaces_only_that_month(warehouse, tmp_path):
