@@ -52,8 +52,8 @@ def clean_batches(
 def clean_files(spark: SparkSession, input_path: str, output_path: str, batch_date: dt.date | None = None) -> DataFrame:
     """Clean delivered CSV files, each as a batch of its own, into CSV; return the rows as written."""
     files = deliveries.read_deliveries(spark, input_path, batch_date)
-    with cached(deliveries.check_files(files)) as checked:
-        cleaned = cleaning.clean_files(checked)
+    with cached(deliveries.parse_files(files)) as parts:
+        cleaned = cleaning.clean_files(parts)
         return write_outcome(cleaned.rows, cleaned.failures, output_path, "Files not cleaned")
 
 

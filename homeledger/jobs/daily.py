@@ -76,8 +76,8 @@ class DailyRun:
         else:
             days = days or [utc_today()]
             files = deliveries.read_deliveries(self.spark, files_path, days[0])
-        with cached(deliveries.check_files(files)) as checked:
-            return self._load(cleaning.clean_files(checked), FILE_FEED, self._days(days))
+        with cached(deliveries.parse_files(files)) as parts:
+            return self._load(cleaning.clean_files(parts), FILE_FEED, self._days(days))
 
     def _due(self, rows: DataFrame, feed: Feed) -> DataFrame:
         if self.run_dates:

@@ -61,9 +61,9 @@ def from_pages(pages: DataFrame, output_path: str) -> DataFrame:
 
 
 def from_files(files: DataFrame, output_path: str) -> DataFrame:
-    with cached(deliveries.parse_files(files)) as parsed:
-        unreadable = parsed.where("header IS NULL").select(*deliveries.FILE_COLUMNS)
-        return write_outcome(deliveries.file_records(parsed), unreadable, output_path, "Unreadable files")
+    with cached(deliveries.parse_files(files)) as parts:
+        unreadable = parts.where("NOT readable").select(*deliveries.FILE_COLUMNS).distinct()
+        return write_outcome(deliveries.file_records(parts), unreadable, output_path, "Unreadable files")
 
 
 def extract_listings(

@@ -117,15 +117,14 @@ def clean_batches(raw: DataFrame) -> Cleaned:
     return Cleaned(_clean_rows(raw.join(failed, "batch_date", "left_anti"), ["batch_date"]), batches)
 
 
-def clean_files(checked: DataFrame) -> Cleaned:
-    """Clean each file of :func:`homeledger.sources.deliveries.check_files` as a batch of its own."""
+def clean_files(parts: DataFrame) -> Cleaned:
+    """Clean each file of :func:`homeledger.sources.deliveries.parse_files` as a batch of its own."""
+    records = deliveries.file_records(parts, deliveries.FAILURES).withColumnRenamed("record_number", "ingest_seq")
     verdict = F.col("verdict")
-    accepted = checked.withColumn("rows", F.when(verdict == "ok", F.col("rows")))
-    records = deliveries.file_records(accepted).withColumnRenamed("record_number", "ingest_seq")
-    batches = checked.select(
+    batches = deliveries.file_verdicts(parts).select(
         *deliveries.FILE_COLUMNS,
         F.col("records").alias("raw_rows"),
-        F.when(~verdict.isin("ok", "no_records"), verdict).alias("failure"),
+        F.when(verdict.isin(*deliveries.FAILURES), verdict).alias("failure"),
         F.when(verdict == "missing_columns", F.col("missing_columns")).alias("detail"),
     )
     return Cleaned(_clean_rows(records, ["batch_date", "file_id"]), batches)

@@ -56,7 +56,8 @@ def connected_components(edges: DataFrame, bundle_edges: int = 500_000) -> DataF
         edges = salted(edges, "a", "b")
         names = (
             edges.withColumns({f"{end}_rank": F.xxhash64(end, seed) for end in "ab"})
-            .withColumn("bundle", F.pmod(F.xxhash64("a", "b", seed), F.lit(bundles)))
+            .withColumn("bundle", F.pmod(F.xxhash64("a", "b", seed), F.lit(bundles)).cast("int"))
+            .repartitionById(bundles, "bundle")
             .groupBy("bundle")
             .applyInPandas(_label_bundle, f"node long, label long, rank long, {SALT} short")
             .groupBy("node")

@@ -180,7 +180,8 @@ def _matches_between(profiles: DataFrame, tile_rows: int) -> DataFrame:
     (tiled_rows,) = blocks.selectExpr("sum(offers * seeker_slices + seekers * offer_slices)").first()
     bundles = max(math.ceil((tiled_rows or 0) / tile_rows), profiles.sparkSession.sparkContext.defaultParallelism)
     return (
-        tiles.withColumn("bundle", F.pmod(F.xxhash64(*_TILE), F.lit(bundles)))
+        tiles.withColumn("bundle", F.pmod(F.xxhash64(*_TILE), F.lit(bundles)).cast("int"))
+        .repartitionById(bundles, "bundle")
         .groupBy("bundle")
         .applyInPandas(_match_tiles, "profile_id long, matches long, gap long, partner_id long")
     )

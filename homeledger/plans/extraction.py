@@ -60,5 +60,5 @@ def extract_listings_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each delivered file."""
-    checked = deliveries.check_files(inputs.listing_files(spark, data_dir))
-    return checked.select("file_id", "verdict", "missing_columns", "records", "missing_urls")
+    parts = deliveries.parse_files(inputs.listing_files(spark, data_dir))
+    return deliveries.file_verdicts(parts).drop("batch_date", "file_name")

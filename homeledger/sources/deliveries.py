@@ -1,31 +1,39 @@
 """Delivered CSV files, each with a layout of its own and each accepted or refused as a whole.
 
-Spark's CSV source binds one header to all files and repairs damage silently, so these files are
-split with regular expressions instead. That stays in the JVM and needs no shuffle: a file's records
-and its verdict come from the same row.
+Spark's CSV source binds one header to all files and repairs damage silently, so these files are split
+with regular expressions instead, inside the JVM. The task that reads a file only cuts it into parts at
+record boundaries. The parts of a large file are then dealt out to all tasks; other files stay put.
 """
 
 import datetime as dt
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger import schemas
-from homeledger.execution import spread_if_small
+from homeledger.execution import broadcast_if_small, materialize
 from homeledger.functions.dates import utc_today
 from homeledger.functions.text import has_content
 from homeledger.sources.csv_tables import unless_missing
 from homeledger.sources.tables import read_parquet
 
+FILE_COLUMNS = ("file_id", "batch_date", "file_name")
+
+# The verdicts that keep a file from being cleaned, in order of precedence.
+FAILURES = ("unreadable", "missing_columns", "missing_url")
+
+RECORDS_PER_PART = 5_000
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+
 # The quantifiers are possessive, so matching takes linear time and no stack however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE = rf'\G(?:[^"\n]*+\n|{_FIELD}(?:,{_FIELD})*+\r?\n)'
-_BLANK_LINE = r"\A[ \t]*+\r?\n"
-_BYTE_ORDER_MARK = "\ufeff"
-
-FILE_COLUMNS = ("file_id", "batch_date", "file_name")
+_LINE = rf'(?:[^"\n]*+\n|{_FIELD}(?:,{_FIELD})*+\r?\n)'
+_BLANK_LINES = r"(?:[ \t]*+\r?\n)*+"
+_RECORD = rf"\G{_BLANK_LINES}({_LINE})"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def is_table(path: str) -> bool:
@@ -36,23 +44,38 @@ def read_deliveries(spark: SparkSession, path: str, batch_date: dt.date | None =
     """One row per delivered file, from a ``.parquet`` table of files or from a folder of CSV files.
 
     The files of a folder are numbered in name order and dated ``batch_date``, by default today in UTC.
+    A file must fit in a row; :func:`homeledger.sources.csv_tables.read_raw_csv` reads larger ones.
     """
     if is_table(path):
-        return spread_if_small(read_parquet(spark, schemas.LISTING_FILES, path), "file_id")
-
-    scan = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    listing = sorted(scan.inputFiles())
-    names = spark.createDataFrame(
-        pa.table(
-            {"file_id": range(1, len(listing) + 1), "file_name": listing},
-            pa.schema({"file_id": pa.int64(), "file_name": pa.string()}),
-        )
-    )
-    contents = scan.select(F.input_file_name().alias("file_name"), F.col("value").alias("content"))
+        return read_parquet(spark, schemas.LISTING_FILES, path)
+
+    scan = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    listing = sorted(unquote(file).replace(":///", ":/", 1) for file in scan.inputFiles())
+    numbered = {"file_id": range(1, len(listing) + 1), "file_name": listing}
+    names = spark.createDataFrame(pa.table(numbered, pa.schema({"file_id": pa.int64(), "file_name": pa.string()})))
+    contents = scan.selectExpr("path AS file_name", "length AS file_size", "make_valid_utf8(content) AS content")
     # The scan passes over files of zero bytes, which must still be reported.
     empty = names.join(contents, "file_name", "left_anti")
     files = contents.join(names, "file_name").unionByName(empty, allowMissingColumns=True)
-    return files.withColumn("batch_date", F.lit(batch_date or utc_today())).select(*schemas.LISTING_FILES.names)
+    return files.withColumn("batch_date", F.lit(batch_date or utc_today()))
+
+
+def _cut_into_parts(files: DataFrame) -> DataFrame:
+    """One row per run of records. A file without a header, or with an open quote, gets one null ``text``."""
+    content = F.col("content")
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    part = rf"\G(?:{_BLANK_LINES}{_LINE}){{1,{RECORDS_PER_PART}}}+{_BLANK_LINES}"
+    # Matching stops at a quote that never closes, and then leaves some of the text over.
+    complete = "aggregate(texts, 0, (total, piece) -> total + octet_length(piece)) = octet_length(text)"
+    return (
+        files.withColumn("text", F.concat(text, F.lit("\n")))
+        .withColumn("header_line", F.regexp_extract("text", _RECORD, 1))
+        .withColumn("texts", F.regexp_extract_all("text", F.lit(part), 0))
+        .withColumn("is_divided", F.array_size("texts") > 1)
+        .selectExpr(
+            *FILE_COLUMNS, "header_line", "is_divided", f"posexplode_outer(if({complete}, texts, NULL)) AS (part, text)"
+        )
+    )
 
 
 def _unquoted(field: Column) -> Column:
@@ -67,73 +90,74 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
+def _position(column_name: str) -> Column:
+    """Where the header has the column, counted from 0; -1 if it is absent."""
+    return F.expr(f"int(array_position(header, '{column_name}')) - 1")
+
+
 def parse_files(files: DataFrame) -> DataFrame:
-    """Split each file into ``header`` and ``rows``, both null if it is unreadable.
+    """One row per ``part`` of a file, with the file's ``header``, the part's ``rows`` and what is wrong with them.
 
     A file is unreadable if it has no header, leaves a quote open or has a record longer than its header.
     """
-    content = F.col("content")
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    table = F.col("table")
-    header = F.get(table, 0)
-    # The line pattern stops at a quote that never closes, and then leaves part of the text over.
-    quotes_closed = F.octet_length(F.array_join("lines", "")) == F.octet_length("text")
-    records = F.transform(F.filter("lines", lambda line: ~line.rlike(_BLANK_LINE)), _fields)
-    readable = F.array_max(F.transform(table, F.array_size)) == F.array_size(header)
+    size = files["file_size"] if "file_size" in files.columns else F.octet_length("content")
+    small = _cut_into_parts(files.where(size.isNull() | (size <= LARGE_FILE_BYTES)))
+    large = _cut_into_parts(files.where(size > LARGE_FILE_BYTES)).repartition("file_id", "part")
+
+    lines = F.transform(F.regexp_extract_all("text", F.lit(_RECORD), 1), _fields)
+    with_url = F.filter("rows", lambda row: has_content(unless_missing(F.get(row, "url_position"))))
+    missing_columns = F.array_except(F.lit(list(schemas.REQUIRED_COLUMNS)), "header")
     return (
-        files.withColumn("text", F.concat(text, F.lit("\n")))
-        .withColumn("lines", F.regexp_extract_all("text", F.lit(_LINE), 0))
-        # As a generator's output the table is computed once, whatever filters and columns follow.
-        .select(*FILE_COLUMNS, F.explode(F.array(F.when(quotes_closed, records))).alias("table"))
+        small.union(large)
+        # As a generator's output the fields are split once, whatever filters and columns follow.
+        .select("*", F.inline(F.array(F.struct(_fields(F.col("header_line")).alias("header"), lines.alias("lines")))))
+        .withColumn("rows", F.expr("if(part = 0, slice(lines, 2, array_size(lines)), lines)"))
+        .withColumn("url_position", _position("source_url"))
         .select(
             *FILE_COLUMNS,
-            F.when(readable, header).alias("header"),
-            F.when(readable, F.slice(table, 2, F.array_size(table))).alias("rows"),
+            "is_divided",
+            "part",
+            "header",
+            "rows",
+            F.expr("forall(rows, row -> array_size(row) <= array_size(header)) IS true AS readable"),
+            F.array_join(missing_columns, ", ").alias("missing_columns"),
+            F.array_size("rows").alias("records"),
+            (F.array_size("rows") - F.array_size(with_url)).alias("missing_urls"),
         )
     )
 
 
-def _position(column_name: str) -> Column:
-    """Where the header has the column, counted from 0; -1 if it is absent."""
-    return (F.array_position("header", column_name) - 1).cast("int")
+def _verdict() -> Column:
+    return F.expr(
+        """CASE WHEN NOT readable THEN 'unreadable' WHEN missing_columns != '' THEN 'missing_columns'
+                WHEN missing_urls > 0 THEN 'missing_url' WHEN records = 0 THEN 'no_records' ELSE 'ok' END"""
+    )
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """:func:`parse_files`, plus what decides whether a file may be loaded and the ``verdict`` itself."""
-    missing_columns = F.array_except(F.lit(list(schemas.REQUIRED_COLUMNS)), "header")
-    url_at = F.col("url_position")
-    with_url = F.filter("rows", lambda row: has_content(unless_missing(F.get(row, url_at))))
-    verdict = (
-        F.when(F.isnull("header"), "unreadable")
-        .when(F.col("missing_columns") != "", "missing_columns")
-        .when(F.col("missing_urls") > 0, "missing_url")
-        .when(F.col("records") == 0, "no_records")
-        .otherwise("ok")
-    )
-    return (
-        parse_files(files)
-        .withColumn("url_position", _position("source_url"))
-        .withColumns(
-            {
-                "missing_columns": F.array_join(missing_columns, ", "),
-                "records": F.array_size("rows").cast("long"),
-                "missing_urls": (F.array_size("rows") - F.array_size(with_url)).cast("long"),
-            }
-        )
-        .withColumn("verdict", verdict)
-        .drop("url_position")
-    )
+def file_verdicts(parts: DataFrame) -> DataFrame:
+    """One row per file: its ``verdict`` and, unless it is unreadable, the findings behind that."""
+    readable = F.bool_and("readable")
+    findings = {"missing_columns": F.max, "records": F.sum, "missing_urls": F.sum}
+    totals = (F.when(readable, total(name)).alias(name) for name, total in findings.items())
+    files = parts.groupBy(*FILE_COLUMNS).agg(readable.alias("readable"), *totals)
+    return files.select(*FILE_COLUMNS, _verdict().alias("verdict"), *findings)
 
 
-def file_records(parsed: DataFrame) -> DataFrame:
-    """One raw listing per data record of the readable files, its fields found by header name."""
+def file_records(parts: DataFrame, refusing: tuple[str, ...] = FAILURES[:1]) -> DataFrame:
+    """One raw listing per data record, its fields found by header name, except in files of those verdicts."""
+    # Each part answers for itself. Only the few divided files need to hear about their other parts.
+    spoilt = file_verdicts(parts.where("is_divided")).where(F.col("verdict").isin(*refusing)).select("file_id")
     positions = {f"{name}_at": _position(name) for name in schemas.RAW_COLUMNS}
-    records = parsed.withColumns(positions).select(
-        "file_id", "batch_date", *positions, F.posexplode("rows").alias("offset", "row")
-    )
-    return records.withColumn("row", F.transform("row", unless_missing)).select(
-        "file_id",
-        (F.col("offset") + 1).alias("record_number"),
-        "batch_date",
-        *(F.get("row", f"{name}_at").alias(name) for name in schemas.RAW_COLUMNS),
+    accepted_rows = F.when(~_verdict().isin(*refusing), F.col("rows"))
+    return (
+        parts.join(broadcast_if_small(materialize(spoilt, "spoilt-files")), "file_id", "left_anti")
+        .withColumns(positions)
+        .select("file_id", "batch_date", "part", *positions, F.posexplode(accepted_rows).alias("offset", "row"))
+        .withColumn("row", F.transform("row", unless_missing))
+        .selectExpr(
+            "file_id",
+            f"greatest(part * {RECORDS_PER_PART}, 1) + offset AS record_number",
+            "batch_date",
+            *(f"get(row, {name}_at) AS {name}" for name in schemas.RAW_COLUMNS),
+        )
     )

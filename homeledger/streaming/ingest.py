@@ -54,8 +54,8 @@ class FileCleaning(StreamJob):
         return stream.writeStream.foreachBatch(self.process)
 
     def process(self, files: DataFrame, step: int) -> None:
-        with cached(deliveries.check_files(files)) as checked:
-            cleaned = cleaning.clean_files(checked)
+        with cached(deliveries.parse_files(files)) as parts:
+            cleaned = cleaning.clean_files(parts)
             rows, _ = in_parallel(
                 self.spark,
                 lambda: self.clean.write(step, cleaned.rows),

@@ -51,9 +51,8 @@ def test_cleaning_stays_in_the_jvm_and_drops_duplicates_before_its_only_shuffle(
     assert "WindowGroupLimit" in before_shuffle and "Python" not in plan
 
 
-def test_large_pages_and_files_are_parsed_where_they_are_read(spark, folder, final_plan, monkeypatch):
+def test_the_pages_of_a_large_table_are_parsed_where_they_are_read(spark, folder, final_plan, monkeypatch):
     monkeypatch.setattr(execution, "SMALL_TABLE_BYTES", 100)
-    assert "Exchange" not in final_plan(extraction.check_listing_files(spark, folder))
     _, before_parsing = final_plan(extraction.extract_card_fields(spark, folder)).split("MapInArrow")
     assert "Exchange" not in before_parsing
 

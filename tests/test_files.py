@@ -54,9 +54,18 @@ def test_daily_run_from_files(spark, data_dir):
     assert_same_rows(loading.daily_run_from_csv(spark, data_dir), expected)
 
 
+def test_a_file_cut_into_parts_is_still_read_and_judged_as_a_whole(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(deliveries, "RECORDS_PER_PART", 3)
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 800)
+    test_records_from_files(spark, awkward_dir)
+    test_file_verdicts(spark, awkward_dir)
+    test_clean_files(spark, awkward_dir)
+
+
 def parsed_tables(spark, contents: list[str]) -> list:
-    files = frame(spark, schemas.LISTING_FILES, ({"content": content} for content in contents))
-    return [file["header"] and [file["header"], *file["rows"]] for file in rows_of(deliveries.parse_files(files))]
+    files = ({"file_id": number, "content": content} for number, content in enumerate(contents))
+    parts = rows_of(deliveries.parse_files(frame(spark, schemas.LISTING_FILES, files)).orderBy("file_id"))
+    return [[part["header"], *part["rows"]] if part["readable"] else None for part in parts]
 
 
 @settings(max_examples=20, deadline=None, database=None)
