@@ -11,34 +11,54 @@ from homeledger.execution import cached
 from homeledger.jobs import clean, extract, load, publish
 from homeledger.jobs.alerts import LoadFailed, require_loaded
 from homeledger.jobs.daily import DailyRun
+from homeledger.operators.dedupe import FURTHER_RULES
+from homeledger.plans import inputs
 from homeledger.plans.catalog import plans_by_name
 from homeledger.session import build_session
+from homeledger.streaming import adverts, ingest, prices
 from homeledger.warehouse import audit, repair
 from homeledger.warehouse.database import Database
 from homeledger.warehouse.store import Warehouse
 
 ROWS_SHOWN = 50
 
+STREAMS = {
+    "extract": ingest.PageExtraction,
+    "clean-files": ingest.FileCleaning,
+    "load": ingest.WarehouseLoading,
+    "latest-listings": adverts.LatestListings,
+    "listing-spells": adverts.ListingSpells,
+    "new-listing-volume": adverts.NewListingVolume,
+    "weekly-prices": prices.WeeklyUnitPrices,
+    "price-alerts": prices.PriceAlerts,
+}
+STREAMS_WITH_TABLES = ("new-listing-volume", "weekly-prices", "price-alerts")
+
+SOURCE_OPTIONS = ("--files", "--pages", "--start-urls")
 OPTIONS = {
     "--input": {"required": True, "help": "path to read"},
-    "--output": {"required": True, "help": "path to write; earlier output is replaced"},
+    "--output": {"required": True, "help": "path to write"},
     "--format": {"choices": list(clean.WRITERS), "default": "parquet"},
     "--warehouse": {"required": True, "help": "warehouse folder"},
     "--stored-tables": {"help": "folder of Parquet tables that a new warehouse starts from"},
     "--files": {"help": "folder of CSV files, or a .parquet table of delivered files"},
     "--pages": {"help": "Parquet table of stored result pages"},
     "--start-urls": {"default": "", "help": "comma list of searches to take from --pages, or * for all"},
-    "--raw": {"help": "Parquet table of raw listings, instead of pages or files"},
+    "--raw": {"help": "raw listings in --format, instead of pages or files"},
     "--records": {"help": "where to keep the run's raw and clean records"},
     "--date": {"type": dt.date.fromisoformat, "help": "day of the batch in CSV input (default: today, UTC)"},
     "--dates": {"type": dt.date.fromisoformat, "nargs": "+", "default": (), "help": "default: all unfinished"},
     "--infer-dates": {"action": "store_true", "help": "guess each batch's date format"},
+    "--dedupe-by": {"choices": list(FURTHER_RULES), "nargs": "+", "default": (), "help": "besides the URL"},
+    "--every": {"help": "such as '5 minutes'; default: stop when the input is used up"},
     "--days-per-commit": {"type": int, "help": "default: one commit for all"},
     "--jdbc-url": {"required": True},
     "--months": {"nargs": "+", "default": (), "help": "yyyy-MM; default: all"},
     "--data": {"required": True, "help": "folder of <table>.parquet, or a warehouse folder"},
+    "--tables": {"help": f"warehouse or folder of tables, needed by: {', '.join(STREAMS_WITH_TABLES)}"},
     "--save": {"help": "write the whole result here instead of showing its first rows"},
     "name": {"choices": list(plans_by_name()), "metavar": "name", "help": "one of: %(choices)s"},
+    "job": {"choices": list(STREAMS)},
     "statement": {"help": "Spark SQL over the four tables and load_log"},
 }
 
@@ -75,16 +95,16 @@ def _plan_crawls(spark: SparkSession, args: argparse.Namespace) -> None:
     extract.plan_crawls(spark, args.input, args.output)
 
 
-@_command("extract", "--files", "--pages", "--start-urls", "--date", "--output")
+@_command("extract", *SOURCE_OPTIONS, "--date", "--output")
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write raw listings as CSV: from pages if start URLs are given, else from files."""
     extract.extract_listings(spark, _source(args), args.output, args.date)
 
 
-@_command("clean", "--input", "--output", "--format", "--date", "--infer-dates")
+@_command("clean", "--input", "--output", "--format", "--date", "--infer-dates", "--dedupe-by")
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean raw listings, one batch per day."""
-    clean.clean_batches(spark, args.input, args.output, args.format, args.date, args.infer_dates)
+    clean.clean_batches(spark, args.input, args.output, args.format, args.date, args.infer_dates, args.dedupe_by)
 
 
 @_command("clean-files", "--input", "--output", "--date")
@@ -120,13 +140,20 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     _gate(load.load_into_database(Database(spark, args.jdbc_url), args.input, args.stored_tables))
 
 
-@_command(
-    "daily", "--files", "--pages", "--start-urls", "--raw", "--dates", "--warehouse", "--stored-tables", "--records"
-)
+@_command("daily", *SOURCE_OPTIONS, "--raw", "--format", "--dates", "--warehouse", "--stored-tables", "--records")
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create, extract, clean, load and check."""
     run = DailyRun(spark, args.warehouse, args.dates, args.records, args.stored_tables)
-    _gate((run.from_raw(args.raw) if args.raw else run.from_source(_source(args))).log)
+    _gate((run.from_raw(args.raw, args.format) if args.raw else run.from_source(_source(args))).log)
+
+
+@_command("stream", "job", "--input", "--output", "--tables", "--every")
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job over a folder of Parquet files, resuming where it stopped."""
+    if (args.job in STREAMS_WITH_TABLES) != bool(args.tables):
+        raise SystemExit(f"--tables goes with exactly these jobs: {', '.join(STREAMS_WITH_TABLES)}")
+    tables = [inputs.tables(spark, args.tables)] if args.tables else []
+    STREAMS[args.job](spark, args.input, args.output, *tables).start(args.every).awaitTermination()
 
 
 @_command("audit", "--warehouse")

@@ -4,6 +4,7 @@ The two cleaning jobs replace two data sets below their output path: ``records``
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from homeledger.execution import cached, in_parallel
 from homeledger.functions.dates import utc_today
 from homeledger.jobs.alerts import warn_about
 from homeledger.jobs.extract import write_outcome
-from homeledger.operators import cleaning
+from homeledger.operators import cleaning, dedupe
 from homeledger.operators.date_formats import with_inferred_dates
 from homeledger.sources import deliveries
 from homeledger.sources.csv_tables import read_raw_csv, write_csv
@@ -21,6 +22,13 @@ from homeledger.sources.tables import read_parquet, write_parquet
 WRITERS = {"parquet": write_parquet, "csv": write_csv}
 
 
+def read_raw(spark: SparkSession, path: str, file_format: str, batch_date: dt.date | None = None) -> DataFrame:
+    """A Parquet table of daily batches, or CSV files of any size as one batch of ``batch_date`` or today."""
+    raw = read_raw_csv(spark, path, batch_date or utc_today()) if file_format == "csv" else spark.read.parquet(path)
+    cleaning.require_columns(raw)
+    return raw
+
+
 def clean_batches(
     spark: SparkSession,
     input_path: str,
@@ -28,22 +36,21 @@ def clean_batches(
     file_format: str = "parquet",
     batch_date: dt.date | None = None,
     infer_dates: bool = False,
+    dedupe_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Clean raw listings into one folder per ``batch_date``, and return the rows as written.
+    """Clean what :func:`read_raw` reads into one folder per ``batch_date``, and return the rows as written.
 
-    Parquet input is a table of daily batches. CSV input is a single batch, dated ``batch_date`` or
-    today. With ``infer_dates``, each batch may write its dates in a format of its own.
+    With ``infer_dates``, each batch may write its dates in a format of its own. ``dedupe_by`` names
+    :data:`homeledger.operators.dedupe.FURTHER_RULES` to apply.
     """
-    write = WRITERS[file_format]
-    if file_format == "csv":
-        raw = read_raw_csv(spark, input_path, batch_date or utc_today())
-    else:
-        raw = spark.read.parquet(input_path)
-    cleaning.require_columns(raw)
+    write, raw = WRITERS[file_format], read_raw(spark, input_path, file_format, batch_date)
     cleaned = cleaning.clean_batches(with_inferred_dates(raw) if infer_dates else raw)
+    rows = cleaned.rows
+    for rule in dedupe_by:
+        rows = dedupe.FURTHER_RULES[rule](rows).drop("group_size")
     written, _ = in_parallel(
         spark,
-        lambda: write(cleaned.rows, f"{output_path}/records", folders_by=["batch_date"]),
+        lambda: write(rows, f"{output_path}/records", folders_by=["batch_date"]),
         lambda: warn_about(write(cleaned.failures, f"{output_path}/failures"), "Batches not cleaned"),
     )
     return written

@@ -15,6 +15,7 @@ from homeledger.execution import broadcast_if_small, cached, materialize, work_f
 from homeledger.functions.dates import utc_day, utc_today
 from homeledger.jobs import extract
 from homeledger.jobs.alerts import refused_batches, warn_about
+from homeledger.jobs.clean import read_raw
 from homeledger.operators import cleaning
 from homeledger.operators.cleaning import Cleaned
 from homeledger.sources import deliveries
@@ -47,11 +48,15 @@ class DailyRun:
         """Load from stored pages if the source has start URLs, else from its CSV files."""
         return self._from_pages(source) if source.start_urls else self._from_files(source.files_path)
 
-    def from_raw(self, raw_path: str) -> Load:
-        """Load from a Parquet table of raw listings, one batch per ``batch_date``."""
-        raw = self.spark.read.parquet(raw_path)
-        cleaning.require_columns(raw)
-        return self._load(cleaning.clean_batches(self._due(raw, RAW_FEED)), RAW_FEED, self._days(self.run_dates))
+    def from_raw(self, raw_path: str, file_format: str = "parquet") -> Load:
+        """Load from a Parquet table with one batch per ``batch_date``, or from one batch of CSV of any size."""
+        if file_format == "csv":
+            days = [self._delivery_day()]
+            raw = read_raw(self.spark, raw_path, file_format, *days)
+        else:
+            days = self.run_dates
+            raw = self._due(read_raw(self.spark, raw_path, file_format), RAW_FEED)
+        return self._load(cleaning.clean_batches(raw), RAW_FEED, self._days(days))
 
     def _from_pages(self, source: extract.Source) -> Load:
         pages = extract.read_pages(self.spark, source.pages_path, source.start_urls)
@@ -68,17 +73,20 @@ class DailyRun:
         return self._load(cleaning.clean_batches(self._due(raw, PAGE_FEED)), PAGE_FEED, expected)
 
     def _from_files(self, files_path: str) -> Load:
-        days = self.run_dates
         if deliveries.is_table(files_path):
+            days = self.run_dates
             files = self._due(deliveries.read_deliveries(self.spark, files_path), FILE_FEED)
-        elif len(days) > 1:
-            raise ValueError("A folder of CSV files is the delivery of a single run date")
         else:
-            days = days or [utc_today()]
-            files = deliveries.read_deliveries(self.spark, files_path, days[0])
+            days = [self._delivery_day()]
+            files = deliveries.read_deliveries(self.spark, files_path, *days)
         with cached(deliveries.parse_files(files)) as parts:
             return self._load(cleaning.clean_files(parts), FILE_FEED, self._days(days))
 
+    def _delivery_day(self) -> dt.date:
+        if len(self.run_dates) > 1:
+            raise ValueError("CSV files carry no batch date, so they are the delivery of a single run date")
+        return self.run_dates[0] if self.run_dates else utc_today()
+
     def _due(self, rows: DataFrame, feed: Feed) -> DataFrame:
         if self.run_dates:
             return rows.where(F.col("batch_date").isin(self.run_dates))

@@ -146,3 +146,21 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         .where("defect IS NOT NULL OR ingest_seq != winner")
         .selectExpr("raw.*", "coalesce(defect, 'duplicate') AS reason", "if(defect IS NULL, winner, NULL) AS kept_seq")
     )
+
+
+def reconciliation(raw: DataFrame) -> DataFrame:
+    """Per batch, where every raw row ends up: the counts after ``raw_rows`` add up to it.
+
+    ``withheld_rows`` would have been clean, had a missing URL not failed their batch.
+    """
+    judged = typed(raw).withColumn("defect", defect())
+    adverts = judged.groupBy("batch_date", "defect", "url_key").count()
+    defects = ("missing_url", "bad_price", "bad_area")
+    batches = adverts.groupBy("batch_date").agg(
+        F.sum("count").alias("raw_rows"),
+        *(F.expr(f"sum(if(defect = '{name}', count, 0)) AS {name}s") for name in defects),
+        F.expr("sum(if(defect IS NULL, count - 1, 0)) AS duplicates"),
+        F.count_if(F.isnull("defect")).alias("winners"),
+    )
+    withheld = F.expr("if(missing_urls > 0, winners, 0)")
+    return batches.withColumns({"withheld_rows": withheld, "clean_rows": F.col("winners") - withheld}).drop("winners")

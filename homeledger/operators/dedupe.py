@@ -44,3 +44,7 @@ def by_listing_id(clean: DataFrame) -> DataFrame:
 def by_signature(clean: DataFrame) -> DataFrame:
     """One row per batch and :data:`SIGNATURE`, the latest, with its ``group_size``."""
     return _latest_of_each_group(clean, ["batch_date", *SIGNATURE])
+
+
+# Cleaning always deduplicates by URL; these rules can follow it.
+FURTHER_RULES = {"listing_id": by_listing_id, "signature": by_signature}

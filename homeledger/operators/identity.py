@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.execution import materialize
@@ -49,7 +49,7 @@ def _predecessors(listings: DataFrame, max_gap_days: int) -> DataFrame:
     many listings make the same offer, its window holds no more rows than the calendar has days.
     """
 
-    def offer(price: str):
+    def offer(price: str) -> Column:
         return F.struct(*HOME, F.col(price).alias("price")).alias("offer")
 
     endings = listings.select(

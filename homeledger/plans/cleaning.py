@@ -36,6 +36,11 @@ def rejected_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("ingest_seq", "batch_date", "source_url", "reason", "kept_seq")
 
 
+def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each batch's raw rows become clean, and why the others do not."""
+    return cleaning.reconciliation(inputs.raw_listings(spark, data_dir))
+
+
 def dedupe_by_listing_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged batch with one row per site id, so that an advert under several URLs counts once."""
     return dedupe.by_listing_id(inputs.staged_listings(spark, data_dir))

@@ -67,6 +67,14 @@ SELECT ingest_seq, batch_date, raw_url AS source_url,
             WHEN area_sqm <= 0 THEN 'bad_area' ELSE 'duplicate' END AS reason, kept_seq
 FROM typed LEFT JOIN contest USING (ingest_seq) WHERE kept_seq IS DISTINCT FROM ingest_seq"""
 
+BATCH_RECONCILIATION = f"""
+SELECT raw_listings.batch_date, count(*) AS raw_rows, count(*) FILTER (reason = 'missing_url') AS missing_urls,
+       count(*) FILTER (reason = 'bad_price') AS bad_prices, count(*) FILTER (reason = 'bad_area') AS bad_areas,
+       count(*) FILTER (reason = 'duplicate') AS duplicates,
+       if(missing_urls > 0, count(*) - count(reason), 0) AS withheld_rows,
+       (SELECT count(*) FROM ({CLEAN_LISTING_BATCHES}) c WHERE c.batch_date = raw_listings.batch_date) AS clean_rows
+FROM raw_listings LEFT JOIN ({REJECTED_LISTING_ROWS}) USING (ingest_seq) GROUP BY raw_listings.batch_date"""
+
 
 def _latest_per(group: str) -> str:
     return f"""

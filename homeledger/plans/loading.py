@@ -104,6 +104,13 @@ def daily_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prices_written(run, run.from_source(source))
 
 
+def file_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily run did with each delivered file, so that its sender can be told."""
+    run = DailyRun(spark, work_folder(spark, "warehouse"), stored_tables=data_dir)
+    log = run.from_source(extract.Source(files_path=table_path(data_dir, "listing_files"))).log
+    return log.drop("version", "feed", "observed_dates")
+
+
 def backfill_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of a warehouse built from nothing by replaying the whole raw feed."""
     run = DailyRun(spark, work_folder(spark, "warehouse"))

@@ -38,8 +38,8 @@ def stream_latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_listing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many adverts, and how many never seen before, each day brings."""
-    listings = inputs.tables(spark, data_dir).listings
-    return adverts.NewListingVolume(*_following(spark, data_dir, "raw_listings"), listings).catch_up()
+    tables = inputs.tables(spark, data_dir)
+    return adverts.NewListingVolume(*_following(spark, data_dir, "raw_listings"), tables).catch_up()
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Watching the feeds themselves, to see them go bad before the warehouse does."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger import schemas
@@ -32,7 +32,7 @@ def field_profile(raw: DataFrame) -> DataFrame:
         field == "listing_date", F.isnull(parse_iso_date("value"))
     )
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return counts.groupBy("batch_date", "field").agg(

@@ -1,10 +1,9 @@
 """How many listings are on offer, and for how long."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions.dates import week_start
-from homeledger.operators.quantiles import exact_quantiles
 from homeledger.warehouse.model import Tables
 
 
@@ -26,7 +25,7 @@ def weekly_active_inventory(tables: Tables) -> DataFrame:
     expanded to its weeks.
     """
 
-    def event(day: str, arrives: int):
+    def event(day: str, arrives: int) -> Column:
         return F.struct(week_start(day).alias("week"), F.lit(arrives).alias("arrives"))
 
     city = Window.partitionBy("city").orderBy("week")
@@ -59,17 +58,14 @@ def weekly_active_inventory(tables: Tables) -> DataFrame:
 
 def days_on_market(tables: Tables) -> DataFrame:
     """The mean, median, 90th percentile and maximum of the days on offer, by city and type."""
-    group = ["city", "property_type"]
-    listings = _with_days(tables.named_listings())
-    quantiles = exact_quantiles(listings, group, "days", {"median_days": 0.5, "p90_days": 0.9}, "listings")
-    moments = listings.groupBy(group).agg(F.avg("days").alias("mean_days"), F.max("days").alias("max_days"))
-    return quantiles.join(moments, group).select(
-        *group,
-        "listings",
-        "mean_days",
-        F.col("median_days").cast("double"),
-        F.col("p90_days").cast("double"),
-        "max_days",
+    # Counted first, a group has no more values than the calendar has days, which Spark's percentile can hold.
+    counts = _with_days(tables.named_listings()).groupBy("city", "property_type", "days").count()
+    return counts.groupBy("city", "property_type").agg(
+        F.sum("count").alias("listings"),
+        F.expr("sum(days * count) / sum(count)").alias("mean_days"),
+        F.percentile("days", 0.5, F.col("count")).alias("median_days"),
+        F.percentile("days", 0.9, F.col("count")).alias("p90_days"),
+        F.max("days").alias("max_days"),
     )
 
 

@@ -17,6 +17,7 @@ from homeledger.reports.feeds import sightings
 from homeledger.schemas import BIGINT, DATE, INT, TEXT, schema_of
 from homeledger.sources.versions import NumberedFolders
 from homeledger.streaming.base import KeyedTable, StreamJob
+from homeledger.warehouse.model import Tables
 
 LATEST_LISTINGS = schemas.prefixed(schemas.CLEAN_LISTING, url_key=TEXT).add("sightings", BIGINT)
 ADVERT_DAYS = schema_of(url_key=TEXT, is_stored=BooleanType(), earlier_days=ArrayType(DATE), added_days=ArrayType(DATE))
@@ -49,7 +50,7 @@ class LatestListings(StreamJob):
 
 
 class NewListingVolume(StreamJob):
-    """Count per day the distinct adverts, and those that neither ``listings`` nor an earlier day has.
+    """Count per day the distinct adverts, and those that neither ``tables`` nor an earlier day has.
 
     Rows may arrive in any order: an earlier day that comes late takes its adverts over from the days
     that had counted them as new.
@@ -57,14 +58,14 @@ class NewListingVolume(StreamJob):
 
     input_schema = schemas.RAW_LISTINGS
 
-    def __init__(self, spark: SparkSession, input_path: str, output_path: str, listings: DataFrame):
+    def __init__(self, spark: SparkSession, input_path: str, output_path: str, tables: Tables):
         super().__init__(spark, input_path, output_path)
-        self.listings = listings
+        self.tables = tables
         self.adverts = KeyedTable(spark, f"{output_path}/adverts", ADVERT_DAYS, ["url_key"])
         self.volume = NumberedFolders(spark, f"{output_path}/volume", DAILY_VOLUME)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        stored = self.listings.select(url_key("source_url").alias("url_key")).distinct()
+        stored = self.tables.listings.select(url_key("source_url").alias("url_key")).distinct()
         self.adverts.start_from(stored.withColumn("is_stored", F.lit(True)))
         return sightings(stream).writeStream.foreachBatch(self.process)
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from homeledger.execution import broadcast_if_small, materialize
 from homeledger.functions.dates import utc_midnight
-from homeledger.schemas import INT
-from homeledger.warehouse.model import AREA, MONEY
+from homeledger.schemas import CLEAN_COLUMNS, INT
+from homeledger.warehouse.model import AREA, MONEY, NULLABLE_COLUMNS
 
 STORAGE_TYPES = {"price_egp": MONEY, "price_per_sqm": MONEY, "area_sqm": AREA, "bedrooms": INT, "bathrooms": INT}
 
+_NEVER_NULL = set(CLEAN_COLUMNS) - NULLABLE_COLUMNS
+
 LOADED = "loaded"
 
 
@@ -38,23 +40,25 @@ FILE_FEED = Feed("files", ("batch_date", "file_id"))
 def in_storage_types(clean: DataFrame) -> DataFrame:
     """Round amounts to cents, half away from zero, and truncate room counts.
 
-    A value too large for its column becomes null and makes ``row_fits`` false.
+    NaN becomes null. So does a value too large for its column, which also makes ``row_fits`` false.
     """
     stored = {name: F.col(name).try_cast(data_type) for name, data_type in STORAGE_TYPES.items()}
-    fits = F.least(*(F.isnull(name) | F.isnotnull(value) for name, value in stored.items()))
+    fits = F.least(*(F.isnotnull(value) | F.isnull(name) | F.isnan(name) for name, value in stored.items()))
     return clean.withColumns({**stored, "row_fits": fits})
 
 
 def judge_batches(clean: DataFrame, feed: Feed, received: DataFrame | None = None) -> DataFrame:
-    """One row per batch with its ``status``: a cleaning failure, 'empty', 'overflow' or 'loaded'.
+    """One row per batch with its ``status``: a cleaning failure, 'empty', 'overflow', 'missing_value' or 'loaded'.
 
     ``received`` is :attr:`homeledger.operators.cleaning.Cleaned.batches`. It brings in the batches
     that left no clean row; without it the clean rows are all that came.
     """
     key = list(feed.batch_key)
+    complete = F.least(*(F.isnotnull(name) for name in clean.columns if name in _NEVER_NULL))
     batches = in_storage_types(clean).groupBy(key).agg(
         F.count("*").alias("clean_rows"),
         F.bool_and("row_fits").alias("fits"),
+        F.bool_and(complete).alias("complete"),
         F.collect_set("listing_date").alias("dates"),
     )
     if received is None:
@@ -62,7 +66,10 @@ def judge_batches(clean: DataFrame, feed: Feed, received: DataFrame | None = Non
         batches = batches.withColumns({"raw_rows": F.col("clean_rows"), "failure": nothing, "detail": nothing})
     else:
         batches = received.join(batches, key, "left")
-    verdict = F.when(F.isnull("clean_rows"), "empty").when(F.col("fits"), LOADED).otherwise("overflow")
+    verdict = F.expr(
+        f"""CASE WHEN clean_rows IS NULL THEN 'empty' WHEN NOT fits THEN 'overflow'
+                 WHEN NOT complete THEN 'missing_value' ELSE '{LOADED}' END"""
+    )
     loaded = F.col("status") == LOADED
     verdicts = batches.withColumn("status", F.coalesce("failure", verdict)).select(
         *key,

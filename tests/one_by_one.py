@@ -226,7 +226,7 @@ def clean_file(file: dict) -> list[dict]:
     return clean_batch(file_records(file), file["batch_date"]) if file_verdict(file)["verdict"] == "ok" else []
 
 
-def _stored(row: dict) -> dict | None:
+def as_stored(row: dict) -> dict | None:
     """The row in storage types; None if it does not fit."""
     stored = dict(row)
     for name, limit in {"price_egp": 10**12, "price_per_sqm": 10**12, "area_sqm": 10**8}.items():
@@ -245,7 +245,7 @@ def prices_after_loading(data_dir: str, batches: Iterable[list[dict]]) -> list[d
     listings = {row["source_url"]: {name: row[name] for name in kept} for row in read_rows(data_dir, "dim_listing")}
     prices = {}
     for batch in batches:
-        rows = list(map(_stored, batch))
+        rows = list(map(as_stored, batch))
         for row in rows if all(rows) else ():
             url, day = row["source_url"], row["listing_date"]
             listing = listings.setdefault(url, dict(zip(kept, (row["source_listing_id"], day, day))))

@@ -78,3 +78,22 @@ def test_maintenance_commands(spark, awkward_dir, tmp_path):
     assert [folder.name for folder in (tmp_path / "export").glob("observed*")] == ["observed_month=2026-04"]
     with pytest.raises(SystemExit, match="integrity"):
         run("audit", *warehouse)
+
+
+def test_the_daily_run_on_one_csv_batch_of_any_size(spark, tmp_path):
+    run("daily", "--raw", EXAMPLE, "--format", "csv", "--warehouse", tmp_path)
+    assert stored_prices(spark, tmp_path) == EXPECTED
+
+
+def test_cleaning_can_deduplicate_further(spark, awkward_dir, tmp_path):
+    run("clean", "--input", f"{awkward_dir}/raw_listings.parquet", "--output", tmp_path, "--dedupe-by", "listing_id")
+    ids = spark.read.parquet(str(tmp_path / "records")).select("batch_date", "source_listing_id").dropna()
+    assert 0 < ids.count() == ids.distinct().count()
+
+
+def test_a_stream_runs_until_its_input_is_used_up(spark, awkward_dir, tmp_path):
+    stream = ("stream", "price-alerts", "--input", f"{awkward_dir}/staged_listings.parquet", "--output", tmp_path)
+    with pytest.raises(SystemExit, match="--tables"):
+        run(*stream)
+    run(*stream, "--tables", awkward_dir)
+    assert spark.read.parquet(str(tmp_path / "alerts")).count() > 0

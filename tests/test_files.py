@@ -54,6 +54,21 @@ def test_daily_run_from_files(spark, data_dir):
     assert_same_rows(loading.daily_run_from_csv(spark, data_dir), expected)
 
 
+def test_every_file_is_logged(spark, data_dir):
+    log = {row["file_id"]: row for row in rows_of(loading.file_load_log(spark, data_dir))}
+    files = sorted(read_rows(data_dir, "listing_files"), key=lambda file: (file["batch_date"], file["file_id"]))
+    known = {listing["source_url"] for listing in read_rows(data_dir, "dim_listing")}
+    assert len(log) == len(files)
+    for file in files:
+        checked, rows, entry = one_by_one.file_verdict(file), one_by_one.clean_file(file), log[file["file_id"]]
+        status = "empty" if not rows else "loaded" if all(map(one_by_one.as_stored, rows)) else "overflow"
+        urls = {row["source_url"] for row in rows if status == "loaded"}
+        assert entry["status"] == (checked["verdict"] if checked["verdict"] in deliveries.FAILURES else status)
+        counts = entry["raw_rows"], entry["loaded_rows"], entry["new_listings"]
+        assert counts == (checked["records"], len(urls), len(urls - known))
+        known |= urls
+
+
 def test_a_file_cut_into_parts_is_still_read_and_judged_as_a_whole(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(deliveries, "RECORDS_PER_PART", 3)
     monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 800)

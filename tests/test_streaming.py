@@ -78,7 +78,7 @@ def test_latest_listings(awkward_dir, places):
 
 
 def test_new_listing_volume(spark, awkward_dir, places):
-    job = adverts.NewListingVolume(*places, inputs.tables(spark, awkward_dir).listings)
+    job = adverts.NewListingVolume(*places, inputs.tables(spark, awkward_dir))
     latest_first = sorted(read_rows(awkward_dir, "raw_listings"), key=lambda row: row["batch_date"], reverse=True)
     assert_matches_sql(run_with_a_crash(job, in_four(latest_first)), awkward_dir, streams_sql.STREAM_NEW_LISTING_VOLUME)
 

@@ -1,4 +1,5 @@
 import itertools
+import math
 import shutil
 from decimal import Decimal
 from pathlib import Path
@@ -99,14 +100,23 @@ def test_loading_day_by_day_equals_loading_at_once_and_leaves_the_input_alone(sp
     assert Warehouse(spark, path).manifest().version == 5
 
 
-def test_a_batch_that_overflows_changes_no_table(warehouse):
-    done = apply(warehouse, clean_row(1), clean_row(1, source_url="/b", price_egp=1e12))
-    assert done.log.select("status", "raw_rows", "loaded_rows", "new_facts").collect() == [("overflow", 2, 0, 0)]
+@pytest.mark.parametrize(
+    "fault, status",
+    [({"price_egp": 1e12}, "overflow"), ({"city": None}, "missing_value"), ({"price_egp": math.nan}, "missing_value")],
+)
+def test_one_row_that_cannot_be_stored_keeps_its_whole_batch_out(warehouse, fault, status):
+    done = apply(warehouse, clean_row(1), clean_row(1, source_url="/b", **fault))
+    assert done.log.select("status", "raw_rows", "loaded_rows", "new_facts").collect() == [(status, 2, 0, 0)]
     assert contents(warehouse) == [[]] * 4
-    with pytest.raises(LoadFailed, match="2026-05-01, status=overflow"):
+    with pytest.raises(LoadFailed, match=f"2026-05-01, status={status}"):
         require_loaded(done.log)
 
 
+def test_nan_is_stored_as_null(warehouse):
+    apply(warehouse, clean_row(1, area_sqm=math.nan, bedrooms=math.nan))
+    assert warehouse.tables().named_prices().select("area_sqm", "bedrooms", "price_per_sqm").collect() == [(None,) * 3]
+
+
 def test_a_load_that_dies_between_two_tables_shows_nothing(warehouse, monkeypatch):
     def die(*_):
         raise ConnectionError
