@@ -52,6 +52,7 @@ OPTIONS = {
     "--dedupe-by": {"choices": list(FURTHER_RULES), "nargs": "+", "default": (), "help": "besides the URL"},
     "--every": {"help": "such as '5 minutes'; default: stop when the input is used up"},
     "--days-per-commit": {"type": int, "help": "default: one commit for all"},
+    "--again": {"action": "store_true", "help": "also load the days that are finished"},
     "--jdbc-url": {"required": True},
     "--months": {"nargs": "+", "default": (), "help": "yyyy-MM; default: all"},
     "--data": {"required": True, "help": "folder of <table>.parquet, or a warehouse folder"},
@@ -125,11 +126,11 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> None:
     load.create_warehouse(spark, args.warehouse, args.stored_tables)
 
 
-@_command("load", "--input", "--format", "--warehouse", "--stored-tables", "--days-per-commit")
+@_command("load", "--input", "--format", "--warehouse", "--stored-tables", "--days-per-commit", "--again")
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the clean batches that the warehouse has not finished."""
+    """Load clean batches into the warehouse."""
     log = load.load_clean_batches(
-        spark, args.input, args.warehouse, args.format, args.stored_tables, args.days_per_commit
+        spark, args.input, args.warehouse, args.format, args.stored_tables, args.days_per_commit, args.again
     )
     _gate(log)
 

@@ -15,8 +15,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Scan Parquet files or folders. No paths give an empty table that the optimizer can fold away."""
-    scan = spark.read.schema(schema).parquet(*paths)
-    return scan if paths else scan.limit(0)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.range(0).select().to(schema).limit(0)
 
 
 def replacing_writer(frame: DataFrame, folders_by: Sequence[str] = ()) -> DataFrameWriter:

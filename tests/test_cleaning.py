@@ -43,9 +43,8 @@ def cleaned(spark, *changes: dict) -> list[dict]:
 
 def test_the_later_sighting_wins_and_gets_a_unit_price(spark):
     (row,) = cleaned(spark, {"title": "Flat Updated", "price_egp": "4300000", "listing_date": "2026-05-02"}, {})
-    assert (row["title"], row["city"], row["price_egp"], row["price_per_sqm"]) == (
-        "Flat Updated", "New Town", 4.3e6, 26875
-    )
+    assert (row["title"], row["city"]) == ("Flat Updated", "New Town")
+    assert (row["price_egp"], row["price_per_sqm"]) == (4_300_000, 26_875)
 
 
 @pytest.mark.parametrize(

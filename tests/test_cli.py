@@ -48,9 +48,12 @@ def test_the_daily_run_and_reports_on_it(spark, tmp_path, capsys):
 
 @pytest.mark.parametrize("cleaning", [("clean", "--format", "csv"), ("clean-files",)])
 def test_the_steps_one_at_a_time_with_csv_between_them(spark, tmp_path, cleaning):
-    run("extract", "--files", EXAMPLE / "listings.csv", "--output", tmp_path / "raw")
-    run(*cleaning, "--input", tmp_path / "raw/records", "--output", tmp_path / "clean")
-    run("load", "--input", tmp_path / "clean/records", "--format", "csv", "--warehouse", tmp_path / "warehouse")
+    # A second delivery on the same day must not be taken for the first.
+    (tmp_path / "morning.csv").write_text("\n".join((EXAMPLE / "listings.csv").read_text().splitlines()[:2]))
+    for delivery in (tmp_path / "morning.csv", EXAMPLE):
+        run("extract", "--files", delivery, "--output", tmp_path / "raw")
+        run(*cleaning, "--input", tmp_path / "raw/records", "--output", tmp_path / "clean")
+        run("load", "--input", tmp_path / "clean/records", "--format", "csv", "--warehouse", tmp_path / "warehouse")
     assert stored_prices(spark, tmp_path / "warehouse") == EXPECTED
 
 

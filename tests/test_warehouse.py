@@ -81,13 +81,8 @@ def test_loading_day_by_day_equals_loading_at_once_and_leaves_the_input_alone(sp
     before = {file: file.read_bytes() for file in Path(awkward_dir).iterdir()}
     staged, path = f"{awkward_dir}/staged_listings.parquet", str(tmp_path)
     log = load.load_clean_batches(spark, staged, path, stored_tables=awkward_dir, days_per_commit=1)
-    assert [row.status for row in log.orderBy("version").collect()] == [
-        "loaded",
-        "overflow",
-        "loaded",
-        "loaded",
-        "loaded",
-    ]
+    statuses = [row.status for row in log.orderBy("version").collect()]
+    assert statuses == ["loaded", "overflow", "loaded", "loaded", "loaded"]
     tables = Warehouse(spark, path).tables()
     assert_matches_sql(flat_prices(tables), awkward_dir, loading_sql.LOAD_WAREHOUSE)
     assert audit.integrity(tables).where("NOT passed AND rule NOT LIKE '%reference'").isEmpty()
@@ -145,12 +140,8 @@ def test_a_load_rewrites_only_the_months_it_touches(warehouse):
     apply(warehouse, clean_row(4, -5, price_egp=7.0), clean_row(40))
     after = warehouse.manifest().parts[PRICES.name]
     assert sorted(month for month in after if after[month] != before.get(month)) == ["2026-04", "2026-06"]
-    assert [row.price_egp for row in warehouse.tables().prices.orderBy("observed_date").collect()] == [
-        1000,
-        7,
-        1000,
-        1000,
-    ]
+    prices = warehouse.tables().prices.orderBy("observed_date")
+    assert [row.price_egp for row in prices.collect()] == [1000, 7, 1000, 1000]
     assert [row.price_egp for row in earlier.prices.collect()] == [1000] * 3
     assert audit.integrity(warehouse.tables()).where("NOT passed").isEmpty()
 
@@ -226,9 +217,8 @@ def test_running_some_days_and_then_catching_up_equals_one_run(spark, awkward_di
     assert rest.warehouse.load_log().first().feed == ("pages" if start_urls else "files")
     prices = ("source_url", "observed_date", "price_egp")
     assert_same_rows(*(flat_prices(run.warehouse.tables()).select(*prices) for run in (rest, whole)))
-    assert {folder.name for folder in (tmp_path / "records").iterdir()} == (
-        {"raw", "clean"} if start_urls else {"clean"}
-    )
+    kept = {folder.name for folder in (tmp_path / "records").iterdir()}
+    assert kept == ({"raw", "clean"} if start_urls else {"clean"})
 
 
 def test_exporting_a_month_again_replaces_only_that_month(warehouse, tmp_path):
