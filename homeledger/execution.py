@@ -69,6 +69,11 @@ def broadcast_if_small(scan: DataFrame) -> DataFrame:
     return F.broadcast(scan) if _is_small(scan) else scan
 
 
+def as_lookup(selection: DataFrame) -> DataFrame:
+    """:func:`broadcast_if_small` for some rows of a stored table. If that is large, they are measured alone."""
+    return F.broadcast(selection) if _is_small(selection) else broadcast_if_small(materialize(selection, "lookup"))
+
+
 def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
     """Deal a small stored table out to all cores before costly per-row work.
 

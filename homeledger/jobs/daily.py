@@ -65,7 +65,7 @@ class DailyRun:
             # Whole crawls are read, as one that crosses midnight may stop or fail on the other day.
             crawls = materialize(fetches.select("crawl_id").distinct(), "due-crawls")
             pages = pages.join(broadcast_if_small(crawls), "crawl_id", "left_semi")
-        records = extract.from_pages(pages, f"{self.records_path}/raw")
+        records = extract.from_pages(pages, f"{self.records_path}/raw", write_parquet)
         raw = records.withColumns(
             {"batch_date": F.col("listing_date"), "ingest_seq": F.struct("page_id", "card_index")}
         )

@@ -4,7 +4,7 @@ Each job replaces two CSV data sets below its output path: ``records`` and ``fai
 """
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,9 @@ from homeledger.sources.tables import read_parquet, write_parquet
 # As a start URL, this selects the pages of every search.
 EVERY_SEARCH = "*"
 
+# Writes a frame to a path and returns a scan of what it wrote.
+Writer = Callable[[DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Source:
@@ -45,19 +48,21 @@ def read_pages(spark: SparkSession, path: str, start_urls: Sequence[str] = (EVER
     return pages if EVERY_SEARCH in start_urls else pages.where(F.col("start_url").isin(*start_urls))
 
 
-def write_outcome(records: DataFrame, failures: DataFrame, output_path: str, what_failed: str) -> DataFrame:
+def write_outcome(
+    records: DataFrame, failures: DataFrame, output_path: str, what_failed: str, write: Writer = write_csv
+) -> DataFrame:
     """Write ``records`` and ``failures`` side by side, warn about the latter and return the former."""
     written, _ = in_parallel(
         records.sparkSession,
-        lambda: write_csv(records, f"{output_path}/records"),
-        lambda: warn_about(write_csv(failures, f"{output_path}/failures"), what_failed),
+        lambda: write(records, f"{output_path}/records"),
+        lambda: warn_about(write(failures, f"{output_path}/failures"), what_failed),
     )
     return written
 
 
-def from_pages(pages: DataFrame, output_path: str) -> DataFrame:
+def from_pages(pages: DataFrame, output_path: str, write: Writer = write_csv) -> DataFrame:
     extracted = crawls.extract_listings(pages)
-    return write_outcome(extracted.records, extracted.aborted, output_path, "Crawls aborted by an HTTP error")
+    return write_outcome(extracted.records, extracted.aborted, output_path, "Crawls aborted by an HTTP error", write)
 
 
 def from_files(files: DataFrame, output_path: str) -> DataFrame:

@@ -40,6 +40,9 @@ def export_price_history(tables: Tables, path: str, months: Sequence[str] = ())
     rows = tables.named_prices("left").withColumn("observed_month", month_label("observed_date"))
     rows = rows.select(*EXPORT_COLUMNS)
     if months:
+        # Bounds on the stored column let the scan skip the files of other months.
+        first, last = (F.to_date(F.lit(f"{month}-01")) for month in (min(months), max(months)))
+        rows = rows.where(F.col("observed_date").between(first, F.last_day(last)))
         rows = rows.where(F.col("observed_month").isin(*months))
     writer = rows.hint("rebalance", "observed_month").write.partitionBy("observed_month")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -209,9 +209,9 @@ def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table with the staged batches merged in, and the action taken on each row."""
     tables, rows, last_ids = _merge_inputs(spark, data_dir, LISTINGS, PRICES)
-    urls = merge.get_or_create(merge.LISTING_IDS, tables.listings, rows, last_ids[LISTINGS.name])
-    urls = _written(LISTINGS, urls.select(*merge.LISTING_IDS.schema.names))
-    prices = _written(PRICES, merge.merge_prices(tables.prices, rows, urls, last_ids[PRICES.name]))
+    ids = merge.listing_ids(tables.listings, rows, last_ids[LISTINGS.name])
+    prices = _written(PRICES, merge.merge_prices(tables.prices, rows, ids, last_ids[PRICES.name]))
+    urls = tables.listings.select(ids.columns).union(ids.where(F.col("listing_id") > last_ids[LISTINGS.name]))
     return prices.join(urls, "listing_id").select(
         "source_url", "observed_date", "price_history_id", "price_egp", "price_per_sqm", "created_at", "action"
     )

@@ -6,6 +6,7 @@ Python, over Arrow batches. It returns texts only; everything else about a card
 
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -84,31 +85,38 @@ def _read_tag(markup: str) -> tuple:
     )
 
 
-def _depth_after_implied_ends(open_names: list[str], name: str) -> int:
+def _depth_after_implied_ends(open_elements: list[tuple], name: str) -> int:
     """How many elements stay open when a browser meets the start tag ``name``."""
-    ended, depth = _IMPLIED_ENDS.get(name, ()), len(open_names)
+    ended, depth = _IMPLIED_ENDS.get(name, ()), len(open_elements)
     for level in reversed(range(depth if ended else 0)):
-        if open_names[level] in ended:
+        open_name = open_elements[level][0]
+        if open_name in ended:
             depth = level
-        elif open_names[level] not in _INLINE:
+        elif open_name not in _INLINE:
             break
     return depth
 
 
 def scan_page(html: str, known_tags: dict[str, tuple], imply_ends: bool = False) -> list[dict]:
-    """The cards of one page in document order, each field taken from its first marked descendant."""
-    texts, cards, open_cards, open_names, open_elements = [], [], [], [], []
-
-    def close_down_to(depth, by_own_end_tag):
-        while len(open_names) > depth:
-            open_names.pop()
-            span, is_card = open_elements.pop()
-            if open_cards and (len(open_names) > depth or not by_own_end_tag):
+    """The cards of one page in document order, each field taken from its first marked descendant.
+
+    ``known_tags`` remembers what each tag means, as a site's pages repeat the same few.
+    """
+    texts, cards, open_cards, open_elements, depths = [], [], [], [], defaultdict(list)
+
+    def close_innermost():
+        name, span, is_card = open_elements.pop()
+        depths[name].pop()
+        if span:
+            span[1] = len(texts)
+        if is_card:
+            open_cards.pop()
+
+    def abandon_down_to(depth):
+        while len(open_elements) > depth:
+            if open_cards:
                 open_cards[-1]["damage"] = "misnested"
-            if span:
-                span[1] = len(texts)
-            if is_card:
-                open_cards.pop()
+            close_innermost()
 
     def offer(field, value):
         for card in reversed(open_cards):
@@ -122,7 +130,7 @@ def scan_page(html: str, known_tags: dict[str, tuple], imply_ends: bool = False)
         name, opens, closes, is_card, fields, href = tag
         if opens:
             if imply_ends:
-                close_down_to(_depth_after_implied_ends(open_names, name), False)
+                abandon_down_to(_depth_after_implied_ends(open_elements, name))
             span = [len(texts), None] if fields else None
             for field in fields:
                 offer(field, span)
@@ -131,12 +139,14 @@ def scan_page(html: str, known_tags: dict[str, tuple], imply_ends: bool = False)
             if is_card:
                 cards.append({})
                 open_cards.append(cards[-1])
-            open_names.append(name)
-            open_elements.append((span, is_card))
-        elif imply_ends and name in _HEADINGS:
-            name = next((other for other in reversed(open_names) if other in _HEADINGS), name)
-        if closes and name in open_names:
-            close_down_to(len(open_names) - 1 - open_names[::-1].index(name), name == tag[0])
+            depths[name].append(len(open_elements))
+            open_elements.append((name, span, is_card))
+        if closes and depths[name]:
+            if open_elements[-1][0] != name:
+                abandon_down_to(depths[name][-1] + 1)
+            close_innermost()
+        elif closes and imply_ends and name in _HEADINGS:
+            abandon_down_to(_depth_after_implied_ends(open_elements, name))
         if text and open_cards and (text := unescape(text).strip()):
             texts.append(text)
 
@@ -144,7 +154,8 @@ def scan_page(html: str, known_tags: dict[str, tuple], imply_ends: bool = False)
         card["damage"] = "cut_off"
     for card in cards:
         for field in FIELD_MARKS.keys() & card:
-            card[field] = " ".join(texts[slice(*card[field])])
+            start, stop = card[field]
+            card[field] = " ".join(texts[start:stop])
     return cards
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.execution import broadcast_if_small, materialize
+from homeledger.execution import as_lookup, broadcast_if_small, materialize
 from homeledger.functions.dates import utc_midnight
 from homeledger.schemas import CLEAN_COLUMNS, INT
 from homeledger.warehouse.model import AREA, MONEY, NULLABLE_COLUMNS
@@ -16,6 +16,8 @@ STORAGE_TYPES = {"price_egp": MONEY, "price_per_sqm": MONEY, "area_sqm": AREA, "
 _NEVER_NULL = set(CLEAN_COLUMNS) - NULLABLE_COLUMNS
 
 LOADED = "loaded"
+# The statuses of refused batches that do have clean rows.
+_UNSTORABLE = ("overflow", "missing_value")
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ def loadable_rows(clean: DataFrame, verdicts: DataFrame, feed: Feed, loaded_at:
 
     Without a given time, a batch counts as loaded at midnight UTC of its day, so replays are repeatable.
     """
-    refused = broadcast_if_small(verdicts).where(F.col("status") != LOADED)
+    refused = as_lookup(verdicts.where(F.col("status").isin(*_UNSTORABLE)).select(*feed.batch_key))
     accepted = in_storage_types(clean.join(refused, list(feed.batch_key), "left_anti"))
     return accepted.withColumns(
         {"batch": feed.batch, "loaded_at": F.lit(loaded_at) if loaded_at else utc_midnight("batch_date")}

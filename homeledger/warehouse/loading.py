@@ -64,20 +64,24 @@ def load_batches(
 
 
 def _merge_all(change: Change, rows: DataFrame, months: set[str], last_ids: dict[str, int]) -> dict[Table, DataFrame]:
-    """Write the four merged tables. Each step looks its ids up in the files of the step before."""
+    """Write the four merged tables. The prices need only the listings' ids, and do not wait for their table."""
+    spark, stored_listings = change.warehouse.spark, change.stored(LISTINGS)
 
     def write_lookup(table: Table) -> DataFrame:
-        merged = merge.get_or_create(table, change.stored(table), rows, last_ids[table.name])
-        return change.replace(table, merged.select(*table.schema.names))
-
-    locations, property_types = in_parallel(
-        change.warehouse.spark, lambda: write_lookup(LOCATIONS), lambda: write_lookup(PROPERTY_TYPES)
-    )
-    listings = merge.merge_listings(change.stored(LISTINGS), rows, locations, property_types, last_ids[LISTINGS.name])
-    listings = change.replace(LISTINGS, listings)
-    prices = merge.merge_prices(change.stored(PRICES, months), rows, listings, last_ids[PRICES.name])
-    prices = change.replace(PRICES, prices, months)
-    return {LOCATIONS: locations, PROPERTY_TYPES: property_types, LISTINGS: listings, PRICES: prices}
+        return change.replace(table, merge.get_or_create(table, change.stored(table), rows, last_ids[table.name]))
+
+    def write_dimensions() -> dict[Table, DataFrame]:
+        locations, types = in_parallel(spark, lambda: write_lookup(LOCATIONS), lambda: write_lookup(PROPERTY_TYPES))
+        listings = merge.merge_listings(stored_listings, rows, locations, types, last_ids[LISTINGS.name])
+        return {LOCATIONS: locations, PROPERTY_TYPES: types, LISTINGS: change.replace(LISTINGS, listings)}
+
+    def write_prices() -> DataFrame:
+        ids = merge.listing_ids(stored_listings, rows, last_ids[LISTINGS.name])
+        prices = merge.merge_prices(change.stored(PRICES, months), rows, ids, last_ids[PRICES.name])
+        return change.replace(PRICES, prices, months)
+
+    dimensions, prices = in_parallel(spark, write_dimensions, write_prices)
+    return {**dimensions, PRICES: prices}
 
 
 def _with_insert_counts(verdicts: DataFrame, written: dict[Table, DataFrame]) -> DataFrame:

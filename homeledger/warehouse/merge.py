@@ -12,15 +12,11 @@ from pyspark.sql import functions as F
 
 from homeledger.execution import broadcast_if_small
 from homeledger.operators.dedupe import aggregate_by
-from homeledger.schemas import BIGINT, TEXT, schema_of
 from homeledger.warehouse.model import LISTINGS, LOCATIONS, PRICES, PROPERTY_TYPES, Table
 
 # Keys are numbered within this many hash lanes, so numbering needs no global sort.
 ID_LANES = 16_384
 
-# The listing table cut down to what resolves a URL to an id.
-LISTING_IDS = Table(LISTINGS.name, schema_of(listing_id=BIGINT, source_url=TEXT), LISTINGS.natural_key)
-
 
 def net_effect(table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """One row per key with the attributes that its batches leave behind, and its ``first_batch``."""
@@ -88,9 +84,16 @@ def merge_listings(
     return upsert(LISTINGS, stored, net_effect(LISTINGS, seen), last_id)
 
 
-def merge_prices(stored: DataFrame, rows: DataFrame, listings: DataFrame, last_id: int) -> DataFrame:
-    """Upsert loadable rows into the price history. ``listings`` already holds all their URLs."""
+def listing_ids(stored: DataFrame, rows: DataFrame, last_id: int) -> DataFrame:
+    """The ``listing_id`` that :func:`merge_listings` gives each ``source_url`` of the same rows."""
+    offered = _with_free_ids(LISTINGS, rows.select("source_url").distinct(), last_id)
+    resolved = offered.alias("new").join(stored.alias("old"), "source_url", "left")
+    return resolved.selectExpr("coalesce(old.listing_id, new.listing_id) AS listing_id", "source_url")
+
+
+def merge_prices(stored: DataFrame, rows: DataFrame, ids: DataFrame, last_id: int) -> DataFrame:
+    """Upsert loadable rows into the price history, given their :func:`listing_ids`."""
     # Reducing by URL before resolving it leaves a promoted advert with one row a day in the join.
     observations = rows.withColumnRenamed("listing_date", "observed_date")
     changes = net_effect(PRICES, observations, key=("source_url", "observed_date"))
-    return upsert(PRICES, stored, _with_ids(changes, LISTINGS, listings), last_id)
+    return upsert(PRICES, stored, _with_ids(changes, LISTINGS, ids), last_id)

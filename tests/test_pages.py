@@ -121,6 +121,11 @@ def test_broken_markup_is_read_as_a_browser_would(inside, expected):
     assert scan_page(f"<div class=listing-card>{inside}", {}, imply_ends=True) == [{"damage": "misnested"} | expected]
 
 
+def test_a_page_of_countless_unclosed_elements_is_read_to_its_end():
+    (card,) = scan_page("<div class=listing-card>" + "<p><b>x</b></i>" * 200_000 + "<h2>Last</h2></div>", {})
+    assert card["title"] == "Last"
+
+
 def test_a_link_keeps_parameters_that_look_like_entities():
     (card,) = scan_page('<div class=listing-card><a href="?a=1&copy=2&amp;b=&#51;"></a></div>', {})
     assert card == {"href": "?a=1&copy=2&b=3"}
