@@ -15,6 +15,7 @@ from homeledger.operators.dedupe import FURTHER_RULES
 from homeledger.plans import inputs
 from homeledger.plans.catalog import plans_by_name
 from homeledger.session import build_session
+from homeledger.sources import filesystem
 from homeledger.streaming import adverts, ingest, prices
 from homeledger.warehouse import audit, repair
 from homeledger.warehouse.database import Database
@@ -57,7 +58,7 @@ OPTIONS = {
     "--months": {"nargs": "+", "default": (), "help": "yyyy-MM; default: all"},
     "--data": {"required": True, "help": "folder of <table>.parquet, or a warehouse folder"},
     "--tables": {"help": f"warehouse or folder of tables, needed by: {', '.join(STREAMS_WITH_TABLES)}"},
-    "--save": {"help": "write the whole result here instead of showing its first rows"},
+    "--save": {"help": "write the whole result to this new folder instead of showing its first rows"},
     "name": {"choices": list(plans_by_name()), "metavar": "name", "help": "one of: %(choices)s"},
     "job": {"choices": list(STREAMS)},
     "statement": {"help": "Spark SQL over the four tables and load_log"},
@@ -79,10 +80,12 @@ def _source(args: argparse.Namespace) -> extract.Source:
 
 
 def _present(result: DataFrame, args: argparse.Namespace) -> None:
-    if args.save:
-        clean.WRITERS[args.format](result, args.save)
-    else:
+    if not args.save:
         result.show(ROWS_SHOWN, truncate=False)
+    elif filesystem.list_names(result.sparkSession, args.save):
+        raise SystemExit(f"{args.save} already exists")
+    else:
+        clean.WRITERS[args.format](result, args.save)
 
 
 def _gate(log: DataFrame) -> None:

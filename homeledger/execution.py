@@ -77,7 +77,7 @@ def as_lookup(selection: DataFrame) -> DataFrame:
 def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
     """Deal a small stored table out to all cores before costly per-row work.
 
-    Markup compresses so well that a file too small to split can hold seconds of parsing.
+    Text compresses so well that a file too small to split can hold seconds of parsing.
     Larger tables already have enough splits and are not shuffled.
     """
     if not _is_small(scan):

@@ -7,6 +7,9 @@ from homeledger.functions.text import non_blank
 
 PAGE_PARAMETER = "page"
 
+# An encoded query never holds braces.
+_SLOT = "{}"
+
 
 def url_key(url: Column | str) -> Column:
     """What identifies an advert whatever its padding and case; null for a null or blank URL."""
@@ -28,8 +31,8 @@ def query_pairs(url: Column | str) -> Column:
     return F.transform(pairs, lambda pair: F.array_join(F.transform(F.split(pair, "=", 2), _recoded), "="))
 
 
-def page_url(url: Column | str, pairs: Column, page_number: Column) -> Column:
-    """``url`` with a query made of its :func:`query_pairs` and the given page number.
+def query_template(pairs: Column) -> Column:
+    """A query made of :func:`query_pairs`, with a slot for the page number.
 
     Repeated keys gather at their first position. The page parameter keeps its place, or comes last.
     """
@@ -40,11 +43,12 @@ def page_url(url: Column | str, pairs: Column, page_number: Column) -> Column:
     def pairs_of(key: Column) -> Column:
         prefix = F.concat(key, F.lit("="))
         given = F.array_join(F.filter(pairs, lambda pair: pair.startswith(prefix)), "&")
-        return F.when(key == PAGE_PARAMETER, F.concat(prefix, page_number.cast("string"))).otherwise(given)
+        return F.when(key == PAGE_PARAMETER, f"{PAGE_PARAMETER}={_SLOT}").otherwise(given)
 
-    return F.concat(
-        F.regexp_extract(url, r"\A[^?#]*", 0),
-        F.lit("?"),
-        F.array_join(F.transform(keys, pairs_of), "&"),
-        F.regexp_extract(url, r"(?s)#.+", 0),
-    )
+    return F.array_join(F.transform(keys, pairs_of), "&")
+
+
+def page_url(url: Column | str, template: Column, page_number: Column) -> Column:
+    """``url`` with its query replaced by a filled-in :func:`query_template`."""
+    query = F.replace(template, F.lit(_SLOT), page_number.cast("string"))
+    return F.concat(F.regexp_extract(url, r"\A[^?#]*", 0), F.lit("?"), query, F.regexp_extract(url, r"(?s)#.+", 0))

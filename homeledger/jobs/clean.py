@@ -7,6 +7,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homeledger import schemas
 from homeledger.execution import cached, in_parallel
@@ -17,16 +18,18 @@ from homeledger.operators import cleaning, dedupe
 from homeledger.operators.date_formats import with_inferred_dates
 from homeledger.sources import deliveries
 from homeledger.sources.csv_tables import read_raw_csv, write_csv
-from homeledger.sources.tables import read_parquet, write_parquet
+from homeledger.sources.tables import input_position, read_parquet, write_parquet
 
 WRITERS = {"parquet": write_parquet, "csv": write_csv}
 
 
 def read_raw(spark: SparkSession, path: str, file_format: str, batch_date: dt.date | None = None) -> DataFrame:
-    """A Parquet table of daily batches, or CSV files of any size as one batch of ``batch_date`` or today."""
-    raw = read_raw_csv(spark, path, batch_date or utc_today()) if file_format == "csv" else spark.read.parquet(path)
+    """Raw listings of any size. Input that has no batches of its own is one, of ``batch_date`` or today."""
+    raw = read_raw_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
     cleaning.require_columns(raw)
-    return raw
+    if "ingest_seq" not in raw.columns:
+        raw = raw.withColumn("ingest_seq", input_position())
+    return raw if "batch_date" in raw.columns else raw.withColumn("batch_date", F.lit(batch_date or utc_today()))
 
 
 def clean_batches(
@@ -64,7 +67,7 @@ def clean_files(spark: SparkSession, input_path: str, output_path: str, batch_da
         return write_outcome(cleaned.rows, cleaned.failures, output_path, "Files not cleaned")
 
 
-def quarantine_rows(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:
-    """Write every raw row that cleaning drops, with its reason, and return the written table."""
+def quarantine_rows(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Write every raw row that cleaning drops, with its reason, as ``rejected`` below the output path."""
     raw = read_parquet(spark, schemas.RAW_LISTINGS, input_path)
-    return write_parquet(cleaning.rejected_rows(raw), quarantine_path)
+    return write_parquet(cleaning.rejected_rows(raw), f"{output_path}/rejected")

@@ -1,6 +1,6 @@
 """Extraction: from stored pages or delivered files to raw listing records.
 
-Each job replaces two CSV data sets below its output path: ``records`` and ``failures``.
+An extraction replaces two CSV data sets below its output path: ``records`` and ``failures``.
 """
 
 import datetime as dt
@@ -39,8 +39,9 @@ class Source:
 
 
 def plan_crawls(spark: SparkSession, crawl_runs_path: str, output_path: str) -> DataFrame:
-    """Write the table of page URLs for the fetcher."""
-    return write_parquet(crawls.page_urls(read_parquet(spark, schemas.CRAWL_RUNS, crawl_runs_path)), output_path)
+    """Write the fetcher's table of page URLs as ``urls`` below the output path."""
+    crawl_runs = read_parquet(spark, schemas.CRAWL_RUNS, crawl_runs_path)
+    return write_parquet(crawls.page_urls(crawl_runs), f"{output_path}/urls")
 
 
 def read_pages(spark: SparkSession, path: str, start_urls: Sequence[str] = (EVERY_SEARCH,)) -> DataFrame:

@@ -1,58 +1,75 @@
 """Separating the effects of location and of property type on the price per square metre."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.execution import materialize
 from homeledger.reports.history import price_summary
 from homeledger.warehouse.model import Tables
 
-# Property types are a short vocabulary; more ids than this mean that the column holds something else.
-MAX_PROPERTY_TYPES = 2_000
+# The iterative fit ends when no term moves by more than this.
+TOLERANCE = 1e-12
 
 
-def _type_terms(cells: DataFrame) -> dict[int, float]:
-    """The least-squares term of each type.
+def _mean_within(key: str, value: Column) -> Column:
+    """The mean over the listings of all cells that share ``key``."""
+    cells = Window.partitionBy(key)
+    return F.sum(F.col("listings") * value).over(cells) / F.sum("listings").over(cells)
+
+
+def _location_term() -> Column:
+    return _mean_within("location_id", F.col("log_price") - F.col("type_term"))
+
+
+def _solve_directly(cells: DataFrame, type_ids: list[int]) -> DataFrame:
+    """Add ``type_term`` by solving one equation per type.
 
     Taking every location's mean out of both sides eliminates the location terms (Frisch and Waugh,
-    1933). That runs in Spark for any number of locations, and leaves one equation per type.
+    1933), and that runs in Spark for any number of locations.
     """
-    found = cells.select("property_type_id").distinct().take(MAX_PROPERTY_TYPES + 1)
-    if len(found) > MAX_PROPERTY_TYPES:
-        raise ValueError(f"The listings refer to more than {MAX_PROPERTY_TYPES} property types")
-    position = {type_id: at for at, (type_id,) in enumerate(sorted(found))}
-
     location = Window.partitionBy("location_id")
-    listings = F.col("listings")
-    size = F.sum(listings).over(location)
-    mean = F.sum(listings * F.col("log_price")).over(location) / size
+    listings, log_price = F.col("listings"), F.col("log_price")
     sums = (
         cells.select(
             "property_type_id",
-            (listings / size).alias("share"),
-            (listings * (F.col("log_price") - mean)).alias("excess"),
+            (listings / F.sum(listings).over(location)).alias("share"),
+            (listings * (log_price - _mean_within("location_id", log_price))).alias("excess"),
             F.collect_list(F.struct(F.col("property_type_id").alias("other"), listings)).over(location).alias("mix"),
         )
         .selectExpr("property_type_id", "share", "excess", "inline(mix)")
         .groupBy("property_type_id", "other")
         .agg(F.sum(F.col("share") * listings), F.sum("excess"))
     )
-    overlap, excess = np.zeros((len(position), len(position))), np.zeros(len(position))
+    position = {type_id: at for at, type_id in enumerate(type_ids)}
+    overlap, excess = np.zeros((len(type_ids), len(type_ids))), np.zeros(len(type_ids))
     for type_id, other, shared, total in sums.collect():
         if type_id == other:
             excess[position[type_id]] = total
         else:
             overlap[position[type_id], position[other]] = shared
     terms = np.linalg.lstsq(np.diag(overlap.sum(axis=1)) - overlap, excess, rcond=1e-13)[0]
-    return dict(zip(position, terms.tolist()))
+    solved = pa.table({"property_type_id": pa.array(type_ids, pa.int64()), "type_term": terms})
+    return cells.join(cells.sparkSession.createDataFrame(solved), "property_type_id")
+
+
+def _solve_iteratively(cells: DataFrame) -> DataFrame:
+    """Add ``type_term`` by fitting each kind of term to what the other leaves, until they settle."""
+    cells = cells.withColumn("type_term", F.lit(0.0))
+    while True:
+        unexplained = cells.withColumn("residual", F.col("log_price") - F.col("type_term") - _location_term())
+        stepped = unexplained.withColumn("step", _mean_within("property_type_id", F.col("residual")))
+        cells = materialize(stepped.withColumn("type_term", F.expr("type_term + step")), "price-cells")
+        if cells.where(F.abs("step") > TOLERANCE).isEmpty():
+            return cells
 
 
-def location_type_factors(tables: Tables) -> DataFrame:
-    """Per location and type, the geometric mean of the latest unit prices and its two-factor fit.
+def location_type_factors(tables: Tables, direct_up_to_types: int = 500) -> DataFrame:
+    """Per location and type, the geometric mean of the latest unit prices and its least-squares fit.
 
     The fit borrows from the location's other types and the type's other locations, so it prices even
-    combinations with a single listing sensibly.
+    combinations with a single listing sensibly. It needs only the mean of each such cell.
     """
     cells = (
         price_summary(tables.prices.where("price_per_sqm > 0"))
@@ -61,15 +78,12 @@ def location_type_factors(tables: Tables) -> DataFrame:
         .agg(F.count("*").alias("listings"), F.avg(F.log("price_per_sqm")).alias("log_price"))
     )
     cells = materialize(cells, "price-cells")
-    terms = _type_terms(cells)
-    by_type = F.map_from_arrays(F.lit(np.array(list(terms), np.int64)), F.lit(np.array(list(terms.values()))))
-    type_term = by_type[F.col("property_type_id")]
-    location, listings = Window.partitionBy("location_id"), F.col("listings")
-    location_term = F.sum(listings * (F.col("log_price") - type_term)).over(location) / F.sum(listings).over(location)
-    return cells.select(
+    type_ids = sorted(row[0] for row in cells.select("property_type_id").distinct().take(direct_up_to_types + 1))
+    solved = _solve_directly(cells, type_ids) if len(type_ids) <= direct_up_to_types else _solve_iteratively(cells)
+    return solved.select(
         "location_id",
         "property_type_id",
         "listings",
         F.exp("log_price").alias("observed_price_per_sqm"),
-        F.exp(location_term + type_term).alias("fitted_price_per_sqm"),
+        F.exp(_location_term() + F.col("type_term")).alias("fitted_price_per_sqm"),
     )

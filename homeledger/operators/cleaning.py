@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger import schemas
-from homeledger.execution import broadcast_if_small, materialize
+from homeledger.execution import broadcast_if_small, materialize, spread_if_small
 from homeledger.functions.dates import parse_iso_date
 from homeledger.functions.numbers import finite, parse_number
 from homeledger.functions.text import clean_name, has_content, non_blank
@@ -114,7 +114,8 @@ def clean_batches(raw: DataFrame) -> Cleaned:
     )
     batches = materialize(verdicts, "raw-batches")
     failed = broadcast_if_small(batches).where("failure IS NOT NULL")
-    return Cleaned(_clean_rows(raw.join(failed, "batch_date", "left_anti"), ["batch_date"]), batches)
+    accepted = spread_if_small(raw, "ingest_seq").join(failed, "batch_date", "left_anti")
+    return Cleaned(_clean_rows(accepted, ["batch_date"]), batches)
 
 
 def clean_files(parts: DataFrame) -> Cleaned:
@@ -131,18 +132,18 @@ def clean_files(parts: DataFrame) -> Cleaned:
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows that cleaning drops, unchanged, with a ``reason``. Rows are judged singly.
+    """The raw rows that cleaning drops, unchanged, with a ``reason``. Rows are assessed singly.
 
     A duplicate also gets ``kept_seq``, the ``ingest_seq`` of the row that beat it.
     """
     key = ["batch_date", "url_key"]
-    judged = salted(typed(raw.withColumn("raw", F.struct(*raw.columns))), "ingest_seq").withColumn("defect", defect())
+    assessed = salted(typed(raw.withColumn("raw", F.struct(*raw.columns))), "ingest_seq").withColumn("defect", defect())
     standing = F.when(F.isnull("defect"), F.struct(*WINNER_ORDER))
     contests = aggregate_by(
-        judged, key, F.max_by("ingest_seq", standing).alias("winner"), F.count(standing).alias("rivals"), salts()
+        assessed, key, F.max_by("ingest_seq", standing).alias("winner"), F.count(standing).alias("rivals"), salts()
     )
     return (
-        join_salted(judged, contests.where("rivals > 1"), key, "left")
+        join_salted(assessed, contests.where("rivals > 1"), key, "left")
         .where("defect IS NOT NULL OR ingest_seq != winner")
         .selectExpr("raw.*", "coalesce(defect, 'duplicate') AS reason", "if(defect IS NULL, winner, NULL) AS kept_seq")
     )
@@ -153,8 +154,8 @@ def reconciliation(raw: DataFrame) -> DataFrame:
 
     ``withheld_rows`` would have been clean, had a missing URL not failed their batch.
     """
-    judged = typed(raw).withColumn("defect", defect())
-    adverts = judged.groupBy("batch_date", "defect", "url_key").count()
+    assessed = typed(raw).withColumn("defect", defect())
+    adverts = assessed.groupBy("batch_date", "defect", "url_key").count()
     defects = ("missing_url", "bad_price", "bad_area")
     batches = adverts.groupBy("batch_date").agg(
         F.sum("count").alias("raw_rows"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homeledger.execution import materialize
 from homeledger.functions.text import comma_items
-from homeledger.functions.urls import page_url, query_pairs
+from homeledger.functions.urls import page_url, query_pairs, query_template
 from homeledger.operators import cards
 from homeledger.operators.salting import join_salted, salted, salts
 from homeledger.sources.pages import scan_pages
@@ -44,13 +44,15 @@ def _with_page_numbers(searches: DataFrame) -> DataFrame:
 
 def page_urls(crawl_runs: DataFrame) -> DataFrame:
     """The URL of every page of every start URL of every crawl."""
-    pages = _with_page_numbers(_searches(crawl_runs).withColumn("pairs", query_pairs("start_url")))
+    # One crawl may list most of the searches, so they are dealt out before the work on each.
+    searches = _searches(crawl_runs).repartition("crawl_id", "offset").withColumn("pairs", query_pairs("start_url"))
+    pages = _with_page_numbers(searches.withColumn("template", query_template(F.col("pairs"))))
     return pages.select(
         "crawl_id",
         (F.col("offset") + 1).alias("url_index"),
         "page_number",
         "start_url",
-        page_url("start_url", F.col("pairs"), F.col("page_number")).alias("page_url"),
+        page_url("start_url", F.col("template"), F.col("page_number")).alias("page_url"),
     )
 
 
@@ -118,8 +120,8 @@ def extract_listings(pages: DataFrame) -> Extracted:
     The HTML is read once and never shuffled; the pages that count are chosen from a few numbers each.
     """
     scanned = materialize(_with_card_counts(pages), "scanned-pages")
-    judged = materialize(_with_stops(_latest_fetches(scanned)), "judged-pages")
-    aborted = judged.where("stop_reason = 'error' AND page_number = stop_page").select(*_SEARCH, "stop_page")
-    crawls = judged.groupBy("crawl_id").agg(F.expr("bool_and(stop_reason != 'error') AS is_sound"), salts())
-    kept = join_salted(judged.where("kept"), crawls.where("is_sound"), ["crawl_id"]).select("page_id")
+    assessed = materialize(_with_stops(_latest_fetches(scanned)), "assessed-pages")
+    aborted = assessed.where("stop_reason = 'error' AND page_number = stop_page").select(*_SEARCH, "stop_page")
+    crawls = assessed.groupBy("crawl_id").agg(F.expr("bool_and(stop_reason != 'error') AS is_sound"), salts())
+    kept = join_salted(assessed.where("kept"), crawls.where("is_sound"), ["crawl_id"]).select("page_id")
     return Extracted(cards.listing_records(cards.once_per_page(scanned.join(kept, "page_id", "left_semi"))), aborted)

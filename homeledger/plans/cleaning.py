@@ -31,8 +31,7 @@ def clean_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw rows went into quarantine, and why."""
-    folder = f"{work_folder(spark, 'quarantine')}/rows"
-    rejected = clean.quarantine_rows(spark, table_path(data_dir, "raw_listings"), folder)
+    rejected = clean.quarantine_rows(spark, table_path(data_dir, "raw_listings"), work_folder(spark, "quarantine"))
     return rejected.select("ingest_seq", "batch_date", "source_url", "reason", "kept_seq")
 
 

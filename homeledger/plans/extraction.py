@@ -14,7 +14,7 @@ from homeledger.sources.tables import read_parquet, table_path
 
 def plan_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page URLs that each crawl has to fetch."""
-    return extract.plan_crawls(spark, table_path(data_dir, "crawl_runs"), f"{work_folder(spark, 'crawl-plan')}/urls")
+    return extract.plan_crawls(spark, table_path(data_dir, "crawl_runs"), work_folder(spark, "crawl-plan"))
 
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,7 +166,7 @@ def _merge_inputs(spark: SparkSession, data_dir: str, *id_holders: Table) -> tup
     tables, staged = inputs.tables(spark, data_dir), inputs.staged_listings(spark, data_dir)
     verdicts, last_ids = in_parallel(
         spark,
-        lambda: batches.judge_batches(staged, batches.STAGED_FEED),
+        lambda: batches.assess_batches(staged, batches.STAGED_FEED),
         lambda: highest_ids({table: tables[table] for table in id_holders}),
     )
     return tables, batches.loadable_rows(staged, verdicts, batches.STAGED_FEED), last_ids

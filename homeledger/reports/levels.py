@@ -7,7 +7,7 @@ from homeledger.execution import broadcast_if_small, materialize
 from homeledger.functions.numbers import mean_money
 from homeledger.operators.quantiles import exact_median, exact_quantiles
 from homeledger.reports.history import price_summary
-from homeledger.warehouse.batches import RAW_FEED, judge_batches, loadable_rows
+from homeledger.warehouse.batches import RAW_FEED, assess_batches, loadable_rows
 from homeledger.warehouse.model import MONEY, Tables
 
 SEGMENT = ["city", "property_type"]
@@ -33,7 +33,7 @@ def median_price_by_city_type(tables: Tables) -> DataFrame:
 def median_price_from_batches(clean: DataFrame) -> DataFrame:
     """:func:`median_price_by_city_type` of the warehouse that clean daily batches would build."""
     needed = materialize(clean.drop("source_listing_id", "title", "district"), "clean")
-    rows = loadable_rows(needed, judge_batches(needed, RAW_FEED), RAW_FEED)
+    rows = loadable_rows(needed, assess_batches(needed, RAW_FEED), RAW_FEED)
     # A listing has one row a day at most, and both windows share one shuffle by URL.
     listing = Window.partitionBy("url_hash", "source_url").orderBy(F.desc("batch"))
     day = Window.partitionBy("url_hash", "source_url", "listing_date").orderBy(F.desc("batch"))

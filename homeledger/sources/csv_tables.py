@@ -1,6 +1,5 @@
 """Large CSV data sets with one layout, read and written by Spark's own CSV source."""
 
-import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homeledger.schemas import RAW_COLUMNS
-from homeledger.sources.tables import replacing_writer
+from homeledger.sources.tables import input_position, replacing_writer
 
 # What spreadsheets and data-frame libraries write for "no value".
 MISSING_MARKERS = (
@@ -44,6 +43,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A line on which every quote that opens also closes.
+_COMPLETE_LINE = r'\A(?:[^"]++|"[^"]*+")*+\z'
+
 # A file with quoted line breaks cannot be split when it is read, so none may grow large.
 RECORDS_PER_FILE = 1_000_000
 
@@ -80,18 +82,13 @@ def _lossless_reader(spark: SparkSession):
     return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
 
 
-def read_raw_csv(spark: SparkSession, path: str, batch_date: dt.date, multi_line: bool = True) -> DataFrame:
-    """Read raw CSV files that share a header as one batch of text columns.
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw CSV files that share a header as text columns, with their input order as ``ingest_seq``.
 
-    ``ingest_seq`` orders the records by file name and position. Without quoted line breaks, pass
-    ``multi_line=False`` so that one huge file is read by many tasks.
+    Unless some field holds a line break, the files are read line by line, so that even one huge file is
+    shared by many tasks.
     """
-    text = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-    position = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
-    )
-    return text.select(
-        position.alias("ingest_seq"),
-        F.lit(batch_date).alias("batch_date"),
-        *(unless_missing(text[name]).alias(name) for name in RAW_COLUMNS if name in text.columns),
-    )
+    has_line_breaks = not spark.read.text(path).where(~F.col("value").rlike(_COMPLETE_LINE)).isEmpty()
+    text = spark.read.options(**_DIALECT, multiLine=has_line_breaks, enforceSchema=False).csv(path)
+    fields = (unless_missing(text[name]).alias(name) for name in RAW_COLUMNS if name in text.columns)
+    return text.select(input_position().alias("ingest_seq"), *fields)

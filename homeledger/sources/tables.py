@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homeledger.sources import filesystem
@@ -18,6 +19,11 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).parquet(*paths) if paths else spark.range(0).select().to(schema).limit(0)
 
 
+def input_position() -> Column:
+    """Orders the rows of a file scan by file name, and by position within the file."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+
+
 def replacing_writer(frame: DataFrame, folders_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces earlier output. Rebalancing gives each folder a few well-sized files."""
     rows = frame.hint("rebalance", *folders_by) if folders_by else frame

@@ -49,7 +49,7 @@ def in_storage_types(clean: DataFrame) -> DataFrame:
     return clean.withColumns({**stored, "row_fits": fits})
 
 
-def judge_batches(clean: DataFrame, feed: Feed, received: DataFrame | None = None) -> DataFrame:
+def assess_batches(clean: DataFrame, feed: Feed, received: DataFrame | None = None) -> DataFrame:
     """One row per batch with its ``status``: a cleaning failure, 'empty', 'overflow', 'missing_value' or 'loaded'.
 
     ``received`` is :attr:`homeledger.operators.cleaning.Cleaned.batches`. It brings in the batches
@@ -98,7 +98,7 @@ def loadable_rows(clean: DataFrame, verdicts: DataFrame, feed: Feed, loaded_at:
 
 def storage_check(clean: DataFrame) -> DataFrame:
     """Each clean row as it would be stored, and whether it and its whole batch would fit."""
-    verdicts = broadcast_if_small(judge_batches(clean, STAGED_FEED))
+    verdicts = broadcast_if_small(assess_batches(clean, STAGED_FEED))
     batches = verdicts.select("batch_date", (F.col("status") == LOADED).alias("batch_fits"))
     checked = in_storage_types(clean).join(batches, "batch_date")
     return checked.select("batch_date", "source_url", *STORAGE_TYPES, "row_fits", "batch_fits")

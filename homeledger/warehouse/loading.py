@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from homeledger.execution import broadcast_if_small, in_parallel
 from homeledger.functions.dates import month_label
 from homeledger.warehouse import merge
-from homeledger.warehouse.batches import STAGED_FEED, Feed, judge_batches, loadable_rows
+from homeledger.warehouse.batches import STAGED_FEED, Feed, assess_batches, loadable_rows
 from homeledger.warehouse.model import LISTINGS, LOCATIONS, PRICES, PROPERTY_TYPES, Table
 from homeledger.warehouse.store import LOAD_LOG, Change, Warehouse, highest_ids
 
@@ -43,7 +43,7 @@ def load_batches(
     """
     with warehouse.change() as change:
         verdicts, last_ids = in_parallel(
-            warehouse.spark, lambda: judge_batches(clean, feed, received), change.last_ids
+            warehouse.spark, lambda: assess_batches(clean, feed, received), change.last_ids
         )
         days = verdicts.select(F.explode_outer("observed_dates").alias("day"))
         # One row per calendar month, and a null for the refused batches.

@@ -72,6 +72,12 @@ def test_optional_columns_may_be_absent(spark):
     assert (row["source_listing_id"], row["bedrooms"], row["bathrooms"], row["area_sqm"]) == (None, None, None, 160)
 
 
+def test_a_table_without_batches_is_one_batch_in_file_order(spark, tmp_path):
+    path = write_rows(tmp_path / "raw.parquet", schemas.RAW_LISTING, numbered({}, {"title": "last"}))
+    rows = clean.clean_batches(spark, path, str(tmp_path / "out"), batch_date=may(3))
+    assert rows.select("batch_date", "title").collect() == [(may(3), "Last")]
+
+
 def test_a_blank_url_fails_its_batch_even_on_a_row_that_would_be_dropped(spark, tmp_path, caplog):
     def run(*changes: dict) -> list[str]:
         path = write_rows(tmp_path / f"raw-{len(changes)}.parquet", schemas.RAW_LISTINGS, numbered(*changes))

@@ -45,7 +45,8 @@ def test_the_median_reads_two_columns_of_the_prices_once(spark, folder, final_pl
     assert "percentile" not in plan
 
 
-def test_cleaning_stays_in_the_jvm_and_drops_duplicates_before_its_only_shuffle(spark, folder, final_plan):
+def test_a_large_feed_is_cleaned_in_the_jvm_and_reduced_before_its_only_shuffle(spark, folder, final_plan, monkeypatch):
+    monkeypatch.setattr(execution, "SMALL_TABLE_BYTES", 10_000)
     plan = final_plan(cleaning.clean_batches(inputs.raw_listings(spark, folder)).rows)
     _, before_shuffle = plan.split("Exchange hashpartitioning")
     assert "WindowGroupLimit" in before_shuffle and "Python" not in plan

@@ -69,7 +69,7 @@ def test_every_file_is_logged(spark, data_dir):
         known |= urls
 
 
-def test_a_file_cut_into_parts_is_still_read_and_judged_as_a_whole(spark, awkward_dir, monkeypatch):
+def test_a_file_cut_into_parts_is_still_read_and_assessed_as_a_whole(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(deliveries, "RECORDS_PER_PART", 3)
     monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 800)
     test_records_from_files(spark, awkward_dir)
@@ -142,9 +142,15 @@ def test_cleaning_a_folder_names_each_failure(spark, delivery, tmp_path, caplog)
     assert "area_sqm, source_url" in caplog.text
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_raw_csv_records_are_ordered_by_file_and_position(spark, tmp_path, multi_line):
-    for name, urls in {"1.csv": ["/a", "N/A"], "2.csv": ["/c", "/d", "/e", "/f"]}.items():
-        (tmp_path / name).write_text("\n".join(["source_url,extra", *urls]))
-    raw = csv_tables.read_raw_csv(spark, str(tmp_path), may(1), multi_line).orderBy("ingest_seq")
-    assert [row.source_url for row in raw.collect()] == ["/a", None, "/c", "/d", "/e", "/f"]
+@pytest.mark.parametrize("last, splittable", [("/a,b", True), ("/a\nb", False)])
+def test_raw_csv_keeps_its_order_and_is_split_where_that_is_safe(spark, tmp_path, last, splittable):
+    urls = [f"/{number}" for number in range(3000)]
+    for name, lines in {"1.csv": ["N/A"], "2.csv": [*urls, f'"{last}"']}.items():
+        (tmp_path / name).write_text("\n".join(["source_url,extra", *lines]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    try:
+        raw = csv_tables.read_raw_csv(spark, str(tmp_path))
+        assert [row.source_url for row in raw.orderBy("ingest_seq").collect()] == [None, *urls, last]
+        assert (raw.rdd.getNumPartitions() > 2) == splittable
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -79,7 +79,7 @@ def test_page_url_rebuilds_the_query(spark):
         "/s?c=m%c3%a9é🔥&bad=%C3": "/s?c=m%C3%A9%C3%A9%F0%9F%94%A5&bad=%EF%BF%BD&page=2",
         "/s#a?b=1": "/s?page=2#a?b=1",
     }
-    assert_maps(spark, lambda url: urls.page_url(url, urls.query_pairs(url), F.lit(2)), expected)
+    assert_maps(spark, lambda url: urls.page_url(url, urls.query_template(urls.query_pairs(url)), F.lit(2)), expected)
 
 
 @pytest.mark.parametrize("total, count, mean", [("100.00", 20001, "0.00"), ("0.01", 2, "0.01"), ("-0.01", 2, "-0.01")])

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from homeledger.models import forecast, gaps, valuation
+from homeledger.models import factors, forecast, gaps, valuation
 from homeledger.plans import inputs, models
 from homeledger.plans.reports_sql import PLACED_PRICES, WEEK, latest_facts, median_money
 from homeledger.warehouse.model import LISTINGS, PRICES, Tables
@@ -75,6 +75,7 @@ def test_price_factors_are_the_least_squares_fit(spark, data_dir):
     expected = np.exp(cells.mean()).set_axis(["observed_price_per_sqm", "fitted_price_per_sqm"], axis=1)
     expected = expected.assign(listings=cells.size()).reset_index().to_dict("records")
     assert_same_rows(models.location_type_price_factors(spark, data_dir), expected)
+    assert_same_rows(factors.location_type_factors(inputs.tables(spark, data_dir), direct_up_to_types=1), expected)
 
 
 def test_every_sized_and_priced_listing_is_valued(spark, data_dir):

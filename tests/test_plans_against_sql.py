@@ -19,19 +19,62 @@ from homeledger.plans import (
 from homeledger.warehouse.model import LISTINGS, LOCATIONS, PRICES, PROPERTY_TYPES, TABLES
 from tests.support import assert_matches_sql, read_rows, rows_of
 
-STATED = [
-    pytest.param(getattr(plans, name.lower()), statement, id=name.lower())
-    for plans, statements in (
-        (extraction, extraction_sql),
-        (cleaning, cleaning_sql),
-        (loading, loading_sql),
-        (reports, reports_sql),
-        (models, models_sql),
-        (streams, streams_sql),
-    )
-    for name, statement in vars(statements).items()
-    if name.isupper() and callable(getattr(plans, name.lower(), None))
-]
+STATEMENTS = {
+    extraction.pages_to_refetch: extraction_sql.PAGES_TO_REFETCH,
+    cleaning.clean_listing_batches: cleaning_sql.CLEAN_LISTING_BATCHES,
+    cleaning.clean_csv_round_trip: cleaning_sql.CLEAN_CSV_ROUND_TRIP,
+    cleaning.rejected_listing_rows: cleaning_sql.REJECTED_LISTING_ROWS,
+    cleaning.batch_reconciliation: cleaning_sql.BATCH_RECONCILIATION,
+    cleaning.dedupe_by_listing_id: cleaning_sql.DEDUPE_BY_LISTING_ID,
+    cleaning.dedupe_by_signature: cleaning_sql.DEDUPE_BY_SIGNATURE,
+    cleaning.raw_field_profile: cleaning_sql.RAW_FIELD_PROFILE,
+    cleaning.late_row_profile: cleaning_sql.LATE_ROW_PROFILE,
+    cleaning.batch_to_batch_changes: cleaning_sql.BATCH_TO_BATCH_CHANGES,
+    cleaning.listing_attribute_history: cleaning_sql.LISTING_ATTRIBUTE_HISTORY,
+    loading.create_warehouse: loading_sql.CREATE_WAREHOUSE,
+    loading.load_warehouse: loading_sql.LOAD_WAREHOUSE,
+    loading.load_database_warehouse: loading_sql.LOAD_DATABASE_WAREHOUSE,
+    loading.backfill_warehouse: loading_sql.BACKFILL_WAREHOUSE,
+    loading.daily_listing_run: loading_sql.DAILY_LISTING_RUN,
+    loading.resume_load_after_stop: loading_sql.RESUME_LOAD_AFTER_STOP,
+    loading.storage_cast_check: loading_sql.STORAGE_CAST_CHECK,
+    loading.refresh_weekly_report: loading_sql.REFRESH_WEEKLY_REPORT,
+    loading.warehouse_integrity_audit: loading_sql.WAREHOUSE_INTEGRITY_AUDIT,
+    loading.listing_history_audit: loading_sql.LISTING_HISTORY_AUDIT,
+    loading.merge_case_variant_listings: loading_sql.MERGE_CASE_VARIANT_LISTINGS,
+    reports.median_price_by_city_type: reports_sql.MEDIAN_PRICE_BY_CITY_TYPE,
+    reports.raw_to_median_report: reports_sql.RAW_TO_MEDIAN_REPORT,
+    reports.weekly_price_per_sqm: reports_sql.WEEKLY_PRICE_PER_SQM,
+    reports.repriced_listings: reports_sql.REPRICED_LISTINGS,
+    reports.weekly_new_listings: reports_sql.WEEKLY_NEW_LISTINGS,
+    reports.market_rollup: reports_sql.MARKET_ROLLUP,
+    reports.district_price_ranking: reports_sql.DISTRICT_PRICE_RANKING,
+    reports.price_by_bedrooms: reports_sql.PRICE_BY_BEDROOMS,
+    reports.price_band_distribution: reports_sql.PRICE_BAND_DISTRIBUTION,
+    reports.unit_price_outliers: reports_sql.UNIT_PRICE_OUTLIERS,
+    reports.rolling_price_trend: reports_sql.ROLLING_PRICE_TREND,
+    reports.weekly_price_cuts: reports_sql.WEEKLY_PRICE_CUTS,
+    reports.month_end_market: reports_sql.MONTH_END_MARKET,
+    reports.current_asking_prices: reports_sql.CURRENT_ASKING_PRICES,
+    reports.price_change_events: reports_sql.PRICE_CHANGE_EVENTS,
+    reports.price_periods: reports_sql.PRICE_PERIODS,
+    reports.top_price_drops: reports_sql.TOP_PRICE_DROPS,
+    reports.weekly_active_inventory: reports_sql.WEEKLY_ACTIVE_INVENTORY,
+    reports.days_on_market: reports_sql.DAYS_ON_MARKET,
+    reports.listing_survival_curve: reports_sql.LISTING_SURVIVAL_CURVE,
+    models.near_duplicate_listings: models_sql.NEAR_DUPLICATE_LISTINGS,
+    models.comparable_listings: models_sql.COMPARABLE_LISTINGS,
+    models.resolve_property_identity: models_sql.RESOLVE_PROPERTY_IDENTITY,
+    models.relisting_chains: models_sql.RELISTING_CHAINS,
+    models.matched_price_index: models_sql.MATCHED_PRICE_INDEX,
+    streams.stream_load_warehouse: streams_sql.STREAM_LOAD_WAREHOUSE,
+    streams.stream_latest_listings: streams_sql.STREAM_LATEST_LISTINGS,
+    streams.stream_new_listing_volume: streams_sql.STREAM_NEW_LISTING_VOLUME,
+    streams.stream_listing_spells: streams_sql.STREAM_LISTING_SPELLS,
+    streams.stream_weekly_price_per_sqm: streams_sql.STREAM_WEEKLY_PRICE_PER_SQM,
+    streams.stream_price_alerts: streams_sql.STREAM_PRICE_ALERTS,
+}
+STATED = [pytest.param(plan, statement, id=plan.__name__) for plan, statement in STATEMENTS.items()]
 ORDERED = (
     reports.median_price_by_city_type,
     reports.raw_to_median_report,
