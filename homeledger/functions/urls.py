@@ -18,7 +18,9 @@ def url_key(url: Column | str) -> Column:
 
 def _recoded(component: Column) -> Column:
     """A query key or value in canonical form encoding. A malformed escape counts as literal text."""
-    decoded = F.url_decode(F.regexp_replace(component, "%(?![0-9A-Fa-f]{2})", "%25"))
+    escaped = F.regexp_replace(component, "%(?![0-9A-Fa-f]{2})", "%25")
+    # An encoded surrogate is three invalid bytes, which Spark's decoder would count as one.
+    decoded = F.url_decode(F.regexp_replace(escaped, "(?i)%ED(?=%[AB])", "%FF"))
     # Spark's encoder keeps "*" and escapes "~"; RFC 3986 wants the opposite.
     starless = F.replace(F.url_encode(decoded), F.lit("*"), F.lit("%2A"))
     return F.replace(starless, F.lit("%7E"), F.lit("~"))

@@ -71,6 +71,22 @@ def _predecessors(listings: DataFrame, max_gap_days: int) -> DataFrame:
     return join_salted(beginnings, openings, ["offer", "day"]).selectExpr("listing_id AS node", "parent")
 
 
+def _with_originals(links: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add each repost's ``root``, the ``steps`` to it, and since when that was on offer.
+
+    Only listings that were themselves reposted are traced; their reposts, however many, inherit the result.
+    """
+    links = salted(links, "node")
+    parents = links.groupBy(F.col("parent").alias("node")).agg(salts())
+    originals = listings.selectExpr("listing_id AS root", "first_seen_date AS on_offer_since")
+    ancestry = (
+        parents.join(follow_to_roots(links.join(parents, "node", "left_semi")), "node", "left")
+        .selectExpr("node AS parent", "coalesce(root, node) AS root", "zeroifnull(steps) + 1 AS steps", SALTS)
+        .join(originals, "root")
+    )
+    return join_salted(links, ancestry, ["parent"]).withColumnRenamed("node", "listing_id")
+
+
 def relisting_chains(listings: DataFrame, summary: DataFrame, max_gap_days: int = 30) -> DataFrame:
     """Trace reposted adverts back to the original, to get the true time on the market.
 
@@ -80,9 +96,7 @@ def relisting_chains(listings: DataFrame, summary: DataFrame, max_gap_days: int
     eligible = listings.where("area_sqm IS NOT NULL AND first_seen_date <= last_seen_date").join(summary, "listing_id")
     columns = ("listing_id", *HOME, "first_seen_date", "last_seen_date", "first_price", "price_egp")
     homes = materialize(eligible.select(*columns), "homes")
-    links = materialize(_predecessors(homes, max_gap_days), "reposts")
-    originals = homes.selectExpr("listing_id AS root", "first_seen_date AS on_offer_since")
-    reposts = links.join(follow_to_roots(links), "node").join(originals, "root").withColumnRenamed("node", "listing_id")
+    reposts = _with_originals(materialize(_predecessors(homes, max_gap_days), "reposts"), homes)
     return homes.join(reposts, "listing_id", "left").select(
         "listing_id",
         F.col("parent").alias("predecessor_id"),

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.execution import materialize
+from homeledger.operators.salting import SALT, join_salted, salted, salts
 
 # Executors receive this module with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -157,12 +158,13 @@ def _offers_and_seekers(profiles: DataFrame) -> DataFrame:
 
 def _matches_between(profiles: DataFrame, tile_rows: int) -> DataFrame:
     """Partial results for each profile against all other profiles."""
-    rows = _offers_and_seekers(profiles)
+    rows = salted(_offers_and_seekers(profiles), "profile_id")
     sizes = rows.groupBy(_BLOCK).agg(
         F.min(F.when(F.col("is_offer"), F.col("profile_id"))).alias("block_id"),
         F.count_if("is_offer").alias("offers"),
         F.count_if(~F.col("is_offer")).alias("seekers"),
         (F.min("profile_id") < F.max("profile_id")).alias("shared"),
+        salts(),
     )
     slices = {f"{role}_slices": F.ceil(F.col(f"{role}s") / tile_rows) for role in ("offer", "seeker")}
     blocks = materialize(sizes.where("offers > 0 AND seekers > 0 AND shared").withColumns(slices), "blocks")
@@ -172,10 +174,10 @@ def _matches_between(profiles: DataFrame, tile_rows: int) -> DataFrame:
         return f"explode(if({is_own}, {own}, {every})) AS {role}_slice"
 
     tiles = (
-        rows.join(blocks, _BLOCK)
+        join_salted(rows, blocks, _BLOCK)
         .selectExpr("*", slice_of("offer", "is_offer"))
         .selectExpr("*", slice_of("seeker", "NOT is_offer"))
-        .drop("home", "cell", "band", "offers", "seekers", "shared", *slices)
+        .drop("home", "cell", "band", "offers", "seekers", "shared", SALT, *slices)
     )
     (tiled_rows,) = blocks.selectExpr("sum(offers * seeker_slices + seekers * offer_slices)").first()
     bundles = max(math.ceil((tiled_rows or 0) / tile_rows), profiles.sparkSession.sparkContext.defaultParallelism)
@@ -207,14 +209,15 @@ def near_duplicates(listings: DataFrame, tile_rows: int = 250_000) -> DataFrame:
         "unix_date(first_seen_date) AS first_day",
         "unix_date(last_seen_date) AS last_day",
     )
-    homes = materialize(homes, "homes")
-    profiles = homes.groupBy(_PROFILE).agg(F.min("listing_id").alias("profile_id"), F.count("*").alias("copies"))
-    profiles = materialize(profiles, "profiles")
+    homes = salted(materialize(homes, "homes"), "listing_id")
+    alike = homes.groupBy(_PROFILE).agg(F.min("listing_id").alias("profile_id"), F.count("*").alias("copies"), salts())
+    profiles = materialize(alike, "profiles")
     found = materialize(_combined(_matches_between(profiles, tile_rows), "profile_id"), "matches")
 
     # A profile is named after its lowest listing. The further copies share its matches, and match each other.
-    copies = homes.join(profiles.where("copies > 1"), _PROFILE).where("listing_id != profile_id")
-    shared = copies.join(found, "profile_id").select("listing_id", "matches", "gap", "partner_id")
+    copied = profiles.where("copies > 1").join(found, "profile_id", "left")
+    copies = join_salted(homes, copied, _PROFILE).where("listing_id != profile_id")
+    shared = copies.where("matches IS NOT NULL").select("listing_id", "matches", "gap", "partner_id")
     mutual = copies.where("first_day <= last_day").selectExpr(
         "stack(2, listing_id, copies - 1, 0, profile_id, profile_id, 1L, 0, listing_id)"
     )

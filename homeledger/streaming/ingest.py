@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType
 
 from homeledger import schemas
-from homeledger.execution import cached, in_parallel
+from homeledger.execution import as_lookup, cached, in_parallel, materialize
 from homeledger.jobs.alerts import refused_batches, warn_about
 from homeledger.operators import cards, cleaning
 from homeledger.operators.crawls import is_error
@@ -20,7 +20,7 @@ from homeledger.warehouse.batches import STAGED_FEED
 from homeledger.warehouse.loading import load_batches, unfinished
 from homeledger.warehouse.store import Warehouse
 
-QUARANTINED_FILES = schema_of(file_id=BIGINT, batch_date=DATE, file_name=TEXT, failure=TEXT, detail=TEXT)
+QUARANTINED_FILES = schemas.prefixed(schemas.LISTING_FILES, failure=TEXT, detail=TEXT)
 FILE_RECEIPTS = schema_of(
     file_id=BIGINT, accepted=BooleanType(), clean_rows=BIGINT, first_date=DATE, last_date=DATE, price_sum=DOUBLE
 )
@@ -39,6 +39,17 @@ class PageExtraction(StreamJob):
         return read_parquet(self.spark, schemas.PAGE_RECORDS, f"{self.output_path}/raw")
 
 
+def _receipts(verdicts: DataFrame, clean: DataFrame) -> DataFrame:
+    totals = clean.groupBy("file_id").agg(
+        F.count("*").alias("clean_rows"),
+        F.min("listing_date").alias("first_date"),
+        F.max("listing_date").alias("last_date"),
+        F.sum("price_egp").alias("price_sum"),
+    )
+    files = verdicts.select("file_id", F.isnull("failure").alias("accepted"))
+    return files.join(totals, "file_id", "left").fillna(0, ["clean_rows"])
+
+
 class FileCleaning(StreamJob):
     """Clean each delivered file, setting bad ones aside. The result is a receipt for every file."""
 
@@ -56,19 +67,16 @@ class FileCleaning(StreamJob):
     def process(self, files: DataFrame, step: int) -> None:
         with cached(deliveries.parse_files(files)) as parts:
             cleaned = cleaning.clean_files(parts)
-            rows, _ = in_parallel(
-                self.spark,
-                lambda: self.clean.write(step, cleaned.rows),
-                lambda: warn_about(self.quarantine.write(step, cleaned.failures), "Files not cleaned"),
-            )
-            totals = rows.groupBy("file_id").agg(
-                F.count("*").alias("clean_rows"),
-                F.min("listing_date").alias("first_date"),
-                F.max("listing_date").alias("last_date"),
-                F.sum("price_egp").alias("price_sum"),
+            rows, verdicts = in_parallel(
+                self.spark, lambda: self.clean.write(step, cleaned.rows), lambda: materialize(cleaned.batches, "files")
             )
-            verdicts = cleaned.batches.select("file_id", F.isnull("failure").alias("accepted"))
-            self.receipts.write(step, verdicts.join(totals, "file_id", "left").fillna(0, ["clean_rows"]))
+        failed = as_lookup(verdicts.where("failure IS NOT NULL").select("file_id", "failure", "detail"))
+        in_parallel(
+            self.spark,
+            lambda: self.quarantine.write(step, files.join(failed, "file_id")),
+            lambda: self.receipts.write(step, _receipts(verdicts, rows)),
+            lambda: warn_about(verdicts.where("failure IS NOT NULL"), "Files set aside"),
+        )
 
     def result(self) -> DataFrame:
         return self.receipts.read()

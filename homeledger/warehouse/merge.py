@@ -67,7 +67,9 @@ def upsert(table: Table, stored: DataFrame, changes: DataFrame, last_id: int) ->
 
 def get_or_create(table: Table, stored: DataFrame, rows: DataFrame, last_id: int) -> DataFrame:
     """The stored rows of a lookup table, plus one for every natural key that only ``rows`` name."""
-    return upsert(table, stored, net_effect(table, rows), last_id)
+    # Only the first load time matters, and ordering by a plain value spares Spark from sorting the rows.
+    names = net_effect(table, rows.withColumn("batch", F.col("loaded_at")))
+    return upsert(table, stored, names, last_id).drop("inserted_by")
 
 
 def _with_ids(rows: DataFrame, table: Table, lookup: DataFrame) -> DataFrame:

@@ -77,6 +77,7 @@ def test_page_url_rebuilds_the_query(spark):
         "/s?Page=1&page=&%70age=4&z=1": "/s?Page=1&page=2&z=1",
         "/s?t=sea*~%20x+y&off=5%&k==&=v": "/s?t=sea%2A~+x+y&off=5%25&k=%3D&=v&page=2",
         "/s?c=m%c3%a9é🔥&bad=%C3": "/s?c=m%C3%A9%C3%A9%F0%9F%94%A5&bad=%EF%BF%BD&page=2",
+        "/s?half=%ED%A0%80": f"/s?half={'%EF%BF%BD' * 3}&page=2",
         "/s#a?b=1": "/s?page=2#a?b=1",
     }
     assert_maps(spark, lambda url: urls.page_url(url, urls.query_template(urls.query_pairs(url)), F.lit(2)), expected)
