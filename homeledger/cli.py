@@ -11,6 +11,7 @@ from homeledger.execution import cached
 from homeledger.jobs import clean, extract, load, publish
 from homeledger.jobs.alerts import LoadFailed, require_loaded
 from homeledger.jobs.daily import DailyRun
+from homeledger.operators.crawls import DEFAULT_MAX_PAGES
 from homeledger.operators.dedupe import FURTHER_RULES
 from homeledger.plans import inputs
 from homeledger.plans.catalog import plans_by_name
@@ -44,7 +45,9 @@ OPTIONS = {
     "--stored-tables": {"help": "folder of Parquet tables that a new warehouse starts from"},
     "--files": {"help": "folder of CSV files, or a .parquet table of delivered files"},
     "--pages": {"help": "Parquet table of stored result pages"},
-    "--start-urls": {"default": "", "help": "comma list of searches to take from --pages, or * for all"},
+    "--start-urls": {"default": "", "help": "comma list of search URLs; * takes all searches in --pages"},
+    "--max-pages": {"type": int, "help": f"pages per start URL (default: {DEFAULT_MAX_PAGES})"},
+    "--crawl-runs": {"help": "Parquet table of crawl settings"},
     "--raw": {"help": "raw listings in --format, instead of pages or files"},
     "--records": {"help": "where to keep the run's raw and clean records"},
     "--date": {"type": dt.date.fromisoformat, "help": "day of the batch in CSV input (default: today, UTC)"},
@@ -93,10 +96,13 @@ def _gate(log: DataFrame) -> None:
     require_loaded(log)
 
 
-@_command("plan-crawls", "--input", "--output")
+@_command("plan-crawls", "--crawl-runs", "--start-urls", "--max-pages", "--output")
 def _plan_crawls(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the page URLs that a table of crawl settings calls for."""
-    extract.plan_crawls(spark, args.input, args.output)
+    """Write the page URLs to fetch, for a table of crawls or for the given start URLs."""
+    if args.crawl_runs:
+        extract.plan_crawls(spark, args.crawl_runs, args.output)
+    else:
+        extract.plan_crawl(spark, args.start_urls, args.max_pages, args.output)
 
 
 @_command("extract", *SOURCE_OPTIONS, "--date", "--output")

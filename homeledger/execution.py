@@ -1,5 +1,6 @@
 """How work is laid out on the cluster: shared scratch space, checked broadcasts and parallel jobs."""
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +86,11 @@ def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key)
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors need no copy of the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:

@@ -55,7 +55,7 @@ class DailyRun:
             raw = read_raw(self.spark, raw_path, file_format, *days)
         else:
             days = self.run_dates
-            raw = self._due(read_raw(self.spark, raw_path, file_format), RAW_FEED)
+            raw = self._due(read_raw(self.spark, raw_path, file_format, *days[:1]), RAW_FEED)
         return self._load(cleaning.clean_batches(raw), RAW_FEED, self._days(days))
 
     def _from_pages(self, source: extract.Source) -> Load:

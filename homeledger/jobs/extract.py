@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from homeledger import schemas
 from homeledger.execution import cached, in_parallel, spread_if_small
+from homeledger.functions.dates import utc_today
 from homeledger.jobs.alerts import warn_about
 from homeledger.operators import crawls
 from homeledger.sources import deliveries
@@ -44,6 +45,12 @@ def plan_crawls(spark: SparkSession, crawl_runs_path: str, output_path: str) ->
     return write_parquet(crawls.page_urls(crawl_runs), f"{output_path}/urls")
 
 
+def plan_crawl(spark: SparkSession, start_urls: str, max_pages: int | None, output_path: str) -> DataFrame:
+    """:func:`plan_crawls` for a single crawl, given as a comma list of start URLs."""
+    settings = spark.createDataFrame([(1, utc_today(), start_urls, max_pages)], schemas.CRAWL_RUNS)
+    return write_parquet(crawls.page_urls(settings), f"{output_path}/urls")
+
+
 def read_pages(spark: SparkSession, path: str, start_urls: Sequence[str] = (EVERY_SEARCH,)) -> DataFrame:
     pages = spread_if_small(read_parquet(spark, schemas.RESULT_PAGES, path), "page_id")
     return pages if EVERY_SEARCH in start_urls else pages.where(F.col("start_url").isin(*start_urls))

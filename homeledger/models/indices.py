@@ -1,19 +1,16 @@
 """Price indices from repeated observations of the same listings, free of changes in the mix on offer."""
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homeledger.execution import ship_with_tasks
 from homeledger.functions.dates import month_start, week_start
 from homeledger.reports.history import with_previous
 from homeledger.warehouse.model import Tables
 
-# Executors receive this module with the task, so they need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # A price that moves by more than this factor is taken for a typing error.
 MAX_RATIO = 2

@@ -5,19 +5,16 @@ the pass in progress.
 """
 
 import math
-import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.execution import materialize
+from homeledger.execution import materialize, ship_with_tasks
 from homeledger.operators.salting import SALT, join_salted, salted, salts
 
-# Executors receive this module with the task, so they need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -5,18 +5,17 @@ Python, over Arrow batches. It returns texts only; everything else about a card
 """
 
 import re
-import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-# Executors receive this module with the task, so they need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from homeledger.execution import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # How the site marks up a card and its fields: (tag names, class tokens, part of data-testid).
 CARD_MARKS = ((), ("listing-card", "search-listing-card"), "listing")

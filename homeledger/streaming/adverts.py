@@ -112,13 +112,17 @@ class ListingSpells(StreamJob):
         return sightings(stream).writeStream.foreachBatch(self.process)
 
     def process(self, seen: DataFrame, step: int) -> None:
+        earliest = seen.select(F.min("batch_date")).scalar()
+        out_of_order = F.raise_error("The raw feed did not arrive in batch_date order")
+        idle_days = F.datediff(earliest, "spell_end")
+        still_open = self.table.read(before=step).where(
+            F.when(idle_days < 0, out_of_order).otherwise(idle_days <= self.max_gap_days)
+        )
         # Each new day is a spell of its own until it is joined to its neighbours.
         days = seen.groupBy("url_key", "batch_date").count()
         days = days.selectExpr("url_key", "batch_date", "batch_date", "1", "count")
-        earliest = seen.select(F.min("batch_date")).scalar()
-        still_open = self.table.read(before=step).where(F.datediff(earliest, "spell_end") <= self.max_gap_days)
 
-        advert = Window.partitionBy("url_hash", "url_key").orderBy("spell_start", F.desc("spell_end"))
+        advert = Window.partitionBy("url_hash", "url_key").orderBy("spell_start")
         gap = F.col("gap")
         starts_spell = F.isnull(gap) | (gap > self.max_gap_days)
         spells = (
@@ -129,11 +133,7 @@ class ListingSpells(StreamJob):
             .groupBy("url_hash", "url_key", "spell_start")
             .agg(
                 F.max("spell_end").alias("spell_end"),
-                F.sum(
-                    F.when(gap < 0, F.raise_error("The raw feed did not arrive in batch_date order"))
-                    .when(gap == 0, F.col("days_seen") - 1)
-                    .otherwise(F.col("days_seen"))
-                ).alias("days_seen"),
+                (F.sum("days_seen") - F.count_if(gap == 0)).alias("days_seen"),
                 F.sum("sightings").alias("sightings"),
             )
         )

@@ -12,6 +12,8 @@ from homeledger.schemas import CLEAN_COLUMNS, INT
 from homeledger.warehouse.model import AREA, MONEY, NULLABLE_COLUMNS
 
 STORAGE_TYPES = {"price_egp": MONEY, "price_per_sqm": MONEY, "area_sqm": AREA, "bedrooms": INT, "bathrooms": INT}
+# Smaller numbers need no trial conversion to a decimal, which is slow.
+_FITS_EVERY_TYPE = 10 ** (AREA.precision - AREA.scale) - 1
 
 _NEVER_NULL = set(CLEAN_COLUMNS) - NULLABLE_COLUMNS
 
@@ -45,8 +47,11 @@ def in_storage_types(clean: DataFrame) -> DataFrame:
     NaN becomes null. So does a value too large for its column, which also makes ``row_fits`` false.
     """
     stored = {name: F.col(name).try_cast(data_type) for name, data_type in STORAGE_TYPES.items()}
-    fits = F.least(*(F.isnotnull(value) | F.isnull(name) | F.isnan(name) for name, value in stored.items()))
-    return clean.withColumns({**stored, "row_fits": fits})
+
+    def fits(name: str) -> Column:
+        return (F.abs(name) < _FITS_EVERY_TYPE) | F.isnotnull(stored[name]) | F.isnull(name) | F.isnan(name)
+
+    return clean.withColumns({**stored, "row_fits": F.least(*map(fits, stored))})
 
 
 def assess_batches(clean: DataFrame, feed: Feed, received: DataFrame | None = None) -> DataFrame:

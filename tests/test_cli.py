@@ -100,3 +100,14 @@ def test_a_stream_runs_until_its_input_is_used_up(spark, awkward_dir, tmp_path):
         run(*stream)
     run(*stream, "--tables", awkward_dir)
     assert spark.read.parquet(str(tmp_path / "alerts")).count() > 0
+
+
+def test_planning_a_single_crawl(spark, tmp_path):
+    run("plan-crawls", "--start-urls", "/a?q=1, ,/b", "--max-pages", 2, "--output", tmp_path)
+    urls = sorted(row.page_url for row in spark.read.parquet(str(tmp_path / "urls")).collect())
+    assert urls == ["/a?q=1&page=1", "/a?q=1&page=2", "/b?page=1", "/b?page=2"]
+
+
+def test_a_result_is_never_saved_over_other_files(spark, awkward_dir):
+    with pytest.raises(SystemExit, match="already exists"):
+        run("query", "weekly_new_listings", "--data", awkward_dir, "--save", awkward_dir)

@@ -1,9 +1,11 @@
 """Every plan keeps its columns and runs on empty tables and on tables of a single row."""
 
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
+from homeledger.execution import in_parallel
 from homeledger.plans.catalog import plans_by_name
 from tests.support import SCHEMAS, may, midnight, write_tables
 
@@ -22,7 +24,7 @@ def folders(tmp_path_factory) -> list[str]:
 
 @pytest.mark.parametrize("name", plans_by_name())
 def test_plan_runs(spark, folders, name):
-    empty, single = (plans_by_name()[name](spark, folder) for folder in folders)
+    empty, single = in_parallel(spark, *(partial(plans_by_name()[name], spark, folder) for folder in folders))
     assert empty.dtypes == single.dtypes
-    assert len(empty.collect()) == {"create_warehouse": 4, "warehouse_integrity_audit": 15}.get(name, 0)
-    assert len(single.collect()) >= len(empty.collect())
+    fixed_rows = {"create_warehouse": 4, "warehouse_integrity_audit": 15}.get(name, 0)
+    assert len(empty.collect()) == fixed_rows <= len(single.collect())

@@ -89,10 +89,11 @@ def test_listing_spells_with_days_split_between_deliveries(awkward_dir, places):
     assert_matches_sql(spells, awkward_dir, streams_sql.STREAM_LISTING_SPELLS)
 
 
-def test_listing_spells_refuse_a_feed_out_of_order(places):
+@pytest.mark.parametrize("late_day", [0, 2])
+def test_listing_spells_refuse_a_feed_out_of_order(places, late_day):
     job = adverts.ListingSpells(*places)
     deliver(job, 0, [{"batch_date": may(day), "source_url": "/a"} for day in (1, 3)])
-    deliver(job, 1, [{"batch_date": may(2), "source_url": "/a"}])
+    deliver(job, 1, [{"batch_date": may(late_day), "source_url": "/a"}])
     with pytest.raises(StreamingQueryException, match="batch_date order"):
         job.catch_up(files_per_trigger=1)
 
