@@ -21,6 +21,11 @@ def _role(lacks_value: Column, listings: DataFrame, lacking_role: str) -> Column
     return F.when(lacks_value, lacking_role).when(learning.is_recent(listings), "test").otherwise("train")
 
 
+def _examples(listings: DataFrame, target: str, role: Column, described: Column) -> DataFrame:
+    rows = listings.select("listing_id", role.alias("role"), target, described.alias("traits"))
+    return materialize(rows, "examples").withColumn("is_training", F.col("role") == "train")
+
+
 def estimate_areas(listings: DataFrame) -> DataFrame:
     """An area for every listing, learned from type, rooms, location and title."""
     described = traits(
@@ -31,12 +36,8 @@ def estimate_areas(listings: DataFrame) -> DataFrame:
         trait("type-bathrooms", "property_type_id", "bathrooms"),
     )
     role = _role(F.zeroifnull("area_sqm") <= 0, listings, "missing")
-    rows = materialize(
-        listings.select("listing_id", role.alias("role"), "area_sqm", described.alias("traits")), "areas"
-    )
-    estimated = learning.estimate_positive(
-        rows.withColumn("is_training", F.col("role") == "train"), "area_sqm", MAX_AREA_FACTOR
-    )
+    rows = _examples(listings, "area_sqm", role, described)
+    estimated = learning.estimate_positive(rows, "area_sqm", MAX_AREA_FACTOR)
     return estimated.selectExpr("listing_id", "role", "area_sqm", "estimate AS estimated_area")
 
 
@@ -48,10 +49,7 @@ def infer_property_types(tables: Tables) -> DataFrame:
         log_step("area", "area_sqm", 4),
     )
     role = _role(F.col("property_type") == UNKNOWN, tables.listings, "unknown")
-    rows = tables.with_type(tables.listings).select(
-        "listing_id", role.alias("role"), "property_type", described.alias("traits")
-    )
-    rows = materialize(rows, "types").withColumn("is_training", F.col("role") == "train")
+    rows = _examples(tables.with_type(tables.listings), "property_type", role, described)
     columns = ("listing_id", "role", "property_type")
 
     known = learning.commonest(rows.where("is_training").select("property_type"), MAX_SUGGESTED_TYPES)

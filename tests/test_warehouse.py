@@ -10,7 +10,7 @@ from homeledger import schemas
 from homeledger.jobs import extract, load, publish
 from homeledger.jobs.alerts import LoadFailed, require_loaded
 from homeledger.jobs.daily import DailyRun
-from homeledger.plans import inputs, loading_sql
+from homeledger.plans import loading_sql
 from homeledger.plans.loading import flat_prices
 from homeledger.reports import history, levels, trends
 from homeledger.warehouse import audit, merge, repair
@@ -86,9 +86,11 @@ def test_loading_day_by_day_equals_loading_at_once_and_leaves_the_input_alone(sp
     tables = Warehouse(spark, path).tables()
     assert_matches_sql(flat_prices(tables), awkward_dir, loading_sql.LOAD_WAREHOUSE)
     assert audit.integrity(tables).where("NOT passed AND rule NOT LIKE '%reference'").isEmpty()
-    for table in TABLES:
+    # Neither the stored ids nor those given halfway through ever change.
+    for table, version in itertools.product(TABLES, (0, 3)):
         kept = (table.id_column, *table.natural_key, "created_at")
-        assert inputs.tables(spark, awkward_dir)[table].select(*kept).exceptAll(tables[table].select(*kept)).isEmpty()
+        earlier = Warehouse(spark, path).tables(version)[table]
+        assert earlier.select(*kept).exceptAll(tables[table].select(*kept)).isEmpty()
     assert before == {file: file.read_bytes() for file in Path(awkward_dir).iterdir()}
 
     assert load.load_clean_batches(spark, staged, path).isEmpty()
