@@ -2,12 +2,14 @@
 
 import datetime as dt
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,6 +70,13 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def run_ahead(request: pytest.FixtureRequest, test: Callable, action: Callable) -> dict[Callable, Future]:
+    """The outcome of ``action`` for each selected ``plan`` of a test. Small plans run faster side by side."""
+    plans = dict.fromkeys(item.callspec.params["plan"] for item in request.session.items if item.function is test)
+    with ThreadPoolExecutor(4) as pool:
+        return {plan: pool.submit(action, plan) for plan in plans}
+
+
 def _same(left, right) -> bool:
     both_floats = isinstance(left, float) and isinstance(right, float)
     return math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-12) if both_floats else left == right
@@ -88,9 +97,10 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, ordered: bool = False) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str, ordered: bool = False) -> None:
     """The same columns, types and rows as the statement gives over the tables of ``data_dir``."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, statement)
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], columns
     assert_same_rows(actual.to_pylist(), expected.to_pylist(), ordered)

@@ -17,7 +17,7 @@ from homeledger.plans import (
     streams_sql,
 )
 from homeledger.warehouse.model import LISTINGS, LOCATIONS, PRICES, PROPERTY_TYPES, TABLES
-from tests.support import assert_matches_sql, read_rows, rows_of
+from tests.support import assert_matches_sql, read_rows, rows_of, run_ahead
 
 STATEMENTS = {
     extraction.pages_to_refetch: extraction_sql.PAGES_TO_REFETCH,
@@ -74,7 +74,6 @@ STATEMENTS = {
     streams.stream_weekly_price_per_sqm: streams_sql.STREAM_WEEKLY_PRICE_PER_SQM,
     streams.stream_price_alerts: streams_sql.STREAM_PRICE_ALERTS,
 }
-STATED = [pytest.param(plan, statement, id=plan.__name__) for plan, statement in STATEMENTS.items()]
 ORDERED = (
     reports.median_price_by_city_type,
     reports.raw_to_median_report,
@@ -83,9 +82,14 @@ ORDERED = (
 )
 
 
-@pytest.mark.parametrize("plan, statement", STATED)
-def test_plan_equals_its_statement(spark, data_dir, plan, statement):
-    assert_matches_sql(plan(spark, data_dir), data_dir, statement, ordered=plan in ORDERED)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    return run_ahead(request, test_plan_equals_its_statement, lambda plan: plan(spark, data_dir).toArrow())
+
+
+@pytest.mark.parametrize("plan", STATEMENTS)
+def test_plan_equals_its_statement(results, data_dir, plan):
+    assert_matches_sql(results[plan].result(), data_dir, STATEMENTS[plan], ordered=plan in ORDERED)
 
 
 @pytest.mark.parametrize(

@@ -1,13 +1,11 @@
 """Every plan keeps its columns and runs on empty tables and on tables of a single row."""
 
 from decimal import Decimal
-from functools import partial
 
 import pytest
 
-from homeledger.execution import in_parallel
 from homeledger.plans.catalog import plans_by_name
-from tests.support import SCHEMAS, may, midnight, write_tables
+from tests.support import SCHEMAS, may, midnight, run_ahead, write_tables
 
 # What the single row holds in a column of each type.
 VALUES = {"bigint": 1, "int": 1, "string": "x", "double": 1.0, "date": may(1), "timestamp": midnight(may(1))}
@@ -22,9 +20,14 @@ def folders(tmp_path_factory) -> list[str]:
     return [write_tables(tmp_path_factory.mktemp("empty")), write_tables(tmp_path_factory.mktemp("single"), **single)]
 
 
-@pytest.mark.parametrize("name", plans_by_name())
-def test_plan_runs(spark, folders, name):
-    empty, single = in_parallel(spark, *(partial(plans_by_name()[name], spark, folder) for folder in folders))
-    assert empty.dtypes == single.dtypes
-    fixed_rows = {"create_warehouse": 4, "warehouse_integrity_audit": 15}.get(name, 0)
-    assert len(empty.collect()) == fixed_rows <= len(single.collect())
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    return run_ahead(request, test_plan_runs, lambda plan: [plan(spark, folder).toArrow() for folder in folders])
+
+
+@pytest.mark.parametrize("plan", plans_by_name().values())
+def test_plan_runs(results, plan):
+    empty, single = results[plan].result()
+    assert (empty.schema.names, empty.schema.types) == (single.schema.names, single.schema.types)
+    fixed_rows = {"create_warehouse": 4, "warehouse_integrity_audit": 15}.get(plan.__name__, 0)
+    assert len(empty) == fixed_rows <= len(single)
