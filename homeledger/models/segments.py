@@ -1,5 +1,6 @@
 """Dividing the market into segments of similar size and price level."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,7 +15,10 @@ _NO_SPREAD = 1e-12
 
 
 def market_segments(tables: Tables, segments: int = 8, seed: int = 1) -> DataFrame:
-    """Cluster the sized and priced listings by k-means on standardized log area and log unit price."""
+    """Cluster the sized and priced listings by k-means on standardized log area and log unit price.
+
+    Segments are numbered from the smallest homes to the largest.
+    """
     listings = materialize(sized_and_priced(tables).select("listing_id", "area_sqm", "price_egp"), "segments")
     axes = (F.log("area_sqm"), F.log(F.col("price_egp").cast("double") / F.col("area_sqm")))
     scales = listings.select(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
@@ -25,5 +29,8 @@ def market_segments(tables: Tables, segments: int = 8, seed: int = 1) -> DataFra
 
     # Sellers favour the same sizes and prices, so the passes run over far fewer points than listings.
     points = listings.groupBy("area_sqm", "price_egp").count().select(point.alias("features"), "count")
-    clustering = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01)
-    return clustering.fit(points).transform(listings.withColumn("features", point)).drop("features")
+    clustering = KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=0.01)
+    model = clustering.fit(points)
+    numbers = np.argsort([centre[0] for centre in model.clusterCenters()]).argsort().tolist()
+    clustered = model.transform(listings.withColumn("features", point))
+    return clustered.select(*listings.columns, F.get(F.lit(numbers), "prediction").alias("segment"))

@@ -193,7 +193,7 @@ def test_segments_are_compact(spark, data_dir):
     points = np.log(pd.concat([rows.area_sqm, rows.price_egp / rows.area_sqm], axis=1))
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(rows.segment).mean()
-    assert list(centres.index) == list(range(8))
+    assert list(centres.index) == list(range(8)) and centres.area_sqm.is_monotonic_increasing
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == rows.segment).mean() >= 0.95
     assert distances[rows.index, rows.segment.astype(int)].sum() <= 0.3 * (points.to_numpy() ** 2).sum()
