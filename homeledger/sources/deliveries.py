@@ -1,8 +1,8 @@
 """Delivered CSV files, each with a layout of its own and each accepted or refused as a whole.
 
 Spark's CSV source binds one header to all files and repairs damage silently, so these files are split
-with regular expressions instead, inside the JVM. The task that reads a file only cuts it into parts at
-record boundaries. The parts of a large file are then dealt out to all tasks; other files stay put.
+with regular expressions instead, inside the JVM. A small file is split where it is read. A large one
+is first cut into parts at record boundaries, and those are dealt out to all tasks.
 """
 
 import datetime as dt
@@ -32,7 +32,8 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE = rf'(?:[^"\n]*+\n|{_FIELD}(?:,{_FIELD})*+\r?\n)'
 _BLANK_LINES = r"(?:[ \t]*+\r?\n)*+"
-_RECORD = rf"\G{_BLANK_LINES}({_LINE})"
+# After a quote that never closes, all the rest is one last record that is not a line.
+_RECORD = rf"{_BLANK_LINES}({_LINE}|(?s:.++))"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -61,21 +62,20 @@ def read_deliveries(spark: SparkSession, path: str, batch_date: dt.date | None =
 
 
 def _cut_into_parts(files: DataFrame) -> DataFrame:
-    """One row per run of records. A file without a header, or with an open quote, gets one null ``text``."""
+    """One row per small file, and one per run of records of a large file, each with the ``header_line``."""
     content = F.col("content")
+    size = files["file_size"] if "file_size" in files.columns else F.octet_length(content)
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    part = rf"\G(?:{_BLANK_LINES}{_LINE}){{1,{RECORDS_PER_PART}}}+{_BLANK_LINES}"
-    # Matching stops at a quote that never closes, and then leaves some of the text over.
-    complete = "aggregate(texts, 0, (total, piece) -> total + octet_length(piece)) = octet_length(text)"
-    return (
-        files.withColumn("text", F.concat(text, F.lit("\n")))
-        .withColumn("header_line", F.regexp_extract("text", _RECORD, 1))
-        .withColumn("texts", F.regexp_extract_all("text", F.lit(part), 0))
-        .withColumn("is_divided", F.array_size("texts") > 1)
-        .selectExpr(
-            *FILE_COLUMNS, "header_line", "is_divided", f"posexplode_outer(if({complete}, texts, NULL)) AS (part, text)"
-        )
+    texts = (
+        files.withColumn("is_divided", size.isNotNull() & (size > LARGE_FILE_BYTES))
+        .withColumn("text", F.concat(text, F.lit("\n")))
+        .withColumn("header_line", F.regexp_extract("text", rf"\A{_RECORD}", 1))
     )
+    shared = (*FILE_COLUMNS, "is_divided", "header_line")
+    runs = F.regexp_extract_all("text", F.lit(rf"\G(?:{_RECORD}){{0,{RECORDS_PER_PART}}}+"), 0)
+    large = texts.where("is_divided").select(*shared, F.posexplode(runs).alias("part", "text"))
+    small = texts.where("NOT is_divided").select(*shared, F.lit(0).alias("part"), "text")
+    return small.union(large.repartition("file_id", "part"))
 
 
 def _unquoted(field: Column) -> Column:
@@ -100,15 +100,13 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     A file is unreadable if it has no header, leaves a quote open or has a record longer than its header.
     """
-    size = files["file_size"] if "file_size" in files.columns else F.octet_length("content")
-    small = _cut_into_parts(files.where(size.isNull() | (size <= LARGE_FILE_BYTES)))
-    large = _cut_into_parts(files.where(size > LARGE_FILE_BYTES)).repartition("file_id", "part")
-
-    lines = F.transform(F.regexp_extract_all("text", F.lit(_RECORD), 1), _fields)
+    quotes_close = F.coalesce(F.try_element_at("line_texts", F.lit(-1)).rlike(rf"\A{_LINE}\z"), F.lit(True))
+    lines = F.when(quotes_close & (F.col("header_line") != ""), F.transform("line_texts", _fields))
     with_url = F.filter("rows", lambda row: has_content(unless_missing(F.get(row, "url_position"))))
     missing_columns = F.array_except(F.lit(list(schemas.REQUIRED_COLUMNS)), "header")
     return (
-        small.union(large)
+        _cut_into_parts(files)
+        .withColumn("line_texts", F.regexp_extract_all("text", F.lit(rf"\G{_RECORD}"), 1))
         # As a generator's output the fields are split once, whatever filters and columns follow.
         .select("*", F.inline(F.array(F.struct(_fields(F.col("header_line")).alias("header"), lines.alias("lines")))))
         .withColumn("rows", F.expr("if(part = 0, slice(lines, 2, array_size(lines)), lines)"))
