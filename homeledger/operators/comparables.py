@@ -1,48 +1,82 @@
-"""The listings closest in size to each listing, found without pairing listings."""
+"""The listings closest in size to each listing, found without pairing listings.
+
+Ties go to the lowest id, so of all listings with one area only the lowest few can ever be chosen, and
+only from the nearest few areas on either side. The answer is therefore worked out once per distinct
+area. The areas are handled in bands, and only a shortlist from each end of a band meets other bands.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homeledger.execution import materialize
 from homeledger.operators.salting import SALT, SALTS, join_salted, salted, salts
 
+# Areas have two decimals, so a band holds at most a hundred distinct ones per square metre.
+BAND_WIDTH_SQM = 20
+
 _MARKET = ["location_id", "property_type_id"]
+_BAND = [*_MARKET, "band_start"]
 _SIZE = [*_MARKET, "area_sqm"]
 
 
-def closest_in_size(listings: DataFrame, count: int = 5) -> DataFrame:
-    """For each priced listing, the ``count`` others of its location and type that are nearest in area.
+def _nearest(candidates: Column, area: Column, count: int) -> Column:
+    """The ``count`` candidates whose areas are nearest to ``area``, nearest first."""
 
-    Ties go to the lowest id, so of all listings with one area only the lowest few can ever be chosen,
-    and only from the nearest few areas on either side. The answer is worked out once per distinct area,
-    and the windows hold distinct areas, however many listings there are.
-    """
-    sized = salted(listings.where("area_sqm IS NOT NULL"), "listing_id")
-    # One more than asked for, as a listing may have to pass over itself.
-    shortlist = count + 1
-    lowest = F.slice(F.sort_array(F.collect_list(F.struct("area_sqm", "listing_id", "price_egp"))), 1, shortlist)
-    sizes = (
-        sized.withColumn("rank", F.row_number().over(Window.partitionBy(SALT, *_SIZE).orderBy("listing_id")))
+    def with_gap(candidate: Column) -> Column:
+        return F.struct(F.abs(candidate["area_sqm"] - area).alias("gap"), candidate.alias("candidate"))
+
+    return F.slice(F.sort_array(F.transform(candidates, with_gap)), 1, count)["candidate"]
+
+
+def _sizes(listings: DataFrame, shortlist: int) -> DataFrame:
+    """One row per distinct area in a market, with its ``lowest`` listings as candidates."""
+    candidate = F.struct("listing_id", "area_sqm", "price_egp")
+    return (
+        listings.withColumn("rank", F.row_number().over(Window.partitionBy(SALT, *_SIZE).orderBy("listing_id")))
         .where(F.col("rank") <= shortlist)
         .groupBy(_SIZE)
-        .agg(lowest.alias("lowest"), salts())
+        .agg(F.slice(F.sort_array(F.collect_list(candidate)), 1, shortlist).alias("lowest"), salts())
+        .withColumn("band_start", F.col("area_sqm") - F.pmod("area_sqm", BAND_WIDTH_SQM))
     )
 
-    def as_candidate(other: Column) -> Column:
-        return F.struct(
-            F.abs(other["area_sqm"] - F.col("area_sqm")).alias("area_gap"),
-            other["listing_id"].alias("comparable_id"),
-            other["price_egp"].alias("comparable_price"),
-        )
 
-    neighbours = Window.partitionBy(_MARKET).orderBy("area_sqm").rowsBetween(-count, count)
-    best = sizes.withColumn("nearby", F.flatten(F.collect_list("lowest").over(neighbours))).select(
-        *_SIZE, SALTS, F.slice(F.sort_array(F.transform("nearby", as_candidate)), 1, shortlist).alias("best")
+def _beyond_each_band(sizes: DataFrame, shortlist: int) -> DataFrame:
+    """Per band, the best candidates ``outside`` it, from below and from above."""
+    start, end = F.col("band_start"), F.col("band_start") + BAND_WIDTH_SQM
+    inside = F.flatten(F.collect_list("lowest"))
+    bands = sizes.groupBy(_BAND).agg(
+        _nearest(inside, start, shortlist).alias("smallest"), _nearest(inside, end, shortlist).alias("largest")
+    )
+    market = Window.partitionBy(_MARKET).orderBy(start)
+    below = F.flatten(F.collect_list("largest").over(market.rowsBetween(-shortlist, -1)))
+    above = F.flatten(F.collect_list("smallest").over(market.rowsBetween(1, shortlist)))
+    outside = F.concat(_nearest(F.col("below"), start, shortlist), _nearest(F.col("above"), end, shortlist))
+    return bands.withColumns({"below": below, "above": above}).select(*_BAND, outside.alias("outside"))
+
+
+def closest_in_size(listings: DataFrame, count: int = 5) -> DataFrame:
+    """For each priced listing, the ``count`` others of its location and type that are nearest in area."""
+    needed = listings.where("area_sqm IS NOT NULL").select("listing_id", *_SIZE, "price_egp")
+    sized = salted(materialize(needed, "sized"), "listing_id")
+    # One more than asked for, as a listing may have to pass over itself.
+    shortlist = count + 1
+    sizes = materialize(_sizes(sized, shortlist), "sizes")
+
+    neighbours = Window.partitionBy(_BAND).orderBy("area_sqm").rowsBetween(-count, count)
+    best = (
+        sizes.withColumn("nearby", F.flatten(F.collect_list("lowest").over(neighbours)))
+        .join(_beyond_each_band(sizes, shortlist), _BAND)
+        .select(*_SIZE, SALTS, _nearest(F.concat("nearby", "outside"), F.col("area_sqm"), shortlist).alias("best"))
     )
-    others = F.filter("best", lambda candidate: candidate["comparable_id"] != F.col("listing_id"))
+    others = F.filter("best", lambda candidate: candidate["listing_id"] != F.col("listing_id"))
     return (
         join_salted(sized, best, _SIZE)
-        .select("listing_id", F.posexplode(F.slice(others, 1, count)).alias("offset", "other"))
+        .select("listing_id", "area_sqm", F.posexplode(F.slice(others, 1, count)).alias("offset", "other"))
         .selectExpr(
-            "listing_id", "offset + 1 AS position", "other.comparable_id", "other.area_gap", "other.comparable_price"
+            "listing_id",
+            "offset + 1 AS position",
+            "other.listing_id AS comparable_id",
+            "abs(other.area_sqm - area_sqm) AS area_gap",
+            "other.price_egp AS comparable_price",
         )
     )
