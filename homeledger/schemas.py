@@ -77,7 +77,6 @@ CLEAN_COLUMNS = tuple(CLEAN_LISTING.names)
 RAW_LISTINGS = prefixed(RAW_LISTING, ingest_seq=BIGINT, batch_date=DATE)
 STAGED_LISTINGS = prefixed(CLEAN_LISTING, batch_date=DATE)
 PAGE_RECORDS = prefixed(CARD_LISTING, crawl_id=BIGINT, page_id=BIGINT, card_index=INT)
-FILE_RECORDS = prefixed(RAW_LISTING, file_id=BIGINT, record_number=INT, batch_date=DATE)
 CLEAN_FILE_RECORDS = prefixed(CLEAN_LISTING, batch_date=DATE, file_id=BIGINT)
 
 LISTING_FILES = schema_of(file_id=BIGINT, batch_date=DATE, file_name=TEXT, content=TEXT)

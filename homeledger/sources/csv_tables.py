@@ -86,7 +86,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read raw CSV files that share a header as text columns, with their input order as ``ingest_seq``.
 
     Unless some field holds a line break, the files are read line by line, so that even one huge file is
-    shared by many tasks.
+    shared by many tasks. Surplus fields are dropped here, where a delivered file would be refused.
     """
     has_line_breaks = not spark.read.text(path).where(~F.col("value").rlike(_COMPLETE_LINE)).isEmpty()
     text = spark.read.options(**_DIALECT, multiLine=has_line_breaks, enforceSchema=False).csv(path)

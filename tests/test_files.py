@@ -83,7 +83,7 @@ def parsed_tables(spark, contents: list[str]) -> list:
     return [[part["header"], *part["rows"]] if part["readable"] else None for part in parts]
 
 
-@settings(max_examples=20, deadline=None, database=None)
+@settings(max_examples=20, deadline=None, derandomize=True)
 @given(st.lists(st.text('a,"\r\n \\é', max_size=14), min_size=100))
 def test_any_text_splits_as_it_does_by_hand(spark, texts):
     contents = texts + [f"a,b,c,d\n{text}" for text in texts]
@@ -95,7 +95,7 @@ def test_a_field_may_be_very_long(spark):
     assert parsed_tables(spark, ['a\n"' + value.replace('"', '""') + '"']) == [[["a"], [value]]]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(*[st.none() | st.text('a,"\r\n\t \\#é🔥\x00', max_size=6)] * 2), min_size=100))
 def test_csv_round_trip_loses_no_text(spark, pairs):
     rows = [{"first": first, "middle": "x", "last": last} for first, last in [*pairs, ("N/A", "None"), ("007", "null")]]

@@ -36,7 +36,7 @@ def test_names_are_title_cased_per_run_of_letters(spark):
     assert_maps(spark, lambda value: text.clean_name(value, "Unknown"), expected)
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.text("aAzZéÉßǆǅªⅷя9-'$\\ش🔥\u200b\x00" + text.WHITE_SPACE, max_size=12), min_size=100))
 def test_text_functions_agree_with_python(spark, values):
     assert evaluate(spark, text.title_cased, values) == [" ".join(value.split()).title() for value in values]

@@ -2,13 +2,15 @@ from collections import Counter, defaultdict
 from urllib.parse import quote_plus, unquote_plus
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from homeledger import schemas
 from homeledger.jobs import extract
 from homeledger.operators.cards import WATCHED_FIELDS
 from homeledger.plans import extraction, loading, streams
-from homeledger.sources.pages import scan_page
-from tests import one_by_one
+from homeledger.sources.pages import FIELD_MARKS, scan_page
+from tests import awkward_market, one_by_one
 from tests.support import assert_same_rows, may, midnight, read_rows, rows_of, write_rows
 
 CARD = '<div class="listing-card"><a href="/offer/7">see</a><h2>Flat</h2><b class="price">100</b></div>'
@@ -121,6 +123,24 @@ def test_broken_markup_is_read_as_a_browser_would(inside, expected):
     assert scan_page(f"<div class=listing-card>{inside}", {}, imply_ends=True) == [{"damage": "misnested"} | expected]
 
 
+SOUP = [
+    *awkward_market.CARD_TAGS * 3,
+    *awkward_market.CARD_PARTS,
+    *("</div>", "</LI >", "</b>", "</p>", "</br>", "<h2>", "<h2/>", "<!-- <h2> -->", "<?note?>", " text ", "&lt;b&gt;"),
+    *("<a href>", '<a\nhref = "/1" href="/2">', "<a href=/x/>", "</a>"),
+    *("<img class=listing-card>", "<b title='class=price'>"),
+]
+
+
+@settings(max_examples=500, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from(SOUP), min_size=8).map("".join))
+def test_any_tag_soup_gives_the_cards_of_its_element_tree(html):
+    def fields(cards: list[dict]) -> list[list]:
+        return [[card.get(name) for name in ("href", *FIELD_MARKS)] for card in cards]
+
+    assert fields(scan_page(html, {})) == fields(one_by_one.cards_of({"page_id": 1, "html": html}))
+
+
 def test_a_page_of_countless_unclosed_elements_is_read_to_its_end():
     (card,) = scan_page("<div class=listing-card>" + "<p><b>x</b></i>" * 200_000 + "<h2>Last</h2></div>", {})
     assert card["title"] == "Last"
