@@ -4,7 +4,8 @@ import sys
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from urllib.parse import unquote
 
@@ -20,20 +21,30 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
 SMALL_TABLE_FILES = 256
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder that every executor can reach and that lasts as long as the application."""
+    """A fresh folder that every executor can reach. It lasts as long as the application or :func:`scratch_scope`."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="homeledger-")
         spark.sparkContext.setCheckpointDir(shared)
-    return filesystem.make_temporary_folder(spark, shared, label)
+    return filesystem.make_temporary_folder(spark, shared, label, _scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the work folders made in this block at its end, so that a stream does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -94,5 +105,5 @@ def ship_with_tasks(module_name: str) -> None:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

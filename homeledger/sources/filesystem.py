@@ -1,6 +1,7 @@
 """The few file operations Spark has no DataFrame call for, on any Hadoop-compatible file system."""
 
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -59,10 +60,13 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder below ``parent`` that goes away when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, label: str, scope: ExitStack | None = None) -> str:
+    """Create a uniquely named folder below ``parent`` that goes away with ``scope``, or with the application."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    if scope:
+        scope.callback(system.delete, location, True)
+    else:
+        system.deleteOnExit(location)
     return path

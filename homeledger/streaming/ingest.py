@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType
 
 from homeledger import schemas
-from homeledger.execution import as_lookup, cached, in_parallel, materialize
+from homeledger.execution import as_lookup, cached, in_parallel, materialize, scratch_scope
 from homeledger.jobs.alerts import refused_batches, warn_about
 from homeledger.operators import cards, cleaning
 from homeledger.operators.crawls import is_error
@@ -64,6 +64,7 @@ class FileCleaning(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
 
+    @scratch_scope()
     def process(self, files: DataFrame, step: int) -> None:
         with cached(deliveries.parse_files(files)) as parts:
             cleaned = cleaning.clean_files(parts)
@@ -97,6 +98,7 @@ class WarehouseLoading(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
 
+    @scratch_scope()
     def process(self, batches: DataFrame, step: int) -> None:
         load = load_batches(self.warehouse, unfinished(self.warehouse, batches, STAGED_FEED))
         warn_about(refused_batches(load.log), f"Batches set aside in micro-batch {step}")

@@ -1,6 +1,7 @@
 """The properties of the plans that let them scale, and the helpers that provide them."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -63,6 +64,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in file for file in execution.materialize(spark.range(3), "test").inputFiles())
 
 
+def test_a_scratch_scope_removes_its_own_folders_only(spark):
+    def folder() -> Path:
+        return Path(execution.work_folder(spark, "test"))
+
+    before = folder()
+    with execution.scratch_scope():
+        within = [folder(), *execution.in_parallel(spark, folder, folder)]
+        assert all(made.is_dir() for made in within)
+    assert before.is_dir() and folder().is_dir() and not any(made.exists() for made in within)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(execution, "SHARED_FOLDER_SETTING", "spark.homeledger.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
