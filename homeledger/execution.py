@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 from urllib.parse import unquote
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from homeledger.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A stored table counts as small up to these limits.
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
@@ -34,8 +36,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="homeledger-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared, label = tempfile.gettempdir(), f"homeledger-{label}"
     return filesystem.make_temporary_folder(spark, shared, label, _scope.get())
 
 
@@ -47,16 +48,40 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once, into the shared folder, and return a scan of the result.
 
     Unlike a cache, the copy survives lost executors and cuts the lineage, and the plans that follow
     know its true size and read only the columns they need.
     """
-    spark = frame.sparkSession
-    path = f"{work_folder(spark, label)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, work_folder(frame.sparkSession, label))
+
+
+def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step from DataFrame to DataFrame so that it leaves nothing behind but its materialized result.
+
+    The tables that the step materializes on its way are removed when it ends, and the shuffle files of each
+    of its queries when that query ends, instead of whenever they happen to be garbage collected.
+    """
+
+    @wraps(step)
+    def run(frame: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = frame.sparkSession
+        folder = work_folder(spark, step.__name__.strip("_"))
+        before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            with scratch_scope():
+                return _store(step(frame, *args, **kwargs), folder)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+    return run
 
 
 @contextmanager
@@ -69,7 +94,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def _is_small(scan: DataFrame) -> bool:
+def is_small(scan: DataFrame) -> bool:
+    """Whether the files of a stored table are few and small enough to broadcast."""
     files = scan.inputFiles()
     if not 0 < len(files) <= SMALL_TABLE_FILES:
         return False
@@ -78,12 +104,12 @@ def _is_small(scan: DataFrame) -> bool:
 
 def broadcast_if_small(scan: DataFrame) -> DataFrame:
     """Broadcast a stored table if its files are small; a larger one gets an ordinary shuffled join."""
-    return F.broadcast(scan) if _is_small(scan) else scan
+    return F.broadcast(scan) if is_small(scan) else scan
 
 
 def as_lookup(selection: DataFrame) -> DataFrame:
     """:func:`broadcast_if_small` for some rows of a stored table. If that is large, they are measured alone."""
-    return F.broadcast(selection) if _is_small(selection) else broadcast_if_small(materialize(selection, "lookup"))
+    return F.broadcast(selection) if is_small(selection) else broadcast_if_small(materialize(selection, "lookup"))
 
 
 def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
@@ -92,7 +118,7 @@ def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
     Text compresses so well that a file too small to split can hold seconds of parsing.
     Larger tables already have enough splits and are not shuffled.
     """
-    if not _is_small(scan):
+    if not is_small(scan):
         return scan
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key)
 

@@ -1,7 +1,7 @@
 """Following links of any length in a logarithmic number of passes.
 
 Each pass is written to the shared folder, so the plans stay short and a lost executor costs at most
-the pass in progress.
+the pass in progress. The passes are removed once the result is stored.
 """
 
 import math
@@ -11,12 +11,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.execution import materialize, ship_with_tasks
-from homeledger.operators.salting import SALT, join_salted, salted, salts
+from homeledger.execution import materialize, self_contained, ship_with_tasks
+from homeledger.operators.salting import SALT, join_salted, look_up_salted, salted, salts
 
 ship_with_tasks(__name__)
 
 
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Add edges within a task. ``root`` holds, before and after, the lowest node that each node is connected to."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while ((further := root[root]) != root).any():
+            root[:] = further
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
     ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -28,16 +37,14 @@ def _label_bundle(edges: pd.DataFrame) -> pd.DataFrame:
     nodes, ranks = edges[["a", "b"]].to_numpy().ravel(), edges[["a_rank", "b_rank"]].to_numpy().ravel()
     distinct, ends = np.unique(nodes, return_inverse=True)
     root = np.arange(len(distinct))
-    while ((left := root[ends[::2]]) != (right := root[ends[1::2]])).any():
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while ((further := root[root]) != root).any():
-            root = further
+    unite(root, ends[::2], ends[1::2])
     best = pd.Series(ranks).groupby(root[ends]).transform("idxmin").to_numpy()
     return pd.DataFrame(
         {"node": nodes, "label": nodes[best], "rank": ranks[best], SALT: edges[SALT].to_numpy().repeat(2)}
     )
 
 
+@self_contained
 def connected_components(edges: DataFrame, bundle_edges: int = 500_000) -> DataFrame:
     """For every ``node`` with an edge ``(a, b)`` to another, a ``label`` that only its component has.
 
@@ -61,18 +68,21 @@ def connected_components(edges: DataFrame, bundle_edges: int = 500_000) -> DataF
             .agg(F.min_by("label", "rank").alias("label"), salts())
         )
         renamings.append(materialize(names, "labels"))
+        if bundles == 1:
+            break
         for end in "ab":
             named = join_salted(edges, renamings[-1].withColumnRenamed("node", end), [end])
             edges = named.drop(end).withColumnRenamed("label", end)
         edges = _simple(edges)
 
-    labels = edges.toDF("node", "label")
+    labels = renamings.pop().select("node", "label") if renamings else edges.toDF("node", "label")
     for names in reversed(renamings):
-        final = names.join(labels.toDF("label", "final"), "label", "left")
+        final = look_up_salted(names.select("node", "label"), labels.toDF("label", "final"), ["label"], ["node"], "left")
         labels = final.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
 
+@self_contained
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """For every ``(node, parent)`` of a forest, the node's ``root`` and the number of ``steps`` to it.
 
@@ -81,10 +91,8 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     reach = materialize(links.selectExpr("node", "parent AS root", "1 AS steps", "false AS arrived"), "ancestors")
     while not reach.where("NOT arrived").isEmpty():
         onward = reach.toDF("root", "further", "more_steps", "arrives")
-        jumped = (
-            reach.where("NOT arrived")
-            .join(onward, "root", "left")
-            .selectExpr("node", "coalesce(further, root)", "steps + coalesce(more_steps, 0)", "arrives IS NOT false")
+        jumped = look_up_salted(reach.where("NOT arrived"), onward, ["root"], ["node"], "left").selectExpr(
+            "node", "coalesce(further, root)", "steps + coalesce(more_steps, 0)", "arrives IS NOT false"
         )
         reach = materialize(reach.where("arrived").union(jumped), "ancestors")
     return reach.drop("arrived")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homeledger.execution import materialize
 from homeledger.operators.dedupe import aggregate_by
 from homeledger.operators.graphs import connected_components, follow_to_roots
-from homeledger.operators.salting import SALTS, join_salted, salted, salts
+from homeledger.operators.salting import SALTS, join_salted, look_up_salted, salted, salts
 
 # What two adverts for the same home agree in, apart from the price.
 HOME = ("location_id", "property_type_id", "area_sqm", "bedrooms", "bathrooms")
@@ -36,7 +36,7 @@ def resolve_properties(listings: DataFrame, summary: DataFrame) -> DataFrame:
     ]
     # Linking to the lowest holder of a key takes n - 1 edges instead of all pairs.
     edges = reduce(DataFrame.union, map(_with_lowest, keys)).selectExpr("listing_id AS a", "lowest AS b")
-    components = materialize(connected_components(edges), "components").toDF("listing_id", "key")
+    components = connected_components(edges).toDF("listing_id", "key")
     return listings.join(_with_lowest(components), "listing_id", "left").selectExpr(
         "listing_id", "coalesce(lowest, listing_id) AS property_id", "coalesce(size, 1) AS property_size"
     )
@@ -79,11 +79,11 @@ def _with_originals(links: DataFrame, listings: DataFrame) -> DataFrame:
     links = salted(links, "node")
     parents = links.groupBy(F.col("parent").alias("node")).agg(salts())
     originals = listings.selectExpr("listing_id AS root", "first_seen_date AS on_offer_since")
-    ancestry = (
-        parents.join(follow_to_roots(links.join(parents, "node", "left_semi")), "node", "left")
-        .selectExpr("node AS parent", "coalesce(root, node) AS root", "zeroifnull(steps) + 1 AS steps", SALTS)
-        .join(originals, "root")
+    traced = parents.join(follow_to_roots(links.join(parents, "node", "left_semi")), "node", "left").selectExpr(
+        "node AS parent", "coalesce(root, node) AS root", "zeroifnull(steps) + 1 AS steps", f"{SALTS} AS parent_salts"
     )
+    ancestry = look_up_salted(materialize(traced, "traced"), originals, ["root"], ["parent"])
+    ancestry = ancestry.withColumnRenamed("parent_salts", SALTS)
     return join_salted(links, ancestry, ["parent"]).withColumnRenamed("node", "listing_id")
 
 

@@ -28,3 +28,12 @@ def salts() -> Column:
 def join_salted(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join :func:`salted` rows with the one row of their group."""
     return rows.join(groups.withColumn(SALT, F.explode(SALTS)).drop(SALTS), [SALT, *key], how)
+
+
+def look_up_salted(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], row_key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with a ``table`` of one row per ``key`` that was not aggregated from them. Reads ``rows`` twice."""
+    rows = salted(rows, *row_key)
+    wanted = rows.groupBy(*key).agg(salts()).join(table, list(key))
+    return join_salted(rows, wanted, key, how).drop(SALT)
