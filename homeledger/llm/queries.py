@@ -10,7 +10,10 @@ from homeledger.execution import materialize
 from homeledger.llm.decontamination import find_benchmark_passages
 from homeledger.llm.embeddings import near_duplicate_vectors
 from homeledger.llm.katz import score_corpus
+from homeledger.llm.licenses import scan_licenses
 from homeledger.llm.lines import drop_common_lines
+from homeledger.llm.pieces import Vocabulary
+from homeledger.llm.segmentation import sample_segmentations
 from homeledger.llm.shards import assign_shards, shard_of
 from homeledger.llm.simhash import near_duplicate_groups
 from homeledger.llm.substrings import drop_repeated_passages
@@ -51,6 +54,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "kept")
 
 
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different SentencePiece encodings of each document, as two views to train on, each checked by decoding it."""
+    return sample_segmentations(read_table(spark, data_dir), Vocabulary.load(), samples=2)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines of 40 characters or more that 5 documents share."""
     cleaned = drop_common_lines(read_table(spark, data_dir), min_length=40, min_documents=5)
@@ -106,6 +114,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and the places of the three commonest notices."""
+    scanned = scan_licenses(read_table(spark, data_dir))
+    return scanned.withColumn("base", F.filter("detections", lambda found: found["pinned"])).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a bigram model of six sevenths of the corpus."""
     scores = score_corpus(read_table(spark, data_dir), training=~_held_out(7), order=2)

@@ -88,4 +88,5 @@ def slices(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges of ``lengths`` numbers from ``starts``, one after the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    shifts = (starts + lengths - lengths.cumsum()).repeat(lengths)
+    return shifts + np.arange(len(shifts))
