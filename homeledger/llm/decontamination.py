@@ -82,14 +82,14 @@ def _rarest_terms(phrases: DataFrame, index: DataFrame, lists: int) -> DataFrame
 def _candidates(
     docs: DataFrame, benchmark: DataFrame, index: DataFrame | None, window: int, slop: int, lists: int
 ) -> DataFrame:
-    """Per document, the ``(start, words, items)`` that the postings of a phrase's rarest terms agree on."""
+    """Per document, the starts that the postings of a phrase's rarest terms agree on, with the rarest's ``offset``."""
     index = materialize(build_index(docs), "index") if index is None else index
     phrases = materialize(_phrases(benchmark, window), "phrases")
     rarest = materialize(_rarest_terms(phrases, index, lists), "rarest-terms")
 
     def proposed(rank: int, name: str) -> DataFrame:
         postings = _join_benchmark_side(index, rarest, "term", F.col("rank") == rank)
-        return postings.selectExpr("struct(doc_id) AS doc", "phrase", f"position - offset AS {name}")
+        return postings.selectExpr("struct(doc_id) AS doc", "phrase", f"position - offset AS {name}", "offset")
 
     def band(position: Column) -> Column:
         return F.floor(position / BAND)
@@ -97,11 +97,11 @@ def _candidates(
     starts = proposed(0, "start").withColumn("band", band(F.col("start")))
     for rank in range(1, lists):
         bands = F.sequence(band(F.col("other") - slop), band(F.col("other") + slop))
-        others = proposed(rank, "other").withColumn("band", F.explode(bands)).toDF("d", "p", "other", "b")
+        others = proposed(rank, "other").withColumn("band", F.explode(bands)).toDF("d", "p", "other", "o", "b")
         agree = F.expr("doc = d AND phrase = p AND band = b") & (F.abs(F.col("start") - F.col("other")) <= slop)
         starts = starts.join(others, agree, "left_semi")
     candidates = _join_benchmark_side(starts, phrases, "phrase")
-    return candidates.groupBy("doc").agg(F.collect_set(F.struct("start", "words", "items")).alias("candidates"))
+    return candidates.groupBy("doc").agg(F.expr("collect_set(struct(start, offset, words, items)) AS candidates"))
 
 
 def _verified(candidates: Column, words: Column, slop: int) -> Column:
@@ -115,6 +115,10 @@ def _verified(candidates: Column, words: Column, slop: int) -> Column:
 
         return F.array_min(F.transform(candidate["words"], found))
 
+    def is_near(candidate: Column) -> Column:
+        rarest = F.get(words, candidate["start"] + candidate["offset"])
+        return rarest.eqNullSafe(candidate["words"][candidate["offset"]]) & holds(candidate, slop)
+
     def match(candidate: Column) -> Column:
         return F.struct(
             candidate["start"].alias("start"),
@@ -123,7 +127,7 @@ def _verified(candidates: Column, words: Column, slop: int) -> Column:
             F.array_sort(candidate["items"]).alias("items"),
         )
 
-    return F.array_sort(F.transform(F.filter(candidates, lambda candidate: holds(candidate, slop)), match))
+    return F.array_sort(F.transform(F.filter(candidates, is_near), match))
 
 
 def _summary(matches: Column) -> Column:
