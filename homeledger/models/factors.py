@@ -9,8 +9,11 @@ from homeledger.execution import materialize
 from homeledger.reports.history import price_summary
 from homeledger.warehouse.model import Tables
 
-# The iterative fit ends when no term moves by more than this.
-TOLERANCE = 1e-12
+# The fit ends when no type's mean error, in log price, exceeds this.
+TOLERANCE = 1e-13
+
+# Without rounding, conjugate gradients would need one step per type at most.
+MAX_STEPS_PER_TYPE = 5
 
 
 def _mean_within(key: str, value: Column) -> Column:
@@ -23,49 +26,41 @@ def _location_term() -> Column:
     return _mean_within("location_id", F.col("log_price") - F.col("type_term"))
 
 
-def _solve_directly(cells: DataFrame, type_ids: list[int]) -> DataFrame:
-    """Add ``type_term`` by solving one equation per type.
+def _with_type_terms(cells: DataFrame, type_ids: pa.ChunkedArray, terms: np.ndarray) -> DataFrame:
+    table = pa.table({"property_type_id": type_ids, "type_term": terms})
+    return cells.join(cells.sparkSession.createDataFrame(table), "property_type_id")
+
+
+def _by_type(cells: DataFrame, value: Column) -> pa.Table:
+    """Per type in order, its ``listings`` and the ``total`` by which their values exceed their locations' means."""
+    excess = cells.withColumn("excess", F.col("listings") * (value - _mean_within("location_id", value)))
+    totals = excess.groupBy("property_type_id").agg(F.sum("listings").alias("listings"), F.sum("excess").alias("total"))
+    return totals.toArrow().sort_by("property_type_id")
+
 
-    Taking every location's mean out of both sides eliminates the location terms (Frisch and Waugh,
-    1933), and that runs in Spark for any number of locations.
+def _solve(cells: DataFrame) -> DataFrame:
+    """Add ``type_term``, by preconditioned conjugate gradients.
+
+    Taking every location's mean out of both sides eliminates the location terms (Frisch and Waugh, 1933). Each
+    step is one pass over the cells in Spark, and the application holds a few numbers per type.
     """
-    location = Window.partitionBy("location_id")
-    listings, log_price = F.col("listings"), F.col("log_price")
-    sums = (
-        cells.select(
-            "property_type_id",
-            (listings / F.sum(listings).over(location)).alias("share"),
-            (listings * (log_price - _mean_within("location_id", log_price))).alias("excess"),
-            F.collect_list(F.struct(F.col("property_type_id").alias("other"), listings)).over(location).alias("mix"),
-        )
-        .selectExpr("property_type_id", "share", "excess", "inline(mix)")
-        .groupBy("property_type_id", "other")
-        .agg(F.sum(F.col("share") * listings), F.sum("excess"))
-    )
-    position = {type_id: at for at, type_id in enumerate(type_ids)}
-    overlap, excess = np.zeros((len(type_ids), len(type_ids))), np.zeros(len(type_ids))
-    for type_id, other, shared, total in sums.collect():
-        if type_id == other:
-            excess[position[type_id]] = total
-        else:
-            overlap[position[type_id], position[other]] = shared
-    terms = np.linalg.lstsq(np.diag(overlap.sum(axis=1)) - overlap, excess, rcond=1e-13)[0]
-    solved = pa.table({"property_type_id": pa.array(type_ids, pa.int64()), "type_term": terms})
-    return cells.join(cells.sparkSession.createDataFrame(solved), "property_type_id")
-
-
-def _solve_iteratively(cells: DataFrame) -> DataFrame:
-    """Add ``type_term`` by fitting each kind of term to what the other leaves, until they settle."""
-    cells = cells.withColumn("type_term", F.lit(0.0))
-    while True:
-        unexplained = cells.withColumn("residual", F.col("log_price") - F.col("type_term") - _location_term())
-        stepped = unexplained.withColumn("step", _mean_within("property_type_id", F.col("residual")))
-        cells = materialize(stepped.withColumn("type_term", F.expr("type_term + step")), "price-cells")
-        if cells.where(F.abs("step") > TOLERANCE).isEmpty():
-            return cells
-
-
-def location_type_factors(tables: Tables, direct_up_to_types: int = 500) -> DataFrame:
+    types = _by_type(cells, F.col("log_price"))
+    type_ids, weights, residual = types["property_type_id"], types["listings"].to_numpy(), types["total"].to_numpy()
+    terms, direction, progress = np.zeros(len(weights)), 0, np.inf
+    for _ in range(MAX_STEPS_PER_TYPE * len(weights) + 1):
+        # The residuals add up to zero but for rounding, which no step could remove.
+        residual = residual - weights * residual.sum() / max(weights.sum(), 1)
+        errors = residual / weights
+        if (np.abs(errors) <= TOLERANCE).all():
+            return _with_type_terms(cells, type_ids, terms)
+        direction, progress = errors + residual @ errors / progress * direction, residual @ errors
+        effect = _by_type(_with_type_terms(cells, type_ids, direction), F.col("type_term"))["total"].to_numpy()
+        step = progress / (direction @ effect)
+        terms, residual = terms + step * direction, residual - step * effect
+    raise ArithmeticError("The price factors did not converge")
+
+
+def location_type_factors(tables: Tables) -> DataFrame:
     """Per location and type, the geometric mean of the latest unit prices and its least-squares fit.
 
     The fit borrows from the location's other types and the type's other locations, so it prices even
@@ -77,10 +72,7 @@ def location_type_factors(tables: Tables, direct_up_to_types: int = 500) -> Data
         .groupBy("location_id", "property_type_id")
         .agg(F.count("*").alias("listings"), F.avg(F.log("price_per_sqm")).alias("log_price"))
     )
-    cells = materialize(cells, "price-cells")
-    type_ids = sorted(row[0] for row in cells.select("property_type_id").distinct().take(direct_up_to_types + 1))
-    solved = _solve_directly(cells, type_ids) if len(type_ids) <= direct_up_to_types else _solve_iteratively(cells)
-    return solved.select(
+    return _solve(materialize(cells, "price-cells")).select(
         "location_id",
         "property_type_id",
         "listings",

@@ -13,9 +13,6 @@ from homeledger.warehouse.model import Tables
 # An area more than this factor from the typical one is taken for a typing error.
 MAX_AREA_FACTOR = 20
 
-# Types are suggested from among this many commonest.
-MAX_SUGGESTED_TYPES = 256
-
 
 def _role(lacks_value: Column, listings: DataFrame, lacking_role: str) -> Column:
     return F.when(lacks_value, lacking_role).when(learning.is_recent(listings), "test").otherwise("train")
@@ -52,11 +49,10 @@ def infer_property_types(tables: Tables) -> DataFrame:
     rows = _examples(tables.with_type(tables.listings), "property_type", role, described)
     columns = ("listing_id", "role", "property_type")
 
-    known = learning.commonest(rows.where("is_training").select("property_type"), MAX_SUGGESTED_TYPES)
+    known = learning.distinct_values(rows.where("is_training").select("property_type"))
     if not known:
         return rows.select(*columns, F.lit(None).cast("string").alias("predicted_type"))
     types = F.lit(known)
     labelled = rows.withColumn("label", F.array_position(types, F.col("property_type")) - 1.0)
-    featured = learning.with_features(labelled.withColumn("is_training", F.expr("is_training AND label >= 0")))
-    classified = learning.fit_and_apply(NaiveBayes(smoothing=0.1), featured)
+    classified = learning.fit_and_apply(NaiveBayes(smoothing=0.1), learning.with_features(labelled))
     return classified.select(*columns, F.get(types, F.col("prediction").cast("int")).alias("predicted_type"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 # Models are tested on the listings first seen in this many latest days.
 TEST_DAYS = 28
 
-# The commonest traits become the features. The bound keeps a linear fit to one pass over the data.
-MAX_FEATURES = 2_048
+# Title words are hashed into so many features of their own. However many there are, each counts and none crowds out
+# a location, a type or another named trait.
+WORD_FEATURES = 2**18
 
 
 def trait(name: str, *values: Column | str) -> Column:
@@ -24,8 +25,10 @@ def log_step(name: str, value: Column | str, steps_per_e_fold: float) -> Column:
 
 
 def traits(*named: Column) -> Column:
-    """The given traits and the lower-cased words of the title."""
-    return F.concat(F.array(*named), F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}-]+"), 0))
+    """The given traits, and one for each lower-cased word of the title."""
+    words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}-]+"), 0)
+    hashed = F.transform(words, lambda word: trait("word", F.pmod(F.xxhash64(word), F.lit(WORD_FEATURES))))
+    return F.concat(F.array(*named), hashed)
 
 
 def is_recent(listings: DataFrame) -> Column:
@@ -33,15 +36,14 @@ def is_recent(listings: DataFrame) -> Column:
     return F.datediff(listings.select(F.max("first_seen_date")).scalar(), "first_seen_date") < TEST_DAYS
 
 
-def commonest(values: DataFrame, count: int) -> list:
-    """The ``count`` commonest values of a single column, commonest first."""
-    (name,) = values.columns
-    return [value for value, _ in values.groupBy(name).count().orderBy(F.desc("count"), name).take(count)]
+def distinct_values(values: DataFrame) -> list:
+    """All values of a single column in order. It must be one that the lookup tables or a hash range bound."""
+    return sorted(value for (value,) in values.distinct().collect())
 
 
 def with_features(rows: DataFrame) -> DataFrame | None:
     """Turn ``traits`` into ``features``, by the traits of the ``is_training`` rows; None if there are none."""
-    vocabulary = commonest(rows.where("is_training").select(F.explode("traits").alias("trait")), MAX_FEATURES)
+    vocabulary = distinct_values(rows.where("is_training").select(F.explode("traits")))
     if not vocabulary:
         return None
     return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True).transform(rows)
@@ -64,7 +66,7 @@ def estimate_positive(rows: DataFrame, target: str, max_factor: float) -> DataFr
     count, typical = rows.where("is_training").select(F.count("*"), F.exp(F.avg(F.log(target)))).first()
     bounded = F.least(F.greatest(target, F.lit(typical / max_factor)), F.lit(typical * max_factor))
     # The penalty weighs as much as a fixed number of rows, so it only matters for rare traits.
-    ridge = LinearRegression(solver="normal", standardization=False, regParam=1 / count, aggregationDepth=4)
+    ridge = LinearRegression(solver="l-bfgs", standardization=False, regParam=1 / count, tol=1e-5, aggregationDepth=4)
     return fit_and_apply(ridge, featured.withColumn("label", F.log(bounded))).withColumn(
         "estimate", F.exp("prediction")
     )

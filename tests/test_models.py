@@ -1,5 +1,7 @@
 """Fitted models against dense least squares, against baselines on held-out rows, and for leaks."""
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,7 @@ from homeledger.models import factors, forecast, gaps, valuation
 from homeledger.plans import inputs, models
 from homeledger.plans.reports_sql import PLACED_PRICES, WEEK, latest_facts, median_money
 from homeledger.warehouse.model import LISTINGS, PRICES, Tables
-from tests.support import assert_matches_sql, assert_same_rows, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, may, run_sql, write_tables
 
 RECENT = "(SELECT max(first_seen_date) FROM dim_listing) - first_seen_date < 28"
 SIZED_AND_PRICED = f"dim_listing JOIN {latest_facts()} USING (listing_id) WHERE area_sqm > 0 AND price_egp > 0"
@@ -75,7 +77,46 @@ def test_price_factors_are_the_least_squares_fit(spark, data_dir):
     expected = np.exp(cells.mean()).set_axis(["observed_price_per_sqm", "fitted_price_per_sqm"], axis=1)
     expected = expected.assign(listings=cells.size()).reset_index().to_dict("records")
     assert_same_rows(models.location_type_price_factors(spark, data_dir), expected)
-    assert_same_rows(factors.location_type_factors(inputs.tables(spark, data_dir), direct_up_to_types=1), expected)
+
+
+def market(spark, folder, listings: list[dict]) -> Tables:
+    """Tables for listings given by ``title``, ``location_id``, ``property_type_id`` and ``price``. The last is recent."""
+    rows = [
+        listing | {"listing_id": at, "area_sqm": Decimal(1), "first_seen_date": may(99 if at == len(listings) else 1)}
+        for at, listing in enumerate(listings, 1)
+    ]
+    for row in rows:
+        row |= {"observed_date": may(1), **dict.fromkeys(("price_egp", "price_per_sqm"), Decimal(row.get("price", 1)))}
+    types = [{"property_type_id": at, "property_type": f"Type {at}"} for at in {row["property_type_id"] for row in rows}]
+    return Tables.read(spark, write_tables(folder, dim_listing=rows, fact_price_history=rows, dim_property_type=types))
+
+
+def test_one_solver_fits_hundreds_of_types_and_says_if_it_cannot(spark, tmp_path, monkeypatch):
+    cells = [(kind, (kind * step + step) % 23) for kind in range(600) for step in range(1, 9)]
+    listings = [{"property_type_id": kind, "location_id": place, "price": (kind + 1) * (place + 1)} for kind, place in cells]
+    tables = market(spark, tmp_path, listings)
+    for row in factors.location_type_factors(tables).collect():
+        assert row.fitted_price_per_sqm == pytest.approx((row.property_type_id + 1) * (row.location_id + 1), rel=1e-10)
+    monkeypatch.setattr(factors, "MAX_STEPS_PER_TYPE", 0)
+    with pytest.raises(ArithmeticError):
+        factors.location_type_factors(tables)
+
+
+def test_thousands_of_commoner_title_words_crowd_out_no_location(spark, tmp_path):
+    titles = [" ".join(f"word{part}x{at}" for at in range(520)) for part in range(10)]
+    listings = [
+        {"title": title, "location_id": place, "property_type_id": 1, "price": 1000 + 50 * place}
+        for place in range(40)
+        for title in titles * 2
+    ]
+    for row in valuation.asking_prices(market(spark, tmp_path, listings)).collect():
+        assert row.predicted_price == pytest.approx(float(row.actual_price), rel=0.06)
+
+
+def test_every_one_of_hundreds_of_types_is_predicted(spark, tmp_path):
+    listings = [{"title": f"kind{kind} sort{kind}", "location_id": 1, "property_type_id": kind} for kind in range(300)]
+    inferred = gaps.infer_property_types(market(spark, tmp_path, listings * 3)).collect()
+    assert len(inferred) == 900 and all(row.predicted_type == row.property_type for row in inferred)
 
 
 def test_every_sized_and_priced_listing_is_valued(spark, data_dir):
