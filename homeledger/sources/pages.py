@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from html.entities import html5
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,11 +44,13 @@ _IMPLIED_ENDS = {
     "li": ("p", "li"),
     "a": ("a",),
 }
+# The search for an open element to end passes inline elements, and for these tags some blocks too.
+_PASSED = dict.fromkeys(("li", "dd", "dt"), _INLINE | {"address", "div"})
 
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+"""
 # A comment, a whole script or style, a tag or a declaration; any of them may break off with the page.
 _MARKUP = re.compile(
-    r"(<(?:!--.*?(?:-->|\Z)"
+    r"(<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|(?i:script[\s/>].*?(?:</script\s*>|\Z)|style[\s/>].*?(?:</style\s*>|\Z))"
     rf"|/?[a-zA-Z]{_TAG_BODY}>?|[!?/][^>]*+>?))",
     re.DOTALL,
@@ -56,7 +59,12 @@ _WHOLE_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_BODY})>")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 # In a link, "&copy=1" is a parameter rather than an entity.
-_LINK_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
+_LINK_ENTITY = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]++(?:;|(?!=))))")
+
+
+def _decode_link(href: str) -> str:
+    """Only whole names are entities, so "&region;" does not start with "&reg"."""
+    return _LINK_ENTITY.sub(lambda found: unescape(found[0]) if not found[1] or found[1] in html5 else found[0], href)
 
 
 def _read_tag(markup: str) -> tuple:
@@ -80,7 +88,7 @@ def _read_tag(markup: str) -> tuple:
         name in _VOID or name in ("script", "style") or bool(_SELF_CLOSING.search(whole[3])),
         marked(*CARD_MARKS),
         tuple(field for field, marks in FIELD_MARKS.items() if marked(*marks)),
-        href and _LINK_ENTITY.sub(lambda entity: unescape(entity[0]), href),
+        href and _decode_link(href),
     )
 
 
@@ -91,7 +99,7 @@ def _depth_after_implied_ends(open_elements: list[tuple], name: str) -> int:
         open_name = open_elements[level][0]
         if open_name in ended:
             depth = level
-        elif open_name not in _INLINE:
+        if open_name == name or open_name not in ended and open_name not in _PASSED.get(name, _INLINE):
             break
     return depth
 
@@ -128,7 +136,7 @@ def scan_page(html: str, known_tags: dict[str, tuple], imply_ends: bool = False)
         tag = known_tags.get(markup) or known_tags.setdefault(markup, _read_tag(markup))
         name, opens, closes, is_card, fields, href = tag
         if opens:
-            if imply_ends:
+            if imply_ends and any(depths[ended] for ended in _IMPLIED_ENDS.get(name, ())):
                 abandon_down_to(_depth_after_implied_ends(open_elements, name))
             span = [len(texts), None] if fields else None
             for field in fields:

@@ -146,9 +146,28 @@ def test_a_page_of_countless_unclosed_elements_is_read_to_its_end():
     assert card["title"] == "Last"
 
 
-def test_a_link_keeps_parameters_that_look_like_entities():
-    (card,) = scan_page('<div class=listing-card><a href="?a=1&copy=2&amp;b=&#51;"></a></div>', {})
-    assert card == {"href": "?a=1&copy=2&b=3"}
+@pytest.mark.parametrize(
+    "href, decoded",
+    [
+        ("?a=1&copy=2&amp;b=&#51;", "?a=1&copy=2&b=3"),
+        ("?a&region;2&notes", "?a&region;2&notes"),
+        ("/a&amp b&reg;&amp", "/a& b®&"),
+    ],
+)
+def test_a_link_keeps_parameters_that_look_like_entities(href, decoded):
+    assert scan_page(f'<div class=listing-card><a href="{href}"></a></div>', {}) == [{"href": decoded}]
+
+
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!-- <h2>x</h2> --!>"])
+def test_a_comment_that_ends_abruptly_hides_nothing_after_it(comment):
+    assert scan_page(f"{comment}<div class=listing-card><h2>Flat</h2></div>", {}) == [{"title": "Flat"}]
+
+
+@pytest.mark.parametrize("first, second", [("li", "li"), ("dd", "dt"), ("dt", "dt")])
+def test_an_item_ends_through_open_blocks_and_does_not_get_its_neighbours_price(first, second):
+    # Made up, with the first card's end tags left out.
+    html = f"<{first} class=listing-card><div><address><p>x<{second} class=listing-card><b class=price>9</b></{second}>"
+    assert scan_page(html, {}, imply_ends=True) == [{"damage": "misnested"}, {"price_text": "9"}]
 
 
 def stored_page(page_id: int, crawl_id: int, start_url: str, status: int = 200, html: str = CARD) -> dict:
