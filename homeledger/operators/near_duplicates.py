@@ -5,7 +5,9 @@ Matching pairs grow with the square of the market, so they are counted without e
 1. Listings that agree in everything compared become one weighted profile.
 2. Profiles are blocked by home type, area cell and price band. Each is an *offer* in its own block and
    a *seeker* in the few blocks within its reach.
-3. Oversized blocks are cut into tiles, so that no task gets more than it can hold.
+3. An oversized block is cut into price steps. A seeker meets the offers of three steps only: those at its own
+   price and at the ends of its range. For the steps between, it meets summaries of a logarithmic number of runs.
+   What is still too large, which the calendar and the width of a cell bound, is cut into tiles.
 4. In a tile, the offers in a seeker's price range are one slice of a sorted array, and a range search
    counts those that also fit in area and time.
 """
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.execution import materialize, ship_with_tasks
-from homeledger.operators.salting import SALT, join_salted, salted, salts
+from homeledger.operators.salting import SALT, SALTS, join_salted, salted, salts
 
 ship_with_tasks(__name__)
 
@@ -32,8 +34,8 @@ _CELL_WIDTH = 2 * _AREA_REACH + 1
 _PRICE_BAND_RATIO = 1.25
 
 _PROFILE = ["home", "area", "price", "first_day", "last_day"]
-_BLOCK = ["home", "cell", "side", "band"]
-_TILE = ["block_id", "side", "offer_slice", "seeker_slice"]
+_BLOCK = ["home", "cell", "side", "band", "run"]
+_TILE = ["block_id", "side", "run", "offer_slice", "seeker_slice"]
 # An offer fits a seeker if it is no greater in any of these.
 _COORDINATES = ["area_bound", "start_bound", "end_bound"]
 
@@ -130,8 +132,9 @@ def _offers_and_seekers(profiles: DataFrame) -> DataFrame:
         f"(price * {MIN_PRICE_PERCENT} + 99) div 100 AS lowest_price",
         f"price * 100 div {MIN_PRICE_PERCENT} AS highest_price",
         "explode(array(-1, 1)) AS side",
+        "0L AS run",
     )
-    shared = ("home", "cell", "side", "profile_id", "copies", "price", "lowest_price", "highest_price")
+    shared = ("home", "cell", "side", "run", "profile_id", "copies", "price", "lowest_price", "highest_price")
     area_in_cell = f"side * (area - cell * {_CELL_WIDTH})"
     offers = sides.withColumn("cell", F.expr(f"floor(area / {_CELL_WIDTH})")).selectExpr(
         *shared,
@@ -153,9 +156,8 @@ def _offers_and_seekers(profiles: DataFrame) -> DataFrame:
     return offers.union(seekers)
 
 
-def _matches_between(profiles: DataFrame, tile_rows: int) -> DataFrame:
-    """Partial results for each profile against all other profiles."""
-    rows = salted(_offers_and_seekers(profiles), "profile_id")
+def _blocks(rows: DataFrame, tile_rows: int) -> DataFrame:
+    """The blocks in which different profiles meet, with the number of slices that each role needs."""
     sizes = rows.groupBy(_BLOCK).agg(
         F.min(F.when(F.col("is_offer"), F.col("profile_id"))).alias("block_id"),
         F.count_if("is_offer").alias("offers"),
@@ -164,7 +166,68 @@ def _matches_between(profiles: DataFrame, tile_rows: int) -> DataFrame:
         salts(),
     )
     slices = {f"{role}_slices": F.ceil(F.col(f"{role}s") / tile_rows) for role in ("offer", "seeker")}
-    blocks = materialize(sizes.where("offers > 0 AND seekers > 0 AND shared").withColumns(slices), "blocks")
+    return materialize(sizes.where("offers > 0 AND seekers > 0 AND shared").withColumns(slices), "blocks")
+
+
+def _run(level: str, number: str, direction: str) -> str:
+    """Names the ``number``-th run of 2^level steps, as seekers above (-1) or below (1) it see it. 0 is a step itself."""
+    return f"(({number}) * 64 + {level}) * 3 + {direction}"
+
+
+def _runs_between(first: str, stop: str, direction: str) -> str:
+    """The fewest runs that make up the steps from ``first`` to before ``stop``, as in a segment tree."""
+    low, high = f"-shiftright(-({first}), level)", f"shiftright({stop}, level)"
+    ends = (
+        f"if({low} < {high} AND {edge} % 2 = 1, {_run('level', number, direction)}, NULL)"
+        for edge, number in ((low, low), (high, f"{high} - 1"))
+    )
+    return f"array_compact(flatten(transform(levels, level -> array({', '.join(ends)}))))"
+
+
+def _cut_by_price(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Move the rows of each block into the ``run`` of their price step, and add the summaries of longer runs.
+
+    All prices of a run between a seeker's steps are in its range. So of the offers that agree in area and days, only
+    their number counts, and the one whose price lies nearest.
+    """
+
+    def step(price: str) -> str:
+        return f"greatest(-1, least(steps, floor((log({_PRICE_BAND_RATIO}, {price}) - band) * steps)))"
+
+    columns = rows.drop(SALT).columns
+    # Half a seeker's range is less than a quarter of a band, so no longer runs are needed.
+    levels = "filter(sequence(0, 40), level -> shiftleft(4L, level) <= steps) AS levels"
+    stepped = join_salted(rows, blocks.selectExpr(*_BLOCK, SALTS, "offer_slices AS steps", levels), _BLOCK)
+    stepped = stepped.withColumn("own", F.expr(step("price")))
+
+    offers = stepped.where("is_offer")
+    nearest = F.min(F.struct(F.expr("direction * price"), "profile_id", "price", "lowest_price", "highest_price"))
+    summaries = (
+        offers.selectExpr("*", "explode(levels) AS level")
+        .selectExpr("*", "explode(array(-1, 1)) AS direction")
+        .withColumn("run", F.expr(_run("level", "shiftright(own, level)", "direction")))
+        .groupBy(*_BLOCK, *_COORDINATES, "is_offer")
+        .agg(F.sum("copies").alias("copies"), nearest.alias("nearest"))
+        .select("*", "nearest.*")
+    )
+    met = f"transform(array_distinct(array(low, own, high)), step -> {_run('0', 'step', '0')})"
+    runs = f"concat({met}, {_runs_between('low + 1', 'own', '-1')}, {_runs_between('own + 1', 'high', '1')})"
+    seekers = (
+        stepped.where("NOT is_offer")
+        .withColumns({"low": F.expr(step("lowest_price")), "high": F.expr(step("highest_price"))})
+        .withColumn("run", F.explode(F.expr(runs)))
+    )
+    offers = offers.withColumn("run", F.expr(_run("0", "own", "0")))
+    return offers.select(columns).union(summaries.select(columns)).union(seekers.select(columns))
+
+
+def _matches_between(profiles: DataFrame, tile_rows: int) -> DataFrame:
+    """Partial results for each profile against all other profiles."""
+    rows = salted(_offers_and_seekers(profiles), "profile_id")
+    blocks = _blocks(rows, tile_rows)
+    if not blocks.where("offer_slices > 1").isEmpty():
+        rows = salted(materialize(_cut_by_price(rows, blocks), "price-steps"), "profile_id")
+        blocks = _blocks(rows, tile_rows)
 
     def slice_of(role: str, is_own: str) -> str:
         own, every = f"array(pmod(xxhash64(profile_id), {role}_slices))", f"sequence(0, {role}_slices - 1)"
@@ -174,7 +237,7 @@ def _matches_between(profiles: DataFrame, tile_rows: int) -> DataFrame:
         join_salted(rows, blocks, _BLOCK)
         .selectExpr("*", slice_of("offer", "is_offer"))
         .selectExpr("*", slice_of("seeker", "NOT is_offer"))
-        .drop("home", "cell", "band", "offers", "seekers", "shared", SALT, *slices)
+        .drop("home", "cell", "band", "offers", "seekers", "shared", SALT, "offer_slices", "seeker_slices")
     )
     (tiled_rows,) = blocks.selectExpr("sum(offers * seeker_slices + seekers * offer_slices)").first()
     bundles = max(math.ceil((tiled_rows or 0) / tile_rows), profiles.sparkSession.sparkContext.defaultParallelism)

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.execution import is_small
+
 SALT = "_salt"
 SALTS = "_salts"
 SALT_COUNT = 1_024
@@ -37,3 +39,12 @@ def look_up_salted(
     rows = salted(rows, *row_key)
     wanted = rows.groupBy(*key).agg(salts()).join(table, list(key))
     return join_salted(rows, wanted, key, how).drop(SALT)
+
+
+def look_up(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], row_key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast a stored table if it is small, and otherwise use :func:`look_up_salted`."""
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), list(key), how)
+    return look_up_salted(rows, stored, key, row_key, how)

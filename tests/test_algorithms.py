@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from homeledger.operators import graphs
-from homeledger.operators.near_duplicates import near_duplicates
+from homeledger.operators import near_duplicates as matching
 from homeledger.operators.quantiles import exact_quantiles
-from homeledger.operators.salting import SALT, SALTS, join_salted, salted, salts
+from homeledger.operators.salting import SALT, SALTS, join_salted, look_up_salted, salted, salts
 from homeledger.plans import inputs, models, models_sql, reports
 from homeledger.plans.reports_sql import NAMED_PRICES
 from homeledger.reports.history import sized_and_priced
@@ -114,12 +114,37 @@ def crowded_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("crowded"), dim_listing=listings, fact_price_history=prices)
 
 
-@pytest.mark.parametrize("tile_rows", [150, 10**6])
+@pytest.mark.parametrize("tile_rows", [40, 150, 10**6])
 def test_near_duplicates_in_a_crowd_whatever_the_tile_size(spark, crowded_dir, tile_rows):
-    found = near_duplicates(sized_and_priced(inputs.tables(spark, crowded_dir)), tile_rows)
+    found = matching.near_duplicates(sized_and_priced(inputs.tables(spark, crowded_dir)), tile_rows)
     assert_matches_sql(found, crowded_dir, models_sql.NEAR_DUPLICATE_LISTINGS)
 
 
+def test_doubling_a_dense_block_about_doubles_the_rows_in_its_tiles(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(matching, "_blocks", lambda *given, of=matching._blocks: found.append(of(*given)) or found[-1])
+
+    def tiled_rows(size: int) -> int:
+        profiles = spark.range(size).selectExpr(
+            "id AS profile_id", "1 AS home", "1L AS copies", "10000 + id % 3 * 100 AS area", "int(id % 5) AS first_day"
+        )
+        spread = profiles.selectExpr("*", "first_day + 9 AS last_day", "9700000 + pmod(hash(id), 2000000L) AS price")
+        matching._matches_between(spread, tile_rows=100)
+        return found[-1].selectExpr("sum(offers * seeker_slices + seekers * offer_slices)").first()[0]
+
+    assert tiled_rows(40_000) < 2.4 * tiled_rows(20_000)
+
+
+def test_a_salted_look_up_spreads_a_hot_key_over_tasks_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(30_000).selectExpr("id", "if(id < 20000, 7, id) AS key")
+    joined = look_up_salted(rows, session.range(25_000).selectExpr("id AS key", "-id AS value"), ["key"], ["id"], "left")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr("value = -key"))).collect()
+    assert sum(found for _, _, found in tasks) == 25_000 and max(size for _, size, _ in tasks) < 6_000
+
+
 def test_comparables_in_a_crowd(spark, crowded_dir):
     assert_matches_sql(models.comparable_listings(spark, crowded_dir), crowded_dir, models_sql.COMPARABLE_LISTINGS)
 
