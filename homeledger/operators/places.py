@@ -1,8 +1,11 @@
 """One spelling for each city and district.
 
-Place names here are transliterated, and spellings of one name differ in vowels, doubled letters and
-silent h rather than in consonants. Names are therefore grouped by their consonants, and each is
-compared only with its group's commonest spelling, never with all the others.
+Numbers, single letters and Roman numerals tell places apart, as in Zone A and Phase II, so these marks must agree
+exactly. What else a name holds, without articles, accents and punctuation, is its stem. Stems are united in two steps,
+each by keys, so that a name is compared with a few common spellings and never with all the others:
+
+1. Transliterations of one name differ in vowels, doubled letters and silent h rather than in consonants.
+2. A typing error is one letter more, less, wrong or out of turn, and much rarer than the name that was meant.
 """
 
 import unicodedata
@@ -11,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.execution import materialize
+from homeledger.execution import materialize, self_contained
 from homeledger.functions.text import clean_name
+from homeledger.operators.salting import look_up
 from homeledger.schemas import UNKNOWN
 
 # Lower-case Latin letters with accents, and their plain forms.
@@ -35,46 +39,94 @@ _SAME_SOUND = {
     "z": "زظ",
 }
 _SOUNDS = {letter: sound for sound, letters in _SAME_SOUND.items() for letter in letters}
-_UNSTABLE = r"[aeiouywhاأإآىيئوؤءعهحة]|[^\p{L}\p{N}]"
+_UNSTABLE = "[aeiouywhاأإآىيئوؤءعهحة]"
+
+# A word with a digit, a single letter, or a Roman numeral up to 39.
+_MARK = r"(?<![\p{L}\p{N}])(?:\p{L}*+\p{N}[\p{L}\p{N}]*+|\p{L}|(?=[ivx])x{0,3}(?:ix|iv|v?i{0,3}))(?![\p{L}\p{N}])"
+_ARTICLE = r"(?<!\p{L})(?:[ae]l(?!\p{L})|ال)"
 
-# Two spellings in one script may differ by this many edits, or by a quarter of their letters.
+# Two transliterations in one script may differ by this many edits, or by a quarter of their letters.
 MIN_EDITS_ALLOWED = 1
 
+# A name is taken for a typing error only if the other has so many letters and is so many times as common.
+MIN_TYPED_LETTERS = 5
+MIN_TYPO_RATIO = 10
+
 
 def _replace_letters(text: Column, replacements: dict[str, str]) -> Column:
     return F.translate(text, "".join(replacements), "".join(replacements.values()))
 
 
-def _folded(name: str) -> Column:
-    return F.regexp_replace(_replace_letters(F.lower(name), _PLAIN_LETTERS), r"[^\p{L}\p{N}]", "")
+def _marks_and_stem(name: str) -> dict[str, Column]:
+    plain = F.regexp_replace(_replace_letters(F.lower(name), _PLAIN_LETTERS), r"['’\p{M}]", "")
+    return {
+        "marks": F.regexp_extract_all(plain, F.lit(_MARK), 0),
+        "stem": F.regexp_replace(plain, rf"{_MARK}|{_ARTICLE}|\P{{L}}", ""),
+    }
 
 
-def consonant_key(name: str) -> Column:
-    """The consonant sounds and digits of a name; the name itself if it has none."""
-    undoubled = F.regexp_replace(_folded(name), r"([a-z])\1+", "$1")
-    key = F.regexp_replace(_replace_letters(undoubled, _SOUNDS), _UNSTABLE, "")
-    return F.when(key != "", key).otherwise(F.col(name))
+def _consonants(stem: str) -> Column:
+    undoubled = F.regexp_replace(_replace_letters(F.col(stem), _SOUNDS), r"(.)\1+", "$1")
+    return F.regexp_replace(undoubled, _UNSTABLE, "")
 
 
-def _with_canonical(spellings: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``canonical_<name>``: the commonest close spelling among the rows that agree in ``within``."""
-    names = (
-        spellings.groupBy(*within, name)
-        .agg(F.sum("sightings").alias("uses"), F.count("location_id").alias("stored"))
-        .withColumn("key", consonant_key(name))
-    )
-    standing = F.struct("uses", "stored", -F.length(name), name)
-    leaders = names.groupBy(*within, "key").agg(F.max_by(name, standing).alias("leader"))
+def _with_leaders(keyed: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add the ``leader``: the commonest of the names that have a row's marks and ``key``."""
+    group = [*within, "marks", "key"]
+    standing = F.struct("uses", "stored", (-F.length("name")).alias("brevity"), "name", "stem")
+    return keyed.join(keyed.groupBy(group).agg(F.max(standing).alias("leader")), group)
+
+
+def _transliterations(names: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add the ``usual`` spelling of each name."""
 
     def is_latin(column: str) -> Column:
         return F.col(column).rlike(r"\p{IsLatin}")
 
-    allowed = F.greatest(F.lit(MIN_EDITS_ALLOWED), F.greatest(F.length(name), F.length("leader")) / 4)
-    close = (is_latin(name) != is_latin("leader")) | (F.levenshtein(_folded(name), _folded("leader")) <= allowed)
-    canonical = F.when(close, F.col("leader")).otherwise(F.col(name)).alias(f"canonical_{name}")
-    return spellings.join(names.join(leaders, [*within, "key"]).select(*within, name, canonical), [*within, name])
+    key = F.coalesce(*(F.nullif(text, F.lit("")) for text in (_consonants("stem"), F.col("stem"))), "name")
+    allowed = F.greatest(F.lit(MIN_EDITS_ALLOWED), F.greatest(F.length("stem"), F.length("leader.stem")) / 4)
+    close = (is_latin("stem") != is_latin("leader.stem")) | (F.levenshtein("stem", "leader.stem") <= allowed)
+    usual = F.when(close, F.col("leader.name")).otherwise(F.col("name"))
+    return _with_leaders(names.withColumn("key", key), within).select(*names.columns, usual.alias("usual"))
+
+
+def _typing_errors(names: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The name that was ``meant`` by each mistyped one. Stems one edit apart agree once each may lose a letter."""
+
+    def letters(stem: str) -> Column:
+        return F.array_sort(F.split(stem, ""))
+
+    shortened = F.expr("transform(sequence(0, length(stem)), at -> xxhash64(left(stem, at) || substr(stem, at + 2)))")
+    one_edit = (F.levenshtein("stem", "leader.stem", 1) == 1) | (letters("stem") == letters("leader.stem"))
+    return (
+        _with_leaders(names.withColumn("key", F.explode(F.array_distinct(shortened))), within)
+        .where(F.col("leader.uses") >= MIN_TYPO_RATIO * F.greatest("uses", F.lit(1)))
+        .where((F.length("leader.stem") >= MIN_TYPED_LETTERS) & one_edit)
+        # People rarely get the first letter wrong, while different places often rhyme.
+        .where(F.expr("substr(stem, 2) != substr(leader.stem, 2)"))
+        .groupBy(*within, "name")
+        .agg(F.max("leader")["name"].alias("meant"))
+    )
+
+
+def _with_canonical(spellings: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``canonical_<column>``, chosen among the rows that agree in ``within``."""
+    names = (
+        spellings.groupBy(*within, F.col(column).alias("name"))
+        .agg(F.sum("sightings").alias("uses"), F.count("location_id").alias("stored"))
+        .withColumns(_marks_and_stem("name"))
+    )
+    spelt = materialize(_transliterations(names, within), "transliterations")
+    errors = materialize(_typing_errors(spelt.where("name = usual"), within), "typing-errors")
+    # A name that is itself mistyped is nobody's canonical spelling.
+    errors = errors.join(errors.select(*within, F.col("name").alias("meant")), [*within, "meant"], "left_anti")
+    canonical = spelt.join(errors.withColumnRenamed("name", "usual"), [*within, "usual"], "left").selectExpr(
+        *within, f"name AS {column}", f"coalesce(meant, usual) AS canonical_{column}"
+    )
+    return materialize(look_up(spellings, canonical, [*within, column], ["city", "district"]), "canonical")
 
 
+@self_contained
 def unify_spellings(raw: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per (city, district) in the raw feed or the location table, with its canonical spelling.
 
@@ -88,7 +140,7 @@ def unify_spellings(raw: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy(place)
         .agg(F.zeroifnull(F.sum("count")).alias("sightings"), F.min("location_id").alias("location_id"))
     )
-    by_city = materialize(_with_canonical(materialize(spellings, "spellings"), "city"), "cities")
+    by_city = _with_canonical(materialize(spellings, "spellings"), "city")
     unified = _with_canonical(by_city, "district", within=["canonical_city"])
     targets = stored.toDF(*(f"canonical_{name}" for name in stored.columns))
     return unified.join(targets, targets.columns[:2], "left").select(
