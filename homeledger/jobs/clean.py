@@ -4,67 +4,57 @@ The two cleaning jobs replace two data sets below their output path: ``records``
 """
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from homeledger import schemas
-from homeledger.execution import cached, in_parallel
-from homeledger.functions.dates import utc_today
+from homeledger.execution import in_parallel, scratch_scope
 from homeledger.jobs.alerts import warn_about
 from homeledger.jobs.extract import write_outcome
-from homeledger.operators import cleaning, dedupe
-from homeledger.operators.date_formats import with_inferred_dates
+from homeledger.operators import cleaning
+from homeledger.operators.cleaning import FILE_ORDER, PLAIN_RULES, Rules
 from homeledger.sources import deliveries
-from homeledger.sources.csv_tables import read_raw_csv, write_csv
-from homeledger.sources.tables import input_position, read_parquet, write_parquet
+from homeledger.sources.csv_tables import write_csv
+from homeledger.sources.raw import read_raw
+from homeledger.sources.tables import read_parquet, write_parquet
 
 WRITERS = {"parquet": write_parquet, "csv": write_csv}
 
 
-def read_raw(spark: SparkSession, path: str, file_format: str, batch_date: dt.date | None = None) -> DataFrame:
-    """Raw listings of any size. Input that has no batches of its own is one, of ``batch_date`` or today."""
-    raw = read_raw_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
-    cleaning.require_columns(raw)
-    if "ingest_seq" not in raw.columns:
-        raw = raw.withColumn("ingest_seq", input_position())
-    return raw if "batch_date" in raw.columns else raw.withColumn("batch_date", F.lit(batch_date or utc_today()))
-
-
+@scratch_scope()
 def clean_batches(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     file_format: str = "parquet",
     batch_date: dt.date | None = None,
-    infer_dates: bool = False,
-    dedupe_by: Sequence[str] = (),
+    rules: Rules = PLAIN_RULES,
 ) -> DataFrame:
-    """Clean what :func:`read_raw` reads into one folder per ``batch_date``, and return the rows as written.
-
-    With ``infer_dates``, each batch may write its dates in a format of its own. ``dedupe_by`` names
-    :data:`homeledger.operators.dedupe.FURTHER_RULES` to apply.
-    """
+    """Clean what :func:`homeledger.sources.raw.read_raw` reads into a folder per day; return the rows as written."""
     write, raw = WRITERS[file_format], read_raw(spark, input_path, file_format, batch_date)
-    cleaned = cleaning.clean_batches(with_inferred_dates(raw) if infer_dates else raw)
-    rows = cleaned.rows
-    for rule in dedupe_by:
-        rows = dedupe.FURTHER_RULES[rule](rows).drop("group_size")
+    cleaned = cleaning.clean_batches(raw.rows, rules).with_refused(raw.refused)
+    (several_days,) = cleaned.batches.selectExpr("min(batch_date) < max(batch_date)").first()
     written, _ = in_parallel(
         spark,
-        lambda: write(rows, f"{output_path}/records", folders_by=["batch_date"]),
+        lambda: write(cleaned.rows, f"{output_path}/records", ["batch_date"], sorted_by=FILE_ORDER, rebalance=several_days),
         lambda: warn_about(write(cleaned.failures, f"{output_path}/failures"), "Batches not cleaned"),
     )
     return written
 
 
-def clean_files(spark: SparkSession, input_path: str, output_path: str, batch_date: dt.date | None = None) -> DataFrame:
+@scratch_scope()
+def clean_files(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    batch_date: dt.date | None = None,
+    rules: Rules = PLAIN_RULES,
+) -> DataFrame:
     """Clean delivered CSV files, each as a batch of its own, into CSV; return the rows as written."""
     files = deliveries.read_deliveries(spark, input_path, batch_date)
-    with cached(deliveries.parse_files(files)) as parts:
-        cleaned = cleaning.clean_files(parts)
-        return write_outcome(cleaned.rows, cleaned.failures, output_path, "Files not cleaned")
+    cleaned = cleaning.clean_files(deliveries.parse_files(files), rules)
+    rows = cleaned.rows.sortWithinPartitions(*FILE_ORDER)
+    return write_outcome(rows, cleaned.failures, output_path, "Files not cleaned")
 
 
 def quarantine_rows(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

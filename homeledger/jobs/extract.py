@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger import schemas
-from homeledger.execution import cached, in_parallel, spread_if_small
+from homeledger.execution import in_parallel, scratch_scope, spread_if_small
 from homeledger.functions.dates import utc_today
 from homeledger.jobs.alerts import warn_about
 from homeledger.operators import crawls
@@ -74,11 +74,13 @@ def from_pages(pages: DataFrame, output_path: str, write: Writer = write_csv) ->
 
 
 def from_files(files: DataFrame, output_path: str) -> DataFrame:
-    with cached(deliveries.parse_files(files)) as parts:
-        unreadable = parts.where("NOT readable").select(*deliveries.FILE_COLUMNS).distinct()
-        return write_outcome(deliveries.file_records(parts), unreadable, output_path, "Unreadable files")
+    parts = deliveries.parse_files(files)
+    unreadable = parts.where("NOT readable").select(*deliveries.FILE_COLUMNS).distinct()
+    written = write_outcome(deliveries.file_records(parts), unreadable, output_path, "Unreadable files")
+    return written.drop("missing_columns")
 
 
+@scratch_scope()
 def extract_listings(
     spark: SparkSession, source: Source, output_path: str, batch_date: dt.date | None = None
 ) -> DataFrame:

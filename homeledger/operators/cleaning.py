@@ -7,17 +7,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger import schemas
-from homeledger.execution import broadcast_if_small, materialize, spread_if_small
+from homeledger.execution import as_lookup, materialize, spread_if_small
 from homeledger.functions.dates import parse_iso_date
 from homeledger.functions.numbers import finite, parse_number
 from homeledger.functions.text import clean_name, has_content, non_blank
-from homeledger.operators.dedupe import aggregate_by, keep_greatest
+from homeledger.operators.date_formats import with_inferred_dates
+from homeledger.operators.dedupe import FURTHER_RULES, aggregate_by, keep_greatest
 from homeledger.operators.salting import join_salted, salted, salts
 from homeledger.sources import deliveries
 
 # Among the sightings of one advert in one batch, the greatest in these columns wins.
 WINNER_ORDER = ("listing_date", "source_url", "ingest_seq")
 
+# The order of the rows within each file of clean output.
+FILE_ORDER = ("listing_date", "source_url")
+
+
+@dataclass(frozen=True)
+class Rules:
+    """The optional steps of cleaning.
+
+    With ``infer_dates``, each batch may write its dates in a format of its own. ``dedupe_by`` names
+    :data:`homeledger.operators.dedupe.FURTHER_RULES` to apply within each batch, in that order.
+    """
+
+    infer_dates: bool = False
+    dedupe_by: Sequence[str] = ()
+
+
+PLAIN_RULES = Rules()
+
 
 @dataclass(frozen=True)
 class Cleaned:
@@ -34,6 +53,10 @@ class Cleaned:
     def failures(self) -> DataFrame:
         return self.batches.where("failure IS NOT NULL")
 
+    def with_refused(self, files: DataFrame | None) -> "Cleaned":
+        """Count files that could not even be read among the failures."""
+        return self if files is None else Cleaned(self.rows, self.batches.unionByName(files, allowMissingColumns=True))
+
 
 def require_columns(frame: DataFrame, required: Sequence[str] = schemas.REQUIRED_COLUMNS) -> None:
     """Fail before any work starts if a feed lacks columns."""
@@ -93,32 +116,41 @@ def finished(rows: DataFrame, *leading: str) -> DataFrame:
     return rows.withColumns(tidied).select(*leading, *schemas.CLEAN_COLUMNS)
 
 
-def _clean_rows(raw: DataFrame, batch_key: Sequence[str]) -> DataFrame:
+def _clean_rows(raw: DataFrame, batch_key: Sequence[str], rules: Rules) -> DataFrame:
+    if rules.infer_dates and dict(raw.dtypes)["listing_date"] == "string":
+        raw = with_inferred_dates(raw, batch_key)
     # Sound rows rank first, so a broken newer sighting cannot hide a sound older one. A filter in front
     # would do the same, but Spark would push it below the parsing and parse every value twice.
     ranked = typed(raw).withColumn("is_sound", F.isnull(defect()))
     winners = keep_greatest(ranked, [*batch_key, "url_key"], ["is_sound", *WINNER_ORDER])
-    return finished(winners.where("is_sound"), *batch_key)
+    rows = finished(winners.where("is_sound"), *batch_key)
+    for rule in rules.dedupe_by:
+        rows = FURTHER_RULES[rule](rows, batch_key).drop("group_size")
+    return rows
 
 
-def clean_batches(raw: DataFrame) -> Cleaned:
-    """Clean each ``batch_date`` of raw listings; ``ingest_seq`` gives their input order.
+def clean_batches(raw: DataFrame, rules: Rules = PLAIN_RULES) -> Cleaned:
+    """Clean each ``batch_date`` of raw listings, or each ``file_id`` of it; ``ingest_seq`` gives their input order.
 
-    One null or blank URL fails its whole batch, even on a row that would have been filtered out.
+    One null or blank URL fails its whole batch, even on a row that would have been filtered out. So do the
+    ``missing_columns`` that an extract reports of its file.
     """
     require_columns(raw)
-    verdicts = raw.groupBy("batch_date").agg(
+    batch_key = [name for name in ("batch_date", "file_id") if name in raw.columns]
+    missing = F.max("missing_columns") if "missing_columns" in raw.columns else F.lit(None).cast("string")
+    lacks_url = F.count_if(has_content("source_url")) < F.count("*")
+    verdicts = raw.groupBy(batch_key).agg(
         F.count("*").alias("raw_rows"),
-        F.when(F.count_if(has_content("source_url")) < F.count("*"), "missing_url").alias("failure"),
-        F.lit(None).cast("string").alias("detail"),
+        F.when(missing.isNotNull(), "missing_columns").when(lacks_url, "missing_url").alias("failure"),
+        missing.alias("detail"),
     )
     batches = materialize(verdicts, "raw-batches")
-    failed = broadcast_if_small(batches).where("failure IS NOT NULL")
-    accepted = spread_if_small(raw, "ingest_seq").join(failed, "batch_date", "left_anti")
-    return Cleaned(_clean_rows(accepted, ["batch_date"]), batches)
+    failed = as_lookup(batches.where("failure IS NOT NULL"))
+    accepted = spread_if_small(raw, "ingest_seq").join(failed, batch_key, "left_anti")
+    return Cleaned(_clean_rows(accepted, batch_key, rules), batches)
 
 
-def clean_files(parts: DataFrame) -> Cleaned:
+def clean_files(parts: DataFrame, rules: Rules = PLAIN_RULES) -> Cleaned:
     """Clean each file of :func:`homeledger.sources.deliveries.parse_files` as a batch of its own."""
     records = deliveries.file_records(parts, deliveries.FAILURES).withColumnRenamed("record_number", "ingest_seq")
     verdict = F.col("verdict")
@@ -128,7 +160,7 @@ def clean_files(parts: DataFrame) -> Cleaned:
         F.when(verdict.isin(*deliveries.FAILURES), verdict).alias("failure"),
         F.when(verdict == "missing_columns", F.col("missing_columns")).alias("detail"),
     )
-    return Cleaned(_clean_rows(records, ["batch_date", "file_id"]), batches)
+    return Cleaned(_clean_rows(records, ["batch_date", "file_id"], rules), batches)
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

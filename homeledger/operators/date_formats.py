@@ -1,10 +1,13 @@
 """Reading listing dates from feeds that do not write them yyyy-MM-dd."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.execution import broadcast_if_small, materialize
+from homeledger.execution import materialize
 from homeledger.functions.text import trimmed
+from homeledger.operators.salting import look_up
 
 # The formats that can be recognized, in order of preference: 03/04/2026 is read month first.
 DATE_FORMATS = (
@@ -31,23 +34,23 @@ def _date_text(column: str) -> Column:
     return F.when(~F.col(column).rlike(r"(?<![0-9])0000"), trimmed(column))
 
 
-def batch_formats(raw: DataFrame) -> DataFrame:
+def batch_formats(raw: DataFrame, batch_key: Sequence[str]) -> DataFrame:
     """Per batch, the ``date_format`` of its first recognizable date; null if it has none."""
     # A batch has few distinct date texts, and only those are tried against every format.
-    texts = raw.groupBy("batch_date", _date_text("listing_date").alias("text")).agg(F.min("ingest_seq").alias("first"))
+    texts = raw.groupBy(*batch_key, _date_text("listing_date").alias("text")).agg(F.min("ingest_seq").alias("first"))
     guess = F.coalesce(*(F.when(F.isnotnull(F.try_to_date("text", name)), name) for name in DATE_FORMATS))
     position = F.when(F.isnotnull("date_format"), F.col("first"))
-    guesses = texts.withColumn("date_format", guess).groupBy("batch_date")
+    guesses = texts.withColumn("date_format", guess).groupBy(*batch_key)
     return guesses.agg(F.min_by("date_format", position).alias("date_format"))
 
 
-def with_inferred_dates(raw: DataFrame) -> DataFrame:
+def with_inferred_dates(raw: DataFrame, batch_key: Sequence[str] = ("batch_date",)) -> DataFrame:
     """Make ``listing_date`` a date, read in its batch's ``date_format``; the text stays as ``date_text``.
 
     A date written in any other way becomes null, which cleaning replaces by the day of the batch.
     """
     chosen = F.col("date_format")
     day = F.coalesce(*(F.when(chosen == name, F.try_to_date("listing_date", name)) for name in DATE_FORMATS))
-    formats = broadcast_if_small(materialize(batch_formats(raw), "date-formats"))
+    formats = materialize(batch_formats(raw, batch_key), "date-formats")
     texts = raw.withColumns({"date_text": F.col("listing_date"), "listing_date": _date_text("listing_date")})
-    return texts.join(formats, "batch_date").withColumn("listing_date", day)
+    return look_up(texts, formats, batch_key, ["ingest_seq"]).withColumn("listing_date", day)

@@ -35,15 +35,15 @@ def _latest_of_each_group(clean: DataFrame, group: Sequence[str]) -> DataFrame:
     return groups.select(*group, "latest.*", "group_size").select(*clean.columns, "group_size")
 
 
-def by_listing_id(clean: DataFrame) -> DataFrame:
+def by_listing_id(clean: DataFrame, batch_key: Sequence[str] = ("batch_date",)) -> DataFrame:
     """One row per batch and site id, the latest, with its ``group_size``. Rows without an id stay apart."""
     keyed = clean.withColumn("lone_url", F.when(F.isnull("source_listing_id"), F.col("source_url")))
-    return _latest_of_each_group(keyed, ["batch_date", "source_listing_id", "lone_url"]).drop("lone_url")
+    return _latest_of_each_group(keyed, [*batch_key, "source_listing_id", "lone_url"]).drop("lone_url")
 
 
-def by_signature(clean: DataFrame) -> DataFrame:
+def by_signature(clean: DataFrame, batch_key: Sequence[str] = ("batch_date",)) -> DataFrame:
     """One row per batch and :data:`SIGNATURE`, the latest, with its ``group_size``."""
-    return _latest_of_each_group(clean, ["batch_date", *SIGNATURE])
+    return _latest_of_each_group(clean, [*batch_key, *SIGNATURE])
 
 
 # Cleaning always deduplicates by URL; these rules can follow it.

@@ -75,6 +75,7 @@ CLEAN_LISTING = schema_of(
 CLEAN_COLUMNS = tuple(CLEAN_LISTING.names)
 
 RAW_LISTINGS = prefixed(RAW_LISTING, ingest_seq=BIGINT, batch_date=DATE)
+AGENCY_LISTINGS = prefixed(RAW_LISTING, ingest_seq=BIGINT, delivery_id=BIGINT, batch_date=DATE)
 STAGED_LISTINGS = prefixed(CLEAN_LISTING, batch_date=DATE)
 PAGE_RECORDS = prefixed(CARD_LISTING, crawl_id=BIGINT, page_id=BIGINT, card_index=INT)
 CLEAN_FILE_RECORDS = prefixed(CLEAN_LISTING, batch_date=DATE, file_id=BIGINT)

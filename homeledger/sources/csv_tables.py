@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from homeledger.schemas import RAW_COLUMNS
-from homeledger.sources.tables import input_position, replacing_writer
+from homeledger.sources.tables import replacing_writer
 
 # What spreadsheets and data-frame libraries write for "no value".
 MISSING_MARKERS = (
@@ -43,9 +42,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A line on which every quote that opens also closes.
-_COMPLETE_LINE = r'\A(?:[^"]++|"[^"]*+")*+\z'
-
 # A file with quoted line breaks cannot be split when it is read, so none may grow large.
 RECORDS_PER_FILE = 1_000_000
 
@@ -55,12 +51,12 @@ def unless_missing(value: Column) -> Column:
     return F.when(~value.isin(*MISSING_MARKERS), value)
 
 
-def write_csv(frame: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
+def write_csv(frame: DataFrame, path: str, folders_by: Sequence[str] = (), **layout) -> DataFrame:
     """Write CSV with a header, replacing earlier output, and return a typed scan of the files.
 
     Null is written as nothing and empty text as ``""``, so the scan equals ``frame``.
     """
-    writer = replacing_writer(frame, folders_by)
+    writer = replacing_writer(frame, folders_by, **layout)
     writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
     return read_csv(frame.sparkSession, frame.schema, path)
 
@@ -80,15 +76,3 @@ def read_csv_by_name(spark: SparkSession, schema: StructType, path: str) -> Data
 def _lossless_reader(spark: SparkSession):
     # With the default null marker, "" would be read as null too; no text equals a random marker.
     return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
-
-
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw CSV files that share a header as text columns, with their input order as ``ingest_seq``.
-
-    Unless some field holds a line break, the files are read line by line, so that even one huge file is
-    shared by many tasks. Surplus fields are dropped here, where a delivered file would be refused.
-    """
-    has_line_breaks = not spark.read.text(path).where(~F.col("value").rlike(_COMPLETE_LINE)).isEmpty()
-    text = spark.read.options(**_DIALECT, multiLine=has_line_breaks, enforceSchema=False).csv(path)
-    fields = (unless_missing(text[name]).alias(name) for name in RAW_COLUMNS if name in text.columns)
-    return text.select(input_position().alias("ingest_seq"), *fields)

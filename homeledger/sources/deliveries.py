@@ -6,16 +6,16 @@ is first cut into parts at record boundaries, and those are dealt out to all tas
 """
 
 import datetime as dt
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeledger import schemas
 from homeledger.execution import broadcast_if_small, materialize
 from homeledger.functions.dates import utc_today
 from homeledger.functions.text import has_content
+from homeledger.sources import filesystem
+from homeledger.sources.csv_records import BLANK_LINE, WHOLE_RECORD, fields, is_whole
 from homeledger.sources.csv_tables import unless_missing
 from homeledger.sources.tables import read_parquet
 
@@ -27,13 +27,8 @@ FAILURES = ("unreadable", "missing_columns", "missing_url")
 RECORDS_PER_PART = 5_000
 LARGE_FILE_BYTES = 4 * 1024 * 1024
 
-# The quantifiers are possessive, so matching takes linear time and no stack however long a field is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE = rf'(?:[^"\n]*+\n|{_FIELD}(?:,{_FIELD})*+\r?\n)'
-_BLANK_LINES = r"(?:[ \t]*+\r?\n)*+"
 # After a quote that never closes, all the rest is one last record that is not a line.
-_RECORD = rf"{_BLANK_LINES}({_LINE}|(?s:.++))"
+_RECORD = rf"(?:{BLANK_LINE})*+({WHOLE_RECORD}|(?s:.++))"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -45,49 +40,41 @@ def read_deliveries(spark: SparkSession, path: str, batch_date: dt.date | None =
     """One row per delivered file, from a ``.parquet`` table of files or from a folder of CSV files.
 
     The files of a folder are numbered in name order and dated ``batch_date``, by default today in UTC.
-    A file must fit in a row; :func:`homeledger.sources.csv_tables.read_raw_csv` reads larger ones.
+    A file must fit in a row; :mod:`homeledger.sources.raw` reads files of any size by the same rules.
     """
     if is_table(path):
         return read_parquet(spark, schemas.LISTING_FILES, path)
 
     scan = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    listing = sorted(unquote(file).replace(":///", ":/", 1) for file in scan.inputFiles())
-    numbered = {"file_id": range(1, len(listing) + 1), "file_name": listing}
-    names = spark.createDataFrame(pa.table(numbered, pa.schema({"file_id": pa.int64(), "file_name": pa.string()})))
-    contents = scan.selectExpr("path AS file_name", "length AS file_size", "make_valid_utf8(content) AS content")
+    names = _numbered(filesystem.scanned_files(scan))
+    contents = scan.selectExpr("path AS file_name", "make_valid_utf8(content) AS content")
     # The scan passes over files of zero bytes, which must still be reported.
     empty = names.join(contents, "file_name", "left_anti")
-    files = contents.join(names, "file_name").unionByName(empty, allowMissingColumns=True)
+    files = contents.join(broadcast_if_small(names), "file_name").unionByName(empty, allowMissingColumns=True)
     return files.withColumn("batch_date", F.lit(batch_date or utc_today()))
 
 
+def _numbered(names: DataFrame) -> DataFrame:
+    """Add ``file_id``, counted from 1 in name order. Each range of names is numbered in a task of its own."""
+    ranges = materialize(names.repartitionByRange("file_name").withColumn("range", F.spark_partition_id()), "names")
+    earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    file_id = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy("file_name"))
+    numbered = ranges.join(ranges.groupBy("range").count().withColumn("earlier", earlier), "range")
+    return materialize(numbered.select("file_name", file_id.alias("file_id")), "names")
+
+
 def _cut_into_parts(files: DataFrame) -> DataFrame:
     """One row per small file, and one per run of records of a large file, each with the ``header_line``."""
     content = F.col("content")
-    size = files["file_size"] if "file_size" in files.columns else F.octet_length(content)
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    texts = (
-        files.withColumn("is_divided", size.isNotNull() & (size > LARGE_FILE_BYTES))
+    runs = F.regexp_extract_all("text", F.lit(rf"\G(?:{_RECORD}){{0,{RECORDS_PER_PART}}}+"), 0)
+    parts = F.posexplode(F.when(F.col("is_divided"), runs).otherwise(F.array("text")))
+    return (
+        files.withColumn("is_divided", F.zeroifnull(F.octet_length(content)) > LARGE_FILE_BYTES)
         .withColumn("text", F.concat(text, F.lit("\n")))
         .withColumn("header_line", F.regexp_extract("text", rf"\A{_RECORD}", 1))
+        .select(*FILE_COLUMNS, "is_divided", "header_line", parts.alias("part", "text"))
     )
-    shared = (*FILE_COLUMNS, "is_divided", "header_line")
-    runs = F.regexp_extract_all("text", F.lit(rf"\G(?:{_RECORD}){{0,{RECORDS_PER_PART}}}+"), 0)
-    large = texts.where("is_divided").select(*shared, F.posexplode(runs).alias("part", "text"))
-    small = texts.where("NOT is_divided").select(*shared, F.lit(0).alias("part"), "text")
-    return small.union(large.repartition("file_id", "part"))
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})"', 1), F.lit('""'), F.lit('"'))
-    tail = F.regexp_extract(field, rf'(?s)\A"{_QUOTED_TEXT}"(.*)', 1)
-    return F.when(field.startswith('"'), F.concat(inside, tail)).otherwise(field)
-
-
-def _fields(line: Column) -> Column:
-    quoted = F.transform(F.regexp_extract_all(line, F.lit(rf"\G({_FIELD})(?:,|\r?\n)"), 1), _unquoted)
-    plain = F.split(F.substring_index(F.substring_index(line, "\r\n", 1), "\n", 1), ",")
-    return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
 def _position(column_name: str) -> Column:
@@ -99,16 +86,26 @@ def parse_files(files: DataFrame) -> DataFrame:
     """One row per ``part`` of a file, with the file's ``header``, the part's ``rows`` and what is wrong with them.
 
     A file is unreadable if it has no header, leaves a quote open or has a record longer than its header.
+    The contents are read once: that pass splits the small files, and stores the parts of large ones for a second.
     """
-    quotes_close = F.coalesce(F.try_element_at("line_texts", F.lit(-1)).rlike(rf"\A{_LINE}\z"), F.lit(True))
-    lines = F.when(quotes_close & (F.col("header_line") != ""), F.transform("line_texts", _fields))
+    texts = {"text": F.expr("if(is_divided, NULL, text)"), "put_off": F.expr("if(is_divided, text, NULL)")}
+    first = materialize(_split(_cut_into_parts(files).withColumns(texts), "header_line", "put_off"), "parts")
+    small, large = first.where("NOT is_divided").drop("header_line", "put_off"), first.where("is_divided")
+    if large.isEmpty():
+        return small
+    waiting = large.selectExpr(*FILE_COLUMNS, "is_divided", "header_line", "part", "put_off AS text")
+    return small.union(materialize(_split(waiting.repartition("file_id", "part")), "parts"))
+
+
+def _split(parts: DataFrame, *kept: str) -> DataFrame:
+    quotes_close = F.coalesce(is_whole(F.try_element_at("line_texts", F.lit(-1))), F.lit(True))
+    lines = F.when(quotes_close & (F.col("header_line") != ""), F.transform("line_texts", lambda line: fields(line)))
     with_url = F.filter("rows", lambda row: has_content(unless_missing(F.get(row, "url_position"))))
     missing_columns = F.array_except(F.lit(list(schemas.REQUIRED_COLUMNS)), "header")
     return (
-        _cut_into_parts(files)
-        .withColumn("line_texts", F.regexp_extract_all("text", F.lit(rf"\G{_RECORD}"), 1))
+        parts.withColumn("line_texts", F.regexp_extract_all("text", F.lit(rf"\G{_RECORD}"), 1))
         # As a generator's output the fields are split once, whatever filters and columns follow.
-        .select("*", F.inline(F.array(F.struct(_fields(F.col("header_line")).alias("header"), lines.alias("lines")))))
+        .select("*", F.inline(F.array(F.struct(fields(F.col("header_line")).alias("header"), lines.alias("lines")))))
         .withColumn("rows", F.expr("if(part = 0, slice(lines, 2, array_size(lines)), lines)"))
         .withColumn("url_position", _position("source_url"))
         .select(
@@ -121,6 +118,7 @@ def parse_files(files: DataFrame) -> DataFrame:
             F.array_join(missing_columns, ", ").alias("missing_columns"),
             F.array_size("rows").alias("records"),
             (F.array_size("rows") - F.array_size(with_url)).alias("missing_urls"),
+            *kept,
         )
     )
 
@@ -142,7 +140,10 @@ def file_verdicts(parts: DataFrame) -> DataFrame:
 
 
 def file_records(parts: DataFrame, refusing: tuple[str, ...] = FAILURES[:1]) -> DataFrame:
-    """One raw listing per data record, its fields found by header name, except in files of those verdicts."""
+    """One raw listing per data record, its fields found by header name, except in files of those verdicts.
+
+    Each names its file's ``missing_columns``, so that whoever cleans it later can tell them from empty ones.
+    """
     # Each part answers for itself. Only the few divided files need to hear about their other parts.
     spoilt = file_verdicts(parts.where("is_divided")).where(F.col("verdict").isin(*refusing)).select("file_id")
     positions = {f"{name}_at": _position(name) for name in schemas.RAW_COLUMNS}
@@ -150,12 +151,13 @@ def file_records(parts: DataFrame, refusing: tuple[str, ...] = FAILURES[:1]) ->
     return (
         parts.join(broadcast_if_small(materialize(spoilt, "spoilt-files")), "file_id", "left_anti")
         .withColumns(positions)
-        .select("file_id", "batch_date", "part", *positions, F.posexplode(accepted_rows).alias("offset", "row"))
+        .select("*", F.posexplode(accepted_rows).alias("offset", "row"))
         .withColumn("row", F.transform("row", unless_missing))
         .selectExpr(
             "file_id",
             f"greatest(part * {RECORDS_PER_PART}, 1) + offset AS record_number",
             "batch_date",
             *(f"get(row, {name}_at) AS {name}" for name in schemas.RAW_COLUMNS),
+            "nullif(missing_columns, '') AS missing_columns",
         )
     )

@@ -3,7 +3,11 @@
 import uuid
 from contextlib import ExitStack
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The folders that this process made, and may therefore remove.
+_own_folders: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -60,13 +64,43 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str, scope: ExitStack | None = None) -> str:
-    """Create a uniquely named folder below ``parent`` that goes away with ``scope``, or with the application."""
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``file_name`` of every file of a scan, empty ones included, straight from Spark's own listing."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    listing = java.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    names = spark._jsparkSession.createDataset(listing, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(names.toDF(), spark).select(plain_path("value").alias("file_name"))
+
+
+def plain_path(uri: str) -> Column:
+    """The path in a column of file URIs, without their escapes."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
+
+
+def make_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a uniquely named folder below ``parent``."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
+    _own_folders.add(path)
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if :func:`make_folder` made it in this process. Any other path is left alone."""
+    if path not in _own_folders:
+        return False
+    system, location = _locate(spark, path)
+    _own_folders.remove(path)
+    return system.delete(location, True)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str, scope: ExitStack | None = None) -> str:
+    """A :func:`make_folder` that goes away with ``scope``, or with the application."""
+    path = make_folder(spark, parent, label)
     if scope:
-        scope.callback(system.delete, location, True)
+        scope.callback(remove_if_own, spark, path)
     else:
+        system, location = _locate(spark, path)
         system.deleteOnExit(location)
     return path

@@ -24,15 +24,22 @@ def input_position() -> Column:
     return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
 
 
-def replacing_writer(frame: DataFrame, folders_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces earlier output. Rebalancing gives each folder a few well-sized files."""
-    rows = frame.hint("rebalance", *folders_by) if folders_by else frame
+def replacing_writer(
+    frame: DataFrame, folders_by: Sequence[str] = (), sorted_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrameWriter:
+    """A writer that replaces earlier output, and orders the rows within each file by ``sorted_by``.
+
+    Rebalancing gives each of several folders a few well-sized files, at the cost of a shuffle.
+    """
+    rows = frame.hint("rebalance", *folders_by) if folders_by and rebalance else frame
+    if sorted_by:
+        rows = rows.sortWithinPartitions(*folders_by, *sorted_by)
     return rows.write.mode("overwrite").partitionBy(*folders_by)
 
 
-def write_parquet(frame: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``frame``, replacing earlier output, and return a scan of what was written."""
-    replacing_writer(frame, folders_by).parquet(path)
+def write_parquet(frame: DataFrame, path: str, folders_by: Sequence[str] = (), **layout) -> DataFrame:
+    """Write ``frame`` with a :func:`replacing_writer`, and return a scan of what was written."""
+    replacing_writer(frame, folders_by, **layout).parquet(path)
     return read_parquet(frame.sparkSession, frame.schema, path).select(*frame.columns)
 
 

@@ -1,3 +1,6 @@
+from collections import defaultdict
+from pathlib import Path
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -5,9 +8,10 @@ from hypothesis import strategies as st
 from homeledger import schemas
 from homeledger.execution import work_folder
 from homeledger.jobs import clean, extract
-from homeledger.plans import cleaning, extraction, loading, streams
+from homeledger.jobs.daily import DailyRun
+from homeledger.plans import cleaning, extraction, inputs, loading, streams
 from homeledger.schemas import TEXT, schema_of
-from homeledger.sources import csv_tables, deliveries
+from homeledger.sources import csv_tables, deliveries, raw
 from tests import one_by_one
 from tests.support import assert_same_rows, frame, may, read_rows, rows_of
 
@@ -142,15 +146,63 @@ def test_cleaning_a_folder_names_each_failure(spark, delivery, tmp_path, caplog)
     assert "area_sqm, source_url" in caplog.text
 
 
-@pytest.mark.parametrize("last, splittable", [("/a,b", True), ("/a\nb", False)])
-def test_raw_csv_keeps_its_order_and_is_split_where_that_is_safe(spark, tmp_path, last, splittable):
-    urls = [f"/{number}" for number in range(3000)]
-    for name, lines in {"1.csv": ["N/A"], "2.csv": [*urls, f'"{last}"']}.items():
-        (tmp_path / name).write_text("\n".join(["source_url,extra", *lines]))
+def test_the_load_log_names_the_failed_files_of_a_folder(spark, delivery, tmp_path):
+    log = DailyRun(spark, str(tmp_path / "warehouse")).from_source(extract.Source(files_path=delivery)).log
+    assert sorted((row.file_name.rpartition("/")[2], row.status) for row in log.where("status != 'loaded'").collect()) == [
+        ("b empty.csv", "unreadable"),
+        ("c open quote.csv", "unreadable"),
+        ("d few columns.csv", "missing_columns"),
+    ]
+
+
+@pytest.fixture
+def small_blocks(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-    try:
-        raw = csv_tables.read_raw_csv(spark, str(tmp_path))
-        assert [row.source_url for row in raw.orderBy("ingest_seq").collect()] == [None, *urls, last]
-        assert (raw.rdd.getNumPartitions() > 2) == splittable
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("last", ["/a,b", '/a\n\n,"b\r\n' * 900], ids=["one line", "over several blocks"])
+def test_raw_csv_keeps_its_order_when_it_is_read_in_blocks(spark, tmp_path, small_blocks, last):
+    urls, quoted = [f"/{number}" for number in range(1500)], '"' + last.replace('"', '""') + '"'
+    for name, lines in {"1.csv": ["N/A"], "2.csv": [*urls, quoted, '5" pipe', quoted]}.items():
+        (tmp_path / name).write_text("\n".join(["source_url,extra", *lines]), newline="")
+    rows = raw.read_raw_csv(spark, str(tmp_path)).rows
+    assert [row.source_url for row in rows.orderBy("position").collect()] == [None, *urls, last, '5" pipe', last]
+
+
+def test_raw_csv_is_read_by_the_rules_of_delivered_files(spark, awkward_dir, tmp_path):
+    # Deliberately damaged: a price with unquoted commas, and a quote that would swallow the next records.
+    damaged = [f"{HEADER}\nflat,a,b,flat,4,200,000,120,2026-05-01,/a", f'{HEADER}\nflat,a,b,flat,4,1,,"/a\n,,,,5,,,/b']
+    files = read_rows(awkward_dir, "listing_files")
+    files += [files[0] | {"file_id": number, "content": content} for number, content in enumerate(damaged)]
+    names = {f"file:{tmp_path}/{file['file_id']:013d} +%.csv": file for file in sorted(files, key=lambda f: f["file_id"])}
+    for name, file in names.items():
+        Path(name.removeprefix("file:")).write_text(file["content"] or "", newline="")
+    verdicts = {name: one_by_one.file_verdict(file)["verdict"] for name, file in names.items()}
+    refused = {name: verdict for name, verdict in verdicts.items() if verdict in ("unreadable", "missing_columns")}
+    assert list(refused.values())[:2] == ["unreadable"] * 2
+
+    found = raw.read_raw_csv(spark, str(tmp_path))
+    assert dict(found.refused.select("file_name", "failure").collect()) == refused
+    records = [record for name, file in names.items() if name not in refused for record in one_by_one.file_records(file)]
+    expected = [{name: record[name] for name in schemas.RAW_COLUMNS} for record in records]
+    assert_same_rows(found.rows.orderBy("position").drop("position"), expected, ordered=True)
+
+
+@pytest.mark.parametrize("feed", ["table", "files", "pages"])
+def test_cleaning_by_way_of_csv_gives_the_rows_of_the_direct_route(spark, data_root, tmp_path, feed):
+    folder, handed_over = str(data_root / "sf0.01"), f"{tmp_path}/raw"
+    if feed == "table":
+        csv_tables.write_csv(inputs.raw_listings(spark, folder), f"{handed_over}/records")
+        expected = cleaning.clean_listing_batches(spark, folder)
+    elif feed == "files":
+        extract.from_files(inputs.listing_files(spark, folder), handed_over)
+        expected = clean.clean_files(spark, f"{folder}/listing_files.parquet", f"{tmp_path}/direct")
+    else:
+        days = defaultdict(list)
+        records = extract.from_pages(inputs.result_pages(spark, folder), handed_over)
+        for record in rows_of(records.orderBy("page_id", "card_index")):
+            days[record["listing_date"]].append(record)
+        expected = [row | {"batch_date": day} for day in days for row in one_by_one.clean_batch(days[day], day)]
+    assert_same_rows(clean.clean_batches(spark, f"{handed_over}/records", f"{tmp_path}/clean", "csv"), expected)
