@@ -11,6 +11,7 @@ from homeledger.execution import cached
 from homeledger.jobs import clean, extract, load, publish
 from homeledger.jobs.alerts import LoadFailed, require_loaded
 from homeledger.jobs.daily import DailyRun
+from homeledger.operators.cleaning import Rules
 from homeledger.operators.crawls import DEFAULT_MAX_PAGES
 from homeledger.operators.dedupe import FURTHER_RULES
 from homeledger.plans import inputs
@@ -18,7 +19,7 @@ from homeledger.plans.catalog import plans_by_name
 from homeledger.session import build_session
 from homeledger.sources import filesystem
 from homeledger.streaming import adverts, ingest, prices
-from homeledger.warehouse import audit, repair
+from homeledger.warehouse import audit, compaction, repair
 from homeledger.warehouse.database import Database
 from homeledger.warehouse.store import Warehouse
 
@@ -37,6 +38,8 @@ STREAMS = {
 STREAMS_WITH_TABLES = ("new-listing-volume", "weekly-prices", "price-alerts")
 
 SOURCE_OPTIONS = ("--files", "--pages", "--start-urls")
+RULE_OPTIONS = ("--infer-dates", "--dedupe-by")
+WAREHOUSE_OPTIONS = ("--warehouse", "--stored-tables")
 OPTIONS = {
     "--input": {"required": True, "help": "path to read"},
     "--output": {"required": True, "help": "path to write"},
@@ -82,6 +85,10 @@ def _source(args: argparse.Namespace) -> extract.Source:
     return extract.Source(args.files, args.pages, list(filter(None, map(str.strip, args.start_urls.split(",")))))
 
 
+def _rules(args: argparse.Namespace) -> Rules:
+    return Rules(args.infer_dates, args.dedupe_by)
+
+
 def _present(result: DataFrame, args: argparse.Namespace) -> None:
     if not args.save:
         result.show(ROWS_SHOWN, truncate=False)
@@ -92,7 +99,7 @@ def _present(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _gate(log: DataFrame) -> None:
-    log.drop("observed_dates").orderBy("batch_date").show(ROWS_SHOWN, truncate=False)
+    log.drop("observed_dates", "checksum").orderBy("batch_date").show(ROWS_SHOWN, truncate=False)
     require_loaded(log)
 
 
@@ -111,16 +118,16 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     extract.extract_listings(spark, _source(args), args.output, args.date)
 
 
-@_command("clean", "--input", "--output", "--format", "--date", "--infer-dates", "--dedupe-by")
+@_command("clean", "--input", "--output", "--format", "--date", *RULE_OPTIONS)
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean raw listings, one batch per day."""
-    clean.clean_batches(spark, args.input, args.output, args.format, args.date, args.infer_dates, args.dedupe_by)
+    clean.clean_batches(spark, args.input, args.output, args.format, args.date, _rules(args))
 
 
-@_command("clean-files", "--input", "--output", "--date")
+@_command("clean-files", "--input", "--output", "--date", *RULE_OPTIONS)
 def _clean_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean delivered CSV files, one batch per file."""
-    clean.clean_files(spark, args.input, args.output, args.date)
+    clean.clean_files(spark, args.input, args.output, args.date, _rules(args))
 
 
 @_command("quarantine", "--input", "--output")
@@ -129,13 +136,13 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     clean.quarantine_rows(spark, args.input, args.output)
 
 
-@_command("create", "--warehouse", "--stored-tables")
+@_command("create", *WAREHOUSE_OPTIONS)
 def _create(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the warehouse tables where absent, copying stored ones in if given."""
     load.create_warehouse(spark, args.warehouse, args.stored_tables)
 
 
-@_command("load", "--input", "--format", "--warehouse", "--stored-tables", "--days-per-commit", "--again")
+@_command("load", "--input", "--format", *WAREHOUSE_OPTIONS, "--days-per-commit", "--again")
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load clean batches into the warehouse."""
     log = load.load_clean_batches(
@@ -150,10 +157,10 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     _gate(load.load_into_database(Database(spark, args.jdbc_url), args.input, args.stored_tables))
 
 
-@_command("daily", *SOURCE_OPTIONS, "--raw", "--format", "--dates", "--warehouse", "--stored-tables", "--records")
+@_command("daily", *SOURCE_OPTIONS, "--raw", "--format", "--dates", *WAREHOUSE_OPTIONS, "--records", *RULE_OPTIONS)
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create, extract, clean, load and check."""
-    run = DailyRun(spark, args.warehouse, args.dates, args.records, args.stored_tables)
+    run = DailyRun(spark, args.warehouse, args.dates, args.records, args.stored_tables, _rules(args))
     _gate((run.from_raw(args.raw, args.format) if args.raw else run.from_source(_source(args))).log)
 
 
@@ -181,6 +188,19 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     repair.merge_case_variants(Warehouse(spark, args.warehouse))
 
 
+@_command("repair-references", "--warehouse")
+def _repair_references(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move rows that point to nothing, and the prices that depend on them, into quarantine."""
+    repair.quarantine_dangling_rows(Warehouse(spark, args.warehouse))
+
+
+@_command("compact", "--warehouse")
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the changes of past loads into the tables, and print the folders that are no longer needed."""
+    for folder in compaction.compact(Warehouse(spark, args.warehouse)):
+        print(folder)
+
+
 @_command("export", "--warehouse", "--output", "--months")
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the flat price history in monthly folders."""

@@ -11,17 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.execution import broadcast_if_small, cached, materialize, work_folder
+from homeledger.execution import broadcast_if_small, materialize, scratch_scope, work_folder
 from homeledger.functions.dates import utc_day, utc_today
 from homeledger.jobs import extract
 from homeledger.jobs.alerts import refused_batches, warn_about
-from homeledger.jobs.clean import read_raw
 from homeledger.operators import cleaning
-from homeledger.operators.cleaning import Cleaned
+from homeledger.operators.cleaning import FILE_ORDER, PLAIN_RULES, Cleaned, Rules
+from homeledger.schemas import RAW_COLUMNS
 from homeledger.sources import deliveries
+from homeledger.sources.raw import read_raw
 from homeledger.sources.tables import write_parquet
-from homeledger.warehouse.batches import FILE_FEED, PAGE_FEED, RAW_FEED, Feed
-from homeledger.warehouse.loading import Load, load_batches, unfinished
+from homeledger.warehouse import arrivals
+from homeledger.warehouse.batches import DELIVERY_FEED, FILE_FEED, PAGE_FEED, RAW_FEED, Feed
+from homeledger.warehouse.loading import Load, load_batches
 from homeledger.warehouse.store import Warehouse
 
 
@@ -29,6 +31,7 @@ class DailyRun:
     """One run against one warehouse, which starts from the folder ``stored_tables`` if it is new.
 
     The raw and clean records go to ``records_path``, or to scratch space if nobody wants to keep them.
+    ``rules`` switch on date inference and further deduplication, for every kind of source.
     """
 
     def __init__(
@@ -38,69 +41,84 @@ class DailyRun:
         run_dates: Sequence[dt.date] = (),
         records_path: str | None = None,
         stored_tables: str | None = None,
+        rules: Rules = PLAIN_RULES,
     ):
         self.spark = spark
         self.warehouse = Warehouse(spark, warehouse_path).create(adopt=stored_tables)
         self.run_dates = sorted(set(run_dates))
-        self.records_path = records_path or work_folder(spark, "records")
+        self.records_path = records_path
+        self.rules = rules
 
+    @scratch_scope()
     def from_source(self, source: extract.Source) -> Load:
         """Load from stored pages if the source has start URLs, else from its CSV files."""
         return self._from_pages(source) if source.start_urls else self._from_files(source.files_path)
 
+    @scratch_scope()
     def from_raw(self, raw_path: str, file_format: str = "parquet") -> Load:
-        """Load from a Parquet table with one batch per ``batch_date``, or from one batch of CSV of any size."""
-        if file_format == "csv":
-            days = [self._delivery_day()]
-            raw = read_raw(self.spark, raw_path, file_format, *days)
+        """Load what :func:`homeledger.sources.raw.read_raw` reads. A batch is a day, or a delivery within a day."""
+        raw = read_raw(self.spark, raw_path, file_format, *self.run_dates[:1])
+        cleaning.require_columns(raw.rows)
+        feed = DELIVERY_FEED if "file_id" in raw.rows.columns else RAW_FEED
+        telling = [name for name in RAW_COLUMNS if name in raw.rows.columns]
+        if raw.has_own_days:
+            days, due = self.run_dates, self._due(raw.rows, feed, telling)
         else:
-            days = self.run_dates
-            raw = self._due(read_raw(self.spark, raw_path, file_format, *days[:1]), RAW_FEED)
-        return self._load(cleaning.clean_batches(raw), RAW_FEED, self._days(days))
+            days, due = [self._delivery_day()], arrivals.everything(raw.rows, feed, telling)
+        cleaned = cleaning.clean_batches(due.rows, self.rules).with_refused(raw.refused)
+        return self._load(cleaned, feed, self._days(days), due.receipts)
 
     def _from_pages(self, source: extract.Source) -> Load:
         pages = extract.read_pages(self.spark, source.pages_path, source.start_urls)
-        fetches = self._due(pages.select("crawl_id", utc_day("fetched_at").alias("batch_date")), PAGE_FEED)
+        fetches = pages.select("page_id", "crawl_id", utc_day("fetched_at").alias("batch_date")).distinct()
+        due = self._due(fetches, PAGE_FEED, ["page_id"])
+        receipts = materialize(due.receipts, "receipts")
+        days = broadcast_if_small(receipts).where("NOT is_late").select("batch_date")
         if self.run_dates or self.warehouse.manifest().logs:
             # Whole crawls are read, as one that crosses midnight may stop or fail on the other day.
-            crawls = materialize(fetches.select("crawl_id").distinct(), "due-crawls")
+            crawls = materialize(due.rows.select("crawl_id").distinct(), "due-crawls")
             pages = pages.join(broadcast_if_small(crawls), "crawl_id", "left_semi")
-        records = extract.from_pages(pages, f"{self.records_path}/raw", write_parquet)
+        records = extract.from_pages(pages, self._records("raw"), write_parquet)
         raw = records.withColumns(
             {"batch_date": F.col("listing_date"), "ingest_seq": F.struct("page_id", "card_index")}
         )
-        expected = self._days(self.run_dates) if self.run_dates else fetches.select("batch_date").distinct()
-        return self._load(cleaning.clean_batches(self._due(raw, PAGE_FEED)), PAGE_FEED, expected)
+        cleaned = cleaning.clean_batches(raw.join(days, "batch_date", "left_semi"), self.rules)
+        expected = self._days(self.run_dates) or receipts.where("NOT is_late").select("batch_date")
+        return self._load(cleaned, PAGE_FEED, expected, receipts)
 
     def _from_files(self, files_path: str) -> Load:
         if deliveries.is_table(files_path):
-            days = self.run_dates
-            files = self._due(deliveries.read_deliveries(self.spark, files_path), FILE_FEED)
+            # A file never changes, so its name tells enough and its content is read only once.
+            due = self._due(deliveries.read_deliveries(self.spark, files_path), FILE_FEED, ["file_name"])
+            days, files, receipts = self.run_dates, due.rows, due.receipts
         else:
-            days = [self._delivery_day()]
+            days, receipts = [self._delivery_day()], None
             files = deliveries.read_deliveries(self.spark, files_path, *days)
-        with cached(deliveries.parse_files(files)) as parts:
-            return self._load(cleaning.clean_files(parts), FILE_FEED, self._days(days))
+        cleaned = cleaning.clean_files(deliveries.parse_files(files), self.rules)
+        return self._load(cleaned, FILE_FEED, self._days(days), receipts)
 
     def _delivery_day(self) -> dt.date:
         if len(self.run_dates) > 1:
-            raise ValueError("CSV files carry no batch date, so they are the delivery of a single run date")
+            raise ValueError("This input carries no batch date, so it is the delivery of a single run date")
         return self.run_dates[0] if self.run_dates else utc_today()
 
-    def _due(self, rows: DataFrame, feed: Feed) -> DataFrame:
+    def _due(self, rows: DataFrame, feed: Feed, telling: Sequence[str]) -> arrivals.Due:
         if self.run_dates:
-            return rows.where(F.col("batch_date").isin(self.run_dates))
-        return unfinished(self.warehouse, rows, feed)
+            return arrivals.everything(rows.where(F.col("batch_date").isin(self.run_dates)), feed, telling)
+        return arrivals.unfinished(self.warehouse, rows, feed, telling)
 
     def _days(self, days: Sequence[dt.date]) -> DataFrame | None:
         return self.spark.range(1).select(F.explode(F.lit(list(days))).alias("batch_date")) if days else None
 
-    def _load(self, cleaned: Cleaned, feed: Feed, expected_days: DataFrame | None) -> Load:
+    def _records(self, name: str) -> str:
+        return f"{self.records_path or work_folder(self.spark, 'records')}/{name}"
+
+    def _load(self, cleaned: Cleaned, feed: Feed, expected_days: DataFrame | None, receipts: DataFrame | None) -> Load:
         received = cleaned.batches
         if expected_days is not None:
             silent = expected_days.join(received.select("batch_date").distinct(), "batch_date", "left_anti")
             received = received.unionByName(silent.withColumn("raw_rows", F.lit(0)), allowMissingColumns=True)
-        clean = write_parquet(cleaned.rows, f"{self.records_path}/clean")
-        load = load_batches(self.warehouse, clean, feed, received, loaded_at=dt.datetime.now(dt.UTC))
+        clean = write_parquet(cleaned.rows, self._records("clean"), sorted_by=FILE_ORDER)
+        load = load_batches(self.warehouse, clean, feed, received, dt.datetime.now(dt.UTC), receipts)
         warn_about(refused_batches(load.log), "Batches not loaded")
         return load

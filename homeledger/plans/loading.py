@@ -6,14 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.execution import in_parallel, work_folder
+from homeledger.execution import in_parallel, materialize, work_folder
+from homeledger.functions.dates import month_label
 from homeledger.jobs import extract, load, publish
 from homeledger.jobs.daily import DailyRun
+from homeledger.operators.cleaning import Rules
 from homeledger.plans import inputs
 from homeledger.reports.history import price_summary
 from homeledger.reports.trends import WEEKLY_GROUP
 from homeledger.sources.tables import table_path, write_parquet
-from homeledger.warehouse import audit, batches, merge, repair
+from homeledger.warehouse import audit, batches, compaction, merge, repair
 from homeledger.warehouse.database import Database, embedded_url
 from homeledger.warehouse.loading import Load
 from homeledger.warehouse.model import LISTINGS, LOCATIONS, PRICES, PROPERTY_TYPES, TABLES, Table, Tables
@@ -108,7 +110,17 @@ def file_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the daily run did with each delivered file, so that its sender can be told."""
     run = DailyRun(spark, work_folder(spark, "warehouse"), stored_tables=data_dir)
     log = run.from_source(extract.Source(files_path=table_path(data_dir, "listing_files"))).log
-    return log.drop("version", "feed", "observed_dates")
+    return log.drop("version", "feed", "checksum", "observed_dates")
+
+
+def load_agency_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices that the daily run writes from agencies' exports.
+
+    Each delivery writes dates in its own way, and repeats adverts under other URLs with the same id or attributes.
+    """
+    rules = Rules(infer_dates=True, dedupe_by=("listing_id", "signature"))
+    run = DailyRun(spark, work_folder(spark, "warehouse"), stored_tables=data_dir, rules=rules)
+    return _prices_written(run, run.from_raw(table_path(data_dir, "agency_listings")))
 
 
 def backfill_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +189,8 @@ def _written(table: Table, merged: DataFrame) -> DataFrame:
 
 
 def _merged_lookup(table: Table, tables: Tables, rows: DataFrame, last_ids: dict[str, int]) -> DataFrame:
-    merged = _written(table, merge.get_or_create(table, tables[table], rows, last_ids[table.name]))
+    new = merge.new_names(table, tables[table], merge.names_used(rows), last_ids[table.name])
+    merged = _written(table, tables[table].withColumn("action", F.lit("kept")).union(new))
     return merged.selectExpr(*table.natural_key, table.id_column, "created_at", "action = 'inserted' AS is_new")
 
 
@@ -199,7 +212,8 @@ def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _merged_lookup(LOCATIONS, tables, rows, last_ids),
         lambda: _merged_lookup(PROPERTY_TYPES, tables, rows, last_ids),
     )
-    listings = merge.merge_listings(tables.listings, rows, locations, types, last_ids[LISTINGS.name])
+    changed = materialize(merge.merge_listings(tables.listings, rows, last_ids[LISTINGS.name], is_replay=True), "merged")
+    listings = merge.whole_table(LISTINGS, tables.listings, merge.with_name_ids(changed, locations, types))
     merged = tables.replacing({LOCATIONS: locations, PROPERTY_TYPES: types, LISTINGS: _written(LISTINGS, listings)})
     return merged.named_listings("left").select(
         "source_url", "listing_id", *LISTING_ATTRIBUTES, "created_at", "updated_at"
@@ -209,8 +223,10 @@ def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table with the staged batches merged in, and the action taken on each row."""
     tables, rows, last_ids = _merge_inputs(spark, data_dir, LISTINGS, PRICES)
-    ids = merge.listing_ids(tables.listings, rows, last_ids[LISTINGS.name])
-    prices = _written(PRICES, merge.merge_prices(tables.prices, rows, ids, last_ids[PRICES.name]))
+    listings = merge.merge_listings(tables.listings, rows, last_ids[LISTINGS.name])
+    ids = materialize(listings.select("listing_id", "source_url"), "ids")
+    changed = materialize(merge.merge_prices(tables.prices, rows, ids, last_ids[PRICES.name]), "merged")
+    prices = _written(PRICES, merge.whole_table(PRICES, tables.prices, changed))
     urls = tables.listings.select(ids.columns).union(ids.where(F.col("listing_id") > last_ids[LISTINGS.name]))
     return prices.join(urls, "listing_id").select(
         "source_url", "observed_date", "price_history_id", "price_egp", "price_per_sqm", "created_at", "action"
@@ -264,3 +280,44 @@ def merge_case_variant_listings(spark: SparkSession, data_dir: str) -> DataFrame
             "price_sum",
         )
     )
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged batches in two runs and compact; then, per table and month, what readers see and files hold."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse")).create(adopt=data_dir)
+    staged = inputs.staged_listings(spark, data_dir)
+    load.load_pending(warehouse, staged.where(F.col("batch_date").isin(load.batch_days(staged)[:-1])))
+    load.load_pending(warehouse, staged)
+    compaction.compact(warehouse)
+    tables, measured = warehouse.tables(), {PRICES: ("observed_date", "price_egp"), LISTINGS: ("last_seen_date", "area_sqm")}
+
+    def described(table: Table) -> DataFrame:
+        day, value = measured.get(table, (None, "NULL"))
+        on_disk = compaction.rows_on_disk(warehouse, table).withColumn("is_seen", F.lit(False))
+        return on_disk.union(tables[table].withColumn("is_seen", F.lit(True))).select(
+            F.lit(table.name).alias("table_name"),
+            (month_label(day) if day else F.lit("all")).alias("month"),
+            F.expr(f"if(is_seen, CAST({value} AS decimal(14, 2)), NULL) AS value"),
+            "is_seen",
+        )
+
+    months = reduce(DataFrame.union, map(described, TABLES)).groupBy("table_name", "month")
+    return months.agg(
+        F.count_if("is_seen").alias("row_count"),
+        F.count_if(~F.col("is_seen")).alias("stored_rows"),
+        F.sum("value").alias("value_sum"),
+    )
+
+
+def repair_warehouse_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings and prices that went into quarantine so that no reference dangles, and why."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse")).create(adopt=data_dir)
+    repair.quarantine_dangling_rows(warehouse)
+    listings = repair.quarantined(warehouse, LISTINGS)
+    prices = repair.quarantined(warehouse, PRICES).join(listings.select("listing_id", "source_url"), "listing_id", "left")
+
+    def described(table: Table, rows: DataFrame) -> DataFrame:
+        naming = (f"'{table.name}' AS table_name", f"{table.id_column} AS row_id")
+        return rows.selectExpr(*naming, "listing_id", "source_url", "reason")
+
+    return described(LISTINGS, listings).union(described(PRICES, prices))

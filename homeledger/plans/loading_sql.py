@@ -233,3 +233,30 @@ kept AS (
 SELECT listing_id, source_url, first_seen_date, last_seen AS last_seen_date, merged_listings,
        count(price_egp) AS facts, sum(price_egp)::DECIMAL(24, 2) AS price_sum
 FROM dim_listing JOIN united ON listing_id = survivor LEFT JOIN kept USING (survivor) GROUP BY ALL"""
+
+COMPACT_WAREHOUSE = f"""
+WITH {LOADED},
+held(table_name, month, value) AS (
+    SELECT 'fact_price_history', strftime(observed_date, '%Y-%m'), price_egp FROM prices
+    UNION ALL SELECT 'fact_price_history', strftime(observed_date, '%Y-%m'), price_egp
+              FROM fact_price_history ANTI JOIN dim_listing USING (listing_id)
+    UNION ALL SELECT 'dim_listing', strftime(last_seen_date, '%Y-%m'), area_sqm FROM listings
+    UNION ALL SELECT 'dim_location', 'all', NULL
+              FROM (SELECT city, district FROM dim_location UNION SELECT city, district FROM accepted)
+    UNION ALL SELECT 'dim_property_type', 'all', NULL
+              FROM (SELECT property_type FROM dim_property_type UNION SELECT property_type FROM accepted))
+SELECT table_name, month, count(*) AS row_count, count(*) AS stored_rows, sum(value)::DECIMAL(24, 2) AS value_sum
+FROM held GROUP BY ALL"""
+
+REPAIR_WAREHOUSE_REFERENCES = """
+WITH judged AS (
+    SELECT listing_id, source_url,
+           CASE WHEN location_id NOT IN (SELECT location_id FROM dim_location) THEN 'missing_location'
+                WHEN property_type_id NOT IN (SELECT property_type_id FROM dim_property_type) THEN 'missing_type'
+           END AS reason
+    FROM dim_listing)
+SELECT 'dim_listing' AS table_name, listing_id AS row_id, * FROM judged WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'fact_price_history', price_history_id, listing_id, source_url,
+       if(reason IS NULL, 'missing_listing', 'listing_set_aside')
+FROM fact_price_history LEFT JOIN judged USING (listing_id) WHERE source_url IS NULL OR reason IS NOT NULL"""

@@ -1,12 +1,14 @@
 """Extracting, cleaning and loading as the input arrives."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType
 
 from homeledger import schemas
-from homeledger.execution import as_lookup, cached, in_parallel, materialize, scratch_scope
+from homeledger.execution import as_lookup, in_parallel, materialize, scratch_scope
 from homeledger.jobs.alerts import refused_batches, warn_about
 from homeledger.operators import cards, cleaning
 from homeledger.operators.crawls import is_error
@@ -16,8 +18,9 @@ from homeledger.sources.pages import scan_pages
 from homeledger.sources.tables import read_parquet
 from homeledger.sources.versions import NumberedFolders
 from homeledger.streaming.base import StreamJob
+from homeledger.warehouse import arrivals
 from homeledger.warehouse.batches import STAGED_FEED
-from homeledger.warehouse.loading import load_batches, unfinished
+from homeledger.warehouse.loading import load_batches
 from homeledger.warehouse.store import Warehouse
 
 QUARANTINED_FILES = schemas.prefixed(schemas.LISTING_FILES, failure=TEXT, detail=TEXT)
@@ -66,11 +69,10 @@ class FileCleaning(StreamJob):
 
     @scratch_scope()
     def process(self, files: DataFrame, step: int) -> None:
-        with cached(deliveries.parse_files(files)) as parts:
-            cleaned = cleaning.clean_files(parts)
-            rows, verdicts = in_parallel(
-                self.spark, lambda: self.clean.write(step, cleaned.rows), lambda: materialize(cleaned.batches, "files")
-            )
+        cleaned = cleaning.clean_files(deliveries.parse_files(files))
+        rows, verdicts = in_parallel(
+            self.spark, lambda: self.clean.write(step, cleaned.rows), lambda: materialize(cleaned.batches, "files")
+        )
         failed = as_lookup(verdicts.where("failure IS NOT NULL").select("file_id", "failure", "detail"))
         in_parallel(
             self.spark,
@@ -86,7 +88,8 @@ class FileCleaning(StreamJob):
 class WarehouseLoading(StreamJob):
     """Merge whole clean batches, arriving in date order, into the warehouse at ``output_path``.
 
-    The result is the load log. Because of that log, a repeated micro-batch loads nothing twice.
+    The result is the load log. It knows each batch by a checksum of its rows, so a repeated micro-batch loads
+    nothing twice. Should a batch arrive in several micro-batches, each part is loaded or set aside, and logged.
     """
 
     input_schema = schemas.STAGED_LISTINGS
@@ -100,7 +103,8 @@ class WarehouseLoading(StreamJob):
 
     @scratch_scope()
     def process(self, batches: DataFrame, step: int) -> None:
-        load = load_batches(self.warehouse, unfinished(self.warehouse, batches, STAGED_FEED))
+        due = arrivals.unfinished(self.warehouse, batches, STAGED_FEED, only_new_rows=True)
+        load = load_batches(self.warehouse, due.rows, loaded_at=dt.datetime.now(dt.UTC), receipts=due.receipts)
         warn_about(refused_batches(load.log), f"Batches set aside in micro-batch {step}")
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Checks for what a database would enforce and plain files cannot."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,36 +12,59 @@ from homeledger.warehouse.model import FOREIGN_KEYS, NULLABLE_COLUMNS, TABLES, T
 UNIT_PRICE_TOLERANCE = 100
 
 
-def _result(table: Table, rule: str, groups: DataFrame, violations: Column) -> DataFrame:
-    """One audit row from groups of table rows, each with its ``count``."""
-    return groups.agg(
+def _results(table: Table, groups: DataFrame, **violations: Column) -> DataFrame:
+    """An audit row for each rule, from groups of table rows that each have their ``count``."""
+    totals = groups.agg(
         F.lit(table.name).alias("table_name"),
-        F.lit(rule).alias("rule"),
         F.zeroifnull(F.sum("count")).alias("checked_rows"),
-        F.zeroifnull(F.sum(violations)).alias("violations"),
+        *(F.zeroifnull(F.sum(found)).alias(rule) for rule, found in violations.items()),
     )
+    return totals.unpivot(["table_name", "checked_rows"], list(violations), "rule", "violations")
+
+
+def _by_reference(groups: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Sum groups' ``count`` and ``repeats`` by the id that they refer to; they are ``dangling`` if no row has it."""
+    # Counting both sides in one aggregate needs no join, and a much-used id shrinks before the shuffle.
+    both = groups.select(key, "count", "repeats").union(target.selectExpr(key, "0", "0"))
+    dangling = F.when((F.min("count") > 0) & F.isnotnull(key), F.sum("count"))
+    return both.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("count", "repeats")), dangling.alias("dangling"))
+
+
+def _references(tables: Tables, rule: str, table: Table, target: Table) -> DataFrame:
+    rows = tables[table].selectExpr(target.id_column, "1 AS count", "0 AS repeats")
+    return _results(table, _by_reference(rows, tables[target], target.id_column), **{rule: F.col("dangling")})
+
+
+def _report(results: Iterable[DataFrame]) -> DataFrame:
+    columns = ("table_name", "rule", "checked_rows", "violations", "violations = 0 AS passed")
+    return reduce(DataFrame.union, results).selectExpr(*columns)
+
+
+def references(tables: Tables) -> DataFrame:
+    """The rows of :func:`integrity` for the foreign keys."""
+    return _report(_references(tables, *foreign_key) for foreign_key in FOREIGN_KEYS)
 
 
 def integrity(tables: Tables) -> DataFrame:
-    """One row per table and rule (not null, primary key, unique, foreign keys) with its violations."""
-    size = F.col("count")
-    results = []
+    """One row per table and rule (not null, primary key, unique, foreign keys) with its violations.
+
+    The prices are read twice: nulls are counted along with the ids, and references along with the natural keys.
+    """
+    repeats, results = F.col("count") - 1, []
     for table in TABLES:
-        rows = tables[table]
         incomplete = F.greatest(*(F.isnull(name) for name in table.schema.names if name not in NULLABLE_COLUMNS))
-        results += [
-            _result(table, "not_null", rows.withColumn("count", F.lit(1)), F.when(incomplete, size)),
-            _result(table, "primary_key", rows.groupBy(table.id_column).count(), size - 1),
-            _result(table, "unique", rows.groupBy(*table.natural_key).count(), size - 1),
-        ]
-    for rule, table, target in FOREIGN_KEYS:
-        key = target.id_column
-        # Counting both sides in one aggregate needs no join, and a much-used id shrinks before the shuffle.
-        used = tables[table].select(key, F.lit(1).alias("count"))
-        held = tables[target].select(key, F.lit(0).alias("count"))
-        ids = used.union(held).groupBy(key).agg(F.sum(size).alias("count"), (F.min(size) == 1).alias("absent"))
-        results.append(_result(table, rule, ids, F.when(F.col("absent") & F.isnotnull(key), size)))
-    return reduce(DataFrame.union, results).withColumn("passed", F.col("violations") == 0)
+        ids = tables[table].groupBy(table.id_column).agg(F.count("*").alias("count"), F.count_if(incomplete).alias("nulls"))
+        results.append(_results(table, ids, not_null=F.col("nulls"), primary_key=repeats))
+
+        keys = tables[table].groupBy(*table.natural_key).count().withColumn("repeats", repeats)
+        rules = {"unique": F.col("repeats")}
+        for rule, source, target in FOREIGN_KEYS:
+            if source is table and target.id_column in table.natural_key:
+                keys, rules[rule] = _by_reference(keys, tables[target], target.id_column), F.col("dangling")
+            elif source is table:
+                results.append(_references(tables, rule, table, target))
+        results.append(_results(table, keys, **rules))
+    return _report(results)
 
 
 def listing_history(tables: Tables) -> DataFrame:

@@ -18,6 +18,8 @@ _FITS_EVERY_TYPE = 10 ** (AREA.precision - AREA.scale) - 1
 _NEVER_NULL = set(CLEAN_COLUMNS) - NULLABLE_COLUMNS
 
 LOADED = "loaded"
+# The status of a loaded batch whose input changed after later batches were loaded.
+LATE = "late"
 # The statuses of refused batches that do have clean rows.
 _UNSTORABLE = ("overflow", "missing_value")
 
@@ -39,6 +41,7 @@ STAGED_FEED = Feed("staged")
 RAW_FEED = Feed("raw")
 PAGE_FEED = Feed("pages")
 FILE_FEED = Feed("files", ("batch_date", "file_id"))
+DELIVERY_FEED = Feed("deliveries", ("batch_date", "file_id"))
 
 
 def in_storage_types(clean: DataFrame) -> DataFrame:
@@ -80,6 +83,7 @@ def assess_batches(clean: DataFrame, feed: Feed, received: DataFrame | None = No
     loaded = F.col("status") == LOADED
     verdicts = batches.withColumn("status", F.coalesce("failure", verdict)).select(
         *key,
+        *(name for name in batches.columns if name == "file_name"),
         "status",
         "detail",
         "raw_rows",

@@ -1,18 +1,20 @@
-"""Loading clean batches into a warehouse, each wholly or not at all."""
+"""Loading clean batches into a warehouse, each wholly or not at all, writing only the rows that they change."""
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.execution import broadcast_if_small, in_parallel
-from homeledger.functions.dates import month_label
+from homeledger.execution import in_parallel, materialize, scratch_scope
 from homeledger.warehouse import merge
-from homeledger.warehouse.batches import STAGED_FEED, Feed, assess_batches, loadable_rows
-from homeledger.warehouse.model import LISTINGS, LOCATIONS, PRICES, PROPERTY_TYPES, Table
+from homeledger.warehouse.batches import LATE, LOADED, STAGED_FEED, Feed, assess_batches, loadable_rows
+from homeledger.warehouse.model import LISTINGS, PRICES, Table
 from homeledger.warehouse.store import LOAD_LOG, Change, Warehouse, highest_ids
 
+_LATE_ADVICE = "its input changed after later batches were loaded; name its day to load it again"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -22,70 +24,78 @@ class Load:
     prices: DataFrame
 
 
-def unfinished(warehouse: Warehouse, batches: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of those batches that the load log does not know yet."""
-    finished = broadcast_if_small(warehouse.load_log()).where(F.col("feed") == feed.name)
-    return batches.join(finished, list(feed.batch_key), "left_anti")
-
-
 def load_batches(
     warehouse: Warehouse,
     clean: DataFrame,
     feed: Feed = STAGED_FEED,
     received: DataFrame | None = None,
     loaded_at: dt.datetime | None = None,
+    receipts: DataFrame | None = None,
 ) -> Load:
     """Apply clean batches in order, as one change.
 
     A batch that failed cleaning, is empty or holds a value too large to store is logged and changes
     nothing; the others still load. ``clean`` is read several times, so pass a scan of stored rows.
-    ``received`` and ``loaded_at`` are explained in :mod:`homeledger.warehouse.batches`.
+    ``received`` and ``loaded_at`` are explained in :mod:`homeledger.warehouse.batches`, and ``receipts``
+    in :mod:`homeledger.warehouse.arrivals`.
     """
-    with warehouse.change() as change:
-        verdicts, last_ids = in_parallel(
-            warehouse.spark, lambda: assess_batches(clean, feed, received), change.last_ids
-        )
-        days = verdicts.select(F.explode_outer("observed_dates").alias("day"))
-        # One row per calendar month, and a null for the refused batches.
-        months = {month for (month,) in days.select(month_label("day")).distinct().collect()}
-        if not any(months):
-            refused = verdicts.withColumns(dict.fromkeys(("new_listings", "new_facts"), F.lit(0)))
-            log = change.log(feed.name, refused) if months else warehouse.scan(LOAD_LOG, [])
+    spark = warehouse.spark
+    with scratch_scope(), warehouse.change() as change:
+        verdicts, last_ids = in_parallel(spark, lambda: assess_batches(clean, feed, received), change.last_ids)
+        entries = verdicts if receipts is None else _with_receipts(verdicts, receipts, feed)
+        # One value per calendar day.
+        (days,) = verdicts.select(F.explode("observed_dates").alias("day")).agg(F.collect_set("day")).first()
+        if not days:
+            refused = entries.withColumns(dict.fromkeys(("new_listings", "new_facts"), F.lit(0)))
+            log = warehouse.scan(LOAD_LOG, []) if refused.isEmpty() else change.log(feed.name, refused)
             return Load(log, warehouse.scan(PRICES.schema, []))
 
-        written = _merge_all(change, loadable_rows(clean, verdicts, feed, loaded_at), months, last_ids)
-        log, highest = in_parallel(
-            warehouse.spark,
-            lambda: change.log(feed.name, _with_insert_counts(verdicts.withColumn("batch", feed.batch), written)),
-            lambda: highest_ids(written),
+        rows = loadable_rows(clean, verdicts, feed, loaded_at)
+        lookups, (listings, prices) = in_parallel(
+            spark, lambda: _add_names(change, rows, last_ids), lambda: _merge(change, rows, days, last_ids)
+        )
+        log, highest, *_ = in_parallel(
+            spark,
+            lambda: change.log(feed.name, _with_insert_counts(entries, feed, listings, prices)),
+            lambda: highest_ids({**dict(zip(merge.LOOKUPS, lookups)), PRICES: prices}),
+            lambda: change.amend(LISTINGS, merge.with_name_ids(listings, *lookups)),
+            lambda: change.amend(PRICES, prices.sortWithinPartitions("action", "observed_date")),
         )
         change.manifest.last_ids = {name: max(last_id, highest[name]) for name, last_id in last_ids.items()}
-        return Load(log, written[PRICES].where("action != 'kept'").select(*PRICES.schema.names))
+        layout = change.manifest.tables[PRICES.name]
+        return Load(log, warehouse.scan(PRICES.schema, {*layout.rows, *layout.updates} - change.base.folders()))
+
+
+def _add_names(change: Change, rows: DataFrame, last_ids: dict[str, int]) -> list[DataFrame]:
+    """Insert unseen places and types, and return the two lookup tables."""
+    names = materialize(merge.names_used(rows), "names")
 
+    def add(table: Table) -> DataFrame:
+        change.amend(table, merge.new_names(table, change.stored[table], names, last_ids[table.name]))
+        return change.result(table)
 
-def _merge_all(change: Change, rows: DataFrame, months: set[str], last_ids: dict[str, int]) -> dict[Table, DataFrame]:
-    """Write the four merged tables. The prices need only the listings' ids, and do not wait for their table."""
-    spark, stored_listings = change.warehouse.spark, change.stored(LISTINGS)
+    return in_parallel(change.warehouse.spark, *(partial(add, table) for table in merge.LOOKUPS))
 
-    def write_lookup(table: Table) -> DataFrame:
-        return change.replace(table, merge.get_or_create(table, change.stored(table), rows, last_ids[table.name]))
 
-    def write_dimensions() -> dict[Table, DataFrame]:
-        locations, types = in_parallel(spark, lambda: write_lookup(LOCATIONS), lambda: write_lookup(PROPERTY_TYPES))
-        listings = merge.merge_listings(stored_listings, rows, locations, types, last_ids[LISTINGS.name])
-        return {LOCATIONS: locations, PROPERTY_TYPES: types, LISTINGS: change.replace(LISTINGS, listings)}
+def _merge(change: Change, rows: DataFrame, days: list[dt.date], last_ids: dict[str, int]) -> list[DataFrame]:
+    """The listings and prices that the rows insert or update. Only stored prices of their ``days`` are read."""
+    listings = materialize(merge.merge_listings(change.stored.listings, rows, last_ids[LISTINGS.name]), "listings")
+    stored = change.stored.prices.where(f"""observed_date IN ({", ".join(f"DATE '{day}'" for day in sorted(days))})""")
+    return [listings, materialize(merge.merge_prices(stored, rows, listings, last_ids[PRICES.name]), "prices")]
 
-    def write_prices() -> DataFrame:
-        ids = merge.listing_ids(stored_listings, rows, last_ids[LISTINGS.name])
-        prices = merge.merge_prices(change.stored(PRICES, months), rows, ids, last_ids[PRICES.name])
-        return change.replace(PRICES, prices, months)
 
-    dimensions, prices = in_parallel(spark, write_dimensions, write_prices)
-    return {**dimensions, PRICES: prices}
+def _with_receipts(verdicts: DataFrame, receipts: DataFrame, feed: Feed) -> DataFrame:
+    """Add the checksums, and an entry for each late batch."""
+    entries = verdicts.join(receipts.withColumnRenamed("raw_rows", "rows_received"), list(feed.batch_key), "full")
+    of_late = {"status": LATE, "detail": _LATE_ADVICE, "raw_rows": F.col("rows_received"), "loaded_rows": 0}
+    return entries.withColumns(
+        {name: F.when(F.col("is_late"), value).otherwise(F.col(name)) for name, value in of_late.items()}
+    )
 
 
-def _with_insert_counts(verdicts: DataFrame, written: dict[Table, DataFrame]) -> DataFrame:
-    for table, name in ((LISTINGS, "new_listings"), (PRICES, "new_facts")):
-        inserted = written[table].groupBy(F.col("inserted_by").alias("batch")).agg(F.count("*").alias(name))
-        verdicts = verdicts.join(inserted, "batch", "left").fillna(0, [name])
-    return verdicts
+def _with_insert_counts(entries: DataFrame, feed: Feed, listings: DataFrame, prices: DataFrame) -> DataFrame:
+    inserts = listings.selectExpr("inserted_by AS batch", "1 AS new_listings", "0 AS new_facts")
+    inserts = inserts.union(prices.selectExpr("inserted_by", "0", "1"))
+    counts = inserts.groupBy("batch").agg(*(F.sum(name).alias(name) for name in inserts.columns[1:]))
+    loaded = entries.withColumn("batch", F.when(F.col("status") == LOADED, feed.batch))
+    return loaded.join(counts, "batch", "left").fillna(0, inserts.columns[1:])

@@ -2,21 +2,37 @@
 
 Any number of batches is applied in one pass. They are first reduced to their net effect on each key,
 by the same column rules that then merge that effect into the stored table, so the result equals loading
-them one after another.
+them one after another. A merge returns only the rows that it inserts or updates.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from homeledger.execution import broadcast_if_small
 from homeledger.operators.dedupe import aggregate_by
+from homeledger.operators.salting import look_up
+from homeledger.schemas import CLEAN_LISTING
 from homeledger.warehouse.model import LISTINGS, LOCATIONS, PRICES, PROPERTY_TYPES, Table
 
 # Keys are numbered within this many hash lanes, so numbering needs no global sort.
 ID_LANES = 16_384
 
+LOOKUPS = (LOCATIONS, PROPERTY_TYPES)
+_NAMES = tuple(name for table in LOOKUPS for name in table.natural_key)
+_NAME_IDS = tuple(table.id_column for table in LOOKUPS)
+
+# Listings are merged with the names of their place and type, and so need not wait for the lookup tables.
+_NAMED_LISTINGS = replace(
+    LISTINGS,
+    schema=StructType(
+        [*(column for column in LISTINGS.schema if column.name not in _NAME_IDS), *(CLEAN_LISTING[n] for n in _NAMES)]
+    ),
+    overwritten=(*LISTINGS.overwritten, *_NAMES),
+)
+
 
 def net_effect(table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """One row per key with the attributes that its batches leave behind, and its ``first_batch``."""
@@ -42,12 +58,12 @@ def _with_free_ids(table: Table, changes: DataFrame, last_id: int) -> DataFrame:
 def upsert(table: Table, stored: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
     """Merge a :func:`net_effect` into the stored rows.
 
-    The result has the table's columns, the ``action`` taken on each row ('inserted', 'updated' or
-    'kept') and, for a new row, the batch it was ``inserted_by``.
+    The result has a row per change with the table's columns, the ``action`` ('inserted' or 'updated') and, for
+    a new row, the batch it was ``inserted_by``. Stored columns that are overwritten anyway are not read.
     """
     key = list(table.natural_key)
-    joined = stored.alias("old").join(_with_free_ids(table, changes, last_id).alias("new"), key, "full")
-    inserted, addressed = F.isnull(f"old.{table.id_column}"), F.isnotnull(f"new.{table.id_column}")
+    joined = _with_free_ids(table, changes, last_id).alias("new").join(stored.alias("old"), key, "left")
+    inserted = F.isnull(f"old.{table.id_column}")
 
     def merged(name: str) -> Column | str:
         old, new = f"old.{name}", f"new.{name}"
@@ -55,47 +71,55 @@ def upsert(table: Table, stored: DataFrame, changes: DataFrame, last_id: int) ->
             return name
         if name in table.advanced:
             return F.greatest(old, new).alias(name)
-        takes_new = addressed if name in table.overwritten else inserted
-        return F.when(takes_new, F.col(new)).otherwise(F.col(old)).alias(name)
+        if name in table.overwritten:
+            return new
+        return F.when(inserted, F.col(new)).otherwise(F.col(old)).alias(name)
 
     return joined.select(
         *map(merged, table.schema.names),
-        F.when(inserted, "inserted").when(addressed, "updated").otherwise("kept").alias("action"),
+        F.when(inserted, "inserted").otherwise("updated").alias("action"),
         F.when(inserted, F.col("first_batch")).alias("inserted_by"),
     )
 
 
-def get_or_create(table: Table, stored: DataFrame, rows: DataFrame, last_id: int) -> DataFrame:
-    """The stored rows of a lookup table, plus one for every natural key that only ``rows`` name."""
-    # Only the first load time matters, and ordering by a plain value spares Spark from sorting the rows.
-    names = net_effect(table, rows.withColumn("batch", F.col("loaded_at")))
-    return upsert(table, stored, names, last_id).drop("inserted_by")
+def whole_table(table: Table, stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """The result of a merge, together with the stored rows that it left alone, whose ``action`` is 'kept'."""
+    kept = stored.join(merged, table.id_column, "left_anti").withColumn("action", F.lit("kept"))
+    return kept.union(merged.select(kept.columns))
 
 
-def _with_ids(rows: DataFrame, table: Table, lookup: DataFrame) -> DataFrame:
-    return rows.join(lookup.select(table.id_column, *table.natural_key), list(table.natural_key))
+def names_used(rows: DataFrame) -> DataFrame:
+    """Each combination of place and type in loadable rows, as first ``loaded_at``. It feeds both lookup tables."""
+    return rows.groupBy(*_NAMES).agg(F.min("loaded_at").alias("loaded_at"))
 
 
-def merge_listings(
-    stored: DataFrame, rows: DataFrame, locations: DataFrame, property_types: DataFrame, last_id: int
-) -> DataFrame:
-    """Upsert loadable rows into the listings. The two lookup tables already hold all their names."""
-    placed = _with_ids(rows, LOCATIONS, broadcast_if_small(locations))
-    typed = _with_ids(placed, PROPERTY_TYPES, broadcast_if_small(property_types))
-    seen = typed.withColumns(dict.fromkeys(("first_seen_date", "last_seen_date"), F.col("listing_date")))
-    return upsert(LISTINGS, stored, net_effect(LISTINGS, seen), last_id)
+def new_names(table: Table, stored: DataFrame, names: DataFrame, last_id: int) -> DataFrame:
+    """The rows to insert into a lookup table, so that it has all :func:`names_used`."""
+    key = list(table.natural_key)
+    unknown = names.join(stored, key, "left_anti").groupBy(key).agg(F.min("loaded_at").alias("created_at"))
+    return _with_free_ids(table, unknown, last_id).select(*table.schema.names, F.lit("inserted").alias("action"))
+
+
+def merge_listings(stored: DataFrame, rows: DataFrame, last_id: int, is_replay: bool = False) -> DataFrame:
+    """Upsert loadable rows into the listings, leaving places and types to :func:`with_name_ids`.
+
+    ``updated_at`` never goes back, except in a replay, which sets the time of the replayed load.
+    """
+    table = _NAMED_LISTINGS if is_replay else replace(_NAMED_LISTINGS, advanced=(*LISTINGS.advanced, "updated_at"))
+    seen = rows.withColumns(dict.fromkeys(("first_seen_date", "last_seen_date"), F.col("listing_date")))
+    return upsert(table, stored, net_effect(table, seen), last_id)
 
 
-def listing_ids(stored: DataFrame, rows: DataFrame, last_id: int) -> DataFrame:
-    """The ``listing_id`` that :func:`merge_listings` gives each ``source_url`` of the same rows."""
-    offered = _with_free_ids(LISTINGS, rows.select("source_url").distinct(), last_id)
-    resolved = offered.alias("new").join(stored.alias("old"), "source_url", "left")
-    return resolved.selectExpr("coalesce(old.listing_id, new.listing_id) AS listing_id", "source_url")
+def with_name_ids(listings: DataFrame, locations: DataFrame, property_types: DataFrame) -> DataFrame:
+    """Replace the names of merged listings by their ids in the two lookup tables, which hold them all."""
+    for table, lookup in zip(LOOKUPS, (locations, property_types)):
+        listings = look_up(listings, lookup.select(table.id_column, *table.natural_key), table.natural_key, ["listing_id"])
+    return listings.drop(*_NAMES)
 
 
-def merge_prices(stored: DataFrame, rows: DataFrame, ids: DataFrame, last_id: int) -> DataFrame:
-    """Upsert loadable rows into the price history, given their :func:`listing_ids`."""
+def merge_prices(stored: DataFrame, rows: DataFrame, listings: DataFrame, last_id: int) -> DataFrame:
+    """Upsert loadable rows into the price history, given the result of :func:`merge_listings` for them."""
     # Reducing by URL before resolving it leaves a promoted advert with one row a day in the join.
     observations = rows.withColumnRenamed("listing_date", "observed_date")
     changes = net_effect(PRICES, observations, key=("source_url", "observed_date"))
-    return upsert(PRICES, stored, _with_ids(changes, LISTINGS, ids), last_id)
+    return upsert(PRICES, stored, changes.join(listings.select("source_url", "listing_id"), "source_url"), last_id)

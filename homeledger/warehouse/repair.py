@@ -1,16 +1,19 @@
-"""Uniting listings whose URLs differ only in case.
+"""Repairs of the warehouse: uniting listings whose URLs differ only in case, and removing dangling rows.
 
 Cleaning ignores case within a batch, but the warehouse key does not, so two spellings that arrive on
-different days become two listings with half a price history each.
+different days become two listings with half a price history each. References dangle where the tables
+were copied from elsewhere one after the other.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.execution import broadcast_if_small, in_parallel, materialize
+from homeledger.execution import broadcast_if_small, in_parallel, materialize, scratch_scope
 from homeledger.operators.dedupe import aggregate_by, keep_greatest
-from homeledger.operators.salting import join_salted, salted, salts
-from homeledger.warehouse.model import LISTINGS, PRICES
+from homeledger.operators.salting import join_salted, look_up, salted, salts
+from homeledger.schemas import TEXT, prefixed
+from homeledger.warehouse import audit
+from homeledger.warehouse.model import LISTINGS, LOCATIONS, PRICES, PROPERTY_TYPES, Table, Tables
 from homeledger.warehouse.store import Warehouse
 
 
@@ -53,12 +56,55 @@ def merge_case_variants(warehouse: Warehouse) -> DataFrame:
     Where two members have a price on the same day, the one loaded last stays.
     """
     with warehouse.change() as change:
-        variants = materialize(case_variants(change.stored(LISTINGS)), "case-variants")
+        variants = materialize(case_variants(change.stored.listings), "case-variants")
         if not variants.isEmpty():
             lookup = broadcast_if_small(variants)
             in_parallel(
                 warehouse.spark,
-                lambda: change.replace(LISTINGS, _surviving_listings(change.stored(LISTINGS), lookup)),
-                lambda: change.replace(PRICES, _united_prices(change.stored(PRICES), lookup)),
+                lambda: change.replace(LISTINGS, _surviving_listings(change.stored.listings, lookup)),
+                lambda: change.replace(PRICES, _united_prices(change.stored.prices, lookup)),
             )
     return variants
+
+
+def _dangling_listings(tables: Tables) -> DataFrame:
+    listings = tables.listings
+    for table, found in ((LOCATIONS, "has_location"), (PROPERTY_TYPES, "has_type")):
+        held = tables[table].select(table.id_column, F.lit(True).alias(found))
+        listings = look_up(listings, held, [table.id_column], ["listing_id"], "left")
+    reason = F.when(F.isnull("has_location"), "missing_location").when(F.isnull("has_type"), "missing_type")
+    return listings.withColumn("reason", reason).where("reason IS NOT NULL")
+
+
+def _dangling_prices(tables: Tables, dangling_listings: DataFrame) -> DataFrame:
+    set_aside = dangling_listings.selectExpr("listing_id", "false AS is_sound")
+    owners = tables.listings.select("listing_id").join(set_aside, "listing_id", "left").fillna(True)
+    reason = F.when(F.isnull("is_sound"), "missing_listing").otherwise("listing_set_aside")
+    return tables.prices.join(owners, "listing_id", "left").where("is_sound IS NOT true").withColumn("reason", reason)
+
+
+def quarantine_dangling_rows(warehouse: Warehouse) -> None:
+    """Move listings without a place or type, and prices without a sound listing, into :func:`quarantined`.
+
+    The repaired tables and the quarantine are committed together, after a check that nothing dangles any more.
+    The ids of the rows set aside are never given out again.
+    """
+    with scratch_scope(), warehouse.change() as change:
+        listings = materialize(_dangling_listings(change.stored), "dangling-listings")
+        prices = materialize(_dangling_prices(change.stored, listings), "dangling-prices")
+
+        def move(table: Table, dangling: DataFrame) -> None:
+            if not dangling.isEmpty():
+                change.set_aside(table, dangling)
+                change.replace(table, change.stored[table].join(broadcast_if_small(dangling), table.id_column, "left_anti"))
+
+        *_, change.manifest.last_ids = in_parallel(
+            warehouse.spark, lambda: move(LISTINGS, listings), lambda: move(PRICES, prices), change.last_ids
+        )
+        if failed := audit.references(Tables(change.result)).where("NOT passed").collect():
+            raise RuntimeError(f"References would still dangle after the repair: {failed}")
+
+
+def quarantined(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows that were moved out of a table, each with its ``reason`` and all its values."""
+    return warehouse.scan(prefixed(table.schema, reason=TEXT), warehouse.manifest().quarantine.get(table.name, []))

@@ -5,15 +5,16 @@ up each table, and readers follow the newest one. A change writes its folders fi
 last, so a job that dies halfway leaves nothing that anyone reads::
 
     <warehouse>/manifests/00000007.json
-    <warehouse>/data/00000007-<token>/dim_listing/
-    <warehouse>/data/00000007-<token>/fact_price_history/observed_month=2026-06/
+    <warehouse>/data/fact_price_history/00000006-<token>/observed_month=2026-05/
+    <warehouse>/data/fact_price_history/00000007-<token>/action=inserted/
+    <warehouse>/data/fact_price_history/00000007-<token>/action=updated/
 
-Prices are kept by month, and a change rewrites only the months it touches.
+A load writes only the rows that it inserts or updates, and readers take an updated row in the place of
+the older ones with its id. :mod:`homeledger.warehouse.compaction` folds these folders together again.
 """
 
 import copy
 import json
-import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -23,18 +24,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from homeledger.execution import in_parallel
+from homeledger.execution import broadcast_if_small, in_parallel
 from homeledger.functions.dates import month_label
+from homeledger.operators.dedupe import keep_greatest
 from homeledger.schemas import BIGINT, DATE, INT, TEXT, schema_of
 from homeledger.sources import filesystem
 from homeledger.sources.tables import read_parquet, table_path
-from homeledger.warehouse.model import FOREIGN_KEYS, PRICES, TABLES, Table, Tables
+from homeledger.warehouse.model import PRICES, TABLES, Table, Tables
 
 LOAD_LOG = schema_of(
     version=INT,
     feed=TEXT,
     batch_date=DATE,
     file_id=BIGINT,
+    file_name=TEXT,
+    checksum=BIGINT,
     status=TEXT,
     detail=TEXT,
     raw_rows=BIGINT,
@@ -44,34 +48,44 @@ LOAD_LOG = schema_of(
     observed_dates=ArrayType(DATE),
 )
 
-# The part name of a folder that holds a whole table rather than one month of it.
-_WHOLE = "*"
+LOG_NAME = "load_log"
 _MONTH = "observed_month"
 
 
+@dataclass
+class Layout:
+    """The folders of a table: ``rows`` hold each id once, and ``updates`` newer states of some of those rows."""
+
+    rows: list[str] = field(default_factory=list)
+    updates: list[str] = field(default_factory=list)
+    is_compact: bool = True
+
+
 @dataclass
 class Manifest:
-    """One version of the warehouse: the folder of each part of each table, and of each load's log."""
+    """One version of the warehouse: the folders of each table, of the load log and of each table's quarantine."""
 
     version: int
-    parts: dict[str, dict[str, str]]
+    tables: dict[str, Layout]
     logs: list[str] = field(default_factory=list)
+    quarantine: dict[str, list[str]] = field(default_factory=dict)
     # Per table, an id above which nothing is held or referred to; absent until a load needs it.
     last_ids: dict[str, int] = field(default_factory=dict)
 
+    def folders(self) -> set[str]:
+        held = [self.logs, *self.quarantine.values(), *(layout.rows + layout.updates for layout in self.tables.values())]
+        return set().union(*held)
+
 
 def highest_ids(rows: dict[Table, DataFrame]) -> dict[str, int]:
-    """Per table name, the highest id that the given rows hold or refer to."""
+    """Per table name, the highest id that the given rows hold or refer to; 0 if there is none."""
 
-    def of(table: Table) -> DataFrame:
-        owners = [table, *(target for _, source, target in FOREIGN_KEYS if source is table)]
-        highest = rows[table].agg(*(F.max(owner.id_column).alias(owner.name) for owner in owners))
-        return highest.unpivot([], None, "name", "id")
+    def ids(frame: DataFrame) -> DataFrame:
+        return frame.selectExpr(*(t.id_column if t.id_column in frame.columns else "0L" for t in TABLES))
 
-    found: dict[str, int] = {}
-    for name, highest in reduce(DataFrame.union, map(of, rows)).collect():
-        found[name] = max(found.get(name, 0), highest or 0)
-    return found
+    names = [table.name for table in TABLES]
+    highest = reduce(DataFrame.union, map(ids, rows.values())).toDF(*names).groupBy().max().first()
+    return {name: max(found or 0, 0) for name, found in zip(names, highest)}
 
 
 class Warehouse:
@@ -88,13 +102,15 @@ class Warehouse:
         """Create the four tables unless they exist, in which case nothing changes.
 
         They start empty, or as the tables of the folder ``adopt``. Adopted files are read where they
-        lie, and never altered, until a load writes the warehouse's own.
+        lie, and never altered, until a compaction writes the warehouse's own.
         """
+
+        def adopted(table: Table) -> Layout:
+            return Layout([filesystem.qualified(self.spark, table_path(adopt, table.name))], is_compact=False)
+
         if not self.exists():
-            parts: dict[str, dict[str, str]] = {table.name: {} for table in TABLES}
-            if adopt:
-                parts = {name: {_WHOLE: filesystem.qualified(self.spark, table_path(adopt, name))} for name in parts}
-            self.publish(Manifest(0, parts, last_ids={} if adopt else dict.fromkeys(parts, 0)))
+            tables = {table.name: adopted(table) if adopt else Layout() for table in TABLES}
+            self.publish(Manifest(0, tables, last_ids={} if adopt else dict.fromkeys(tables, 0)))
         return self
 
     def manifest(self, version: int | None = None) -> Manifest:
@@ -102,7 +118,8 @@ class Warehouse:
         names = self._manifest_names() if version is None else [f"{version:08d}.json"]
         if not names:
             raise FileNotFoundError(f"No warehouse at {self.path}")
-        return Manifest(**json.loads(filesystem.read_text(self.spark, f"{self.path}/manifests/{names[-1]}")))
+        stored = json.loads(filesystem.read_text(self.spark, f"{self.path}/manifests/{names[-1]}"))
+        return Manifest(**stored | {"tables": {name: Layout(**layout) for name, layout in stored["tables"].items()}})
 
     def publish(self, manifest: Manifest) -> None:
         path = f"{self.path}/manifests/{manifest.version:08d}.json"
@@ -110,8 +127,20 @@ class Warehouse:
 
     def tables(self, version: int | None = None) -> Tables:
         """The four tables, consistent with each other and unaffected by later loads."""
-        parts = self.manifest(version).parts
-        return Tables(lambda table: self.scan(table.schema, parts[table.name].values()))
+        return self.tables_of(self.manifest(version))
+
+    def tables_of(self, manifest: Manifest) -> Tables:
+        return Tables(lambda table: self.current_rows(table, manifest.tables[table.name]))
+
+    def current_rows(self, table: Table, layout: Layout) -> DataFrame:
+        rows = self.scan(table.schema, layout.rows)
+        if not layout.updates:
+            return rows
+        latest = updates = self.scan(table.schema, layout.updates)
+        if len(layout.updates) > 1:
+            # A folder's name starts with its version.
+            latest = keep_greatest(updates.select("*", "_metadata.file_path"), [table.id_column], ["file_path"])
+        return rows.join(broadcast_if_small(updates), table.id_column, "left_anti").union(latest.drop("file_path"))
 
     def load_log(self) -> DataFrame:
         """A row for every batch that was ever loaded or refused."""
@@ -131,13 +160,13 @@ class Warehouse:
         """Collect writes and publish them together, unless the block raises or writes nothing."""
         change = Change(self)
         yield change
-        if (change.manifest.parts, change.manifest.logs) != (change.base.parts, change.base.logs):
+        if change.manifest.folders() != change.base.folders():
             self.publish(change.manifest)
 
     def fill(self, tables: Tables) -> None:
         """Copy the given rows, unchanged, into those tables that have never held any."""
         with self.change() as change:
-            if empty := [table for table in TABLES if not change.base.parts[table.name]]:
+            if empty := [table for table in TABLES if not change.base.tables[table.name].rows]:
                 in_parallel(self.spark, *(partial(change.replace, table, tables[table]) for table in empty))
                 change.manifest.last_ids = {}
 
@@ -153,44 +182,55 @@ class Change:
         self.base = warehouse.manifest()
         self.manifest = copy.deepcopy(self.base)
         self.manifest.version += 1
-        self._folder = f"data/{self.manifest.version:08d}-{uuid.uuid4().hex[:12]}"
-
-    def stored(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
-        """The rows before this change: all, or those of the parts that hold prices of ``months``."""
-        return self.warehouse.scan(table.schema, self._parts(table, months).values())
-
-    def replace(self, table: Table, rows: DataFrame, months: Collection[str] | None = None) -> DataFrame:
-        """Put ``rows`` in the place of ``stored(table, months)``, and return a scan of them.
-
-        Columns beyond the table's are written too. The scan has them; readers of the table do not.
-        """
-        folder = f"{self._folder}/{table.name}"
-        path = f"{self.warehouse.path}/{folder}"
+        self.stored = warehouse.tables_of(self.base)
+
+    def result(self, table: Table) -> DataFrame:
+        """The rows that the table will have after this change; ``stored`` has those before it."""
+        return self.warehouse.current_rows(table, self.manifest.tables[table.name])
+
+    def amend(self, table: Table, merged: DataFrame) -> None:
+        """Add the rows whose ``action`` is 'inserted', and put the 'updated' ones in the place of their ids."""
+        written = self._write(table.name, merged.select(*table.schema.names, "action"), "action")
+        layout = self.manifest.tables[table.name]
+        for folder in written:
+            (layout.rows if folder.endswith("=inserted") else layout.updates).append(folder)
+            layout.is_compact = False
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the whole table, in well-sized files, and prices in a folder per month."""
+        rows = rows.select(*table.schema.names)
         if table is PRICES:
             by_month = rows.withColumn(_MONTH, month_label("observed_date")).hint("rebalance", _MONTH)
-            by_month.write.partitionBy(_MONTH).parquet(path)
-            names = [name for name in filesystem.list_names(self.warehouse.spark, path) if name.startswith(_MONTH)]
-            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+            written = self._write(table.name, by_month.sortWithinPartitions(_MONTH, "observed_date"), _MONTH)
         else:
-            rows.write.parquet(path)
-            written = {_WHOLE: folder}
-        replaced = self._parts(table, months)
-        kept = {part: held for part, held in self.base.parts[table.name].items() if part not in replaced}
-        self.manifest.parts[table.name] = kept | written
-        return self.warehouse.scan(rows.schema, written.values())
+            written = self._write(table.name, rows.hint("rebalance"))
+        self.manifest.tables[table.name] = Layout(written)
 
     def log(self, feed: str, entries: DataFrame) -> DataFrame:
         """Add the batches of a feed to the load log, and return a scan of them."""
-        folder = f"{self._folder}/load_log"
         stamped = entries.withColumns({"version": F.lit(self.manifest.version), "feed": F.lit(feed)})
-        stamped.to(LOAD_LOG).write.parquet(f"{self.warehouse.path}/{folder}")
-        self.manifest.logs.append(folder)
-        return self.warehouse.scan(LOAD_LOG, [folder])
+        written = self._write(LOG_NAME, stamped.to(LOAD_LOG))
+        self.manifest.logs += written
+        return self.warehouse.scan(LOAD_LOG, written)
+
+    def fold_log(self) -> None:
+        self.manifest.logs = self._write(LOG_NAME, self.warehouse.scan(LOAD_LOG, self.manifest.logs).hint("rebalance"))
+
+    def set_aside(self, table: Table, rows: DataFrame) -> None:
+        """Add rows with a ``reason`` to the table's quarantine."""
+        written = self._write(f"{table.name}_quarantine", rows.select(*table.schema.names, "reason"))
+        self.manifest.quarantine.setdefault(table.name, []).extend(written)
 
     def last_ids(self) -> dict[str, int]:
         """Per table name, an id above which new ones are free, dangling references considered."""
-        return self.base.last_ids or highest_ids({table: self.stored(table) for table in TABLES})
-
-    def _parts(self, table: Table, months: Collection[str] | None) -> dict[str, str]:
-        parts = self.base.parts[table.name]
-        return {part: folder for part, folder in parts.items() if months is None or part in (_WHOLE, *months)}
+        return self.base.last_ids or highest_ids({table: self.stored[table] for table in TABLES})
+
+    def _write(self, name: str, rows: DataFrame, *folders_by: str) -> list[str]:
+        """Write a new folder of the data set ``name``, and return it, or the folders within it."""
+        spark, root = self.warehouse.spark, self.warehouse.path
+        path = filesystem.make_folder(spark, f"{root}/data/{name}", f"{self.manifest.version:08d}")
+        rows.write.mode("append").partitionBy(*folders_by).parquet(path)
+        folder = path.removeprefix(f"{root}/")
+        if not folders_by:
+            return [folder]
+        return [f"{folder}/{part}" for part in filesystem.list_names(spark, path) if part.startswith(folders_by)]

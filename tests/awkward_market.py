@@ -71,6 +71,18 @@ def raw_listings(random: Random) -> list[dict]:
     return [row | {"ingest_seq": number} for number, row in enumerate(rows)]
 
 
+def agency_listings(random: Random) -> list[dict]:
+    """Three deliveries a day, each with its own way to write dates, and half of whose rows show one home."""
+    home = {"city": "Alpha", "district": "North", "property_type": "Flat", "area_sqm": "9", "bedrooms": None}
+    rows = []
+    for row in raw_listings(random):
+        delivery = random.randrange(3)
+        day = may(random.randrange(1, 28)).strftime(["%d/%m/%Y", "%b %d, %Y", "%Y-%m-%d"][delivery])
+        dated = {"delivery_id": delivery, "listing_date": random.choice([day] * 6 + [None, "soon", "2026/05/02"])}
+        rows.append(row | dated | random.choice([{}, home | {"bathrooms": "1", "price_egp": "5"}]))
+    return rows
+
+
 def staged_listings(random: Random) -> list[dict]:
     rows = []
     for day in (20, 21, 23, 24, 25):
@@ -219,4 +231,5 @@ def write(folder: Path, seed: int) -> str:
         listing_files=listing_files(random),
         **warehouse(random),
         **crawls(random),
+        agency_listings=agency_listings(random),
     )

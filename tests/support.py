@@ -19,6 +19,7 @@ from homeledger.warehouse.model import TABLES
 
 SCHEMAS = {
     "raw_listings": schemas.RAW_LISTINGS,
+    "agency_listings": schemas.AGENCY_LISTINGS,
     "listing_files": schemas.LISTING_FILES,
     "crawl_runs": schemas.CRAWL_RUNS,
     "result_pages": schemas.RESULT_PAGES,

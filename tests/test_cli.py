@@ -1,8 +1,10 @@
 """The commands, end to end, on the example delivery that the README uses."""
 
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from homeledger.cli import main
@@ -81,6 +83,9 @@ def test_maintenance_commands(spark, awkward_dir, tmp_path):
     assert [folder.name for folder in (tmp_path / "export").glob("observed*")] == ["observed_month=2026-04"]
     with pytest.raises(SystemExit, match="integrity"):
         run("audit", *warehouse)
+    run("repair-references", *warehouse)
+    run("compact", *warehouse)
+    run("audit", *warehouse)
 
 
 def test_the_daily_run_on_one_csv_batch_of_any_size(spark, tmp_path):
@@ -88,6 +93,28 @@ def test_the_daily_run_on_one_csv_batch_of_any_size(spark, tmp_path):
     assert stored_prices(spark, tmp_path) == EXPECTED
 
 
+def test_the_daily_run_reports_a_damaged_csv_file_and_loads_the_others(spark, tmp_path):
+    shutil.copytree(EXAMPLE, tmp_path / "in")
+    # Deliberately damaged: the last record is longer than the header.
+    (tmp_path / "in" / "overlong.csv").write_text((EXAMPLE / "listings.csv").read_text() + "," * 20)
+    with pytest.raises(SystemExit, match="overlong.csv, status=unreadable"):
+        run("daily", "--raw", tmp_path / "in", "--format", "csv", "--warehouse", tmp_path / "warehouse")
+    assert stored_prices(spark, tmp_path / "warehouse") == EXPECTED
+
+
+def test_the_daily_run_can_infer_dates_and_deduplicate_further(spark, tmp_path):
+    header = "listing_id,title,price_egp,listing_date,source_url,city,district,property_type,area_sqm\n"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_text(f"{header}7,old,1,25/04/2026,/a\n7,new,2,03/05/2026,/b\n8,twin,2,02/05/2026,/c")
+    (tmp_path / "in" / "2.csv").write_text(f"{header}7,z,4,5/20/2026,/z\n9,y,5,5/3/2026,/y\n")
+    options = ("--infer-dates", "--dedupe-by", "listing_id", "signature", "--records", tmp_path / "records")
+    run("daily", "--files", tmp_path / "in", "--warehouse", tmp_path / "warehouse", *options)
+    expected = [(may(3), "New", 2, None), (may(3), "Y", 5, None), (may(20), "Z", 4, None)]
+    assert stored_prices(spark, tmp_path / "warehouse") == expected
+    for rows in map(pq.read_table, (tmp_path / "records" / "clean").glob("*.parquet")):
+        assert rows == rows.sort_by([("listing_date", "ascending"), ("source_url", "ascending")])
+
+
 def test_cleaning_can_deduplicate_further(spark, awkward_dir, tmp_path):
     run("clean", "--input", f"{awkward_dir}/raw_listings.parquet", "--output", tmp_path, "--dedupe-by", "listing_id")
     ids = spark.read.parquet(str(tmp_path / "records")).select("batch_date", "source_listing_id").dropna()

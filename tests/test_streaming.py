@@ -12,7 +12,7 @@ from homeledger.plans.loading import flat_listings
 from homeledger.schemas import INT, TEXT, schema_of
 from homeledger.streaming import adverts, ingest, prices
 from homeledger.streaming.base import KeyedTable, StreamJob
-from tests.support import assert_matches_sql, assert_same_rows, frame, may, read_rows, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, clean_row, frame, may, read_rows, write_rows
 
 
 @pytest.fixture
@@ -72,6 +72,13 @@ def test_warehouse_loading(awkward_dir, places):
     assert_matches_sql(listings, awkward_dir, streams_sql.STREAM_LOAD_WAREHOUSE)
 
 
+def test_a_batch_in_two_micro_batches_loses_no_row_and_a_replay_adds_none(places):
+    job = ingest.WarehouseLoading(*places)
+    log = run_with_a_crash(job, [[clean_row(1)], [clean_row(1, source_url="/b")]])
+    assert log.select("batch_date", "status", "new_listings").collect() == [(may(1), "loaded", 1)] * 2
+    assert job.warehouse.tables().prices.count() == job.warehouse.manifest().version == 2
+
+
 def test_latest_listings(awkward_dir, places):
     latest = run_with_a_crash(adverts.LatestListings(*places), shuffled(awkward_dir, "raw_listings"))
     assert_matches_sql(latest, awkward_dir, streams_sql.STREAM_LATEST_LISTINGS)

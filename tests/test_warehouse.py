@@ -1,21 +1,23 @@
+import datetime as dt
 import itertools
 import math
 import shutil
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from homeledger import schemas
 from homeledger.jobs import extract, load, publish
 from homeledger.jobs.alerts import LoadFailed, require_loaded
 from homeledger.jobs.daily import DailyRun
-from homeledger.plans import loading_sql
+from homeledger.plans import inputs, loading_sql
 from homeledger.plans.loading import flat_prices
 from homeledger.reports import history, levels, trends
-from homeledger.warehouse import audit, merge, repair
+from homeledger.warehouse import audit, compaction, merge, repair
 from homeledger.warehouse.loading import load_batches
-from homeledger.warehouse.model import PRICES, TABLES, Tables
+from homeledger.warehouse.model import TABLES, Tables
 from homeledger.warehouse.store import Warehouse
 from tests.support import (
     assert_matches_sql,
@@ -26,6 +28,7 @@ from tests.support import (
     midnight,
     read_rows,
     rows_of,
+    write_rows,
     write_tables,
 )
 
@@ -136,16 +139,103 @@ def test_the_second_of_two_writers_fails(warehouse):
     assert warehouse.load_log().count() == 1
 
 
-def test_a_load_rewrites_only_the_months_it_touches(warehouse):
+def rows_on_disk(warehouse: Warehouse) -> list[int]:
+    """Per table, the rows in the warehouse's own files, all of which must have exactly the table's columns."""
+    files = {table: list(map(pq.ParquetFile, Path(warehouse.path, "data", table.name).rglob("*.parquet"))) for table in TABLES}
+    assert all(file.schema_arrow.names == table.schema.names for table in TABLES for file in files[table])
+    return [sum(file.metadata.num_rows for file in files[table]) for table in TABLES]
+
+
+def test_a_load_writes_only_the_rows_that_it_changes(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.01")
+    warehouse, staged = Warehouse(spark, str(tmp_path)).create(adopt=folder), inputs.staged_listings(spark, folder)
+    scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+    (entry,) = load_batches(warehouse, staged.where(staged.batch_date == load.batch_days(staged)[0])).log.collect()
+    new_names = [warehouse.tables()[table].count() - warehouse.tables(0)[table].count() for table in TABLES[:2]]
+    assert rows_on_disk(warehouse) == [*new_names, entry.loaded_rows, entry.loaded_rows]
+    assert 0 < entry.new_listings < entry.new_facts < entry.loaded_rows
+    assert scratch == set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+
+
+def test_compaction_changes_nothing_for_readers_even_if_it_stops(warehouse, monkeypatch, tmp_path):
+    def die(*_):
+        raise ConnectionError
+
     apply(warehouse, clean_row(1, -40), clean_row(2, -5), clean_row(3))
-    before, earlier = warehouse.manifest().parts[PRICES.name], warehouse.tables()
-    apply(warehouse, clean_row(4, -5, price_egp=7.0), clean_row(40))
-    after = warehouse.manifest().parts[PRICES.name]
-    assert sorted(month for month in after if after[month] != before.get(month)) == ["2026-04", "2026-06"]
-    prices = warehouse.tables().prices.orderBy("observed_date")
-    assert [row.price_egp for row in prices.collect()] == [1000, 7, 1000, 1000]
+    earlier = warehouse.tables()
+    apply(warehouse, clean_row(4, -5, price_egp=7.0), clean_row(40, city="Beta"))
+    assert [row.price_egp for row in warehouse.tables().prices.orderBy("observed_date").collect()] == [1000, 7, 1000, 1000]
     assert [row.price_egp for row in earlier.prices.collect()] == [1000] * 3
-    assert audit.integrity(warehouse.tables()).where("NOT passed").isEmpty()
+    before, log = contents(warehouse), sorted(warehouse.load_log().collect())
+    of_another_run = Warehouse(warehouse.spark, str(shutil.copytree(warehouse.path, tmp_path / "copy")))
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(warehouse, "publish", die)
+        compaction.compact(warehouse)
+    assert contents(warehouse) == before
+
+    assert compaction.compact(warehouse) == []
+    assert contents(warehouse) == before and rows_on_disk(warehouse) == list(map(len, before))
+    assert sorted(warehouse.load_log().collect()) == log
+    manifest = warehouse.manifest()
+    assert compaction.compact(warehouse) == [] and warehouse.manifest() == manifest
+
+    foreign = set(map(str, Path(of_another_run.path).glob("data/*/*")))
+    assert set(compaction.compact(of_another_run)) == foreign and all(Path(folder).is_dir() for folder in foreign)
+
+
+def test_dangling_rows_go_into_quarantine_whole_and_only_once(spark, awkward_dir, tmp_path):
+    repaired = Warehouse(spark, str(tmp_path)).create(adopt=awkward_dir)
+    repair.quarantine_dangling_rows(repaired)
+    assert audit.integrity(repaired.tables()).where("NOT passed").isEmpty()
+    for table in TABLES:
+        together = repaired.tables()[table].union(repair.quarantined(repaired, table).drop("reason"))
+        assert_same_rows(together, read_rows(awkward_dir, table.name))
+    repair.quarantine_dangling_rows(repaired)
+    assert repaired.manifest().version == 1
+
+
+def test_rows_that_arrive_for_a_logged_day_are_loaded_or_reported(spark, tmp_path):
+    def deliver(day: int, url: str) -> None:
+        row = {"ingest_seq": ord(url[-1]), "batch_date": may(day), "price_egp": "5", "source_url": url}
+        write_rows(tmp_path / "raw" / f"{url[1:]}.parquet", schemas.RAW_LISTINGS, [row])
+
+    def run(*days) -> list:
+        log = DailyRun(spark, f"{tmp_path}/warehouse", days).from_raw(f"{tmp_path}/raw").log
+        return sorted(log.select("batch_date", "status", "raw_rows", "new_listings").collect())
+
+    deliver(1, "/a")
+    deliver(2, "/b")
+    assert run() == [(may(1), "loaded", 1, 1), (may(2), "loaded", 1, 1)]
+    deliver(1, "/c")
+    deliver(2, "/d")
+    assert run() == [(may(1), "late", 2, 0), (may(2), "loaded", 2, 1)]
+    assert run(may(1)) == [(may(1), "loaded", 2, 1)]
+    assert run() == []
+
+
+def test_the_update_time_is_that_of_the_load_and_never_goes_back(warehouse, tmp_path):
+    started, future = dt.datetime.now(dt.UTC), midnight(dt.date(2200, 1, 1))
+    load_batches(warehouse, frame(warehouse.spark, schemas.STAGED_LISTINGS, [clean_row(2)]), loaded_at=future)
+    staged = write_rows(tmp_path / "staged.parquet", schemas.STAGED_LISTINGS, [clean_row(1), clean_row(1, source_url="/b")])
+    load.load_clean_batches(warehouse.spark, staged, warehouse.path, again=True)
+    times = {row["source_url"]: row["updated_at"] for row in rows_of(warehouse.tables().listings)}
+    assert started <= times["/b"] <= dt.datetime.now(dt.UTC) and times["/a"] == future
+
+
+def test_the_export_has_every_value_of_every_price_even_where_references_dangle(spark, awkward_dir, tmp_path):
+    locations, types, listings, prices = (
+        {row[table.id_column]: row for row in read_rows(awkward_dir, table.name)} for table in TABLES
+    )
+    expected = []
+    for price in prices.values():
+        listing = listings.get(price["listing_id"], {})
+        names = locations.get(listing.get("location_id"), {}) | types.get(listing.get("property_type_id"), {})
+        values = names | listing | price | {"observed_month": f"{price['observed_date']:%Y-%m}"}
+        expected.append({name: values.get(name) for name in publish.EXPORT_COLUMNS})
+    gaps = {tuple(row[name] is None for name in ("source_url", "city", "property_type")) for row in expected}
+    assert {(True, True, True), (False, True, False), (False, False, True)} <= gaps and len(expected[0]) == 13
+    assert_same_rows(publish.export_price_history(Tables.read(spark, awkward_dir), str(tmp_path)), expected)
 
 
 def test_a_copied_warehouse_reads_its_own_files(warehouse, tmp_path):
