@@ -63,7 +63,8 @@ def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _rarest_terms(phrases: DataFrame, index: DataFrame, lists: int) -> DataFrame:
     """Each phrase's rarest terms: ``rank``, ``term`` and ``offset``. A phrase with too few repeats its last."""
-    used = phrases.select("phrase", F.posexplode("words").alias("offset", "term")).withColumn("term", F.xxhash64("term"))
+    used = phrases.select("phrase", F.posexplode("words").alias("offset", "term"))
+    used = used.withColumn("term", F.xxhash64("term"))
     wanted = materialize(used.select("term").distinct(), "terms")
     frequencies = _join_benchmark_side(index, wanted, "term").groupBy("term").count()
     by_rarity = F.array_sort(F.collect_list(F.struct(F.zeroifnull("count").alias("count"), "offset", "term")))

@@ -100,7 +100,7 @@ def _tiles(placed: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _join_tile(residents: pa.Table, probes: pa.Table, threshold: float) -> pa.Table:
-    """For each ``node`` with links in the tile: the rows that it ``links`` to, and one node of its group as ``root``."""
+    """For each ``node`` with links in the tile: how many rows it ``links`` to, and a ``root`` for its group."""
     nodes, copies = (np.r_[residents[name].to_numpy(), probes[name].to_numpy()] for name in ("node", "copies"))
     links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     if (size := residents.num_rows) and probes.num_rows:
@@ -110,7 +110,8 @@ def _join_tile(residents: pa.Table, probes: pa.Table, threshold: float) -> pa.Ta
         visited = np.zeros((MAX_PIVOTS, size), bool)
         visited[pc.list_flatten(visits).to_numpy(), pc.list_parent_indices(visits).to_numpy()] = True
         for start in range(0, probes.num_rows, PROBES_AT_ONCE):
-            probe, resident = np.nonzero(_unit_rows(probes["vector"].slice(start, PROBES_AT_ONCE)) @ targets >= threshold)
+            cosines = _unit_rows(probes["vector"].slice(start, PROBES_AT_ONCE)) @ targets
+            probe, resident = np.nonzero(cosines >= threshold)
             home, probe = homes[start + probe], size + start + probe
             # Two residents meet twice in their cell, and two that visit each other meet in both cells. Count one.
             counted = np.where(home == cell, nodes[probe] < nodes[resident], (home > cell) | ~visited[home, resident])
@@ -140,11 +141,8 @@ def near_duplicate_vectors(
         raise ValueError(f"A cosine is from -1 to 1, not {threshold}")
     key = F.when(_comparable(F.col("embedding")), digest("embedding"))
     rows = salted(embeddings.select("vec_id", F.col("embedding").alias("vector"), key.alias("key")), "vec_id")
-    distinct = (
-        rows.where("key IS NOT NULL")
-        .groupBy("key")
-        .agg(F.any_value("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first"), salts())
-    )
+    copies = (F.any_value("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first"))
+    distinct = rows.where("key IS NOT NULL").groupBy("key").agg(*copies, salts())
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     pivots = embeddings.sparkSession.sparkContext.broadcast(_choose_pivots(distinct, cell_size, threshold))

@@ -13,7 +13,7 @@ ship_with_tasks(__name__)
 
 
 class Rule(NamedTuple):
-    """``priority`` decides overlaps. A rule without a label only suppresses others; a pinned one is never suppressed."""
+    """``priority`` decides overlaps. A rule without a label only suppresses others; a pinned one always stands."""
 
     label: str | None
     keywords: tuple[str, ...]
@@ -112,7 +112,7 @@ wtfpl              wtfpl            wtfpl net
 
 # Sentences from the licenses themselves, and from the notices that they ask for.
 _WORDINGS = r"""
-mit                hereby        permission is hereby granted free of charge to any person obtaining a copy of this software
+mit                hereby        is hereby granted free of charge to any person obtaining a copy of this software
 mit                substantial   this permission notice shall be included in all copies or substantial portions
 x11                consortium    the name of the x consortium shall not be used in advertising
 boost-1            organization  free of charge to any person or organization obtaining a copy of the software

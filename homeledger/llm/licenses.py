@@ -68,16 +68,17 @@ class Scanner:
         called = sorted({number for keyword in self._gates.keys() & words for number in self._gates[keyword]})
         line = b" ".join([b"", *words, b""]) if called else b""
         standing = _resolve([found for number in called for found in self._matches(number, line)])
-        labelled = ((start, stop, rule.label, rule.confidence, rule.pinned) for start, stop, rule in standing if rule.label)
-        return len(words), sorted(labelled)
+        return len(words), sorted(
+            (start, stop, rule.label, rule.confidence, rule.pinned) for start, stop, rule in standing if rule.label
+        )
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``n_words``, the ``detections`` in order, their sorted distinct ``labels``, and the best one's ``score``.
 
     A detection is ``(start, stop, label, confidence, pinned)``, half-open in words from 0. Words are runs of letters,
-    digits and characters beyond ASCII, so a notice is found whatever its case, punctuation and line breaks. If two rules
-    of one priority match the same words, the earlier wins.
+    digits and characters beyond ASCII, so a notice is found whatever its case, punctuation and line breaks. If two
+    rules of one priority match the same words, the earlier wins.
 
     A null or empty text has no words, and a text without detections scores 0. Texts of any length are read whole. Only
     the text is read, so null ids and repeated rows are scanned like any others. An empty table gives an empty result.

@@ -52,7 +52,8 @@ class Vocabulary:
         byte_ids = model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
         if not all(model.is_byte(byte_ids)):
             raise ValueError("The model has no byte fallback, so it cannot spell every text")
-        special = np.any([kind(ids) for kind in (model.is_control, model.is_unknown, model.is_unused, model.is_byte)], 0)
+        kinds = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
+        special = np.any([is_of_kind(ids) for is_of_kind in kinds], axis=0)
         surfaces = [b"" if special[at] else model.id_to_piece(at).replace("▁", " ").encode() for at in ids]
         for byte, at in enumerate(byte_ids):
             surfaces[at] = bytes([byte])

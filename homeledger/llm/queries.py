@@ -86,7 +86,8 @@ def jump_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text_bytes()).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(materialize(entries, "entries"), SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+    placed = assign_shards(materialize(entries, "entries"), SHARDS)
+    return placed.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

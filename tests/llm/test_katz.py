@@ -32,7 +32,9 @@ def textbook_model(texts, order):
     @cache
     def alpha(context):
         left = 1 - math.fsum(probability(context, word) for word in followers[context])
-        return left / (1 - math.fsum(probability(context[1:], word) for word in followers[context])) if context else left
+        if not context:
+            return left
+        return left / (1 - math.fsum(probability(context[1:], word) for word in followers[context]))
 
     totals = {context: words.total() for context, words in followers.items()}
 
@@ -60,7 +62,7 @@ def test_the_query_matches_brute_force_and_beats_unigrams_on_held_out_texts(spar
 
     training = [text for doc_id, text in corpus_rows if not held_out(doc_id)]
     counts, score = Counter(token for text in training for token in tokens(text)), textbook_model(training, 2)
-    total = counts.total()
+    total, smoothed_total = counts.total(), counts.total() + len(counts) + 1
     expected = [
         {
             "doc_id": doc_id,
@@ -68,7 +70,7 @@ def test_the_query_matches_brute_force_and_beats_unigrams_on_held_out_texts(spar
             "n_tokens": len(tokens(text)),
             "n_known": sum(token in counts for token in tokens(text)),
             "train_tokens": total,
-            "base_score": math.fsum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens(text)),
+            "base_score": math.fsum(math.log10((counts[token] + 1) / smoothed_total) for token in tokens(text)),
             "score": score(text),
         }
         for doc_id, text in corpus_rows

@@ -59,8 +59,8 @@ def test_overlaps_are_resolved(text, expected):
 
 
 def test_priority_containment_and_rule_order():
-    patterns = [("first", "a b c", 1), ("same", "a b c", 1), ("inside", "b c", 1), ("across", "c d", 1), ("top", "d e", 2)]
-    scanner = Scanner([Rule(label, (pattern[0],), pattern, priority, 1.0) for label, pattern, priority in patterns])
+    patterns = {"first": "a b c", "same": "a b c", "inside": "b c", "across": "c d", "top": "d e"}
+    scanner = Scanner([Rule(label, (text[0],), text, 1 + (label == "top"), 1.0) for label, text in patterns.items()])
     assert labels("a b c d", scanner) == ["across", "first"]
     assert labels("a b c d e", scanner) == ["first", "top"]
 
@@ -71,7 +71,8 @@ def test_the_query_counts_the_commonest_notices_like_brute_force(spark, corpus_d
 
     def expected(doc_id, text):
         words = terms(text)
-        found = [(at, name) for name, part in notices.items() for at in range(len(words)) if words[at : at + len(part)] == part]
+        places = range(len(words))
+        found = [(at, name) for name, part in notices.items() for at in places if words[at : at + len(part)] == part]
         starts, names = [at for at, _ in found], ",".join(sorted({name for _, name in found}))
         return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), names
 
@@ -82,6 +83,7 @@ def test_the_query_counts_the_commonest_notices_like_brute_force(spark, corpus_d
 
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(None, None), (1, ""), (1, ""), (2, "x under the MIT license; " * 20_000)]
-    scanned = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "n_words", "size(detections) AS n", "score", "row")
-    assert same_rows(scanned, [(doc_id, 0, 0, 0.0, "extra") for doc_id in (None, 1, 1)] + [(2, 100_000, 20_000, 0.9, "extra")])
+    scanned = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "n_words", "size(detections)", "score", "row")
+    blank = [(doc_id, 0, 0, 0.0, "extra") for doc_id in (None, 1, 1)]
+    assert same_rows(scanned, [*blank, (2, 100_000, 20_000, 0.9, "extra")])
     assert scan_licenses(documents(spark, [])).collect() == []

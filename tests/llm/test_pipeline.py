@@ -24,7 +24,8 @@ def write_folder(folder, rows, toxic_ids) -> str:
 
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     toxic = set(range(0, 300, 6))
-    clean = {seed: text_of(seed, False) for seed in range(300) if seed not in toxic} | {400: None, None: prose(400, 9000)}
+    clean = {seed: text_of(seed, False) for seed in range(300) if seed not in toxic}
+    clean |= {400: None, None: prose(400, 9000)}
     footed = {seed: f"{clean[seed]}\n{FOOTER}" for seed in (1, 2, 3, 4, 5)}
     copies = [(401, clean[1].upper()), (402, ""), (7, clean[7])]
     rows = [*(clean | footed).items(), *((seed, text_of(seed, True)) for seed in toxic), *copies, (403, f"So, {ITEM}?")]

@@ -21,8 +21,10 @@ def vocabulary() -> Vocabulary:
 
 def all_segmentations(text: str, vocabulary: Vocabulary, alpha: float) -> dict[tuple, float]:
     def spell(rest: bytes) -> list[tuple]:
+        if not rest:
+            return [()]
         heads = [end for end in range(1, len(rest) + 1) if rest[:end] in vocabulary.spelled]
-        return [(vocabulary.spelled[rest[:end]], *tail) for end in heads for tail in spell(rest[end:])] if rest else [()]
+        return [(vocabulary.spelled[rest[:end]], *tail) for end in heads for tail in spell(rest[end:])]
 
     weights = {ids: math.exp(alpha * vocabulary.log_weights[list(ids)].sum()) for ids in spell(f" {text}".encode())}
     total = sum(weights.values())

@@ -27,13 +27,14 @@ def model(spark):
     rows = [(seed, text_of(seed, seed % 5 == 0)) for seed in range(1200)]
     # Near copies of one toxic text, whose harmless words must not be blamed.
     rows += [(2000 + 5 * n, f"w{n} lovely rare orchids bloom here grelb") for n in range(40)]
-    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows] + [(None, 1), (9000, 0), (9006, 0), (9006, 0), (1, None)]
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows]
+    labels += [(None, 1), (9000, 0), (9006, 0), (9006, 0), (1, None)]
     return fit_toxicity(documents(spark, rows + odd_rows()), spark.createDataFrame(labels, LABELS))
 
 
 def test_new_texts_are_told_apart_by_words_and_by_word_pairs(model):
-    verdicts = [(model.judge(text_of(seed, seed % 3 == 0).encode())[2] >= 0.3) == (seed % 3 == 0) for seed in range(5000, 5300)]
-    assert np.mean(verdicts) > 0.98
+    truth = {text_of(seed, seed % 3 == 0): seed % 3 == 0 for seed in range(5000, 5300)}
+    assert np.mean([(model.judge(text.encode())[2] >= 0.3) == toxic for text, toxic in truth.items()]) > 0.98
     assert model.judge(f"rare orchids bloom here {prose(1, 30)}".encode())[2] < 0.3
 
 
@@ -54,7 +55,8 @@ def test_the_sample_keeps_within_its_bounds(spark):
     docs = documents(spark, [(n, prose(n, 10 if n % 2 else 200)) for n in range(200)])
     labels = spark.createDataFrame([(n, n % 2) for n in range(200)], LABELS)
     sample, population = toxicity._sample(docs, labels, max_texts=30, max_bytes=5_000)
-    (ordinary, size), (toxic, _) = sample.groupBy("toxic").agg(F.count("*"), F.sum(F.length("text"))).sort("toxic").drop("toxic").collect()
+    classes = sample.groupBy("toxic").agg(F.count("*"), F.sum(F.length("text")))
+    (_, ordinary, size), (_, toxic, _) = sorted(classes.collect())
     assert population.tolist() == [100, 100] and toxic == 30 and ordinary < 30 and 4_000 < size <= 5_000
 
 
