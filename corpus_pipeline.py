@@ -69,7 +69,7 @@ def _stage(docs: DataFrame, function, sf_dir: str) -> DataFrame:
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each is written to the shared folder as Parquet and read again."""
+    """Apply the stages to the folder's ``documents``. Each result is stored as Parquet and read again."""
     docs = read_table(spark, sf_dir)
     for _, function in STAGES:
         docs = _stage(docs, function, sf_dir)
