@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
+from threading import Lock
 from typing import Any
 from urllib.parse import unquote
 
@@ -23,6 +24,7 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
 SMALL_TABLE_FILES = 256
 
+_settings_lock = Lock()
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -62,6 +64,20 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return _store(frame, work_folder(frame.sparkSession, label))
 
 
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Switch the setting on. Of steps that nest or overlap, the one that found it off switches it off again."""
+    with _settings_lock:
+        was_on = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if not was_on:
+            with _settings_lock:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, False)
+
+
 def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a step from DataFrame to DataFrame so that it leaves nothing behind but its materialized result.
 
@@ -71,15 +87,9 @@ def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(step)
     def run(frame: DataFrame, *args, **kwargs) -> DataFrame:
-        spark = frame.sparkSession
-        folder = work_folder(spark, step.__name__.strip("_"))
-        before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-        try:
-            with scratch_scope():
-                return _store(step(frame, *args, **kwargs), folder)
-        finally:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        folder = work_folder(frame.sparkSession, step.__name__.strip("_"))
+        with _shuffle_cleanup(frame.sparkSession), scratch_scope():
+            return _store(step(frame, *args, **kwargs), folder)
 
     return run
 

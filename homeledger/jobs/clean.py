@@ -34,9 +34,10 @@ def clean_batches(
     write, raw = WRITERS[file_format], read_raw(spark, input_path, file_format, batch_date)
     cleaned = cleaning.clean_batches(raw.rows, rules).with_refused(raw.refused)
     (several_days,) = cleaned.batches.selectExpr("min(batch_date) < max(batch_date)").first()
+    layout = {"folders_by": ["batch_date"], "sorted_by": FILE_ORDER, "rebalance": bool(several_days)}
     written, _ = in_parallel(
         spark,
-        lambda: write(cleaned.rows, f"{output_path}/records", ["batch_date"], sorted_by=FILE_ORDER, rebalance=several_days),
+        lambda: write(cleaned.rows, f"{output_path}/records", **layout),
         lambda: warn_about(write(cleaned.failures, f"{output_path}/failures"), "Batches not cleaned"),
     )
     return written

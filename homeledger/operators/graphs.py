@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.execution import materialize, self_contained, ship_with_tasks
-from homeledger.operators.salting import SALT, join_salted, look_up_salted, salted, salts
+from homeledger.operators.salting import SALT, SALTS, join_salted, look_up_salted, salted, salts
 
 ship_with_tasks(__name__)
 
@@ -77,7 +77,7 @@ def connected_components(edges: DataFrame, bundle_edges: int = 500_000) -> DataF
 
     labels = renamings.pop().select("node", "label") if renamings else edges.toDF("node", "label")
     for names in reversed(renamings):
-        final = look_up_salted(names.select("node", "label"), labels.toDF("label", "final"), ["label"], ["node"], "left")
+        final = look_up_salted(names.drop(SALTS), labels.toDF("label", "final"), ["label"], ["node"], "left")
         labels = final.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 

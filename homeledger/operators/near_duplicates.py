@@ -170,7 +170,7 @@ def _blocks(rows: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _run(level: str, number: str, direction: str) -> str:
-    """Names the ``number``-th run of 2^level steps, as seekers above (-1) or below (1) it see it. 0 is a step itself."""
+    """Names a run of 2^level steps as seekers above (-1) or below (1) see it. Direction 0 is a step itself."""
     return f"(({number}) * 64 + {level}) * 3 + {direction}"
 
 

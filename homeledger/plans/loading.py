@@ -212,8 +212,9 @@ def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _merged_lookup(LOCATIONS, tables, rows, last_ids),
         lambda: _merged_lookup(PROPERTY_TYPES, tables, rows, last_ids),
     )
-    changed = materialize(merge.merge_listings(tables.listings, rows, last_ids[LISTINGS.name], is_replay=True), "merged")
-    listings = merge.whole_table(LISTINGS, tables.listings, merge.with_name_ids(changed, locations, types))
+    named = merge.merge_listings(tables.listings, rows, last_ids[LISTINGS.name], is_replay=True)
+    changed = merge.with_name_ids(materialize(named, "merged"), locations, types)
+    listings = merge.whole_table(LISTINGS, tables.listings, changed)
     merged = tables.replacing({LOCATIONS: locations, PROPERTY_TYPES: types, LISTINGS: _written(LISTINGS, listings)})
     return merged.named_listings("left").select(
         "source_url", "listing_id", *LISTING_ATTRIBUTES, "created_at", "updated_at"
@@ -289,7 +290,8 @@ def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     load.load_pending(warehouse, staged.where(F.col("batch_date").isin(load.batch_days(staged)[:-1])))
     load.load_pending(warehouse, staged)
     compaction.compact(warehouse)
-    tables, measured = warehouse.tables(), {PRICES: ("observed_date", "price_egp"), LISTINGS: ("last_seen_date", "area_sqm")}
+    tables = warehouse.tables()
+    measured = {PRICES: ("observed_date", "price_egp"), LISTINGS: ("last_seen_date", "area_sqm")}
 
     def described(table: Table) -> DataFrame:
         day, value = measured.get(table, (None, "NULL"))
@@ -313,8 +315,8 @@ def repair_warehouse_references(spark: SparkSession, data_dir: str) -> DataFrame
     """The listings and prices that went into quarantine so that no reference dangles, and why."""
     warehouse = Warehouse(spark, work_folder(spark, "warehouse")).create(adopt=data_dir)
     repair.quarantine_dangling_rows(warehouse)
-    listings = repair.quarantined(warehouse, LISTINGS)
-    prices = repair.quarantined(warehouse, PRICES).join(listings.select("listing_id", "source_url"), "listing_id", "left")
+    listings, prices = repair.quarantined(warehouse, LISTINGS), repair.quarantined(warehouse, PRICES)
+    prices = prices.join(listings.select("listing_id", "source_url"), "listing_id", "left")
 
     def described(table: Table, rows: DataFrame) -> DataFrame:
         naming = (f"'{table.name}' AS table_name", f"{table.id_column} AS row_id")

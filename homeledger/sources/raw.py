@@ -2,6 +2,7 @@
 
 import datetime as dt
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> RawInput:
 
     known = [name for name in (*RAW_COLUMNS, *_BOOKKEEPING) if name not in from_folders]
     present = files.where("readable").agg(*(F.bool_or(F.array_contains("header", name)) for name in known)).first()
-    columns = [name for name, is_present in zip(known, present) if is_present or is_present is None and name in RAW_COLUMNS]
+    columns = RAW_COLUMNS if None in present else list(compress(known, present))
     required = F.lit([name for name in REQUIRED_COLUMNS if name in columns]).cast("array<string>")
     files = files.withColumn("detail", F.nullif(F.array_join(F.array_except(required, "header"), ", "), F.lit("")))
     failure = F.expr("CASE WHEN NOT readable THEN 'unreadable' WHEN detail IS NOT NULL THEN 'missing_columns' END")

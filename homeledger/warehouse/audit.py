@@ -27,7 +27,8 @@ def _by_reference(groups: DataFrame, target: DataFrame, key: str) -> DataFrame:
     # Counting both sides in one aggregate needs no join, and a much-used id shrinks before the shuffle.
     both = groups.select(key, "count", "repeats").union(target.selectExpr(key, "0", "0"))
     dangling = F.when((F.min("count") > 0) & F.isnotnull(key), F.sum("count"))
-    return both.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("count", "repeats")), dangling.alias("dangling"))
+    totals = (F.sum(name).alias(name) for name in ("count", "repeats"))
+    return both.groupBy(key).agg(*totals, dangling.alias("dangling"))
 
 
 def _references(tables: Tables, rule: str, table: Table, target: Table) -> DataFrame:
@@ -53,7 +54,8 @@ def integrity(tables: Tables) -> DataFrame:
     repeats, results = F.col("count") - 1, []
     for table in TABLES:
         incomplete = F.greatest(*(F.isnull(name) for name in table.schema.names if name not in NULLABLE_COLUMNS))
-        ids = tables[table].groupBy(table.id_column).agg(F.count("*").alias("count"), F.count_if(incomplete).alias("nulls"))
+        counts = F.count("*").alias("count"), F.count_if(incomplete).alias("nulls")
+        ids = tables[table].groupBy(table.id_column).agg(*counts)
         results.append(_results(table, ids, not_null=F.col("nulls"), primary_key=repeats))
 
         keys = tables[table].groupBy(*table.natural_key).count().withColumn("repeats", repeats)

@@ -113,7 +113,8 @@ def merge_listings(stored: DataFrame, rows: DataFrame, last_id: int, is_replay:
 def with_name_ids(listings: DataFrame, locations: DataFrame, property_types: DataFrame) -> DataFrame:
     """Replace the names of merged listings by their ids in the two lookup tables, which hold them all."""
     for table, lookup in zip(LOOKUPS, (locations, property_types)):
-        listings = look_up(listings, lookup.select(table.id_column, *table.natural_key), table.natural_key, ["listing_id"])
+        ids = lookup.select(table.id_column, *table.natural_key)
+        listings = look_up(listings, ids, table.natural_key, ["listing_id"])
     return listings.drop(*_NAMES)
 
 

@@ -96,7 +96,8 @@ def quarantine_dangling_rows(warehouse: Warehouse) -> None:
         def move(table: Table, dangling: DataFrame) -> None:
             if not dangling.isEmpty():
                 change.set_aside(table, dangling)
-                change.replace(table, change.stored[table].join(broadcast_if_small(dangling), table.id_column, "left_anti"))
+                sound = change.stored[table].join(broadcast_if_small(dangling), table.id_column, "left_anti")
+                change.replace(table, sound)
 
         *_, change.manifest.last_ids = in_parallel(
             warehouse.spark, lambda: move(LISTINGS, listings), lambda: move(PRICES, prices), change.last_ids

@@ -73,8 +73,8 @@ class Manifest:
     last_ids: dict[str, int] = field(default_factory=dict)
 
     def folders(self) -> set[str]:
-        held = [self.logs, *self.quarantine.values(), *(layout.rows + layout.updates for layout in self.tables.values())]
-        return set().union(*held)
+        of_tables = (layout.rows + layout.updates for layout in self.tables.values())
+        return set(self.logs).union(*self.quarantine.values(), *of_tables)
 
 
 def highest_ids(rows: dict[Table, DataFrame]) -> dict[str, int]:

@@ -128,8 +128,8 @@ def test_doubling_a_dense_block_about_doubles_the_rows_in_its_tiles(spark, monke
         profiles = spark.range(size).selectExpr(
             "id AS profile_id", "1 AS home", "1L AS copies", "10000 + id % 3 * 100 AS area", "int(id % 5) AS first_day"
         )
-        spread = profiles.selectExpr("*", "first_day + 9 AS last_day", "9700000 + pmod(hash(id), 2000000L) AS price")
-        matching._matches_between(spread, tile_rows=100)
+        price = "9700000 + pmod(hash(profile_id), 2000000L) AS price"
+        matching._matches_between(profiles.selectExpr("*", "first_day + 9 AS last_day", price), tile_rows=100)
         return found[-1].selectExpr("sum(offers * seeker_slices + seekers * offer_slices)").first()[0]
 
     assert tiled_rows(40_000) < 2.4 * tiled_rows(20_000)
@@ -140,7 +140,8 @@ def test_a_salted_look_up_spreads_a_hot_key_over_tasks_without_adaptive_executio
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = session.range(30_000).selectExpr("id", "if(id < 20000, 7, id) AS key")
-    joined = look_up_salted(rows, session.range(25_000).selectExpr("id AS key", "-id AS value"), ["key"], ["id"], "left")
+    table = session.range(25_000).selectExpr("id AS key", "-id AS value")
+    joined = look_up_salted(rows, table, ["key"], ["id"], "left")
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr("value = -key"))).collect()
     assert sum(found for _, _, found in tasks) == 25_000 and max(size for _, size, _ in tasks) < 6_000
 

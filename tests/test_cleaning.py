@@ -164,12 +164,14 @@ def test_spellings_unite_but_different_places_do_not(spark):
 def test_letters_and_numerals_part_places_while_articles_scripts_and_typing_errors_do_not(spark):
     common = ["Zone A", "Phase II", "Block B", "Maadi", "Sheikh Zayed", "Bezimbra", "Marina Park"]
     apart = ["Zone E", "Zone H", "Zone I", "Phase I", "Phase III", "Block P", "Mezimbra", *["Marina Pard"] * 9]
-    variants = {"المعادي": "Maadi", "El Sheikh Zayed": "Sheikh Zayed", "Phsae Ii": "Phase Ii", "Sheikh Zaye": "Sheikh Zayed"}
-    seen = [("Cairo", district) for district in (*common * 12, *apart, *variants)] + [("Cairp", "Maadi"), ("Ciaro", "Maadi")]
+    variants = {"المعادي": "Maadi", "Phsae Ii": "Phase Ii"}
+    variants |= dict.fromkeys(["El Sheikh Zayed", "Sheikh Zaye"], "Sheikh Zayed")
+    seen = [("Cairp", "Maadi"), ("Ciaro", "Maadi"), *(("Cairo", name) for name in (*common * 12, *apart, *variants))]
     sightings = raw(spark, *({"city": city, "district": district} for city, district in seen))
     unified = places.unify_spellings(sightings, frame(spark, LOCATIONS.schema, [])).collect()
     assert {row.canonical_city for row in unified} == {"Cairo"}
-    assert {row.district: row.canonical_district for row in unified if row.district != row.canonical_district} == variants
+    respelt = {row.district: row.canonical_district for row in unified if row.district != row.canonical_district}
+    assert respelt == variants
 
 
 def test_canonical_spellings_are_their_own_canonical_spelling(spark, data_dir):

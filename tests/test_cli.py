@@ -105,7 +105,8 @@ def test_the_daily_run_reports_a_damaged_csv_file_and_loads_the_others(spark, tm
 def test_the_daily_run_can_infer_dates_and_deduplicate_further(spark, tmp_path):
     header = "listing_id,title,price_egp,listing_date,source_url,city,district,property_type,area_sqm\n"
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "1.csv").write_text(f"{header}7,old,1,25/04/2026,/a\n7,new,2,03/05/2026,/b\n8,twin,2,02/05/2026,/c")
+    day_first = "7,old,1,25/04/2026,/a\n7,new,2,03/05/2026,/b\n8,twin,2,02/05/2026,/c"
+    (tmp_path / "in" / "1.csv").write_text(header + day_first)
     (tmp_path / "in" / "2.csv").write_text(f"{header}7,z,4,5/20/2026,/z\n9,y,5,5/3/2026,/y\n")
     options = ("--infer-dates", "--dedupe-by", "listing_id", "signature", "--records", tmp_path / "records")
     run("daily", "--files", tmp_path / "in", "--warehouse", tmp_path / "warehouse", *options)

@@ -44,8 +44,9 @@ def test_deliveries_load_as_they_do_one_by_one(spark, data_dir):
 
 
 def test_a_later_run_loads_only_the_new_deliveries_of_a_day(spark, tmp_path):
+    advert = {"batch_date": may(1), "price_egp": "5", "source_url": "/a"}
     for delivery in (1, 2):
-        row = {"ingest_seq": delivery, "delivery_id": delivery, "batch_date": may(1), "price_egp": "5", "source_url": "/a"}
+        row = advert | {"ingest_seq": delivery, "delivery_id": delivery}
         write_rows(tmp_path / "in" / f"{delivery}.parquet", schemas.AGENCY_LISTINGS, [row])
         log = DailyRun(spark, str(tmp_path / "warehouse")).from_raw(str(tmp_path / "in")).log
         assert log.select("feed", "file_id", "status").collect() == [("deliveries", delivery, "loaded")]

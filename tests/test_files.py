@@ -148,7 +148,7 @@ def test_cleaning_a_folder_names_each_failure(spark, delivery, tmp_path, caplog)
 
 def test_the_load_log_names_the_failed_files_of_a_folder(spark, delivery, tmp_path):
     log = DailyRun(spark, str(tmp_path / "warehouse")).from_source(extract.Source(files_path=delivery)).log
-    assert sorted((row.file_name.rpartition("/")[2], row.status) for row in log.where("status != 'loaded'").collect()) == [
+    assert sorted((Path(row.file_name).name, row.status) for row in log.where("status != 'loaded'").collect()) == [
         ("b empty.csv", "unreadable"),
         ("c open quote.csv", "unreadable"),
         ("d few columns.csv", "missing_columns"),
@@ -176,7 +176,7 @@ def test_raw_csv_is_read_by_the_rules_of_delivered_files(spark, awkward_dir, tmp
     damaged = [f"{HEADER}\nflat,a,b,flat,4,200,000,120,2026-05-01,/a", f'{HEADER}\nflat,a,b,flat,4,1,,"/a\n,,,,5,,,/b']
     files = read_rows(awkward_dir, "listing_files")
     files += [files[0] | {"file_id": number, "content": content} for number, content in enumerate(damaged)]
-    names = {f"file:{tmp_path}/{file['file_id']:013d} +%.csv": file for file in sorted(files, key=lambda f: f["file_id"])}
+    names = dict(sorted((f"file:{tmp_path}/{file['file_id']:013d} +%.csv", file) for file in files))
     for name, file in names.items():
         Path(name.removeprefix("file:")).write_text(file["content"] or "", newline="")
     verdicts = {name: one_by_one.file_verdict(file)["verdict"] for name, file in names.items()}
@@ -185,7 +185,7 @@ def test_raw_csv_is_read_by_the_rules_of_delivered_files(spark, awkward_dir, tmp
 
     found = raw.read_raw_csv(spark, str(tmp_path))
     assert dict(found.refused.select("file_name", "failure").collect()) == refused
-    records = [record for name, file in names.items() if name not in refused for record in one_by_one.file_records(file)]
+    records = [record for name in names if name not in refused for record in one_by_one.file_records(names[name])]
     expected = [{name: record[name] for name in schemas.RAW_COLUMNS} for record in records]
     assert_same_rows(found.rows.orderBy("position").drop("position"), expected, ordered=True)
 

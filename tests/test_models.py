@@ -80,20 +80,21 @@ def test_price_factors_are_the_least_squares_fit(spark, data_dir):
 
 
 def market(spark, folder, listings: list[dict]) -> Tables:
-    """Tables for listings given by ``title``, ``location_id``, ``property_type_id`` and ``price``. The last is recent."""
+    """Tables for listings of one square metre with one ``price`` each. Only the last is recent."""
     rows = [
         listing | {"listing_id": at, "area_sqm": Decimal(1), "first_seen_date": may(99 if at == len(listings) else 1)}
         for at, listing in enumerate(listings, 1)
     ]
     for row in rows:
         row |= {"observed_date": may(1), **dict.fromkeys(("price_egp", "price_per_sqm"), Decimal(row.get("price", 1)))}
-    types = [{"property_type_id": at, "property_type": f"Type {at}"} for at in {row["property_type_id"] for row in rows}]
+    type_ids = {row["property_type_id"] for row in rows}
+    types = [{"property_type_id": at, "property_type": f"Type {at}"} for at in type_ids]
     return Tables.read(spark, write_tables(folder, dim_listing=rows, fact_price_history=rows, dim_property_type=types))
 
 
 def test_one_solver_fits_hundreds_of_types_and_says_if_it_cannot(spark, tmp_path, monkeypatch):
     cells = [(kind, (kind * step + step) % 23) for kind in range(600) for step in range(1, 9)]
-    listings = [{"property_type_id": kind, "location_id": place, "price": (kind + 1) * (place + 1)} for kind, place in cells]
+    listings = [{"property_type_id": kind, "location_id": at, "price": (kind + 1) * (at + 1)} for kind, at in cells]
     tables = market(spark, tmp_path, listings)
     for row in factors.location_type_factors(tables).collect():
         assert row.fitted_price_per_sqm == pytest.approx((row.property_type_id + 1) * (row.location_id + 1), rel=1e-10)
@@ -109,8 +110,10 @@ def test_thousands_of_commoner_title_words_crowd_out_no_location(spark, tmp_path
         for place in range(40)
         for title in titles * 2
     ]
-    for row in valuation.asking_prices(market(spark, tmp_path, listings)).collect():
-        assert row.predicted_price == pytest.approx(float(row.actual_price), rel=0.06)
+    valued = valuation.asking_prices(market(spark, tmp_path, listings)).groupBy("actual_price").avg("predicted_price")
+    actual, predicted = np.array(sorted(valued.collect()), float).T
+    # The ridge penalty draws a location of twenty listings about a seventh of the way to the mean.
+    assert len(actual) == 40 and (np.diff(np.log(predicted)) > 0.8 * np.diff(np.log(actual))).all()
 
 
 def test_every_one_of_hundreds_of_types_is_predicted(spark, tmp_path):

@@ -42,6 +42,8 @@ STATEMENTS = {
     loading.warehouse_integrity_audit: loading_sql.WAREHOUSE_INTEGRITY_AUDIT,
     loading.listing_history_audit: loading_sql.LISTING_HISTORY_AUDIT,
     loading.merge_case_variant_listings: loading_sql.MERGE_CASE_VARIANT_LISTINGS,
+    loading.compact_warehouse: loading_sql.COMPACT_WAREHOUSE,
+    loading.repair_warehouse_references: loading_sql.REPAIR_WAREHOUSE_REFERENCES,
     reports.median_price_by_city_type: reports_sql.MEDIAN_PRICE_BY_CITY_TYPE,
     reports.raw_to_median_report: reports_sql.RAW_TO_MEDIAN_REPORT,
     reports.weekly_price_per_sqm: reports_sql.WEEKLY_PRICE_PER_SQM,

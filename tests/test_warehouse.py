@@ -141,7 +141,8 @@ def test_the_second_of_two_writers_fails(warehouse):
 
 def rows_on_disk(warehouse: Warehouse) -> list[int]:
     """Per table, the rows in the warehouse's own files, all of which must have exactly the table's columns."""
-    files = {table: list(map(pq.ParquetFile, Path(warehouse.path, "data", table.name).rglob("*.parquet"))) for table in TABLES}
+    data = Path(warehouse.path, "data")
+    files = {table: list(map(pq.ParquetFile, (data / table.name).rglob("*.parquet"))) for table in TABLES}
     assert all(file.schema_arrow.names == table.schema.names for table in TABLES for file in files[table])
     return [sum(file.metadata.num_rows for file in files[table]) for table in TABLES]
 
@@ -164,7 +165,8 @@ def test_compaction_changes_nothing_for_readers_even_if_it_stops(warehouse, monk
     apply(warehouse, clean_row(1, -40), clean_row(2, -5), clean_row(3))
     earlier = warehouse.tables()
     apply(warehouse, clean_row(4, -5, price_egp=7.0), clean_row(40, city="Beta"))
-    assert [row.price_egp for row in warehouse.tables().prices.orderBy("observed_date").collect()] == [1000, 7, 1000, 1000]
+    prices = warehouse.tables().prices.orderBy("observed_date")
+    assert [row.price_egp for row in prices.collect()] == [1000, 7, 1000, 1000]
     assert [row.price_egp for row in earlier.prices.collect()] == [1000] * 3
     before, log = contents(warehouse), sorted(warehouse.load_log().collect())
     of_another_run = Warehouse(warehouse.spark, str(shutil.copytree(warehouse.path, tmp_path / "copy")))
@@ -217,7 +219,8 @@ def test_rows_that_arrive_for_a_logged_day_are_loaded_or_reported(spark, tmp_pat
 def test_the_update_time_is_that_of_the_load_and_never_goes_back(warehouse, tmp_path):
     started, future = dt.datetime.now(dt.UTC), midnight(dt.date(2200, 1, 1))
     load_batches(warehouse, frame(warehouse.spark, schemas.STAGED_LISTINGS, [clean_row(2)]), loaded_at=future)
-    staged = write_rows(tmp_path / "staged.parquet", schemas.STAGED_LISTINGS, [clean_row(1), clean_row(1, source_url="/b")])
+    rows = [clean_row(1), clean_row(1, source_url="/b")]
+    staged = write_rows(tmp_path / "staged.parquet", schemas.STAGED_LISTINGS, rows)
     load.load_clean_batches(warehouse.spark, staged, warehouse.path, again=True)
     times = {row["source_url"]: row["updated_at"] for row in rows_of(warehouse.tables().listings)}
     assert started <= times["/b"] <= dt.datetime.now(dt.UTC) and times["/a"] == future
