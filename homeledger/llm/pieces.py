@@ -1,9 +1,10 @@
 """A SentencePiece vocabulary as arrays, and the lattice of all the ways to spell some texts with it."""
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -115,7 +116,7 @@ class Lattice:
         prefixed = pa.array([text and vocabulary.prefix + text for text in texts], pa.binary())
         self.text_bounds, data = _offsets(prefixed), _bytes(prefixed)
         cuts = np.ones(len(data) + 1, bool)
-        cuts[1:-1] = ~vocabulary.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        cuts[1:-1] = ~vocabulary.joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts[self.text_bounds] = True
         bounds = np.flatnonzero(cuts)
         parts = _cut(data, bounds).dictionary_encode()
@@ -125,71 +126,83 @@ class Lattice:
         # Nodes are numbered by their distance from the end, the order in which their weights can be summed.
         order = np.argsort(remaining.astype(np.min_scalar_type(remaining.max(initial=0))), kind="stable")
         node_at = np.empty(len(order), np.int32)
-        node_at[order] = np.arange(len(order))
-        self._connect(self._matches(_bytes(parts.dictionary), remaining), remaining, node_at)
+        node_at[order] = np.arange(len(order), dtype=np.int32)
+        remaining = remaining.take(order)
+        self._connect(list(self._matches(_bytes(parts.dictionary), order, remaining, node_at)))
         self._weigh(np.bincount(remaining).cumsum(), alpha)
-        self._starts, self._entries = bounds[:-1], node_at[offsets[:-1]][parts.indices.to_numpy()]
+        self._starts, self._entries = bounds[:-1], self.first.take(node_at.take(offsets[:-1])).take(parts.indices)
+
+    def _matches(self, data: np.ndarray, places: np.ndarray, remaining: np.ndarray, node_at: np.ndarray) -> Iterator:
+        """``(length, nodes, pieces, targets)`` by length, then the bytes of characters without a piece of their own."""
+
+        def edges(length: int, nodes: np.ndarray, pieces: np.ndarray) -> tuple:
+            targets = node_at.take(places.take(nodes) + length, mode="clip")
+            targets[: nodes.searchsorted(remaining.searchsorted(length, "right"))] = -1
+            return length, nodes, pieces, targets
 
-    def _matches(self, data: np.ndarray, remaining: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
-        """``(length, places, pieces)``, longest first. Bytes come last, where a character has no piece of its own."""
         moves, spells = self.vocabulary.trie
-        matches, covered = [], np.zeros(len(data), bool)
-        places, states = np.arange(len(data)), np.zeros(len(data), moves.dtype)
-        while len(places):
-            length = len(matches) + 1
-            states = moves[states, data[places + length - 1]]
-            pieces = spells[states]
+        nodes, states, covered = np.arange(len(data)), np.zeros(len(data), np.intp), np.zeros(len(data), bool)
+        for length in count(1):
+            states = moves.take(states << 8 | data.take(places.take(nodes) + (length - 1))).astype(np.intp)
+            pieces = spells.take(states)
             found = np.flatnonzero(pieces >= 0)
-            matches.append((length, places[found], pieces[found]))
-            covered[places[found]] |= self.vocabulary.is_character[pieces[found]]
-            going = np.flatnonzero((states > 0) & (remaining[places] > length))
-            places, states = places[going], states[going]
-        return [*reversed(matches), (1, np.flatnonzero(~covered), self.vocabulary.byte_ids[data[~covered]])]
-
-    def _connect(self, matches: list, remaining: np.ndarray, node_at: np.ndarray) -> None:
-        self.degree = np.bincount(node_at[np.concatenate([places for _, places, _ in matches])])
+            matched, pieces = nodes.take(found), pieces.take(found)
+            covered[matched.compress(self.vocabulary.is_character.take(pieces))] = True
+            yield edges(length, matched, pieces)
+            ended = nodes.searchsorted(remaining.searchsorted(length, "right"))
+            if not len(going := np.flatnonzero(states[ended:] > 0) + ended):
+                break
+            nodes, states = nodes.take(going), states.take(going)
+        nodes = np.flatnonzero(~covered)
+        yield edges(1, nodes, self.vocabulary.byte_ids.take(data.take(places.take(nodes))))
+
+    def _connect(self, matches: list[tuple]) -> None:
+        """Group the edges by node. The longest come first, as they are the likeliest."""
+        self.degree = np.bincount(np.concatenate([nodes for _, nodes, _, _ in matches]))
         self.first = np.r_[0, self.degree.cumsum()].astype(np.int32)
-        self.source = np.repeat(np.arange(len(node_at), dtype=np.int32), self.degree)
+        self.source = np.repeat(np.arange(len(self.degree), dtype=np.int32), self.degree)
         self.piece, self.length, self.target = np.empty((3, len(self.source)), np.int32)
-        free = self.first[node_at]
-        for length, places, pieces in matches:
-            edges = free[places]
-            self.piece[edges], self.length[edges] = pieces, length
-            self.target[edges] = np.where(remaining[places] > length, node_at.take(places + length, mode="clip"), -1)
-            free[places] = edges + 1
+        free = self.first.astype(np.intp)
+        for length, nodes, pieces, targets in reversed(matches):
+            edges = free.take(nodes)
+            self.piece[edges], self.length[edges], self.target[edges], free[nodes] = pieces, length, targets, edges + 1
 
     def _weigh(self, levels: np.ndarray, alpha: float) -> None:
         """The backward pass. ``onward`` is the log of the total weight of all paths from a node to the end."""
-        self.log_probability = (alpha * self.vocabulary.log_weights)[self.piece]
+        self.log_probability = (alpha * self.vocabulary.log_weights).take(self.piece)
         onward = np.zeros(len(self.first))
         for start, stop in pairwise(levels):
             edges = slice(self.first[start], self.first[stop])
-            through = self.log_probability[edges] + onward[self.target[edges]]
+            through = self.log_probability[edges] + onward.take(self.target[edges])
             onward[start:stop] = np.logaddexp.reduceat(through, self.first[start:stop] - edges.start)
-            self.log_probability[edges] = through - onward[self.source[edges]]
+            self.log_probability[edges] = through - onward.take(self.source[edges])
+        # What a descent needs of an edge lies together, so that a step costs one cache miss.
+        self._steps = np.empty(len(self.piece), [("share", np.float64), ("length", np.int32), ("next", np.int32)])
+        self._steps["share"], self._steps["length"] = np.exp(self.log_probability), self.length
+        self._steps["next"] = np.append(self.first[:-1], -1).take(self.target)
         # A node's last edge takes whatever rounding leaves over.
-        self._share = np.exp(self.log_probability)
-        self._share[self.first[1:] - 1] = np.inf
+        self._steps["share"][self.first[1:] - 1] = np.inf
 
     def descend(self, chosen: np.ndarray, uniforms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk through all texts at once, and return the edges taken and each text's bounds among them.
 
         At each byte of the texts, ``chosen`` holds the edge to take, or -1 to let the number in ``uniforms`` draw one.
         """
-        places, nodes = self._starts, self._entries
+        places, edges = self._starts, self._entries.astype(np.intp)
         while len(places):
-            edges = self.first.take(nodes)
-            left = uniforms.take(places) - self._share.take(edges)
+            left, given = uniforms.take(places), chosen.take(places)
+            fixed = np.flatnonzero(given >= 0)
+            edges[fixed], left[fixed] = given.take(fixed), -1
+            steps = self._steps.take(edges)
+            left -= steps["share"]
             open_draws = beyond = np.flatnonzero(left >= 0)
             while len(open_draws):
                 edges[open_draws] = following = edges.take(open_draws) + 1
-                left = left.take(beyond) - self._share.take(following)
+                steps.put(open_draws, tried := self._steps.take(following))
+                left = left.take(beyond) - tried["share"]
                 open_draws = open_draws.take(beyond := np.flatnonzero(left >= 0))
-            given = chosen.take(places)
-            np.copyto(edges, given, where=given >= 0)
             chosen[places] = edges
-            nodes = self.target.take(edges)
-            going = np.flatnonzero(nodes >= 0)
-            places, nodes = places.take(going) + self.length.take(edges.take(going)), nodes.take(going)
+            going = np.flatnonzero(steps["next"] >= 0)
+            places, edges = (places + steps["length"]).take(going), steps["next"].astype(np.intp).take(going)
         taken = np.flatnonzero(chosen >= 0)
         return chosen.take(taken), taken.searchsorted(self.text_bounds)

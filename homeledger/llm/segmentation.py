@@ -8,6 +8,7 @@ passes on the agenda, with noise truncated below their parent's. The descents of
 """
 
 import math
+from bisect import insort
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -81,16 +82,21 @@ class _Search:
             if maximum is not None:
                 *shifted, beyond = _given_maximum(np.append(perturbed, beyond), maximum)
                 perturbed = np.array(shifted)
-            for at in perturbed.argsort()[-self.room :].tolist():
+            for at in perturbed.argsort()[::-1]:
+                if not self._has_room_for(priority := _truncated(perturbed.item(at), self.priority)):
+                    break
                 branch = np.concatenate([path[: steps[at]], edges[at : at + 1]])
-                self.agenda.append((_truncated(perturbed[at], self.priority), branch))
-            self.agenda = sorted(self.agenda, key=lambda entry: -entry[0])[: self.room]
-            if len(self.agenda) == self.room and _truncated(beyond, self.priority) < self.agenda[-1][0]:
+                insort(self.agenda, (priority, branch), key=lambda entry: -entry[0])
+                del self.agenda[self.room :]
+            if not self._has_room_for(_truncated(beyond, self.priority)):
                 break
             maximum = beyond
         self.room -= 1
         return so_far[-1]
 
+    def _has_room_for(self, priority: float) -> bool:
+        return len(self.agenda) < self.room or priority > self.agenda[-1][0]
+
     def log_inclusion(self, log_probability: float) -> float:
         """The log chance that a segmentation's perturbed score beats the best that was left on the agenda."""
         lead = log_probability - self.agenda[0][0] if self.agenda else math.inf
