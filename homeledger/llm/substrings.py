@@ -5,7 +5,7 @@ words. Equal windows have equal anchors, and neighbouring windows mostly do, so
 with one anchor each. The work has four steps:
 
 1. Count the anchors of all documents. A stretch with a lone anchor cannot hold a repeated window.
-2. Confirm, word for word, which windows of the other stretches recur.
+2. Confirm, word for word, which windows of the other stretches recur, and chain them into phrases.
 3. Compile the recurring phrases into one automaton per shard of anchors, and stream every document's stretches through
    the one automaton that can match them. A document thus meets a few automata, however many there are.
 4. Cut the located occurrences out of the documents.
@@ -15,9 +15,10 @@ automaton once, so no shard grows with a popular passage or a large group of cop
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, count, groupby
 
 import ahocorasick
 import numpy as np
@@ -28,10 +29,11 @@ from pyspark.sql import functions as F
 from homeledger.execution import materialize, self_contained, ship_with_tasks
 from homeledger.llm.rows import digest, per_row, row_key, with_findings
 from homeledger.llm.words import hash_words, text_bytes
-from homeledger.operators.salting import SALTS, join_salted, salted, salts
+from homeledger.operators.salting import SALTS, join_salted, look_up, salted, salts
 
 ship_with_tasks(__name__)
 
+_STRETCHES = "array<struct<anchor: long, start: int, stop: int, weight: int>>"
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -84,14 +86,17 @@ def _cut_out(text: bytes, stretches: list[dict], window: int) -> list[tuple[int
 @self_contained
 def _suspect_stretches(docs: DataFrame, window: int, max_stretches: int) -> DataFrame:
     """Per row, its stretches whose anchor occurs again. Anchors of more than ``max_stretches`` become null."""
-    stretches = per_row(partial(_stretches, window=window), "array<struct<anchor:long, start:int, stop:int, weight:int>>")
+    stretches = per_row(partial(_stretches, window=window), _STRETCHES)
     anchored = docs.select(row_key().alias("row"), stretches(text_bytes()).alias("stretches"))
-    anchored = materialize(anchored.select("row", F.inline_outer("stretches")), "anchors")
-    anchored = salted(anchored.where("anchor IS NOT NULL"), "row", "start")
-    recurring = anchored.groupBy("anchor").agg(F.sum("weight").alias("count"), salts()).where("count > 1")
-    anchor = F.when(F.col("count") <= max_stretches, F.col("anchor")).alias("anchor")
-    suspects = join_salted(anchored, recurring, ["anchor"])
-    return suspects.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "stop", anchor))).alias("stretches"))
+    anchored = materialize(anchored.select("row", F.inline_outer("stretches")), "anchors").where("anchor IS NOT NULL")
+    counted = anchored.groupBy("anchor").agg(F.sum("weight").alias("count"))
+    recurring = materialize(counted.where("count > 1"), "recurring-anchors")
+    crowded = materialize(recurring.where(F.col("count") > max_stretches), "crowded-anchors")
+    # Only the crowded anchors could overload a task, so they are sorted out first and the rest is joined plainly.
+    marked = look_up(anchored, crowded, ["anchor"], ["row", "start"], "left")
+    ordinary = marked.where("count IS NULL").join(recurring.hint("shuffle_hash"), "anchor", "left_semi")
+    suspects = ordinary.unionByName(marked.where("count IS NOT NULL").withColumn("anchor", F.lit(None)))
+    return suspects.groupBy("row").agg(F.expr("array_sort(collect_set(struct(start, stop, anchor))) AS stretches"))
 
 
 @self_contained
@@ -107,34 +112,46 @@ def _suspect_passages(docs: DataFrame, window: int, max_stretches: int) -> DataF
     )
 
 
-def _windows(passage: bytes, window: int) -> Iterator[bytes]:
-    words = passage.split()
-    return (b" ".join(words[start : start + window]) for start in range(len(words) - window + 1))
+def _windows(words: list[bytes], window: int) -> list[tuple[bytes, ...]]:
+    return [tuple(words[start : start + window]) for start in range(len(words) - window + 1)]
+
+
+def _recurring_phrases(copies: dict[bytes, int], window: int) -> Iterator[bytes]:
+    """The longest runs of recurring windows in each passage of one anchor, given how often each passage occurs."""
+    yield from (passage for passage, times in copies.items() if times > 1)
+    if 1 in copies.values():
+        windows = {passage: _windows(passage.split(), window) for passage in copies}
+        counts = Counter(chain.from_iterable(windows.values()))
+        for passage in (passage for passage, times in copies.items() if times == 1):
+            for recurs, run in groupby(windows[passage], lambda sequence: counts[sequence] > 1):
+                if recurs:
+                    first, *others = run
+                    yield b" ".join([*first, *(sequence[-1] for sequence in others)])
 
 
 def _confirm(passages: pa.Table, window: int) -> pa.Table:
-    """The recurring windows of a shard, each once, with overlapping ones chained into a ``phrase``."""
-    texts, counts = passages["passage"].to_pylist(), Counter()
-    for passage, copies in zip(texts, passages["copies"].to_pylist()):
-        counts.update(list(_windows(passage, window)) * min(copies, 2))
-    phrases = []
-    for passage in texts:
-        recurring = _merged((at, at + 1) for at, text in enumerate(_windows(passage, window)) if counts.pop(text, 0) > 1)
-        phrases += [b" ".join(passage.split()[start : stop + window - 1]) for start, stop in recurring]
+    """The distinct phrases of a shard that consist of recurring windows alone, and cover all of them."""
+    by_anchor = defaultdict(dict)
+    for anchor, passage, copies in zip(*(passages[name].to_pylist() for name in ("anchor", "passage", "copies"))):
+        by_anchor[anchor][passage] = copies
+    phrases = sorted({phrase for copies in by_anchor.values() for phrase in _recurring_phrases(copies, window)})
     return pa.table({"shard": pa.repeat(passages["shard"][0], len(phrases)), "phrase": pa.array(phrases, pa.binary())})
 
 
-def _locate(phrases: pa.Table, passages: pa.Table, window: int) -> pa.Table:
+def _locate(phrases: pa.Table, passages: pa.Table) -> pa.Table:
     """Compile a shard's automaton, whose letters are words, and give the ``spans`` that it matches in each passage."""
-    automaton, letters = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE), {}
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+    letters = defaultdict(count(1).__next__)
+
+    def spelled(text: bytes) -> tuple[int, ...]:
+        return tuple(map(letters.__getitem__, text.split()))
+
     for phrase in phrases["phrase"].to_pylist():
-        spelled = tuple(letters.setdefault(word, len(letters) + 1) for word in phrase.split())
-        for start in range(len(spelled) - window + 1):
-            automaton.add_word(spelled[start : start + window])
+        automaton.add_word(spelled(phrase))
     automaton.make_automaton()
 
     def spans(passage: bytes) -> list[tuple[int, int]]:
-        matches = automaton.iter(tuple(letters.get(word, 0) for word in passage.split())) if letters else ()
+        matches = automaton.iter(spelled(passage)) if phrases.num_rows else ()
         return _merged((last + 1 - length, last + 1) for last, length in matches)
 
     span = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
@@ -155,19 +172,19 @@ def repeated_spans(docs: DataFrame, window: int = 35, shard_size: int = 256, max
     shards = max(1, math.ceil(passages.count() / shard_size))
     passages = salted(passages, "row", "start")
     distinct = (
-        passages.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "passage")
+        passages.groupBy("anchor", "passage")
         .agg(F.count("*").alias("copies"), salts())
-        .withColumn("key", digest("passage"))
+        .withColumns({"shard": F.pmod(F.xxhash64("anchor"), F.lit(shards)), "key": digest("passage")})
     )
     distinct = materialize(distinct, "passages")
-    phrases = distinct.select("shard", "passage", "copies").groupBy("shard")
+    phrases = distinct.select("shard", "anchor", "passage", "copies").groupBy("shard")
     phrases = phrases.applyInArrow(lambda shard: _confirm(shard, window), "shard long, phrase binary")
     schema = f"{distinct.select('key', SALTS).schema.toDDL()}, spans {_SPANS}"
     located = (
         materialize(phrases, "phrases")
         .groupBy("shard")
         .cogroup(distinct.groupBy("shard"))
-        .applyInArrow(lambda patterns, texts: _locate(patterns, texts, window), schema)
+        .applyInArrow(_locate, schema)
     )
     occurrences = passages.withColumn("key", digest("passage")).drop("passage", "anchor")
     return (
