@@ -37,13 +37,12 @@ _SHORTHAND = {
     "<nd>": r"no ?deriv(?:s|atives?)(?: works)?",
 }
 
-# A license that is named only to say that it does not apply, and things called licenses that are not about copyright.
+# A license that is named only to say that it does not apply.
 _DENIALS = r"""
 -  not           not (?:licen[sc]ed|released|distributed|available|covered) (?:under|by) (?:the |an? )?(?:gnu )?[^ ]+
 -  longer        no longer (?:licen[sc]ed|released|distributed|available) under (?:the |an? )?(?:gnu )?[^ ]+
 -  incompatible  incompatible with (?:the )?(?:gnu )?[al]?gpl(?:v[23])?
 -  domain        (?:not|never) (?:yet )?(?:in|part of) the public domain
--  driver,drivers,driving,fishing,hunting  (?:commercial )?(?:driver ?s|driving|fishing|hunting) <lic>(?: agreement)?
 """
 
 # Machine-readable tags and the addresses of license texts.
