@@ -66,8 +66,8 @@ def _marks_and_stem(name: str) -> dict[str, Column]:
 
 
 def _consonants(stem: str) -> Column:
-    undoubled = F.regexp_replace(_replace_letters(F.col(stem), _SOUNDS), r"(.)\1+", "$1")
-    return F.regexp_replace(undoubled, _UNSTABLE, "")
+    sounds = _replace_letters(F.regexp_replace(stem, "ph", "f"), _SOUNDS)
+    return F.regexp_replace(F.regexp_replace(sounds, r"(.)\1+", "$1"), _UNSTABLE, "")
 
 
 def _with_leaders(keyed: DataFrame, within: Sequence[str]) -> DataFrame:

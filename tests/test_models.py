@@ -110,7 +110,8 @@ def test_thousands_of_commoner_title_words_crowd_out_no_location(spark, tmp_path
         for place in range(40)
         for title in titles * 2
     ]
-    valued = valuation.asking_prices(market(spark, tmp_path, listings)).groupBy("actual_price").avg("predicted_price")
+    tables = market(spark, tmp_path, [*listings, listings[0]])
+    valued = valuation.asking_prices(tables).groupBy("actual_price").avg("predicted_price")
     actual, predicted = np.array(sorted(valued.collect()), float).T
     # The ridge penalty draws a location of twenty listings about a seventh of the way to the mean.
     assert len(actual) == 40 and (np.diff(np.log(predicted)) > 0.8 * np.diff(np.log(actual))).all()
