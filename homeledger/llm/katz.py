@@ -24,16 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from homeledger.execution import materialize, self_contained, ship_with_tasks
-from homeledger.llm.keyed_sums import for_each_block, look_up, pack, sum_by_key, unpack
+from homeledger.llm.keyed_sums import for_each_block, look_up, pack, sum_by_key, unpack, unpack_keys
 from homeledger.llm.rows import by_text_size, per_row
 from homeledger.llm.words import hash_words, text_bytes
 from homeledger.sources import filesystem
 
 ship_with_tasks(__name__)
 
-# No word is empty, so the empty word marks the end of a text.
-END = b""
-
 # The lowest bits of an n-gram's key hold its length.
 MAX_ORDER = 7
 
@@ -77,17 +74,22 @@ class Summary:
 
 
 class _Block:
-    """The tokens of some documents. Arrays have a column per token and a row per n-gram length."""
+    """The tokens of some documents, with the keys of their ``ngrams`` and of those n-grams' ``contexts``.
+
+    Both have a column per token and a row per length. A context of start marks alone has the hash zero.
+    """
 
     def __init__(self, row: dict, order: int):
         self.lengths = np.array(row["lengths"])
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.training = np.repeat(row["training"], self.lengths)
-        words = unpack([row["words"]], np.uint64)[unpack([row["codes"]], np.int64)]
-        self.ngrams = np.empty((order, len(words)), np.uint64)
+        words = mixed = unpack([row["words"]], np.uint64).take(unpack([row["codes"]], np.int64))
+        self.ngrams, self.contexts = (np.empty((rows, len(words)), np.uint64) for rows in (order, order - 1))
         for length in range(1, order + 1):
-            mixed = (self.contexts(length) * _MIXER + words) * _MIXER if length > 1 else words
             self.ngrams[length - 1] = (mixed ^ mixed >> np.uint64(29)) & ~np.uint64(MAX_ORDER) | np.uint64(length)
+            if length < order:
+                self.contexts[length - 1] = self.previous(self.ngrams[length - 1], at_start=length)
+                mixed = (self.contexts[length - 1] * _MIXER + words) * _MIXER
 
     def previous(self, values: np.ndarray, at_start: float) -> np.ndarray:
         """For each token, the value of the token before it in its text."""
@@ -95,13 +97,6 @@ class _Block:
         shifted[self.starts] = at_start
         return shifted
 
-    def contexts(self, length: int) -> np.ndarray:
-        """The keys of the n-grams without their last word. A context of start marks alone has the hash zero."""
-        return self.previous(self.ngrams[length - 2], length - 1)
-
-    def counts(self, answer: list[bytes]) -> np.ndarray:
-        return _spread(answer, self.ngrams.ravel()).reshape(self.ngrams.shape)
-
 
 def _distinct(keys: np.ndarray) -> np.ndarray:
     return np.unique(keys, return_counts=True)[0]
@@ -109,33 +104,48 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
 
 def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys, and where each key is among them."""
-    distinct = _distinct(keys)
-    return distinct, pc.index_in(pa.array(keys), pa.array(distinct)).to_numpy()
+    # A plain sort of the keys with their places in the low bits is several times faster than argsort. It leaves only
+    # keys with equal high bits out of order, and a stable sort of what is nearly sorted takes a single pass.
+    place = np.uint64(2 ** len(keys).bit_length() - 1)
+    order = (np.sort(keys & ~place | np.arange(len(keys), dtype=np.uint64)) & place).view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = ordered.argsort(kind="stable")
+        order, ordered = order.take(mended), ordered.take(mended)
+    is_new, slots = np.ones(len(keys), bool), np.empty(len(keys), np.int32)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    slots[order] = is_new.cumsum(dtype=np.int32) - 1
+    return ordered[is_new], slots
 
 
 def _spread(answer: list[bytes], keys: np.ndarray) -> np.ndarray:
     """Turn the answer for the distinct ``keys`` into a value for each."""
-    return unpack(answer, np.float64)[_slots(keys)[1]]
+    return unpack(answer, np.float64).take(_slots(keys.ravel())[1]).reshape(keys.shape)
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches, block_bytes):
-        texts = [pa.array([*text.as_py().lower().split(), END], pa.binary()) for text in batch["text"]]
-        tokens = pa.concat_arrays(texts).dictionary_encode()
+        # A text that ends in white space splits into its words and an empty one, which serves as the end mark.
+        padded = pc.binary_join_element_wise(batch["text"], b"", b" ").view(pa.string())
+        texts = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(padded)))
+        tokens = texts.values.view(pa.binary()).dictionary_encode()
+        # With the commonest words first, most codes are small and compress well.
+        by_frequency = np.bincount(tokens.indices).argsort()[::-1]
         lists = {name: pa.ListArray.from_arrays([0, batch.num_rows], batch[name]) for name in ("doc_id", "training")}
         yield pa.record_batch(
             {
                 **lists,
-                "lengths": [list(map(len, texts))],
-                "words": [pack(hash_words(tokens.dictionary.to_pylist()))],
-                "codes": [pack(tokens.indices.to_numpy().astype(np.int64))],
+                "lengths": [texts.value_lengths().to_pylist()],
+                "words": [pack(hash_words(tokens.dictionary.to_numpy(zero_copy_only=False)).take(by_frequency))],
+                "codes": [pack(by_frequency.argsort().take(tokens.indices))],
             }
         )
 
 
 def _blocks(docs: DataFrame, training: Column | bool, block_bytes: int) -> DataFrame:
     """The corpus as one row per block: the hashes of its distinct ``words``, and ``codes`` that point to them."""
-    flagged = docs.select("doc_id", F.coalesce(F.lit(training), F.lit(False)).alias("training"), text_bytes().alias("text"))
+    training = F.coalesce(F.lit(training), F.lit(False))
+    flagged = docs.select("doc_id", training.alias("training"), text_bytes().alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id array<{id_type}>, training array<boolean>, lengths array<long>, words binary, codes binary"
     blocks = flagged.mapInArrow(partial(_tokenize, block_bytes=block_bytes), schema)
@@ -144,7 +154,7 @@ def _blocks(docs: DataFrame, training: Column | bool, block_bytes: int) -> DataF
 
 def _count_histogram(keys: bytes, counts: bytes) -> list[tuple[int, int, int]]:
     """``(length, count, n-grams)`` of a shard, with all counts that no discount depends on in one class."""
-    lengths = (unpack([keys], np.uint64) & np.uint64(MAX_ORDER)).astype(np.int64)
+    lengths = (unpack_keys(keys) & np.uint64(MAX_ORDER)).astype(np.int64)
     classes = np.minimum(unpack([counts], np.float64), MAX_DISCOUNTED + 2).astype(np.int64)
     sizes = np.bincount(classes * (MAX_ORDER + 1) + lengths).tolist()
     return [(cell % (MAX_ORDER + 1), cell // (MAX_ORDER + 1), size) for cell, size in enumerate(sizes) if size]
@@ -163,7 +173,7 @@ def _count(blocks: DataFrame, order: int, shard_ngrams: int) -> tuple[DataFrame,
 
     def occurrences(row: dict) -> tuple[np.ndarray, np.ndarray]:
         block = _Block(row, order)
-        keys, counts = np.unique(block.ngrams[:, block.training], return_counts=True)
+        keys, counts = np.unique(block.ngrams.compress(block.training, axis=1), return_counts=True)
         return keys, counts.astype(np.float64)
 
     table = sum_by_key(blocks, [], occurrences, lambda total: total, shards)
@@ -179,7 +189,7 @@ def _count(blocks: DataFrame, order: int, shard_ngrams: int) -> tuple[DataFrame,
 
 
 def _counts_of(blocks: DataFrame, table: DataFrame, model: Summary) -> DataFrame:
-    return look_up(blocks, [], lambda row: _distinct(_Block(row, model.order).ngrams), table, model.shards)
+    return look_up(blocks, lambda row: _distinct(_Block(row, model.order).ngrams), table, model.shards)
 
 
 def _shares(block: _Block, counts: np.ndarray, model: Summary, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,13 +204,12 @@ def _backoff_weights(blocks: DataFrame, counts: DataFrame, model: Summary) -> Da
 
     def terms(row: dict, answer: list[bytes]) -> tuple[np.ndarray, ...]:
         block = _Block(row, model.order)
-        counts, training = block.counts(answer), block.training
-        contexts = np.empty((model.order - 1, training.sum()), np.uint64)
+        counts, training = _spread(answer, block.ngrams), block.training
+        contexts = block.contexts.compress(training, axis=1)
         given_up, lower = np.empty(contexts.shape), np.empty(contexts.shape)
         for at, length in enumerate(range(2, model.order + 1)):
             # Each occurrence adds its part, so that over the corpus every distinct n-gram counts once.
             occurrences = counts[length - 1][training]
-            contexts[at] = block.contexts(length)[training]
             given_up[at] = _shares(block, counts, model, length)[1][training] / occurrences
             lower[at] = _shares(block, counts, model, length - 1)[0][training] / occurrences
         keys, slots = _slots(contexts.ravel())
@@ -212,24 +221,13 @@ def _backoff_weights(blocks: DataFrame, counts: DataFrame, model: Summary) -> Da
     return sum_by_key(blocks, [counts], terms, weight, model.shards)
 
 
-def _backed_off(block: _Block, counts: np.ndarray) -> np.ndarray:
-    """The contexts of all unseen n-grams but unigrams, shortest first."""
-    lengths = range(2, len(counts) + 1)
-    return np.concatenate([np.empty(0, np.uint64), *(block.contexts(n)[counts[n - 1] == 0] for n in lengths)])
-
-
 def _evaluate(blocks: DataFrame, counts: DataFrame, weights: DataFrame, model: Summary) -> DataFrame:
     id_type = blocks.schema["doc_id"].dataType.elementType
 
-    def needed_weights(row: dict, count_answer: list[bytes]) -> np.ndarray:
-        block = _Block(row, model.order)
-        return _distinct(_backed_off(block, block.counts(count_answer)))
-
     def scores(row: dict, count_answer: list[bytes], weight_answer: list[bytes]) -> pa.Table:
         block = _Block(row, model.order)
-        counts = block.counts(count_answer)
-        log_weights = np.zeros(counts[1:].shape)
-        log_weights[counts[1:] == 0] = _spread(weight_answer, _backed_off(block, counts))
+        counts = _spread(count_answer, block.ngrams)
+        log_weights = _spread(weight_answer, block.contexts)
 
         def log_probability(length: int) -> np.ndarray:
             unseen = log_weights[length - 2] + log_probability(length - 1) if length > 1 else math.log10(model.unknown)
@@ -249,7 +247,7 @@ def _evaluate(blocks: DataFrame, counts: DataFrame, weights: DataFrame, model: S
             }
         )
 
-    answers = [counts, look_up(blocks, [counts], needed_weights, weights, model.shards)]
+    answers = [counts, look_up(blocks, lambda row: _distinct(_Block(row, model.order).contexts), weights, model.shards)]
     measures = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
     scored = for_each_block(blocks, answers, scores, f"doc_id {id_type.simpleString()}, training boolean, {measures}")
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

@@ -29,7 +29,18 @@ def pack(numbers: np.ndarray) -> bytes:
 def unpack(packed: list[bytes], dtype: type) -> np.ndarray:
     """The numbers of several :func:`pack` results, one after the other."""
     planes = [np.frombuffer(zstandard.decompress(part), np.uint8).reshape(8, -1) for part in packed]
-    return np.hstack([np.empty((8, 0), np.uint8), *planes]).T.ravel().view(dtype)
+    return np.concatenate([np.empty((8, 0), np.uint8), *planes], axis=1).T.ravel().view(dtype)
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys are kept as their gaps, which are smaller."""
+    gaps = keys.copy()
+    gaps[1:] -= keys[:-1]
+    return pack(gaps)
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    return unpack([packed], np.uint64).cumsum()
 
 
 def _parcels(block: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
@@ -41,7 +52,7 @@ def _parcels(block: int, shards: int, keys: np.ndarray, *values: np.ndarray) ->
         {
             "block": np.full(len(parts), block),
             "shard": shard[starts],
-            "keys": pa.array([pack(keys[part]) for part in parts], pa.binary()),
+            "keys": pa.array([_pack_keys(keys[part]) for part in parts], pa.binary()),
             "values": pa.array([[pack(column[part]) for column in values] for part in parts], pa.list_(pa.binary())),
         }
     )
@@ -84,9 +95,9 @@ def sum_by_key(
 
     def add_up(parcels: pa.Table) -> pa.Table:
         parcels = parcels.sort_by("block").to_pydict()
-        keys, slot = np.unique(unpack(parcels["keys"], np.uint64), return_inverse=True)
+        keys, slot = np.unique(np.concatenate(list(map(unpack_keys, parcels["keys"]))), return_inverse=True)
         sums = (np.bincount(slot, unpack(column, np.float64)) for column in zip(*parcels["values"]))
-        return pa.table({"shard": parcels["shard"][:1], "keys": [pack(keys)], "values": [pack(finish(*sums))]})
+        return pa.table({"shard": parcels["shard"][:1], "keys": [_pack_keys(keys)], "values": [pack(finish(*sums))]})
 
     def send(block: dict, *answered: list[bytes]) -> pa.Table:
         return _parcels(block["block"], shards, *terms(block, *answered))
@@ -96,24 +107,24 @@ def sum_by_key(
 
 
 @self_contained
-def look_up(blocks: DataFrame, answers: list[DataFrame], keys: Callable, table: DataFrame, shards: int) -> DataFrame:
+def look_up(blocks: DataFrame, keys: Callable, table: DataFrame, shards: int) -> DataFrame:
     """Every block's answers from a :func:`sum_by_key` table: a float for each key that it asks for, 0 if it is absent.
 
-    ``keys`` is called as by :func:`for_each_block`, and returns sorted distinct keys.
+    ``keys`` returns the sorted distinct keys that a block asks for.
     """
 
-    def ask(block: dict, *answered: list[bytes]) -> pa.Table:
-        return _parcels(block["block"], shards, keys(block, *answered))
+    def ask(block: dict) -> pa.Table:
+        return _parcels(block["block"], shards, keys(block))
 
     def answer(parcels: pa.Table, stored: pa.Table) -> pa.Table:
-        known = np.append(unpack(stored["keys"].to_pylist(), np.uint64), np.iinfo(np.uint64).max)
+        known = np.hstack([*map(unpack_keys, stored["keys"].to_pylist()), ~np.uint64(0)])
         values = np.append(unpack(stored["values"].to_pylist(), np.float64), 0)
         replies = []
         for packed in parcels["keys"].to_pylist():
-            wanted = unpack([packed], np.uint64)
+            wanted = unpack_keys(packed)
             slot = known.searchsorted(wanted)
             replies.append(pack(np.where(known[slot] == wanted, values[slot], 0)))
         return parcels.select(["block", "shard"]).append_column("values", pa.array(replies, pa.binary()))
 
-    parcels = for_each_block(blocks, answers, ask, _PARCEL).groupBy("shard")
+    parcels = for_each_block(blocks, [], ask, _PARCEL).groupBy("shard")
     return parcels.cogroup(table.groupBy("shard")).applyInArrow(answer, "block long, shard long, values binary")
