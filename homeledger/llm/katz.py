@@ -73,29 +73,50 @@ class Summary:
     discounts: list[list[float]]
 
 
+def _keys(hashes: np.ndarray, length: int) -> np.ndarray:
+    return (hashes ^ hashes >> np.uint64(29)) & ~np.uint64(MAX_ORDER) | np.uint64(length)
+
+
 class _Block:
-    """The tokens of some documents, with the keys of their ``ngrams`` and of those n-grams' ``contexts``.
+    """The tokens of some documents. By length, ``ngrams`` and ``contexts`` point each token to one of the ``keys``.
 
-    Both have a column per token and a row per length. A context of start marks alone has the hash zero.
+    These begin with the contexts of start marks alone, whose hash is zero, and the block's distinct words. So a
+    frequent word is sorted and looked up once, not at every occurrence.
     """
 
     def __init__(self, row: dict, order: int):
         self.lengths = np.array(row["lengths"])
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.training = np.repeat(row["training"], self.lengths)
-        words = mixed = unpack([row["words"]], np.uint64).take(unpack([row["codes"]], np.int64))
-        self.ngrams, self.contexts = (np.empty((rows, len(words)), np.uint64) for rows in (order, order - 1))
-        for length in range(1, order + 1):
-            self.ngrams[length - 1] = (mixed ^ mixed >> np.uint64(29)) & ~np.uint64(MAX_ORDER) | np.uint64(length)
-            if length < order:
-                self.contexts[length - 1] = self.previous(self.ngrams[length - 1], at_start=length)
-                mixed = (self.contexts[length - 1] * _MIXER + words) * _MIXER
-
-    def previous(self, values: np.ndarray, at_start: float) -> np.ndarray:
-        """For each token, the value of the token before it in its text."""
-        shifted = np.roll(values, 1)
-        shifted[self.starts] = at_start
-        return shifted
+        words, codes = unpack([row["words"]], np.uint64), unpack([row["codes"]], np.int64)
+        self.keys = np.concatenate([np.arange(1, order, dtype=np.uint64), _keys(words, 1)])
+        self.ngrams, self.contexts, self.context_keys = {1: codes + (order - 1)}, {}, self.keys[:0]
+        for length in range(2, order + 1):
+            contexts = self.contexts[length] = np.roll(self.ngrams[length - 1], 1)
+            contexts[self.starts] = length - 2
+            hashes = ((self.keys * _MIXER).take(contexts) + words.take(codes)) * _MIXER
+            self.ngrams[length] = np.arange(len(self.keys), len(self.keys) + len(codes))
+            self.context_keys, self.keys = self.keys, np.concatenate([self.keys, _keys(hashes, length)])
+
+
+class _CountedBlock(_Block):
+    """A block that has been told the ``counts`` of its keys, and so knows what each ``gives_up``."""
+
+    def __init__(self, row: dict, answer: list[bytes], model: Summary):
+        super().__init__(row, model.order)
+        self.counts, self._tokens = _spread(answer, self.keys), model.tokens
+        self.counts[: model.order - 1] = model.texts
+        discounts = np.array(model.discounts)
+        lengths = (self.keys & np.uint64(MAX_ORDER)).astype(np.uint8)
+        classes = np.minimum(self.counts, MAX_DISCOUNTED + 1).astype(np.uint8)
+        self.gives_up = discounts.take((lengths - 1) * discounts.shape[1] + classes)
+
+    def shares(self, amounts: np.ndarray, length: int) -> np.ndarray:
+        """For each token, the amount of its n-gram of ``length`` as a share of its context's count."""
+        if length == 1:
+            return amounts.take(self.ngrams[1]) / max(self._tokens, 1)
+        totals = np.maximum(self.counts[: len(self.context_keys)], 1)
+        return amounts.take(self.ngrams[length]) / totals.take(self.contexts[length])
 
 
 def _distinct(keys: np.ndarray) -> np.ndarray:
@@ -120,26 +141,31 @@ def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _spread(answer: list[bytes], keys: np.ndarray) -> np.ndarray:
     """Turn the answer for the distinct ``keys`` into a value for each."""
-    return unpack(answer, np.float64).take(_slots(keys.ravel())[1]).reshape(keys.shape)
+    return unpack(answer, np.float64).take(_slots(keys)[1])
+
+
+def _block_row(batch: pa.RecordBatch) -> pa.RecordBatch:
+    # A text that ends in white space splits into its words and an empty one, which serves as the end mark.
+    texts = pc.binary_join_element_wise(batch["text"], b"", b" ").view(pa.string())
+    for step in (pc.ascii_ltrim_whitespace, pc.ascii_lower, pc.ascii_split_whitespace):
+        texts = step(texts)
+    tokens = texts.values.view(pa.binary()).dictionary_encode()
+    # With the commonest words first, most codes are small and compress well.
+    by_frequency = np.bincount(tokens.indices).argsort()[::-1]
+    return pa.record_batch(
+        {
+            **{name: pa.ListArray.from_arrays([0, batch.num_rows], batch[name]) for name in ("doc_id", "training")},
+            "lengths": [texts.value_lengths().to_pylist()],
+            "words": [pack(hash_words(tokens.dictionary.to_numpy(zero_copy_only=False)).take(by_frequency))],
+            "codes": [pack(by_frequency.argsort().take(tokens.indices))],
+        }
+    )
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_size(batches, block_bytes):
-        # A text that ends in white space splits into its words and an empty one, which serves as the end mark.
-        padded = pc.binary_join_element_wise(batch["text"], b"", b" ").view(pa.string())
-        texts = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(padded)))
-        tokens = texts.values.view(pa.binary()).dictionary_encode()
-        # With the commonest words first, most codes are small and compress well.
-        by_frequency = np.bincount(tokens.indices).argsort()[::-1]
-        lists = {name: pa.ListArray.from_arrays([0, batch.num_rows], batch[name]) for name in ("doc_id", "training")}
-        yield pa.record_batch(
-            {
-                **lists,
-                "lengths": [texts.value_lengths().to_pylist()],
-                "words": [pack(hash_words(tokens.dictionary.to_numpy(zero_copy_only=False)).take(by_frequency))],
-                "codes": [pack(by_frequency.argsort().take(tokens.indices))],
-            }
-        )
+    yield from map(_block_row, by_text_size(batches, block_bytes))
+    # The worker lives on for the later steps, which work in NumPy and could not reuse what Arrow holds back.
+    pa.default_memory_pool().release_unused()
 
 
 def _blocks(docs: DataFrame, training: Column | bool, block_bytes: int) -> DataFrame:
@@ -173,7 +199,8 @@ def _count(blocks: DataFrame, order: int, shard_ngrams: int) -> tuple[DataFrame,
 
     def occurrences(row: dict) -> tuple[np.ndarray, np.ndarray]:
         block = _Block(row, order)
-        keys, counts = np.unique(block.ngrams.compress(block.training, axis=1), return_counts=True)
+        seen = np.concatenate([ngrams[block.training] for ngrams in block.ngrams.values()])
+        keys, counts = np.unique(block.keys.take(seen), return_counts=True)
         return keys, counts.astype(np.float64)
 
     table = sum_by_key(blocks, [], occurrences, lambda total: total, shards)
@@ -189,31 +216,23 @@ def _count(blocks: DataFrame, order: int, shard_ngrams: int) -> tuple[DataFrame,
 
 
 def _counts_of(blocks: DataFrame, table: DataFrame, model: Summary) -> DataFrame:
-    return look_up(blocks, lambda row: _distinct(_Block(row, model.order).ngrams), table, model.shards)
-
-
-def _shares(block: _Block, counts: np.ndarray, model: Summary, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token's n-gram of ``length``: the share of its context's count that it keeps, and that it gives up."""
-    totals = np.maximum(block.previous(counts[length - 2], model.texts) if length > 1 else model.tokens, 1)
-    given_up = np.take(model.discounts[length - 1], counts[length - 1].astype(np.int64), mode="clip")
-    return (counts[length - 1] - given_up) / totals, given_up / totals
+    return look_up(blocks, lambda row: _distinct(_Block(row, model.order).keys), table, model.shards)
 
 
 def _backoff_weights(blocks: DataFrame, counts: DataFrame, model: Summary) -> DataFrame:
     """The table of log10 alpha: what a context's n-grams give up, over what the shorter context has for other words."""
 
     def terms(row: dict, answer: list[bytes]) -> tuple[np.ndarray, ...]:
-        block = _Block(row, model.order)
-        counts, training = _spread(answer, block.ngrams), block.training
-        contexts = block.contexts.compress(training, axis=1)
-        given_up, lower = np.empty(contexts.shape), np.empty(contexts.shape)
-        for at, length in enumerate(range(2, model.order + 1)):
+        block = _CountedBlock(row, answer, model)
+        keys, slots = _slots(block.context_keys)
+        given_up, lower = np.zeros((2, len(keys)))
+        for length, contexts in block.contexts.items():
             # Each occurrence adds its part, so that over the corpus every distinct n-gram counts once.
-            occurrences = counts[length - 1][training]
-            given_up[at] = _shares(block, counts, model, length)[1][training] / occurrences
-            lower[at] = _shares(block, counts, model, length - 1)[0][training] / occurrences
-        keys, slots = _slots(contexts.ravel())
-        return keys, np.bincount(slots, given_up.ravel()), np.bincount(slots, lower.ravel())
+            parts = block.training / np.maximum(block.counts.take(block.ngrams[length]), 1)
+            owners = slots.take(contexts)
+            given_up += np.bincount(owners, parts * block.shares(block.gives_up, length), len(keys))
+            lower += np.bincount(owners, parts * block.shares(block.counts - block.gives_up, length - 1), len(keys))
+        return keys[given_up > 0], given_up[given_up > 0], lower[given_up > 0]
 
     def weight(given_up: np.ndarray, lower: np.ndarray) -> np.ndarray:
         return np.log10(given_up / np.maximum(1 - lower, np.finfo(float).eps))
@@ -225,31 +244,35 @@ def _evaluate(blocks: DataFrame, counts: DataFrame, weights: DataFrame, model: S
     id_type = blocks.schema["doc_id"].dataType.elementType
 
     def scores(row: dict, count_answer: list[bytes], weight_answer: list[bytes]) -> pa.Table:
-        block = _Block(row, model.order)
-        counts = _spread(count_answer, block.ngrams)
-        log_weights = _spread(weight_answer, block.contexts)
+        block = _CountedBlock(row, count_answer, model)
+        # A context that was never seen is answered with 0, and so passes everything on.
+        alpha = 10 ** _spread(weight_answer, block.context_keys)
+
+        def probability(length: int) -> np.ndarray:
+            unseen = probability(length - 1) * alpha.take(block.contexts[length]) if length > 1 else model.unknown
+            seen = block.shares(block.counts - block.gives_up, length)
+            return np.where(seen > 0, seen, unseen)
 
-        def log_probability(length: int) -> np.ndarray:
-            unseen = log_weights[length - 2] + log_probability(length - 1) if length > 1 else math.log10(model.unknown)
-            seen = counts[length - 1] > 0
-            return np.log10(_shares(block, counts, model, length)[0], where=seen, out=np.where(seen, 0, unseen))
+        def per_text(of_words: np.ndarray, dtype: type) -> np.ndarray:
+            return np.add.reduceat(of_words.take(block.ngrams[1]), block.starts, dtype=dtype)
 
-        add_one = np.log10((counts[0] + 1) / (model.tokens + model.vocabulary + 1))
+        counts = block.counts[: block.ngrams[1].max() + 1]
         return pa.table(
             {
                 "doc_id": pa.array(row["doc_id"], to_arrow_type(id_type)),
                 "training": row["training"],
                 "n_tokens": block.lengths,
-                "n_known": np.add.reduceat(counts[0] > 0, block.starts, dtype=np.int64),
+                "n_known": per_text(counts > 0, np.int64),
                 "train_tokens": np.full(len(block.lengths), model.tokens),
-                "base_score": np.add.reduceat(add_one, block.starts),
-                "score": np.add.reduceat(log_probability(model.order), block.starts),
+                "base_score": per_text(np.log10((counts + 1) / (model.tokens + model.vocabulary + 1)), np.float64),
+                "score": np.add.reduceat(np.log10(probability(model.order)), block.starts),
             }
         )
 
-    answers = [counts, look_up(blocks, lambda row: _distinct(_Block(row, model.order).contexts), weights, model.shards)]
+    alphas = look_up(blocks, lambda row: _distinct(_Block(row, model.order).context_keys), weights, model.shards)
     measures = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = for_each_block(blocks, answers, scores, f"doc_id {id_type.simpleString()}, training boolean, {measures}")
+    schema = f"doc_id {id_type.simpleString()}, training boolean, {measures}"
+    scored = for_each_block(blocks, [counts, alphas], scores, schema)
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
