@@ -157,11 +157,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one row of each of the :func:`near_duplicate_groups`, with its columns unchanged."""
-    name = spare_name(docs)
+    """Exactly one row of each of the :func:`near_duplicate_groups`, with its columns unchanged.
+
+    The texts are shuffled once. Every task first drops its own repeats of a row, so a row that fills a third of the
+    table crosses that shuffle once per task. Of rows with one id and text, the one whose other values sort first stays.
+    """
+    key = spare_name(docs)
+    repetition = f"{key}repetition"
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    keepers = groups.where("kept").select(F.struct("doc_id", "text_hash").alias(name)).distinct()
-    kept = docs.withColumn(name, row_key()).join(keepers, name, "left_semi")
-    other_values = F.to_json(F.struct(*(docs[at] for at, column in enumerate(docs.columns) if column != "text")))
-    repetition = F.row_number().over(Window.partitionBy(name).orderBy(other_values))
-    return kept.withColumn(name, repetition).where(F.col(name) == 1).drop(name)
+    keepers = groups.where("kept").select(F.struct("doc_id", "text_hash").alias(key)).distinct()
+    other_values = F.to_json(F.struct("*").dropFields("text"))
+    # The join reuses the window's partitioning only if its keys have one type, nullability included, and if it is no
+    # semi join, which would be pushed below the window.
+    return (
+        docs.select("*", row_key().cast(keepers.schema[key].dataType).alias(key), other_values.alias(repetition))
+        .withColumn(repetition, F.row_number().over(Window.partitionBy(key).orderBy(repetition)))
+        .where(F.col(repetition) == 1)
+        .join(keepers.hint("shuffle_hash"), key)
+        .drop(key, repetition)
+    )

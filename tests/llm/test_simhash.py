@@ -38,7 +38,7 @@ def test_no_link_is_lost_however_the_lists_are_split(spark, max_distance, max_li
     assert found == {frozenset(prints[member] for member in group) for group in groups if len(group) > 1}
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, capsys):
     text, other, unnamed = prose(1, 3000, 10**6), prose(2, 80), prose(3, 80)
     assert (simhash(text) ^ simhash(f"{text} more")).bit_count() <= 2
     rows = [(5, text), (4, f"{text} more"), (None, text.upper()), (6, other), (6, other), (8, None), (9, " ")]
@@ -47,6 +47,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert same_rows(kept, [(4, f"{text} more"), (6, other), (8, None), (None, unnamed)], "doc_id", "text")
 
+    # One shuffle of the texts and one of the keepers, with repeated rows dropped ahead of the former.
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and plan.index("Exchange") < plan.index("row_number(), 1, Partial"), plan
+
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
