@@ -5,7 +5,7 @@ A null text counts as empty and stays null. Rows are judged by their texts, what
 texts of any length are read whole, and an empty table passes through every stage.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.execution import self_contained
@@ -18,24 +18,31 @@ from homeledger.llm.simhash import drop_near_duplicates
 from homeledger.llm.toxicity import score_toxicity
 
 
-def _with_original(docs: DataFrame) -> DataFrame:
-    """Set the whole row aside, where no result column can replace one of its own."""
-    return docs.select("doc_id", "text", F.struct("*").alias("original"))
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """Put all but the text into ``others``, where no result column can replace it. Joins then carry the text once."""
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+
+
+def _columns_of(docs: DataFrame, **changed: Column) -> list[Column]:
+    """Undo :func:`_set_aside`, with the ``changed`` values in the place of their columns."""
+    changed = {"text": F.col("text")} | changed
+    return [changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a model learned from the folder's labels rejects. Repeated rows share their fate."""
-    scored = score_toxicity(_with_original(docs), toxicity_model(docs, sf_dir))
-    return scored.where(F.col("score") < TOXICITY_THRESHOLD).select("original.*")
+    scored = score_toxicity(_set_aside(docs), toxicity_model(docs, sf_dir))
+    return scored.where(F.col("score") < TOXICITY_THRESHOLD).select(_columns_of(docs))
 
 
 def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove common lines from ``text`` and bring ``n_chars`` up to date. Every row stays, even if it is left empty."""
-    shortened = F.col("original").withField("text", F.col("kept_text"))
+    shortened = F.col("n_dropped") > 0
+    changed = {"text": F.when(shortened, F.col("kept_text")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    row = F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("original"))
-    return drop_common_lines(_with_original(docs), min_length=40, min_documents=5).select(F.inline(F.array(row)))
+        length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(shortened, length).otherwise(F.col("others.n_chars"))
+    return drop_common_lines(_set_aside(docs), min_length=40, min_documents=5).select(_columns_of(docs, **changed))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +52,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that repeat ten words of an item of the folder's benchmark, or a whole shorter item."""
-    found = find_benchmark_passages(_with_original(docs), read_table(spark, sf_dir, "benchmark"), window=10, slop=0)
-    return found.where("NOT contaminated").select("original.*")
+    found = find_benchmark_passages(_set_aside(docs), read_table(spark, sf_dir, "benchmark"), window=10, slop=0)
+    return found.where("NOT contaminated").select(_columns_of(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
