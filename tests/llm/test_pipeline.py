@@ -13,7 +13,8 @@ ITEM = "which of these ten words was leaked into the corpus first"
 
 def write_folder(folder, rows, toxic_ids) -> str:
     ids, texts = pa.array([doc_id for doc_id, _ in rows], pa.int64()), pa.array([text for _, text in rows], pa.string())
-    extras = {name: pa.array(["extra"] * len(rows), pa.string()) for name in (*CLASHING, "contaminated", "kept_text")}
+    names = (*CLASHING, "contaminated", "kept_text", "others", "others.n_chars")
+    extras = {name: pa.array(["extra"] * len(rows), pa.string()) for name in names}
     lengths = pa.array([text and len(text) or None for _, text in rows], pa.int64())
     pq.write_table(pa.table({"doc_id": ids, "text": texts, "n_chars": lengths, **extras}), folder / "documents.parquet")
     toxic = pa.array([int(doc_id in toxic_ids) for doc_id, _ in rows], pa.int32())
@@ -39,8 +40,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
         sizes.append(docs.count() - len(clean))
     assert sizes == [4, 4, 1, 0]
     survivors = clean | {5: footed[5]}
-    expected = [(doc_id, text, text and len(text), "extra", "extra") for doc_id, text in survivors.items()]
-    assert same_rows(docs, expected, "doc_id", "text", "n_chars", "original", "contaminated")
+    expected = [(doc_id, text, text and len(text), "extra", "extra", "extra") for doc_id, text in survivors.items()]
+    assert same_rows(docs, expected, "doc_id", "text", "n_chars", "others", "`others.n_chars`", "contaminated")
     decoded = decode(corpus_pipeline.encode(spark, docs, folder).where("sample = 0"), Vocabulary.load())
     assert same_rows(decoded, [(doc_id, text or "") for doc_id, text in survivors.items()], "doc_id", "text")
 
