@@ -19,6 +19,9 @@ from homeledger.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+SMALL_BATCH_BYTES = 2 * 1024 * 1024
 
 # A stored table counts as small up to these limits.
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
@@ -94,6 +97,24 @@ def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Queries that run in this block hand Python small batches, unless the session sets a limit of its own.
+
+    A worker holds one batch while it reads the next, and rows as wide as web pages fill Spark's 64 MB for each.
+    """
+    with _settings_lock:
+        was_unset = spark.conf.get(ARROW_BATCH_SETTING, None) is None
+        if was_unset:
+            spark.conf.set(ARROW_BATCH_SETTING, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if was_unset:
+            with _settings_lock:
+                spark.conf.unset(ARROW_BATCH_SETTING)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while several writes read it."""

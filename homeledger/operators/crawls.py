@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.execution import materialize
+from homeledger.execution import materialize, small_arrow_batches
 from homeledger.functions.text import comma_items
 from homeledger.functions.urls import page_url, query_pairs, query_template
 from homeledger.operators import cards
@@ -102,7 +102,8 @@ def _with_stops(latest: DataFrame) -> DataFrame:
 
 def page_cutoff(pages: DataFrame) -> DataFrame:
     """Per search, where and why pagination ends, and how many pages and cards come before that."""
-    latest = materialize(_latest_fetches(_with_card_counts(pages)), "latest-fetches")
+    with small_arrow_batches(pages.sparkSession):
+        latest = materialize(_latest_fetches(_with_card_counts(pages)), "latest-fetches")
     return (
         _with_stops(latest)
         .groupBy(*_SEARCH, "stop_page", "stop_reason")
