@@ -62,6 +62,12 @@ def test_the_cutoff_holds_few_pages_at_a_time(spark, folder, peak_bytes):
     assert 0 < peak_bytes.value < HTML_BYTES / 3
 
 
+def test_extraction_holds_few_pages_at_a_time(spark, folder, peak_bytes):
+    records = extraction.extract_listings_from_pages(spark, folder).select("page_id", F.length("title")).collect()
+    assert sorted(map(tuple, records)) == [(page, len(TITLE)) for page in range(1, PAGES + 1)]
+    assert 0 < peak_bytes.value < HTML_BYTES / 3
+
+
 def test_a_task_forgets_old_pages_but_not_one_that_keeps_coming(spark):
     page_id = F.when(F.col("id") % 100 == 0, 0).otherwise(F.col("id") % 60_000)
     scanned = scan_pages(spark.range(0, 60_002, 1, 1).select(page_id.alias("page_id"), F.lit("").alias("html")))
