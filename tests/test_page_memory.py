@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from homeledger import execution
 from homeledger.operators import cards
-from homeledger.plans import extraction
+from homeledger.plans import extraction, loading
 from homeledger.sources.pages import scan_pages
 from tests.support import may, midnight, rows_of, write_tables
 
@@ -68,6 +68,12 @@ def test_extraction_holds_few_pages_at_a_time(spark, folder, peak_bytes):
     assert 0 < peak_bytes.value < HTML_BYTES / 3
 
 
+def test_the_daily_run_holds_few_pages_at_a_time(spark, folder, peak_bytes):
+    prices = loading.daily_run_from_pages(spark, folder).select("source_url", "price_egp").collect()
+    assert sorted(map(tuple, prices)) == sorted((f"/offer/{page}", 100) for page in range(1, PAGES + 1))
+    assert 0 < peak_bytes.value < HTML_BYTES / 3
+
+
 def test_a_task_forgets_old_pages_but_not_one_that_keeps_coming(spark):
     page_id = F.when(F.col("id") % 100 == 0, 0).otherwise(F.col("id") % 60_000)
     scanned = scan_pages(spark.range(0, 60_002, 1, 1).select(page_id.alias("page_id"), F.lit("").alias("html")))
