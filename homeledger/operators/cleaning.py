rejected_listing_rows: shuffle each raw row only once

Symptom: Quarantining 41 MB of raw listings wrote and read 322 MB of shuffle.
Evidence: Every advert took the salted join meant for huge groups: 240 MB for the rows with their keys, 57 MB to find the winners and 26 MB to hand them back.
Fix: Ordinary adverts meet in one shuffle of their raw values, where a window picks the winner. Only adverts with over 4,096 rows in a batch, found by counting key hashes, keep the salted join, which now hashes the winners. No table is broadcast.
Effect: at 1 GB of input CPU 610 -> 612 s, shuffle 3.25 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.28 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 180 -> 218 MB; at 6 GB of input CPU 2462 -> 2430 s, shuffle 19.59 -> 10.75 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 7.72 GB, longest task 57 -> 19 s, peak JVM execution memory of a task 260 -> 185 MB; with hot keys, at 1 GB of input CPU 578 -> 645 s, shuffle 3.09 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.22 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 180 -> 252 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger import schemas
@@ -13,7 +13,7 @@ from homeledger.functions.numbers import finite, parse_number
 from homeledger.functions.text import clean_name, has_content, non_blank
 from homeledger.operators.date_formats import with_inferred_dates
 from homeledger.operators.dedupe import FURTHER_RULES, aggregate_by, keep_greatest
-from homeledger.operators.salting import join_salted, salted, salts
+from homeledger.operators.salting import crowded, join_salted, salted, salts
 from homeledger.sources import deliveries
 
 # Among the sightings of one advert in one batch, the greatest in these columns wins.
@@ -166,19 +166,35 @@ def clean_files(parts: DataFrame, rules: Rules = PLAIN_RULES) -> Cleaned:
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that cleaning drops, unchanged, with a ``reason``. Rows are assessed singly.
 
-    A duplicate also gets ``kept_seq``, the ``ingest_seq`` of the row that beat it.
+    A duplicate also gets ``kept_seq``, the ``ingest_seq`` of the row that beat it. A row without a batch has no rivals.
     """
+
+    def assess(rows: DataFrame) -> DataFrame:
+        return typed(rows.withColumn("raw", F.struct(*raw.columns))).withColumn("defect", defect())
+
+    def rejected(rows: DataFrame) -> DataFrame:
+        return rows.where("defect IS NOT NULL OR (ingest_seq != winner AND batch_date IS NOT NULL)").selectExpr(
+            "raw.*", "coalesce(defect, 'duplicate') AS reason", "if(defect IS NULL, winner, NULL) AS kept_seq"
+        )
+
     key = ["batch_date", "url_key"]
-    assessed = salted(typed(raw.withColumn("raw", F.struct(*raw.columns))), "ingest_seq").withColumn("defect", defect())
+    assessed = assess(raw)
+    is_crowded = crowded(assessed, key)
     standing = F.when(F.isnull("defect"), F.struct(*WINNER_ORDER))
-    contests = aggregate_by(
-        assessed, key, F.max_by("ingest_seq", standing).alias("winner"), F.count(standing).alias("rivals"), salts()
-    )
-    return (
-        join_salted(assessed, contests.where("rivals > 1"), key, "left")
-        .where("defect IS NOT NULL OR ingest_seq != winner")
-        .selectExpr("raw.*", "coalesce(defect, 'duplicate') AS reason", "if(defect IS NULL, winner, NULL) AS kept_seq")
-    )
+    winner = F.max_by("ingest_seq", standing)
+
+    # An advert's sightings meet in one shuffle. They are typed after it and after the sort, which keeps both narrow.
+    advert = ["_advert_hash", "batch_date", "_advert_url"]
+    met = assessed.where(~is_crowded).select("raw.*", F.hash(*key).alias("_advert_hash")).repartition("_advert_hash")
+    adjacent = assess(met).selectExpr("raw.*", "_advert_hash", "url_key AS _advert_url").sortWithinPartitions(advert)
+    ordinary = assess(adjacent).withColumn("winner", winner.over(Window.partitionBy(advert)))
+
+    # An advert that floods its batch would overload one task, so its winner is aggregated and handed back.
+    crowds = salted(assessed.where(is_crowded), "ingest_seq")
+    contests = aggregate_by(crowds, key, winner.alias("winner"), F.count(standing).alias("rivals"), salts())
+    # The winners are the hashed side of the join, so the wide rows are never sorted.
+    winners = contests.where("rivals > 1").hint("shuffle_hash")
+    return rejected(ordinary).union(rejected(join_salted(crowds, winners, key, "left")))
 
 
 def reconciliation(raw: DataFrame) -> DataFrame:

@@ -16,6 +16,25 @@ SALT = "_salt"
 SALTS = "_salts"
 SALT_COUNT = 1_024
 
+# Spark's window keeps a group of so many rows in a plain buffer, and needs a sorter of its own for a larger one.
+CROWD_ROWS = 4_096
+
+# Crowded keys are remembered by so many marks at most, whatever the size of the data.
+CROWD_MARKS = 16_384
+
+
+def crowded(rows: DataFrame, key: Sequence[str], most_rows: int = CROWD_ROWS) -> Column:
+    """A condition on ``key`` that holds for every group of more than ``most_rows`` rows. It is never null.
+
+    Rows are counted by a hash of their key, so it also holds for the small groups that share a large one's hash.
+    """
+    # The average bucket is far from full, so that two groups of middling size seldom fill one together.
+    buckets = 1 + 16 * rows.count() // most_rows
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+    full = rows.groupBy(bucket.alias("bucket")).count().where(F.col("count") > most_rows)
+    (marks,) = full.agg(F.collect_set(F.col("bucket") % CROWD_MARKS)).first()
+    return (bucket % CROWD_MARKS).isin(marks)
+
 
 def salted(rows: DataFrame, *row_key: str) -> DataFrame:
     """Give each row a salt. It follows from the row's own key, so a task that reruns agrees."""

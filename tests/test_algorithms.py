@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from homeledger.operators import graphs
+from homeledger.operators import graphs, salting
 from homeledger.operators import near_duplicates as matching
 from homeledger.operators.quantiles import exact_quantiles
 from homeledger.operators.salting import SALT, SALTS, join_salted, look_up_salted, salted, salts
@@ -146,6 +146,15 @@ def test_a_salted_look_up_spreads_a_hot_key_over_tasks_without_adaptive_executio
     assert sum(found for _, _, found in tasks) == 25_000 and max(size for _, size, _ in tasks) < 6_000
 
 
+@pytest.mark.parametrize("marks", [16, salting.CROWD_MARKS])
+def test_all_large_groups_and_few_others_count_as_crowded(spark, monkeypatch, marks):
+    monkeypatch.setattr(salting, "CROWD_MARKS", marks)
+    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id < 101 THEN NULL WHEN id < 9000 THEN 7 ELSE id END AS key")
+    others = rows.where(~salting.crowded(rows, ["key"], most_rows=100))
+    lowest, count = others.agg(F.min("id"), F.count("*")).first()
+    assert lowest >= 9_000 and count > 17_000
+
+
 def test_comparables_in_a_crowd(spark, crowded_dir):
     assert_matches_sql(models.comparable_listings(spark, crowded_dir), crowded_dir, models_sql.COMPARABLE_LISTINGS)
 

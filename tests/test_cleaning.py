@@ -1,12 +1,15 @@
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from homeledger import schemas
 from homeledger.jobs import clean
 from homeledger.operators import cleaning, places
 from homeledger.operators.date_formats import with_inferred_dates
+from homeledger.operators.salting import CROWD_ROWS
 from homeledger.plans import cleaning as plans
 from homeledger.reports import feeds
 from homeledger.warehouse.model import LOCATIONS
@@ -106,6 +109,46 @@ def test_quarantine_keeps_the_raw_values(spark):
     assert_same_rows(cleaning.rejected_rows(raw(spark, *changes)), expected)
 
 
+def test_quarantine_shuffles_ordinary_adverts_once_and_without_their_typed_values(spark, capsys):
+    cleaning.rejected_rows(raw(spark, {}, {}, {"source_url": "/b"})).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert shuffled == [str(len(schemas.RAW_LISTINGS) + 1)]
+
+
+@pytest.mark.parametrize("repeats", [1, CROWD_ROWS + 1])
+def test_quarantine_of_null_keys_and_repeated_numbers_alone_and_in_a_crowd(spark, repeats):
+    verdicts = [
+        ({"ingest_seq": 1, "source_url": "/A "}, "duplicate", 2),
+        ({"ingest_seq": 2}, None, None),
+        ({"ingest_seq": 2, "listing_date": "2026-04-01"}, None, None),
+        ({"ingest_seq": 3, "listing_date": "2026-04-01"}, "duplicate", 2),
+        ({"ingest_seq": 4, "listing_date": None, "price_egp": None}, "bad_price", None),
+        ({"ingest_seq": None}, None, None),
+        ({"ingest_seq": 5, "source_url": None}, "missing_url", None),
+        ({"ingest_seq": 6, "source_url": " "}, "missing_url", None),
+        ({"ingest_seq": 7, "batch_date": None}, None, None),
+        ({"ingest_seq": 8, "batch_date": None}, None, None),
+        ({"ingest_seq": 9, "batch_date": None, "area_sqm": "0"}, "bad_area", None),
+        ({"ingest_seq": 10, "batch_date": may(10)}, None, None),
+    ]
+    rows = raw(spark, *[change for change, _, _ in verdicts] * repeats)
+    expected = [SIGHTING | change | {"reason": why, "kept_seq": kept} for change, why, kept in verdicts if why]
+    assert_same_rows(cleaning.rejected_rows(rows), expected * repeats)
+
+
+def test_quarantine_of_no_rows(spark):
+    assert cleaning.rejected_rows(raw(spark)).collect() == []
+
+
+def test_quarantine_spreads_an_advert_that_floods_its_batch_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rejected = cleaning.rejected_rows(raw(session, *[{}] * 20_000))
+    tasks = [size for _, size in rejected.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 19_999 and max(tasks) < 4_000
+
+
 def test_each_batch_is_read_in_the_format_of_its_first_date(spark):
     batches = {
         1: {None: None, "soon": None, "25/04/2026": may(-5), "03/05/2026": may(3), "2026-05-01": None},
