benchmark_contamination: stop sorting the temporary index

Symptom: Searching 0.51 GB of documents for benchmark passages spilled 748 MB to disk.
Evidence: All of it came from the stage that sorts 133 million postings by term, holding up to 302 MB in a task. The search joins on the term and never uses that order.
Fix: A search streams all postings to Parquet unsorted; build_index still orders an index that is to be kept. Unsorted rows compress worse, so the terms get a larger Parquet dictionary and the lists are intersected on one hash. Every start is still verified against its text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 968 -> 792 s, shuffle 0.78 -> 0.76 GB, spill 1.11 -> 0.00 GB, read 2.57 -> 3.00 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 604 -> 64 MB; at 6 GB of input CPU 7019 -> 6268 s, shuffle 7.79 -> 7.70 GB, spill 13.08 -> 0.00 GB, read 25.99 -> 34.13 GB, longest task 97 -> 71 s, peak JVM execution memory of a task 604 -> 126 MB; with hot keys, at 0.6 GB of input CPU 422 -> 386 s, shuffle 0.38 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.81 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 470 -> 122 MB.

@@ -13,10 +13,11 @@ with inserted or swapped words.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.execution import is_small, materialize, self_contained
+from homeledger.execution import is_small, materialize, self_contained, work_folder
 from homeledger.llm.rows import digest, let, with_findings
 from homeledger.llm.words import TERM, terms, text_or_empty
 from homeledger.operators.salting import look_up_salted
+from homeledger.sources.tables import read_parquet
 
 # Starts are joined in bands of so many positions, so that a long, repetitive text does not pair them all.
 BAND = 16
@@ -24,15 +25,27 @@ BAND = 16
 # A side that is too large to broadcast is copied so many times, to spread the rows of its commonest keys.
 COPIES = 32
 
+# Parquet numbers half a million terms in a dictionary of this size. Beyond it, every posting stores its term in full.
+DICTIONARY_BYTES = 4 * 1024 * 1024
 
-def build_index(docs: DataFrame) -> DataFrame:
+
+def build_index(docs: DataFrame, ordered: bool = True) -> DataFrame:
     """The postings of all documents, to be stored as Parquet.
 
-    Like a search engine's, the index is partitioned by document and ordered by term within each part. Building it
-    needs no shuffle, and the postings of a very common term are spread over all parts.
+    Like a search engine's, the index is partitioned by document. Building it needs no shuffle, and the postings of a
+    very common term are spread over all parts. If it is ``ordered`` by term within each part, a reader can skip to a
+    single term, but every task has to sort postings that take many times the room of its texts.
     """
     postings = docs.select("doc_id", F.posexplode(terms(text_or_empty())).alias("position", "term"))
-    return postings.select(F.xxhash64("term").alias("term"), "doc_id", "position").sortWithinPartitions("term")
+    postings = postings.select(F.xxhash64("term").alias("term"), "doc_id", "position")
+    return postings.sortWithinPartitions("term") if ordered else postings
+
+
+def _temporary_index(docs: DataFrame) -> DataFrame:
+    """A stored index for one search. That looks up all its terms at once by a join, which gains nothing from order."""
+    postings, path = build_index(docs, ordered=False), f"{work_folder(docs.sparkSession, 'index')}/rows"
+    postings.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(path)
+    return read_parquet(docs.sparkSession, postings.schema, path)
 
 
 def _join_benchmark_side(corpus_side: DataFrame, stored: DataFrame, key: str, kept: Column | None = None) -> DataFrame:
@@ -84,7 +97,7 @@ def _candidates(
     docs: DataFrame, benchmark: DataFrame, index: DataFrame | None, window: int, slop: int, lists: int
 ) -> DataFrame:
     """Per document, the starts that the postings of a phrase's rarest terms agree on, with the rarest's ``offset``."""
-    index = materialize(build_index(docs), "index") if index is None else index
+    index = _temporary_index(docs) if index is None else index
     phrases = materialize(_phrases(benchmark, window), "phrases")
     rarest = materialize(_rarest_terms(phrases, index, lists), "rarest-terms")
 
@@ -95,11 +108,16 @@ def _candidates(
     def band(position: Column) -> Column:
         return F.floor(position / BAND)
 
-    starts = proposed(0, "start").withColumn("band", band(F.col("start")))
+    def place(in_band: Column) -> Column:
+        # One number keeps the joined rows small. A collision only leaves one more start to be verified.
+        return F.xxhash64("doc", "phrase", in_band)
+
+    starts = proposed(0, "start")
     for rank in range(1, lists):
         bands = F.sequence(band(F.col("other") - slop), band(F.col("other") + slop))
-        others = proposed(rank, "other").withColumn("band", F.explode(bands)).toDF("d", "p", "other", "o", "b")
-        agree = F.expr("doc = d AND phrase = p AND band = b") & (F.abs(F.col("start") - F.col("other")) <= slop)
+        others = proposed(rank, "other").withColumn("band", F.explode(bands))
+        others = others.select(place(F.col("band")).alias("place"), "other")
+        agree = (place(band(F.col("start"))) == F.col("place")) & (F.abs(F.col("start") - F.col("other")) <= slop)
         starts = starts.join(others, agree, "left_semi")
     candidates = _join_benchmark_side(starts, phrases, "phrase")
     return candidates.groupBy("doc").agg(F.expr("collect_set(struct(start, offset, words, items)) AS candidates"))

@@ -2,10 +2,13 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
 from homeledger import execution
+from homeledger.llm import decontamination
 from homeledger.llm.decontamination import build_index, find_benchmark_passages
 from homeledger.llm.queries import benchmark_contamination
-from tests.llm.corpus import documents, prose, same_rows
+from tests.llm.corpus import documents, odd_rows, prose, same_rows
 from tests.support import read_rows
 
 BENCHMARK = "item_id long, text string"
@@ -74,6 +77,29 @@ def test_exact_and_proximity_matches_with_a_stored_index_and_no_broadcast(spark,
     assert [(len(row.matches), row.contaminated) for row in found if row.doc_id == 52] == [(1, False)]
 
 
+def test_a_search_sorts_no_postings_and_finds_what_an_ordered_index_does(spark, monkeypatch, tmp_path, capsys):
+    built = []
+
+    def recorded(*args, **kwargs):
+        built.append(build_index(*args, **kwargs))
+        return built[-1]
+
+    monkeypatch.setattr(decontamination, "build_index", recorded)
+    items = [(1, prose(6, 12)), (2, prose(8, 12)), (None, prose(9, 12)), (3, "la la la"), (4, None)]
+    docs, benchmark = documents(spark, odd_rows()), spark.createDataFrame(items, BENCHMARK)
+    found = find_benchmark_passages(docs, benchmark, window=4)
+    (postings,) = built
+    postings.explain()
+    assert not re.search("Sort|Exchange", capsys.readouterr().out)
+
+    build_index(docs).write.parquet(str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+    columns = ("doc_id", "text", "n_hit", F.to_json("matches"))
+    expected = find_benchmark_passages(docs, benchmark, window=4, lists=1, index=index).select(*columns).collect()
+    assert {None, 9006, 9007, -3} <= {row.doc_id for row in expected if row.n_hit}
+    assert same_rows(found, map(tuple, expected), *columns)
+
+
 def test_empty_tables(spark):
     nothing, something = (spark.createDataFrame(items, BENCHMARK) for items in ([], [(1, "a b")]))
     assert find_benchmark_passages(documents(spark, []), something).collect() == []
