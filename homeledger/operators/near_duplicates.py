near_duplicate_listings: shuffle listings before copying them into blocks

Symptom: Matching 18 MB of listings and prices wrote and read 164 MB of shuffle.
Evidence: Each listing became about five offer and seeker rows, which were shuffled three times: 32 MB to size their blocks, 69 MB to join those sizes back and 24 MB to reach the matching tasks.
Fix: Listings are shuffled first, by home type or, where that is too common, by area cell and price band. They are copied into blocks within the task. Only very dense blocks keep the salted join and tiling, and no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 642 -> 524 s, shuffle 1.94 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.29 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 252 -> 126 MB; at 6 GB of input CPU 1964 -> 1554 s, shuffle 11.45 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.01 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 352 -> 302 MB; with hot keys, at 1 GB of input CPU 657 -> 512 s, shuffle 1.88 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 252 -> 126 MB.

@@ -4,7 +4,8 @@ Matching pairs grow with the square of the market, so they are counted without e
 
 1. Listings that agree in everything compared become one weighted profile.
 2. Profiles are blocked by home type, area cell and price band. Each is an *offer* in its own block and
-   a *seeker* in the few blocks within its reach.
+   a *seeker* in the few blocks within its reach. Profiles are shuffled before they are copied into these roles: by
+   home type or, if that is too common for one task, by *zone*, which is one cell and band of a home type.
 3. An oversized block is cut into price steps. A seeker meets the offers of three steps only: those at its own
    price and at the ends of its range. For the steps between, it meets summaries of a logarithmic number of runs.
    What is still too large, which the calendar and the width of a cell bound, is cut into tiles.
@@ -13,15 +14,15 @@ Matching pairs grow with the square of the market, so they are counted without e
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.execution import materialize, ship_with_tasks
-from homeledger.operators.salting import SALT, SALTS, join_salted, salted, salts
+from homeledger.operators.salting import SALT, SALTS, crowded, join_salted, salted, salts
 
 ship_with_tasks(__name__)
 
@@ -33,7 +34,12 @@ _AREA_REACH = MAX_AREA_GAP_SQM * 100
 _CELL_WIDTH = 2 * _AREA_REACH + 1
 _PRICE_BAND_RATIO = 1.25
 
+_LOWEST_AREA = f"area - {_AREA_REACH}"
+_LOWEST_PRICE = f"(price * {MIN_PRICE_PERCENT} + 99) div 100"
+_HIGHEST_PRICE = f"price * 100 div {MIN_PRICE_PERCENT}"
+
 _PROFILE = ["home", "area", "price", "first_day", "last_day"]
+_ZONE = ["home", "cell", "band"]
 _BLOCK = ["home", "cell", "side", "band", "run"]
 _TILE = ["block_id", "side", "run", "offer_slice", "seeker_slice"]
 # An offer fits a seeker if it is no greater in any of these.
@@ -121,39 +127,40 @@ def _match_tiles(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _offers_and_seekers(profiles: DataFrame) -> DataFrame:
-    """Place the profiles in blocks, twice: ``side`` 1 bounds areas from above, and -1 from below."""
+def _cell(area: str) -> str:
+    return f"floor(({area}) / {_CELL_WIDTH})"
 
-    def band(price: str) -> str:
-        return f"floor(log({_PRICE_BAND_RATIO}, {price}))"
 
-    sides = profiles.selectExpr(
-        "*",
-        f"(price * {MIN_PRICE_PERCENT} + 99) div 100 AS lowest_price",
-        f"price * 100 div {MIN_PRICE_PERCENT} AS highest_price",
-        "explode(array(-1, 1)) AS side",
-        "0L AS run",
-    )
-    shared = ("home", "cell", "side", "run", "profile_id", "copies", "price", "lowest_price", "highest_price")
-    area_in_cell = f"side * (area - cell * {_CELL_WIDTH})"
-    offers = sides.withColumn("cell", F.expr(f"floor(area / {_CELL_WIDTH})")).selectExpr(
-        *shared,
-        "true AS is_offer",
-        f"{area_in_cell} AS area_bound",
-        "first_day AS start_bound",
-        "-last_day AS end_bound",
-        f"{band('price')} AS band",
-    )
-    reached_cell = F.expr(f"floor((area - {_AREA_REACH}) / {_CELL_WIDTH}) + int(side = 1)")
-    seekers = sides.withColumn("cell", reached_cell).selectExpr(
-        *shared,
-        "false AS is_offer",
-        f"{area_in_cell} + {_AREA_REACH} AS area_bound",
-        "last_day AS start_bound",
-        "-first_day AS end_bound",
-        f"explode(sequence({band('lowest_price')}, {band('highest_price')})) AS band",
+def _band(price: str) -> str:
+    return f"floor(log({_PRICE_BAND_RATIO}, {price}))"
+
+
+def _in_zones(profiles: DataFrame) -> DataFrame:
+    """Each profile in every ``cell`` and ``band`` within its reach, which include its own."""
+    first_cell = _cell(_LOWEST_AREA)
+    cells = profiles.selectExpr("*", f"explode(array({first_cell}, {first_cell} + 1)) AS cell")
+    return cells.selectExpr("*", f"explode(sequence({_band(_LOWEST_PRICE)}, {_band(_HIGHEST_PRICE)})) AS band")
+
+
+def _offers_and_seekers(zoned: DataFrame) -> DataFrame:
+    """Place the profiles of each zone in its two blocks: ``side`` 1 bounds areas from above, and -1 from below."""
+    is_own_zone = f"cell = {_cell('area')} AND band = {_band('price')}"
+    is_sought_side = f"cell = {_cell(_LOWEST_AREA)} + int(side = 1)"
+    placed = {
+        "run": "0L",
+        "lowest_price": _LOWEST_PRICE,
+        "highest_price": _HIGHEST_PRICE,
+        "area_bound": f"side * (area - cell * {_CELL_WIDTH}) + if(is_offer, 0, {_AREA_REACH})",
+        "start_bound": "if(is_offer, first_day, last_day)",
+        "end_bound": "-if(is_offer, last_day, first_day)",
+    }
+    return (
+        zoned.selectExpr("*", "explode(array(-1, 1)) AS side")
+        .selectExpr("*", "explode(array(true, false)) AS is_offer")
+        .where(f"if(is_offer, {is_own_zone}, {is_sought_side})")
+        .withColumns({name: F.expr(value) for name, value in placed.items()})
+        .drop("area", "first_day", "last_day")
     )
-    return offers.union(seekers)
 
 
 def _blocks(rows: DataFrame, tile_rows: int) -> DataFrame:
@@ -221,9 +228,40 @@ def _cut_by_price(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     return offers.select(columns).union(summaries.select(columns)).union(seekers.select(columns))
 
 
-def _matches_between(profiles: DataFrame, tile_rows: int) -> DataFrame:
-    """Partial results for each profile against all other profiles."""
-    rows = salted(_offers_and_seekers(profiles), "profile_id")
+def _bundled(rows: DataFrame, key: Sequence[str], wanted: float) -> DataFrame:
+    """Deal whole groups into the ``wanted`` number of bundles, or one per core. Each ``bundle`` gets its own task."""
+    bundles = max(math.ceil(wanted), rows.sparkSession.sparkContext.defaultParallelism)
+    bundle = F.pmod(F.xxhash64(*key), F.lit(bundles)).cast("int")
+    return rows.withColumn("bundle", bundle).repartitionById(bundles, "bundle")
+
+
+def _bundle_small_groups(rows: DataFrame, key: Sequence[str], bundle_rows: float) -> tuple[DataFrame, DataFrame]:
+    """Bundles of about ``bundle_rows`` rows, and the rest: the groups that may fill more than a quarter of one."""
+    is_large = crowded(rows, key, math.ceil(bundle_rows / 4))
+    small = rows.where(~is_large)
+    return _bundled(small, key, small.count() / bundle_rows), rows.where(is_large)
+
+
+def _whole_blocks(zoned: DataFrame) -> DataFrame:
+    """The tiles of zones that are bundled already: one for each block in which different profiles meet."""
+    block = Window.partitionBy("bundle", *_BLOCK)
+    sizes = {
+        "block_id": F.min(F.when(F.col("is_offer"), F.col("profile_id"))).over(block),
+        "seekers": F.count_if(~F.col("is_offer")).over(block),
+        "shared": F.min("profile_id").over(block) < F.max("profile_id").over(block),
+    }
+    return (
+        _offers_and_seekers(zoned)
+        .withColumns(sizes)
+        .where("block_id IS NOT NULL AND seekers > 0 AND shared")
+        .selectExpr("*", "0 AS offer_slice", "0 AS seeker_slice")
+        .drop(*_ZONE, "seekers", "shared")
+    )
+
+
+def _cut_blocks(zoned: DataFrame, tile_rows: int) -> DataFrame:
+    """The bundled tiles of zones that may be of any size."""
+    rows = salted(_offers_and_seekers(zoned), "profile_id")
     blocks = _blocks(rows, tile_rows)
     if not blocks.where("offer_slices > 1").isEmpty():
         rows = salted(materialize(_cut_by_price(rows, blocks), "price-steps"), "profile_id")
@@ -240,13 +278,22 @@ def _matches_between(profiles: DataFrame, tile_rows: int) -> DataFrame:
         .drop("home", "cell", "band", "offers", "seekers", "shared", SALT, "offer_slices", "seeker_slices")
     )
     (tiled_rows,) = blocks.selectExpr("sum(offers * seeker_slices + seekers * offer_slices)").first()
-    bundles = max(math.ceil((tiled_rows or 0) / tile_rows), profiles.sparkSession.sparkContext.defaultParallelism)
-    return (
-        tiles.withColumn("bundle", F.pmod(F.xxhash64(*_TILE), F.lit(bundles)).cast("int"))
-        .repartitionById(bundles, "bundle")
-        .groupBy("bundle")
-        .applyInPandas(_match_tiles, "profile_id long, matches long, gap long, partner_id long")
-    )
+    return _bundled(tiles, _TILE, (tiled_rows or 0) / tile_rows)
+
+
+def _matches_between(profiles: DataFrame, tile_rows: int) -> DataFrame:
+    """Partial results for each profile against all other profiles."""
+
+    def matched(tiles: DataFrame) -> DataFrame:
+        columns = "profile_id long, matches long, gap long, partner_id long"
+        return tiles.groupBy("bundle").applyInPandas(_match_tiles, columns)
+
+    comparable = profiles.select(*_PROFILE, "profile_id", "copies").dropna(subset=_PROFILE)
+    # A profile becomes up to six offers and seekers, or two per zone, so these bundles grow to a third of tile_rows.
+    by_home, common = _bundle_small_groups(comparable, ["home"], tile_rows / 18)
+    by_zone, dense = _bundle_small_groups(_in_zones(common), _ZONE, tile_rows / 6)
+    whole = matched(_whole_blocks(_in_zones(by_home))).union(matched(_whole_blocks(by_zone)))
+    return whole.union(matched(_cut_blocks(dense, tile_rows)))
 
 
 def _combined(partial: DataFrame, key: str) -> DataFrame:

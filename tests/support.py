@@ -63,6 +63,19 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query and count the rows that all its shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(child)) for child in range(node.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect(config={"autoinstall_known_extensions": False}) as database:
         database.sql("SET TimeZone = 'UTC'")

@@ -16,11 +16,12 @@ from homeledger.operators.salting import SALT, SALTS, join_salted, look_up_salte
 from homeledger.plans import inputs, models, models_sql, reports
 from homeledger.plans.reports_sql import NAMED_PRICES
 from homeledger.reports.history import sized_and_priced
-from homeledger.schemas import BIGINT, DOUBLE, INT, TEXT, schema_of
-from homeledger.warehouse.model import MONEY
-from tests.support import assert_matches_sql, frame, may, run_sql, write_tables
+from homeledger.schemas import BIGINT, DOUBLE, INT, TEXT, prefixed, schema_of
+from homeledger.warehouse.model import LISTINGS, MONEY
+from tests.support import assert_matches_sql, frame, may, run_sql, shuffled_rows, write_tables
 
 QUANTILES = {"lowest": 0, "q1": 0.25, "median": 0.5, "p90": 0.9, "highest": 1}
+PRICED_LISTINGS = prefixed(LISTINGS.schema, price_egp=MONEY)
 
 
 @pytest.mark.parametrize(
@@ -120,6 +121,52 @@ def test_near_duplicates_in_a_crowd_whatever_the_tile_size(spark, crowded_dir, t
     assert_matches_sql(found, crowded_dir, models_sql.NEAR_DUPLICATE_LISTINGS)
 
 
+@pytest.mark.parametrize("tile_rows", [2_000, 20_000])
+def test_near_duplicates_in_a_crowd_that_is_dealt_out_by_zone(spark, crowded_dir, tile_rows):
+    found = matching.near_duplicates(sized_and_priced(inputs.tables(spark, crowded_dir)), tile_rows)
+    assert_matches_sql(found, crowded_dir, models_sql.NEAR_DUPLICATE_LISTINGS)
+
+
+@pytest.mark.parametrize("tile_rows", [24, 72, 10**6])
+def test_near_duplicates_among_nulls_and_repeated_rows(spark, tile_rows):
+    home = {"area_sqm": 100, "price_egp": 1000, "first_seen_date": may(1), "last_seen_date": may(9)}
+    changes = [
+        (1, {}),
+        (1, {}),
+        (2, {"price_egp": 990}),
+        (3, {"price_egp": 990}),
+        (3, {"price_egp": 990}),
+        (4, {"bedrooms": 2}),
+        *((listing_id, {"area_sqm": None}) for listing_id in (5, 6)),
+        *((listing_id, {"price_egp": None}) for listing_id in (7, 8)),
+        *((listing_id, {"location_id": 1, "last_seen_date": None}) for listing_id in (9, 10)),
+        *((listing_id, {"location_id": 2, "last_seen_date": may(0)}) for listing_id in (11, 12)),
+    ]
+    rows = (home | change | {"listing_id": listing_id} for listing_id, change in changes)
+    found = matching.near_duplicates(frame(spark, PRICED_LISTINGS, rows), tile_rows)
+    assert sorted(found.collect()) == [(1, 3, 2), (2, 4, 3), (3, 8, 2)]
+
+
+def test_near_duplicates_among_no_listings(spark):
+    assert matching.near_duplicates(frame(spark, PRICED_LISTINGS, [])).collect() == []
+
+
+@pytest.mark.parametrize(("home_types", "most_copies"), [(500, 1), (1, 4)])
+def test_profiles_are_shuffled_before_they_become_offers_and_seekers(spark, home_types, most_copies):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    profiles = session.range(20_000).selectExpr(
+        "id AS profile_id",
+        f"id % {home_types} AS home",
+        "1L AS copies",
+        "10000 + id % 31 * 100 AS area",
+        "9700000 + id * 100 AS price",
+        "0 AS first_day",
+        "9 AS last_day",
+    )
+    assert 0 < shuffled_rows(matching._matches_between(profiles, tile_rows=250_000)) <= most_copies * 20_000
+
+
 def test_doubling_a_dense_block_about_doubles_the_rows_in_its_tiles(spark, monkeypatch):
     found = []
     monkeypatch.setattr(matching, "_blocks", lambda *given, of=matching._blocks: found.append(of(*given)) or found[-1])
