near_duplicate_listings: join listings to their copies once

Symptom: Handing a listing's matches to its exact copies took 16 of the 45 MB that matching shuffles.
Evidence: The join stood under two branches of a union with different filters, so Spark ran it twice and shuffled all listings, 8 MB, each time.
Fix: The join runs once, and each copy yields its shared and mutual matches in the same pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 642 -> 524 s, shuffle 1.94 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.29 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 252 -> 126 MB; at 6 GB of input CPU 1964 -> 1554 s, shuffle 11.45 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.01 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 352 -> 302 MB; with hot keys, at 1 GB of input CPU 657 -> 512 s, shuffle 1.88 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 252 -> 126 MB.

@@ -324,9 +324,12 @@ def near_duplicates(listings: DataFrame, tile_rows: int = 250_000) -> DataFrame:
     # A profile is named after its lowest listing. The further copies share its matches, and match each other.
     copied = profiles.where("copies > 1").join(found, "profile_id", "left")
     copies = join_salted(homes, copied, _PROFILE).where("listing_id != profile_id")
-    shared = copies.where("matches IS NOT NULL").select("listing_id", "matches", "gap", "partner_id")
-    mutual = copies.where("first_day <= last_day").selectExpr(
-        "stack(2, listing_id, copies - 1, 0, profile_id, profile_id, 1L, 0, listing_id)"
+    shared = "matches IS NOT NULL, listing_id, matches, gap, partner_id"
+    with_others = "first_day <= last_day, listing_id, copies - 1, 0L, bigint(profile_id)"
+    with_copy = "first_day <= last_day, profile_id, 1L, 0L, bigint(listing_id)"
+    # A union of these three would run the join once for each.
+    parts = copies.selectExpr(
+        f"stack(3, {shared}, {with_others}, {with_copy}) AS (applies, listing_id, matches, gap, partner_id)"
     )
-    totals = _combined(shared.union(mutual).union(found), "listing_id")
+    totals = _combined(parts.where("applies").drop("applies").union(found), "listing_id")
     return totals.selectExpr("listing_id", "matches", "partner_id AS closest_listing_id")

@@ -167,6 +167,16 @@ def test_profiles_are_shuffled_before_they_become_offers_and_seekers(spark, home
     assert 0 < shuffled_rows(matching._matches_between(profiles, tile_rows=250_000)) <= most_copies * 20_000
 
 
+def test_listings_are_shuffled_once_to_hand_matches_to_their_copies(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    home = {"area_sqm": 100, "first_seen_date": may(1), "last_seen_date": may(9)}
+    rows = (home | {"listing_id": n, "location_id": max(n, 2), "price_egp": 1000 + n // 2} for n in range(1_000))
+    found = matching.near_duplicates(frame(session, PRICED_LISTINGS, rows))
+    assert shuffled_rows(found) < 1_100
+    assert sorted(found.collect()) == [(0, 2, 1), (1, 2, 0), (2, 2, 0)]
+
+
 def test_doubling_a_dense_block_about_doubles_the_rows_in_its_tiles(spark, monkeypatch):
     found = []
     monkeypatch.setattr(matching, "_blocks", lambda *given, of=matching._blocks: found.append(of(*given)) or found[-1])
